@@ -1,0 +1,45 @@
+"""Replaying a stored log as a stream, in the order of its positions."""
+
+import math
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from wakeline.settings import BYTES_PER_FILE, MIN_REPLAY_BATCHES
+from wakeline.sources.topics import FILES_PER_CORE, stream_folder
+from wakeline.storage import Location, input_bytes, staged
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A log laid out as files of consecutive positions, which the file source takes in order."""
+
+    folder: Location
+    schema: str
+    files_per_batch: int
+
+    @classmethod
+    def of(cls, log: DataFrame, order: Sequence[str], folder: Location) -> "Replay":
+        """Lay the log out, unless an earlier run did. Equal positions always share a file."""
+        spark = folder.spark
+        batches, cores = MIN_REPLAY_BATCHES.of(spark), spark.sparkContext.defaultParallelism
+        if not folder.exists():
+            files = max(batches * cores, (input_bytes(log) or 0) // BYTES_PER_FILE.of(spark))
+            with staged(folder) as staging:
+                log.repartitionByRange(files, *order).write.parquet(staging.path)
+                _date_in_order(staging.entries())
+        per_batch = min(math.ceil(len(folder.entries()) / batches), FILES_PER_CORE * cores)
+        return cls(folder, log.schema.toDDL(), per_batch)
+
+    def stream(self) -> DataFrame:
+        return stream_folder(self.folder.spark, self.folder.path, self.schema, self.files_per_batch)
+
+
+def _date_in_order(parts: list[Location]) -> None:
+    """The file source goes by modification time, while tasks finish their files in any order."""
+    first_second = int(time.time()) - len(parts)
+    by_range = sorted(parts, key=lambda part: int(part.name.split("-")[1]))
+    for index, part in enumerate(by_range):
+        part.set_modified((first_second + index) * 1000)
