@@ -1,27 +1,42 @@
-"""Strict readers for raw bytes."""
+"""Strict readers for raw bytes, and text as a SQL literal."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark reads these two extensions unless told otherwise.
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
 
 def utf8_text(column: str) -> Column:
     """Bytes as text; null unless they are valid UTF-8."""
     return F.expr(f"try_validate_utf8(CAST({column} AS STRING))")
 
 
-def json_object(column: str) -> Column:
-    """Bytes as a variant; null unless they are the UTF-8 text of exactly one standard JSON object.
+def with_json_members(
+    frame: DataFrame, name: str, column: str, members: Sequence[str]
+) -> DataFrame:
+    """Add a struct with the chosen members of the JSON object in a binary column, as variants.
+
+    A missing member is null, and an explicit null is a variant that holds null. The struct is
+    null unless the bytes are the UTF-8 text of exactly one standard JSON object.
 
     Spark stops reading after the first JSON value and overlooks what follows. The text is
-    therefore parsed inside an array that ends with the text's own hash: the hash comes back as
+    therefore parsed inside an array that ends with the text's own hash: the hash comes back in
     the second element only if the text was one whole value.
     """
-    text, seal = utf8_text(column), F.expr(f"xxhash64({column})")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.when(text.rlike(r"^\s*\{"), F.try_parse_json(sealed))
-
-    def unseal(array: Column) -> Column:
-        intact = F.try_variant_get(array, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(array, "$[0]", "variant"))
-
-    return F.transform(F.array(parsed), unseal)[0]
+    seal = f"CAST(xxhash64({column}) AS STRING)"
+    ending = F.expr(f"""',{{"_seal":' || {seal} || '}}]}}'""")
+    sealed = F.concat(F.lit('{"pair":['), utf8_text(column), ending)
+    fields = ", ".join(f"`{member}`: VARIANT" for member in members)
+    schema = f"pair ARRAY<STRUCT<{fields}, _seal: STRING>>, damage STRING"
+    parsed = F.from_json(sealed, schema, _STANDARD_JSON | {"columnNameOfCorruptRecord": "damage"})
+    intact = f"{name}.damage IS NULL AND get({name}.pair, 1)._seal = {seal}"
+    unsealed = F.expr(f"IF({intact}, get({name}.pair, 0), NULL)")
+    return frame.withColumn(name, parsed).withColumn(name, unsealed)

@@ -20,7 +20,8 @@ def micros(duration: timedelta) -> int:
 
 
 def cut_to_millis(column: str) -> Column:
-    return F.expr(f"{column} - make_dt_interval(0, 0, 0, extract(SECOND FROM {column}) % 0.001)")
+    excess = f"CAST(extract(SECOND FROM {column}) * 1000000 AS INT) % 1000"
+    return F.expr(f"timestampadd(MICROSECOND, -({excess}), {column})")
 
 
 def epoch_micros(column: str) -> Column:

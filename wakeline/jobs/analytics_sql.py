@@ -37,5 +37,6 @@ counts AS (
     (sum(gained) OVER (PARTITION BY director_id ORDER BY seq))::BIGINT AS movies
   FROM messages GROUP BY seq, director_id
 )
-SELECT seq, director_id, CASE movies WHEN 0 THEN '-D' WHEN gained THEN '+I' ELSE '+U' END AS kind, movies
+SELECT seq, director_id,
+  CASE movies WHEN 0 THEN '-D' WHEN gained THEN '+I' ELSE '+U' END AS kind, movies
 FROM counts WHERE gained != 0"""

@@ -17,6 +17,7 @@ from wakeline.plans.catalog import (
     read_movies,
     read_named_logs,
 )
+from wakeline.sources.tables import read_table
 
 _FOREIGN_KEY = NOMINATED_MOVIES.foreign_key
 
@@ -63,7 +64,9 @@ def director_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(after IS NULL) AS removed"),
         )
     )
-    records = directors.records.selectExpr("position AS seq", "director_id", "row IS NULL AS is_delete")
+    records = read_table(spark, data_dir, "director_changes").select(
+        "seq", "director_id", "is_delete"
+    )
     return records.distinct().join(effects, "seq", "left").fillna(0)
 
 
@@ -191,7 +194,8 @@ def silent_records(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .join(in_view, ["side", "seq"], "left")
         .where("changed IS NOT TRUE")
-        .selectExpr("side", "seq", "record_id", "IF(changed IS NULL, absence, 'unchanged') AS reason")
+        .withColumn("reason", F.expr("IF(changed IS NULL, absence, 'unchanged')"))
+        .select("side", "seq", "record_id", "reason")
     )
 
 

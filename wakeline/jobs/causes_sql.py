@@ -31,11 +31,13 @@ FROM flips WHERE shown IS NOT NULL"""
 FOREIGN_KEY_MOVES = f"""{_WITH_CHANGES}
 SELECT seq, movie_id, m0.director_id AS old_director_id, m1.director_id AS new_director_id,
   v0.id AS removed_id, v1.id AS added_id
-FROM around WHERE m0 IS NOT NULL AND m1 IS NOT NULL AND m0.director_id IS DISTINCT FROM m1.director_id"""
+FROM around
+WHERE m0 IS NOT NULL AND m1 IS NOT NULL AND m0.director_id IS DISTINCT FROM m1.director_id"""
 
 DELETE_RETRACTIONS = f"""{_WITH_CHANGES}
 SELECT a.seq, movie_id,
-  CASE WHEN d.seq IS NULL THEN 'movie' WHEN m1 IS NULL THEN 'both' ELSE 'director' END AS deleted_side,
+  CASE WHEN d.seq IS NULL THEN 'movie' WHEN m1 IS NULL THEN 'both'
+    ELSE 'director' END AS deleted_side,
   v0.id, v0.director, v0.movie
 FROM around a LEFT JOIN d ON d.seq = a.seq AND d.director_id = v0.director_id AND d.is_delete
 WHERE v0 IS NOT NULL AND (m1 IS NULL OR d.seq IS NOT NULL)"""

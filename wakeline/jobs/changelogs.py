@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.operators.changelog import ChangeLog, compact_through
 from wakeline.operators.constraints import OnViolation, append_only, mark_appendable
 from wakeline.operators.ordering import last_per_key
+from wakeline.parallel import run_together
 from wakeline.plans.catalog import (
     MOVIE_ROW,
     director_log,
@@ -20,7 +21,7 @@ from wakeline.sinks.tables import BatchLog, replace_table
 from wakeline.sources.replay import Replay
 from wakeline.sources.tables import read_table
 from wakeline.storage import materialize, work_folder
-from wakeline.streaming.runner import Until, run_batches, run_together
+from wakeline.streaming.runner import Until, run_batches
 from wakeline.streaming.state import LatestRecords, batch_changes
 
 # The columns of a movie that the view depends on, apart from provenance.
@@ -40,8 +41,8 @@ def stream_normalize_changelog(
     state, output = LatestRecords(work / "state", ["director_id"]), BatchLog(work / "changelog")
 
     def handle(batch_id: int, batch: DataFrame) -> None:
-        working = state.admit(batch_id, director_log(batch))
-        changes = batch_changes(working.timeline().transitions(), working.log.key)
+        working = state.admit(batch_id, director_log(batch)).stored()
+        changes = batch_changes(working.timeline().transitions(), working.batch.key)
         run_together(
             spark,
             partial(output.append, batch_id, changes.retract()),
@@ -137,7 +138,8 @@ def compact_keep_active_tail(
 ) -> DataFrame:
     """Compact the movie log up to the newest savepoint, and leave what follows it untouched."""
     cut = newest_savepoint(spark, data_dir)
-    shortened = compact_through(read_table(spark, data_dir, "movie_changes"), ["movie_id"], "seq", cut)
+    log = read_table(spark, data_dir, "movie_changes")
+    shortened = compact_through(log, ["movie_id"], "seq", cut)
     stored = replace_table(shortened, work_folder(spark, "shortened-log", work_dir))
     in_tail = "true" if cut is None else f"seq > {cut}"
     return stored.selectExpr("seq", "movie_id", *MOVIE_ROW, "is_delete", f"{in_tail} AS in_tail")

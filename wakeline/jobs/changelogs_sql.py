@@ -31,13 +31,15 @@ FROM m QUALIFY NOT is_delete"""
 
 COMPACT_LOG = f"""
 WITH {MOVIE_RECORDS}
-SELECT movie_id, seq, {_MOVIE}, is_delete FROM m QUALIFY seq = max(seq) OVER (PARTITION BY movie_id)"""
+SELECT movie_id, seq, {_MOVIE}, is_delete FROM m
+QUALIFY seq = max(seq) OVER (PARTITION BY movie_id)"""
 
 FOLD_UPSERT = f"SELECT * EXCLUDE (is_delete) FROM ({COMPACT_LOG}) WHERE NOT is_delete"
 
 COMPACT_KEEP_ACTIVE_TAIL = f"""
 WITH {MOVIE_RECORDS}
-FROM (SELECT seq, movie_id, {_MOVIE}, is_delete, seq > ALL (SELECT seq FROM savepoints) AS in_tail FROM m)
+FROM (SELECT seq, movie_id, {_MOVIE}, is_delete,
+  seq > ALL (SELECT seq FROM savepoints) AS in_tail FROM m)
 QUALIFY in_tail OR seq = max(seq) OVER (PARTITION BY movie_id, in_tail)"""
 
 ENCODE_APPEND_ONLY = f"""

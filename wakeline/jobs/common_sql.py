@@ -55,7 +55,8 @@ checked AS (
       WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
       WHEN len(absent) > 0 THEN 'missing_field'
       WHEN {_mistyped(VARCHAR=("id", "name", "metadata.tableName"), OBJECT=("metadata",))}
-        OR topic = 'movies' AND ({_mistyped(VARCHAR=("directorId",), BOOLEAN=("nominatedToOscar",))})
+        OR topic = 'movies'
+          AND ({_mistyped(VARCHAR=("directorId",), BOOLEAN=("nominatedToOscar",))})
         THEN 'wrong_type'
       WHEN (doc ->> '$.id') IS DISTINCT FROM key THEN 'id_mismatch'
     END AS reason
@@ -67,7 +68,7 @@ checked AS (
 def topic_logs(
     records: str = "topic_records", order: str = "log_ts, topic, partition_no, log_offset"
 ) -> str:
-    """``good``, the well-formed records numbered by ``seq``, and the logs ``m`` and ``d`` in them."""
+    """``good``, the well-formed records numbered by ``seq``, and their logs ``m`` and ``d``."""
     return f"""{checked_inputs(records)},
 good AS (
   SELECT *, row_number() OVER (ORDER BY {order}) AS seq, record_value IS NULL AS is_delete,
@@ -92,7 +93,8 @@ _OUTPUT_TEXTS = ("id", "director", "movie", "metadata.eventTimestamp", "metadata
 OUTPUT_RECORDS = rf"""
 output_checked AS (
   SELECT *, doc ->> '$.metadata.eventTimestamp' AS time_text,
-    CASE WHEN regexp_full_match(time_text, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,9}})?Z?')
+    CASE WHEN regexp_full_match(time_text,
+      '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,9}})?Z?')
       THEN try_cast(left(rtrim(time_text, 'Z'), 23) AS TIMESTAMP) END AS time,
     CASE
       WHEN key IS NULL THEN 'bad'
@@ -174,7 +176,8 @@ def view_changes(steps: str = _EACH_POSITION, remembered: str = "true") -> str:
     )
     return f"""{POSITIONS},
 steps AS (
-  SELECT *, min(seq) OVER (PARTITION BY step) AS first_seq, max(seq) OVER (PARTITION BY step) AS last_seq
+  SELECT *, min(seq) OVER (PARTITION BY step) AS first_seq,
+    max(seq) OVER (PARTITION BY step) AS last_seq
   FROM ({steps})
 ),
 touched AS (
@@ -182,7 +185,8 @@ touched AS (
   FROM (
     SELECT seq, movie_id FROM m
     UNION ALL
-    SELECT seq, movie_id FROM d JOIN (SELECT DISTINCT movie_id, director_id FROM m) USING (director_id)
+    SELECT seq, movie_id
+    FROM d JOIN (SELECT DISTINCT movie_id, director_id FROM m) USING (director_id)
   ) JOIN steps USING (seq)
 ),
 sides AS (

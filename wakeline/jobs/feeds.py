@@ -1,6 +1,7 @@
 """Jobs for the consumer of a change feed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ def fold_retract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir).folded()
 
 
-def primary_key_audit(spark: SparkSession, data_dir: str, key: Sequence[str] = ("id",)) -> DataFrame:
+def primary_key_audit(
+    spark: SparkSession, data_dir: str, key: Sequence[str] = ("id",)
+) -> DataFrame:
     """The values of the declared key that hold more than one row once the feed is applied."""
     return read_feed(spark, data_dir, key).key_violations()
 
@@ -60,7 +63,8 @@ def merge_feed_into_table(
 ) -> DataFrame:
     """Bring a copy of the stale stored table up to date with the messages that it has not had."""
     table = KeyedTable(work_folder(spark, "merged-table", work_dir), ["id"])
-    table.commit(0, _stored_view(spark, data_dir).withColumn("outcome", F.lit("kept")))
+    if table.last_version() is None:
+        table.commit(0, _stored_view(spark, data_dir).withColumn("outcome", F.lit("kept")))
     feed = read_feed(spark, data_dir)
     held = table.read().selectExpr("id", "applied_no AS held_no", "true AS held")
     applicable = (
@@ -76,19 +80,21 @@ def merge_feed_into_table(
             "IF(held, 'updated', 'inserted') AS outcome",
         )
     )
-    version = table.last_version() + 1
-    table.merge(version, applicable)
-    table.merge_small_folders(before=version + 1)
+    table.merge(table.last_version() + 1, applicable)
     return table.read()
 
 
 def reconcile_stored_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the consumer's table differs from what the feed had said by its last applied message."""
+    """Where the consumer's table differs from what the feed had said by its last message."""
     stored, feed = _stored_view(spark, data_dir), read_feed(spark, data_dir)
     by_then = feed.as_log().part(F.col("position") <= stored.select(F.max("applied_no")).scalar())
-    names = [f"{side}.{name} AS {side}_{name}" for side in ("stored", "expected") for name in ("director", "movie")]
     return differences(stored, by_then.current(), feed.key, feed.payload).selectExpr(
-        "id", "finding", *names
+        "id",
+        "finding",
+        "stored.director AS stored_director",
+        "stored.movie AS stored_movie",
+        "expected.director AS expected_director",
+        "expected.movie AS expected_movie",
     )
 
 
@@ -119,11 +125,6 @@ def stream_movies_per_director(
     """Keep a table of each director's number of movies, taking back what retractions cancel."""
     work = work_folder(spark, "movies-per-director", work_dir)
     table = KeyedTable(work / "counts", ["director"])
-
-    def handle(batch_id: int, changed: DataFrame) -> None:
-        table.merge_small_folders(before=batch_id)
-        table.commit(batch_id, changed, is_delete="movies = 0")
-
     counts = (
         stream_table(spark, data_dir, "retract_feed")
         .where(f"director IS NOT NULL AND {IS_CHANGE}")
@@ -132,7 +133,7 @@ def stream_movies_per_director(
         .groupBy("director")
         .agg(F.expr("sum(weight) AS movies"))
     )
-    run_batches(counts, handle, work, output_mode="update")
+    run_batches(counts, partial(table.commit, is_delete="movies = 0"), work, output_mode="update")
     return table.read()
 
 

@@ -20,7 +20,8 @@ WHERE id IS NOT NULL GROUP BY id HAVING live_copies > 1"""
 RETRACT_TO_UPSERT = f"""
 WITH {FEED_MESSAGES}
 SELECT change_no, id, msg_no,
-  CASE WHEN weight < 0 THEN '-D' WHEN bool_and(feed.kind = '+I') OVER cause THEN '+I' ELSE '+U' END AS kind,
+  CASE WHEN weight < 0 THEN '-D'
+    WHEN bool_and(feed.kind = '+I') OVER cause THEN '+I' ELSE '+U' END AS kind,
   {_PAYLOAD}
 FROM feed WHERE id IS NOT NULL AND weight IS NOT NULL
 WINDOW cause AS (PARTITION BY change_no, id)
@@ -66,14 +67,16 @@ e AS (
 ),
 s AS (SELECT id, struct_pack({_PAYLOAD}) AS held FROM stored)
 SELECT id,
-  CASE WHEN held IS NULL THEN 'missing' WHEN due IS NULL THEN 'extra' ELSE 'different' END AS finding,
+  CASE WHEN held IS NULL THEN 'missing' WHEN due IS NULL THEN 'extra'
+    ELSE 'different' END AS finding,
   held.director AS stored_director, held.movie AS stored_movie,
   due.director AS expected_director, due.movie AS expected_movie
 FROM s FULL JOIN e USING (id) WHERE held IS DISTINCT FROM due"""
 
 STREAM_REMOVAL_COUNT = f"""
 WITH {FEED_MESSAGES}
-SELECT count(*) FILTER (kind = '-D') AS deletes, count(*) FILTER (kind = '-U') AS update_retractions,
+SELECT count(*) FILTER (kind = '-D') AS deletes,
+  count(*) FILTER (kind = '-U') AS update_retractions,
   deletes + update_retractions AS removals
 FROM feed"""
 

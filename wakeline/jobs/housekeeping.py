@@ -48,7 +48,7 @@ def dirty_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_dirty_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same decision from one pass in fixed memory, cheap enough to run before each compaction."""
+    """Each partition's dirty ratio, estimated in one pass and fixed memory to plan compaction."""
     return compaction.estimated_dirt(read_table(spark, data_dir, "topic_records"))
 
 
@@ -69,7 +69,8 @@ def missed_deletes(
 ) -> DataFrame:
     """The rows that a restarting consumer would keep for ever once old tombstones are dropped."""
     records = read_table(spark, data_dir, "topic_records")
-    unseen = consumers.unseen_deletes(records, read_table(spark, data_dir, "consumer_offsets"), retention)
+    offsets = read_table(spark, data_dir, "consumer_offsets")
+    unseen = consumers.unseen_deletes(records, offsets, retention)
     return unseen.withColumn("key_text", utf8_text("record_key")).drop("record_key")
 
 

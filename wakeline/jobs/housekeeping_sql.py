@@ -45,7 +45,8 @@ KEY_PARTITION_AUDIT = f"""{_WITH_RECORDS}
 SELECT topic, hex(record_key) AS key_hex, any_value(try(decode(record_key))) AS key_text,
   list_sort(list(DISTINCT partition_no)) AS partition_nos, count(*) AS records,
   last(partition_no ORDER BY log_ts, partition_no, log_offset) AS latest_partition
-FROM r WHERE record_key IS NOT NULL GROUP BY topic, record_key HAVING count(DISTINCT partition_no) > 1"""
+FROM r WHERE record_key IS NOT NULL
+GROUP BY topic, record_key HAVING count(DISTINCT partition_no) > 1"""
 
 MISSED_DELETES = f"""{_WITH_RECORDS},
 ruling AS (

@@ -1,7 +1,7 @@
 """The results of the jobs in ``live_views``, in plain DuckDB SQL."""
 
 from wakeline.jobs.common_sql import FINAL_VIEW, TYPED_LOGS, VIEW_COLUMNS, view_changes
-from wakeline.jobs.views_sql import JOIN_CHANGELOG_RETRACT
+from wakeline.jobs.views_sql import JOIN_CHANGELOG_RETRACT, SQL_SCRIPT_VIEW
 
 STREAM_JOIN_CHANGELOG = JOIN_CHANGELOG_RETRACT
 
@@ -10,6 +10,8 @@ STREAM_FROM_SNAPSHOT = f"{JOIN_CHANGELOG_RETRACT} WHERE seq > ALL (SELECT seq FR
 STREAM_VIEW_ANY_ORDER = f"""
 WITH {TYPED_LOGS}, {FINAL_VIEW} SELECT movie_id, {VIEW_COLUMNS} FROM final_view"""
 
+STREAM_SQL_SCRIPT_VIEW = SQL_SCRIPT_VIEW
+
 _RUNS = """
 SELECT seq, 1 + (SELECT count(DISTINCT s.seq) FROM savepoints s WHERE s.seq < p.seq) AS step
 FROM positions p"""

@@ -57,7 +57,8 @@ WITH {topic_logs()}, {view_changes(_MINI_BATCHES)}
 SELECT unnest(step), kind, movie_id, {VIEW_COLUMNS}
 FROM messages JOIN steps USING (seq) WHERE kind != '-U'"""
 
-_WITHIN_A_WEEK = "@.log_ts + INTERVAL 7 DAYS >= (SELECT log_ts FROM good WHERE good.seq = t.last_seq)"
+_WITHIN_A_WEEK = """
+@.log_ts + INTERVAL 7 DAYS >= (SELECT log_ts FROM good WHERE good.seq = t.last_seq)"""
 
 STREAM_JOIN_LOG_TIME_TTL = f"""
 WITH {topic_logs()}, {view_changes(remembered=_WITHIN_A_WEEK)}, {_CAUSED}

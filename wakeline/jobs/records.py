@@ -26,7 +26,7 @@ from wakeline.sources.records import (
     without_good_bytes,
 )
 from wakeline.sources.tables import read_table, stream_table
-from wakeline.sources.topics import RECORD_ID, of_topics
+from wakeline.sources.topics import RECORD_COLUMNS, RECORD_ID, of_topics
 from wakeline.storage import Location, materialize, work_folder
 from wakeline.streaming.runner import run_batches
 from wakeline.streaming.state import LatestRecords
@@ -80,9 +80,9 @@ def backfill_view_table(
     """Run the query once over the raw topics as they stand, and store the result as a table."""
     work = work_folder(spark, "backfill", work_dir)
     good = _screened(read_table(spark, data_dir, "topic_records"), work, MOVIES, DIRECTORS)
-    view = NOMINATED_MOVIES.snapshot(*topic_logs(good)).selectExpr(
-        "movie_id", "id", "director", "movie", "nominated", "struct(event_ts, updated_by) AS metadata"
-    )
+    metadata = "struct(event_ts, updated_by) AS metadata"
+    pairs = NOMINATED_MOVIES.snapshot(*topic_logs(good))
+    view = pairs.selectExpr("movie_id", "id", "director", "movie", "nominated", metadata)
     return replace_table(view, work / "view")
 
 
@@ -139,8 +139,9 @@ def encode_upsert_records(
 ) -> DataFrame:
     """Store the change feed as the records of a compacted topic, with msg_no as the offset."""
     keyed = read_feed(spark, data_dir).messages.where("id IS NOT NULL").distinct()
-    records = stamped(encode(keyed, DIRECTORS_MOVIES, keep=["msg_no"]))
-    in_order = records.withColumnRenamed("msg_no", "log_offset").orderBy("partition_no", "log_offset")
+    numbered = keyed.withColumnRenamed("msg_no", "log_offset")
+    records = stamped(encode(numbered, DIRECTORS_MOVIES, keep=["log_offset"]))
+    in_order = records.select(*RECORD_COLUMNS).orderBy("partition_no", "log_offset")
     return replace_table(in_order, work_folder(spark, "encoded", work_dir)).selectExpr(
         "log_offset AS msg_no",
         "CAST(record_key AS STRING) AS record_key",

@@ -20,7 +20,8 @@ FROM checked WHERE reason IS NOT NULL"""
 
 BACKFILL_VIEW_TABLE = f"""
 WITH {topic_logs()}, {FINAL_VIEW}
-SELECT movie_id, id, director, movie, true AS nominated, struct_pack(event_ts, updated_by) AS metadata
+SELECT movie_id, id, director, movie, true AS nominated,
+  struct_pack(event_ts, updated_by) AS metadata
 FROM final_view"""
 
 DECODE_OUTPUT_RECORDS = f"""

@@ -22,15 +22,19 @@ def join_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     epochs, savepoints = read_savepoints(spark, data_dir)
     movies = epochs.snapshots(read_movies(spark, data_dir, ["nominated", "director_id"]))
     directors = epochs.snapshots(read_directors(spark, data_dir, []))
-    remembered = movies.records.selectExpr(
+    parents = directors.records.selectExpr(
+        "epoch", "director_id", "row IS NOT NULL AS live", "false AS is_movie", "false AS nominated"
+    )
+    children = movies.records.selectExpr(
         "epoch",
         "IF(row.nominated, row.director_id, NULL) AS director_id",
         "row IS NOT NULL AS live",
         "true AS is_movie",
         "row.nominated",
-    ).union(directors.records.selectExpr("epoch", "director_id", "row IS NOT NULL", "false", "false"))
+    )
     sizes = (
-        remembered.groupBy("epoch", "director_id")
+        children.union(parents)
+        .groupBy("epoch", "director_id")
         .agg(
             F.expr("count_if(live AND is_movie) AS movies"),
             F.expr("count_if(live AND NOT is_movie) AS director"),
@@ -53,7 +57,7 @@ def join_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def idle_state_tradeoff(
     spark: SparkSession, data_dir: str, ttl_hours: Sequence[int] = (0, 1, 24, 168, 720)
 ) -> DataFrame:
-    """For each retention time, the keys it would free and the records that would miss their state."""
+    """For each retention time, the keys it frees and the records that miss their state."""
     records = read_table(spark, data_dir, "topic_records")
     latest = records.select(F.max("log_ts"))
     return idleness.retention_tradeoff(of_topics(records, INPUT_TOPICS), latest, ttl_hours)
@@ -87,7 +91,7 @@ def replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("director_id", "anchor")
         .agg(F.expr("count_if(director_id = anchor) AS movies"))
     )
-    roots = lowest_connected(links, "director_id", "anchor").withColumnRenamed("node", "director_id")
+    roots = lowest_connected(links, "director_id", "anchor").toDF("director_id", "root")
     members = (
         links.groupBy("director_id")
         .agg(F.expr("sum(movies) AS movies"))

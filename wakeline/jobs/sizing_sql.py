@@ -5,17 +5,20 @@ from wakeline.jobs.common_sql import AT_SAVEPOINTS, TYPED_LOGS
 JOIN_STATE_GROWTH = f"""
 WITH {TYPED_LOGS}, {AT_SAVEPOINTS},
 movies AS (
-  SELECT savepoint_id, count(*) FILTER (NOT is_delete) AS live, count(*) FILTER (is_delete) AS deleted,
+  SELECT savepoint_id, count(*) FILTER (NOT is_delete) AS live,
+    count(*) FILTER (is_delete) AS deleted,
     count(*) FILTER (NOT is_delete AND nominated AND id IS NULL) AS waiting
   FROM saved_m LEFT JOIN saved_view USING (savepoint_id, movie_id) GROUP BY ALL
 ),
 directors AS (
-  SELECT savepoint_id, count(*) FILTER (NOT is_delete) AS live, count(*) FILTER (is_delete) AS deleted
+  SELECT savepoint_id, count(*) FILTER (NOT is_delete) AS live,
+    count(*) FILTER (is_delete) AS deleted
   FROM saved_d GROUP BY ALL
 ),
 fanouts AS (
   SELECT savepoint_id, sum(pairs)::BIGINT AS total, max(pairs) AS largest
-  FROM (SELECT savepoint_id, director_id, count(*) AS pairs FROM saved_view GROUP BY ALL) GROUP BY ALL
+  FROM (SELECT savepoint_id, director_id, count(*) AS pairs FROM saved_view GROUP BY ALL)
+  GROUP BY ALL
 )
 SELECT savepoint_id, coalesce(movies.live, 0) AS live_movies,
   coalesce(directors.live, 0) AS live_directors,
@@ -28,7 +31,8 @@ LEFT JOIN fanouts USING (savepoint_id)"""
 IDLE_STATE_TRADEOFF = """
 WITH visits AS (
   SELECT topic, log_ts, record_value IS NOT NULL AS live,
-    lead(log_ts) OVER (PARTITION BY topic, record_key ORDER BY log_ts, partition_no, log_offset) AS next_ts
+    lead(log_ts) OVER (PARTITION BY topic, record_key
+      ORDER BY log_ts, partition_no, log_offset) AS next_ts
   FROM (SELECT DISTINCT * FROM topic_records)
   WHERE topic IN ('movies', 'directors') AND record_key IS NOT NULL
 ),

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.changelog import ChangeLog, compact_through
+from wakeline.operators.changelog import compact_through
 from wakeline.operators.consistency import compare_encodings, net_changes, view_at_cuts
 from wakeline.operators.epochs import Epochs
 from wakeline.plans.catalog import (
@@ -23,7 +23,7 @@ from wakeline.plans.catalog import (
 from wakeline.plans.script import NOMINATED_MOVIES_SCRIPT
 from wakeline.sinks.tables import next_version, replace_table
 from wakeline.sources.tables import read_table
-from wakeline.storage import materialize, materialize_if_large, work_folder
+from wakeline.storage import materialize, work_folder
 
 
 def join_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def sql_script_view(spark: SparkSession, data_dir: str, work_dir: str | None = N
         "director_log": read_table(spark, data_dir, "director_changes"),
     }
     output = next_version(work_folder(spark, "script-view", work_dir))
-    return NOMINATED_MOVIES_SCRIPT.run(spark, inputs, output)
+    return NOMINATED_MOVIES_SCRIPT.run(inputs, output)
 
 
 def join_changelog_retract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,7 @@ def join_changelog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the view's history: every row with the range of positions in which it held."""
     log = NOMINATED_MOVIES.changes(*read_logs(spark, data_dir)).as_log(PAIR)
-    versions = ChangeLog(materialize_if_large(log.records), log.key).versions()
-    history = versions.select("movie_id", "valid_from", "valid_to", *VIEW_ROW)
+    history = log.settled().versions().select("movie_id", "valid_from", "valid_to", *VIEW_ROW)
     return replace_table(history, work_folder(spark, "view-history", work_dir))
 
 
@@ -71,7 +70,8 @@ def view_diff_between_savepoints(spark: SparkSession, data_dir: str) -> DataFram
     """The pairs that were added, removed or renamed from each savepoint to the next."""
     epochs, savepoints = read_savepoints(spark, data_dir)
     names = ("Directors.director_name AS director", "Movies.movie_name AS movie")
-    view = replace(NOMINATED_MOVIES, columns=("Movies.director_id", "Movies.movie_id", *names), key=PAIR)
+    pair = [f"Movies.{name}" for name in PAIR]
+    view = replace(NOMINATED_MOVIES, columns=(*pair, *names), key=PAIR)
     logs = [epochs.closed_part(log) for log in read_named_logs(spark, data_dir)]
     # Of several savepoints at one position, only the first can differ from its predecessor.
     first_at_cut = savepoints.groupBy(F.expr("epoch AS position")).agg(
@@ -144,7 +144,8 @@ def view_consistency_check(
     )
     row_counts = ["static_rows", "retract_rows", "upsert_rows"]
     totals = compared.groupBy("epoch").agg(
-        *[F.sum(name).alias(name) for name in row_counts], F.expr("count_if(NOT agrees) AS mismatches")
+        *[F.sum(name).alias(name) for name in row_counts],
+        F.expr("count_if(NOT agrees) AS mismatches"),
     )
     return (
         savepoints.join(sent_so_far, "epoch", "left")

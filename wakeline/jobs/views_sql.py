@@ -37,14 +37,16 @@ SELECT savepoint_id, movie_id, {VIEW_COLUMNS} FROM saved_view"""
 VIEW_DIFF_BETWEEN_SAVEPOINTS = f"""
 WITH {TYPED_LOGS}, {AT_SAVEPOINTS},
 chain AS (
-  SELECT savepoint_id, lag(savepoint_id) OVER (ORDER BY seq, savepoint_id) AS earlier FROM savepoints
+  SELECT savepoint_id, lag(savepoint_id) OVER (ORDER BY seq, savepoint_id) AS earlier
+  FROM savepoints
 ),
 carried AS (
   SELECT chain.savepoint_id, director_id, movie_id, id, director, movie
   FROM chain JOIN saved_view ON saved_view.savepoint_id = earlier
 )
 SELECT savepoint_id, director_id, movie_id,
-  CASE WHEN a.id IS NULL THEN 'added' WHEN b.id IS NULL THEN 'removed' ELSE 'renamed' END AS change_type,
+  CASE WHEN a.id IS NULL THEN 'added' WHEN b.id IS NULL THEN 'removed'
+    ELSE 'renamed' END AS change_type,
   a.director AS old_director, a.movie AS old_movie, b.director AS new_director, b.movie AS new_movie
 FROM carried a FULL JOIN saved_view b USING (savepoint_id, director_id, movie_id)
 WHERE (a.id, a.director, a.movie) IS DISTINCT FROM (b.id, b.director, b.movie)"""
@@ -60,7 +62,8 @@ def _compacted(table: str, key: str) -> str:
     return f"""(
   SELECT DISTINCT * EXCLUDE (metadata), metadata.table_name FROM {table}
   QUALIFY coalesce(
-    seq >= max(seq) FILTER (seq <= (SELECT max(seq) FROM savepoints)) OVER (PARTITION BY {key}), true
+    seq >= max(seq) FILTER (seq <= (SELECT max(seq) FROM savepoints))
+      OVER (PARTITION BY {key}), true
   )
 )"""
 
@@ -78,4 +81,5 @@ sizes AS (
     (SELECT count(*) FROM saved_view WHERE savepoint_id = s.savepoint_id) AS static_rows
   FROM savepoints s
 )
-SELECT *, static_rows AS retract_rows, static_rows AS upsert_rows, 0::BIGINT AS mismatches FROM sizes"""
+SELECT *, static_rows AS retract_rows, static_rows AS upsert_rows, 0::BIGINT AS mismatches
+FROM sizes"""

@@ -1,5 +1,6 @@
 """The two shapes of a changing table: the log that is written, and the changes it causes."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -7,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.ordering import KeyOrder, last_per_key
+from wakeline.settings import MIN_ROWS_PER_PIECE
+from wakeline.storage import materialize_if_large
 
 # The kinds of change message: insert, row before an update, row after an update, delete.
 KINDS = ("+I", "-U", "+U", "-D")
@@ -23,10 +26,14 @@ class ChangeLog:
     ``records`` has the key columns, ``position`` (any orderable type; the highest one rules) and
     ``row``, a struct of key and payload that is null for a delete. Records with the same key and
     position are copies and count once. Stored order means nothing.
+
+    ``most_per_key`` bounds the records of any one key, where that is known. It spares the
+    operators their search for busy keys.
     """
 
     records: DataFrame
     key: tuple[str, ...]
+    most_per_key: float = math.inf
 
     @classmethod
     def of(
@@ -41,7 +48,7 @@ class ChangeLog:
         """Read any table as a log.
 
         ``payload`` and ``is_delete`` are SQL expressions. Several ``order`` columns give a struct
-        position. ``carry`` names columns that stay beside each record without being part of its row.
+        position. ``carry`` names columns that stay beside each record, outside its row.
         """
         if not key or not order:
             raise ValueError("a change log needs key columns and order columns")
@@ -78,7 +85,7 @@ class ChangeLog:
 
     def compacted(self) -> "ChangeLog":
         """The last record of each key, deletes included."""
-        return replace(self, records=last_per_key(self.records, self.key, "position"))
+        return ChangeLog(last_per_key(self.records, self.key, "position"), self.key, 1)
 
     def coarsened(self, step: str) -> "ChangeLog":
         """The log as seen once per step: each key's last record of a step, positioned at the step.
@@ -89,11 +96,17 @@ class ChangeLog:
         last = last_per_key(stepped, [*self.key, "_step"], "position")
         return replace(self, records=last.withColumn("position", last["_step"]).drop("_step"))
 
+    def settled(self) -> "ChangeLog":
+        """A derived log made cheap to read several times, as the search for busy keys does."""
+        return replace(self, records=materialize_if_large(self.records))
+
     def current(self) -> DataFrame:
         """The table after all records: its live rows, each with the position that wrote it."""
         return self.compacted().records.where("row IS NOT NULL").select("position", "row.*")
 
     def key_order(self) -> KeyOrder:
+        if self.most_per_key <= MIN_ROWS_PER_PIECE.of(self.records.sparkSession):
+            return KeyOrder(self.key, "position")
         return KeyOrder.measure(self.records, self.key, "position")
 
     def transitions(self, until: bool = False, order: KeyOrder | None = None) -> DataFrame:
@@ -111,7 +124,7 @@ class ChangeLog:
         return Changes.of(self.transitions(), self.key)
 
     def effective_records(self) -> DataFrame:
-        """The transitions that change the row, with a ``change_type`` and the ``changed_columns``."""
+        """The transitions that change the row, with ``change_type`` and ``changed_columns``."""
         names = [name for name in self.records.schema["row"].dataType.names if name not in self.key]
         differing = [f"IF(before.`{name}` <=> after.`{name}`, NULL, '{name}')" for name in names]
         return (

@@ -53,7 +53,7 @@ def _expired_tombstone(records: DataFrame, retention: timedelta) -> Column:
 
 
 def compact_fully(records: DataFrame, tombstone_retention: timedelta) -> DataFrame:
-    """The last record of each key and partition unless it is an old tombstone; keyless ones stay."""
+    """Each key's last record per partition unless it is an old tombstone; keyless ones stay."""
     expired = _expired_tombstone(records, tombstone_retention)
     return _drop_superseded(records, "true").where(F.expr("record_key IS NULL") | ~expired)
 
@@ -119,7 +119,7 @@ def estimated_dirt(records: DataFrame, min_ratio: float = MIN_DIRTY_RATIO) -> Da
 
 
 def scattered_keys(records: DataFrame) -> DataFrame:
-    """The keys with records in several partitions, which neither offsets nor compaction can order."""
+    """The keys found in several partitions, which neither offsets nor compaction can order."""
     return (
         records.where("record_key IS NOT NULL")
         .select(*RECORD_ID, "log_ts", "record_key")

@@ -25,7 +25,7 @@ def net_changes(view: JoinView, child: ChangeLog, parent: ChangeLog, epochs: Epo
     """
     child, parent = view.filtered(child, parent)
     unfiltered = replace(view, child_filter=None, parent_filter=None)
-    return unfiltered.changes(epochs.coarsen(child), epochs.coarsen(parent))
+    return unfiltered.changes(epochs.coarsen(child).settled(), epochs.coarsen(parent).settled())
 
 
 def _retract_fold_at_cuts(messages: DataFrame, columns: list[str], epochs: Epochs) -> DataFrame:

@@ -17,7 +17,7 @@ def _slim(records: DataFrame) -> DataFrame:
 
 
 def backlog(records: DataFrame, offsets: DataFrame, retention: timedelta) -> DataFrame:
-    """For each saved offset, what is unread and whether its tombstones are sure to be there still."""
+    """For each saved offset, what is unread and whether its tombstones must still be there."""
     slowest = offsets.groupBy(*PARTITION).agg(F.expr("min(next_offset) AS unread_from"))
     unread = (
         _slim(records)
@@ -60,7 +60,10 @@ def unseen_deletes(records: DataFrame, offsets: DataFrame, retention: timedelta)
         .join(offsets, list(PARTITION))
         .where("log_offset < next_offset AND next_offset <= tombstone_offset")
         .groupBy(*_CONSUMER, "tombstone_offset", "record_key")
-        .agg(F.expr("max(log_offset) AS held_offset"), F.expr("max_by(deletes, log_offset) AS gone"))
+        .agg(
+            F.expr("max(log_offset) AS held_offset"),
+            F.expr("max_by(deletes, log_offset) AS gone"),
+        )
         .where("NOT gone")
         .drop("gone")
     )

@@ -50,9 +50,9 @@ class Epochs:
     def label(self, frame: DataFrame, position: str = "position") -> DataFrame:
         """Add the ``epoch`` of each row."""
         if isinstance(self.cuts, list):
-            epoch = count_below(frame[position], [str(cut) for cut in self.cuts], LongType())
+            epoch = count_below(position, [str(cut) for cut in self.cuts], LongType())
             return frame.withColumn("epoch", epoch.cast("bigint"))
-        rows = frame.selectExpr("*", f"struct(CAST({position} AS BIGINT) AS at, 0 AS cut) AS _place")
+        rows = frame.selectExpr("*", f"struct(bigint({position}) AS at, 0 AS cut) AS _place")
         marks = self.cuts.selectExpr("struct(cut AS at, 1 AS cut) AS _place")
         merged = rows.unionByName(marks, allowMissingColumns=True)
         order = KeyOrder.measure(merged, [], "_place")
@@ -62,7 +62,7 @@ class Epochs:
     def coarsen(self, log: ChangeLog) -> ChangeLog:
         """The log with epochs for positions, so that what is undone within one never shows."""
         labelled = replace(log, records=self.label(log.records))
-        return replace(log, records=labelled.coarsened("epoch").records.drop("epoch"))
+        return ChangeLog(labelled.coarsened("epoch").records.drop("epoch"), log.key, self.count + 1)
 
     def closed_part(self, log: ChangeLog) -> ChangeLog:
         """The records up to and including the last cut."""
@@ -73,7 +73,7 @@ class Epochs:
         return log.part(f"position > {self.last_cut}") if self.count else log
 
     def snapshots(self, log: ChangeLog) -> ChangeLog:
-        """The ruling record of each key, deletes included, at every cut; ``epoch`` names the cut."""
+        """Each key's ruling record, deletes included, at every cut; ``epoch`` names the cut."""
         # Coarsening leaves a key at most one record per cut, so this window needs no slicing.
         following = F.lead("position", 1, self.count).over(
             Window.partitionBy(*log.key).orderBy("position")

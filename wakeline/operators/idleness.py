@@ -34,11 +34,12 @@ def retention_tradeoff(
     def outlived(idle: str, hours: int) -> str:
         return f"{idle} > INTERVAL {hours} HOURS" if hours else "false"
 
+    gap = "after.log_ts - before.log_ts"
     is_final_row = "until IS NULL AND after.live"
     outcomes = [
         f"""struct(
             {hours} AS ttl_hours,
-            count_if(before.live AND {outlived("after.log_ts - before.log_ts", hours)}) AS lost_state,
+            count_if(before.live AND {outlived(gap, hours)}) AS lost_state,
             count_if({is_final_row} AND {outlived("now - after.log_ts", hours)}) AS expired_keys
         )"""
         for hours in ttl_hours

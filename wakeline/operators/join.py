@@ -6,9 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.evaluation import computed_once
 from wakeline.operators.changelog import ChangeLog, Changes
 from wakeline.operators.skew import BusyKeys, salted_join
-from wakeline.operators.temporal import follow_parent
+from wakeline.operators.temporal import follow_parent, reference_names
+
+
+def _with_moves(children: DataFrame, foreign_key: Sequence[str]) -> DataFrame:
+    """One row for each parent that a child leaves (``_move`` -1), stays with (0) or enters (1)."""
+    stays = " AND ".join(f"before.`{name}` = after.`{name}`" for name in foreign_key)
+    return (
+        children.selectExpr("*", f"explode(IF({stays}, array(0), array(-1, 1))) AS _move")
+        .selectExpr("*", "IF(_move < 0, before, after) AS _linked")
+        .where(" AND ".join(f"_linked.`{name}` IS NOT NULL" for name in foreign_key))
+    )
 
 
 def pair_steps(child: ChangeLog, parent: ChangeLog, foreign_key: Sequence[str]) -> DataFrame:
@@ -20,20 +31,14 @@ def pair_steps(child: ChangeLog, parent: ChangeLog, foreign_key: Sequence[str])
     changes here). A child that changes its foreign key leaves one pair and enters another.
     Records of both logs at one position take effect together.
     """
-    stays = " AND ".join(f"before.`{name}` = after.`{name}`" for name in foreign_key)
     refs = [f"_linked.`{name}`" for name in foreign_key]
-    ranges = (
-        child.transitions(until=True)
-        .selectExpr("*", f"explode(IF({stays}, array(0), array(-1, 1))) AS _move")
-        .selectExpr(
-            "position",
-            "IF(_move < 0, position, until) AS until",
-            "IF(_move < 0, before, after) AS _linked",
-            "IF(_move = 0, before, NULL) AS _replaced",
-            "_move",
-            "after IS NULL AS _deleted",
-        )
-        .where(" AND ".join(f"{ref} IS NOT NULL" for ref in refs))
+    ranges = _with_moves(child.transitions(until=True), foreign_key).selectExpr(
+        "position",
+        "IF(_move < 0, position, until) AS until",
+        "_linked",
+        "IF(_move = 0, before, NULL) AS _replaced",
+        "_move",
+        "after IS NULL AS _deleted",
     )
     records = child.records.where("row IS NOT NULL").selectExpr(
         "position", "position AS until", "row AS _linked"
@@ -51,6 +56,27 @@ def pair_steps(child: ChangeLog, parent: ChangeLog, foreign_key: Sequence[str])
     )
 
 
+def net_pair_steps(
+    children: DataFrame, parents: DataFrame, foreign_key: Sequence[str], parent_key: Sequence[str]
+) -> DataFrame:
+    """The four rows of ``pair_steps`` for a single step, in one join and without any window.
+
+    Both sides have one row per key, with its key columns and the rows ``before`` and ``after``.
+    """
+    refs = reference_names(parent_key)
+    links = _with_moves(children, foreign_key).selectExpr(
+        *[f"_linked.`{name}` AS {ref}" for name, ref in zip(foreign_key, refs, strict=True)],
+        "IF(_move > 0, NULL, before) AS child_before",
+        "IF(_move < 0, NULL, after) AS child_after",
+    )
+    partners = parents.selectExpr(
+        *[f"`{name}` AS {ref}" for name, ref in zip(parent_key, refs)],
+        "before AS parent_before",
+        "after AS parent_after",
+    )
+    return salted_join(links, partners, refs, ["child_before", "child_after"]).drop(*refs)
+
+
 @dataclass(frozen=True)
 class JoinView:
     """``SELECT columns FROM child JOIN parent ON child.foreign_key = parent's key WHERE filters``.
@@ -86,7 +112,7 @@ class JoinView:
         row = F.expr(f"IF({paired}, struct({', '.join(self.columns)}), NULL)")
         for moment in ("before", "after"):
             sides = {self.child: F.expr(f"child_{moment}"), self.parent: F.expr(f"parent_{moment}")}
-            steps = steps.withColumns(sides).withColumn(moment, row)
+            steps = steps.withColumns(sides).withColumn(moment, computed_once(row))
         return steps.drop(self.child, self.parent)
 
     def changes(self, child: ChangeLog, parent: ChangeLog) -> Changes:
@@ -109,7 +135,7 @@ class JoinView:
 
         ``like`` is a cheaper log with about the same children, to search for busy parents in.
         """
-        refs = [f"_ref{index}" for index in range(len(self.foreign_key))]
+        refs = reference_names(parent.key)
 
         def live(log: ChangeLog, alias: str, key: Sequence[str], *more: str) -> DataFrame:
             keys = [f"row.`{name}` AS {ref}" for name, ref in zip(key, refs, strict=True)]

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from wakeline.functions.search import count_below
 from wakeline.operators.skew import SAMPLE_SEED, SAMPLES_PER_PIECE, BusyKeys, key_hash
 
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class KeyOrder:
@@ -40,9 +45,9 @@ class KeyOrder:
             .sample(stride / busy.rows_per_piece, SAMPLE_SEED)
             .selectExpr("place", "row_number() OVER (PARTITION BY place.hash ORDER BY place) AS n")
             .where(f"n % {stride} = 0")
-            .selectExpr("to_json(place)")
+            .select("place.hash", "n", F.to_json("place", _EXACT_TIMES))
         )
-        return cls(tuple(keys), order, busy, tuple(cut for (cut,) in cuts.collect()))
+        return cls(tuple(keys), order, busy, tuple(cut for *_, cut in sorted(cuts.collect())))
 
     def with_neighbours(
         self,
@@ -101,10 +106,10 @@ class KeyOrder:
     def _sliced(self, frame: DataFrame) -> tuple[DataFrame, WindowSpec]:
         if not self.cuts:
             return frame, Window.partitionBy(*self.keys).orderBy(self.order)
-        place_type = frame.select(self._place()).schema[0].dataType
-        slice_no = F.when(self.busy.holds_row(), count_below(self._place(), self.cuts, place_type))
+        placed = frame.withColumn("_slice", self._place())
+        passed = count_below("_slice", self.cuts, placed.schema["_slice"].dataType)
         window = Window.partitionBy(*self.keys, "_slice").orderBy(self.order)
-        return frame.withColumn("_slice", slice_no), window
+        return placed.withColumn("_slice", F.when(self.busy.holds_row(), passed)), window
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_slice")
@@ -147,5 +152,5 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     Spark runs this filter as a group limit on both sides of the shuffle, so every map task sends
     at most one row per key and a busy key needs no slicing.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(order))
-    return frame.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(order)))
+    return frame.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -25,8 +25,10 @@ class KeyActivity:
     key: str
 
     @classmethod
-    def of(cls, log: DataFrame, key: str, position: str, time: str, horizon: timedelta) -> "KeyActivity":
-        timed = log.where(f"{time} IS NOT NULL").select(key, position, epoch_micros(time).alias("at"))
+    def of(
+        cls, log: DataFrame, key: str, position: str, time: str, horizon: timedelta
+    ) -> "KeyActivity":
+        timed = log.dropna(subset=time).select(key, position, epoch_micros(time).alias("at"))
         end = timed.select(F.max("at")).first()[0] or 0
         cutoff, day = end - micros(horizon), micros(timedelta(days=1))
         per_key = (
@@ -58,9 +60,9 @@ def fit(examples: DataFrame) -> PipelineModel | None:
     """Fit the logistic regression; None unless both labels occur."""
     if examples.select("label").distinct().count() < 2:
         return None
-    logarithms = "SELECT *, log1p(records) AS log_records, log1p(idle_days) AS log_idle FROM __THIS__"
+    logarithms = "log1p(records) AS log_records, log1p(idle_days) AS log_idle"
     stages = [
-        SQLTransformer(statement=logarithms),
+        SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
         VectorAssembler(inputCols=["log_records", "log_idle"], outputCol="features"),
         # Spark halves regParam in front of the squared weights.
         LogisticRegression(regParam=2 * L2_PENALTY, standardization=False, tol=1e-12, maxIter=200),

@@ -7,7 +7,7 @@ boundaries, one small equi-join per level, so the work follows the size of the r
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,24 @@ _OVERLAPS = (
 )
 
 
+def reference_names(parent_key: Sequence[str]) -> list[str]:
+    """Names under which both sides of a join hold the parent's key."""
+    return [f"_ref{index}" for index in range(len(parent_key))]
+
+
+def _long_histories(parent: ChangeLog, block: int) -> tuple[int, int]:
+    """The most records of a parent that has more than ``block``, and the total of all such."""
+    if parent.most_per_key <= block:
+        return 0, 0
+    return tuple(
+        parent.records.groupBy(*parent.key)
+        .agg(F.expr("count(*) AS _records"))
+        .where(f"_records > {block}")
+        .selectExpr("coalesce(max(_records), 0)", "coalesce(sum(_records), 0)")
+        .first()
+    )
+
+
 @dataclass(frozen=True)
 class _Histories:
     """The versions of all parents, and the levels of block boundaries above them, top first."""
@@ -38,30 +56,23 @@ class _Histories:
         block = VERSIONS_PER_BLOCK.of(spark)
         if block < 2:
             raise ValueError(f"{VERSIONS_PER_BLOCK.name} must be at least 2")
-        longest, in_long_histories = (
-            parent.records.groupBy(*parent.key)
-            .agg(F.expr("count(*) AS _records"))
-            .where(f"_records > {block}")
-            .selectExpr("coalesce(max(_records), 0)", "coalesce(sum(_records), 0)")
-            .first()
-        )
-        order = KeyOrder(parent.key, "position")
-        if longest > MIN_ROWS_PER_PIECE.of(spark):
-            order = parent.key_order()
+        longest, in_long_histories = _long_histories(parent, block)
+        order = replace(parent, most_per_key=max(longest, block)).key_order()
 
         def settled(frame: DataFrame) -> DataFrame:
             return materialize(frame) if order.cuts else frame
 
         changed = parent.transitions(order=order).where("before IS DISTINCT FROM after")
         versions = order.with_neighbours(settled(changed), next_at="_to")
-        refs = [f"_ref{index}" for index in range(len(parent.key))]
+        refs = reference_names(parent.key)
         columns = [f"`{name}` AS {ref}" for name, ref in zip(parent.key, refs)]
         columns += ["position AS _from", "_to", "before AS _old", "after AS parent_after"]
         if not longest:
             return cls(refs, versions.selectExpr(*columns), [])
 
         numbered = order.with_running_sums(settled(versions), {"_number": F.lit(1)})
-        versions = settled(numbered).selectExpr(*columns, f"(_number - 1) DIV {block} AS _block")
+        columns.append(f"(_number - 1) DIV {block} AS _block")
+        versions = materialize(numbered.selectExpr(*columns))
         levels, nodes, versions_per_node = [], versions, block
         while versions_per_node < longest:
             nodes = _level_above(nodes, refs, block)

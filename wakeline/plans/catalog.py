@@ -122,8 +122,9 @@ def read_named_logs(spark: SparkSession, data_dir: str) -> tuple[ChangeLog, Chan
 
 
 def read_feed(spark: SparkSession, data_dir: str, key: Sequence[str] = ("id",)) -> Feed:
-    """The change feed that another deployment sends, with its metadata fields as plain columns."""
-    messages = read_table(spark, data_dir, "retract_feed").selectExpr("* EXCEPT (metadata)", "metadata.*")
+    """The change feed that another deployment sends, with its metadata as plain columns."""
+    stored = read_table(spark, data_dir, "retract_feed")
+    messages = stored.selectExpr("* EXCEPT (metadata)", "metadata.*")
     return Feed(messages, "msg_no", tuple(key), tuple(c for c in OUTPUT_ROW if c not in key))
 
 
@@ -131,7 +132,9 @@ def read_savepoints(spark: SparkSession, data_dir: str) -> tuple[Epochs, DataFra
     """The epochs that the savepoints cut the logs into, and the epoch that each one closes."""
     savepoints = read_table(spark, data_dir, "savepoints")
     epochs = Epochs.at(savepoints, "seq")
-    return epochs, epochs.label(savepoints, "seq").select("savepoint_id", "epoch")
+    closing = epochs.label(savepoints, "seq").select("savepoint_id", "epoch")
+    # Without cuts the epoch is a constant, on which Spark would join by a nested loop.
+    return epochs, closing if epochs.count else closing.limit(0)
 
 
 def newest_savepoint(spark: SparkSession, data_dir: str) -> int | None:

@@ -33,7 +33,10 @@ MAX_BROADCAST_ROWS = Setting("spark.wakeline.maxBroadcastRows", 1_000_000)
 # Up to this many cut positions travel inside the plan; more are merged in by a distributed sort.
 MAX_INLINE_CUTS = Setting("spark.wakeline.maxInlineCuts", 65_536)
 
-# Target size of one hash bucket of a keyed table, and of one file of a replayed log.
+# A keyed table merges its newest folders once it has this many.
+MAX_TABLE_FOLDERS = Setting("spark.wakeline.maxTableFolders", 8)
+
+# Target size of one file of a replayed log.
 BYTES_PER_FILE = Setting("spark.wakeline.bytesPerFile", 128 * MEGABYTE)
 
 # A stored log that is replayed as a stream is cut into at least this many micro-batches.

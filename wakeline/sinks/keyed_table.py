@@ -1,12 +1,11 @@
 """Upserts and deletes on plain Parquet, for clusters without a table format that has MERGE.
 
 A commit writes only the changed rows, as a new folder; readers take each key from the newest
-folder that has it. Large folders are partitioned by a hash of the key, so that a lookup reads
-only the buckets it needs. Small folders are merged from time to time.
+folder that has it. Large folders are clustered by a hash bucket of the key, so that Parquet's
+statistics let a lookup skip the other buckets. Small folders are merged from time to time.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,20 +13,18 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.ordering import last_per_key
 from wakeline.operators.skew import key_hash
-from wakeline.settings import BYTES_PER_FILE, MAX_BROADCAST_ROWS
-from wakeline.storage import Location, input_bytes, note_of, publish, read_published
+from wakeline.settings import MAX_BROADCAST_ROWS, MAX_TABLE_FOLDERS
+from wakeline.storage import Location, is_small, note_of, publish, read_published
 
-MAX_FOLDERS = 8
-_MAX_BUCKETS = 1 << 14
+_BUCKETS = 16_384
 
 
 class _Part(NamedTuple):
-    """A folder with the net effect of versions ``first`` to ``last``, written at version ``made``."""
+    """A folder with the net effect of versions ``first`` to ``last``, as of version ``made``."""
 
     first: int
     last: int
     made: int
-    buckets: int
 
     @property
     def name(self) -> str:
@@ -47,57 +44,45 @@ class KeyedTable:
         self.key = list(key)
         self.lookup_key = list(lookup_key or key)
         self._written_here: set[_Part] = set()
-        self._replaced: list[_Part] = []
+        self._replaced: set[_Part] = set()
 
     def last_version(self, before: int | None = None) -> int | None:
         parts = self._parts(before)
         return parts[-1].last if parts else None
 
-    def note(self) -> dict:
+    def note(self, before: int | None = None) -> dict:
         """What was saved together with the newest version."""
-        parts = self._parts()
+        parts = self._parts(before)
         return note_of(self.folder / parts[-1].name) if parts else {}
 
-    def commit(self, version: int, rows: DataFrame, is_delete: str = "false") -> None:
+    def commit(
+        self, version: int, rows: DataFrame, is_delete: str = "false", note: dict | None = None
+    ) -> None:
         """Upsert or delete ``rows``, at most one per key. A version is only ever written once."""
-        marked = rows.withColumn("_deleted", F.expr(is_delete))
-        self._write(marked, version, version, version, input_bytes(rows) or 0, None)
+        self._merge_small_folders(before=version)
+        marked = rows.selectExpr("*", f"{is_delete} AS _deleted", f"{version}L AS _version")
+        self._write(marked.drop("kind"), _Part(version, version, version), note)
 
     def merge(self, version: int, upserts: DataFrame, note: dict | None = None) -> None:
         """Commit messages of the upsert encoding, at most one per key."""
-        marked = upserts.withColumn("_deleted", F.expr("kind = '-D'")).drop("kind")
-        self._write(marked, version, version, version, input_bytes(upserts) or 0, note)
+        self.commit(version, upserts, "kind = '-D'", note)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._live([self._scan(part) for part in self._parts(before)])
+        parts = self._parts(before)
+        return _live(self._newest(self._scan(parts), parts))
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that the newest ``version`` wrote."""
-        return self._live([self._scan(part) for part in self._parts() if part.first == version])
+        return _live(self._scan([_Part(version, version, version)]))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose lookup key occurs in ``wanted``."""
-        parts, wanted, touched = self._parts(before), wanted.select(self.lookup_key), None
-        if any(part.buckets > 1 for part in parts):
-            wanted = wanted.distinct()
-            touched = dict(wanted.groupBy(self._bucket(_MAX_BUCKETS)).count().collect())
-            if sum(touched.values()) <= MAX_BROADCAST_ROWS.of(self.folder.spark):
-                wanted = F.broadcast(wanted)
-        scans = [self._scan(part, touched) for part in parts]
-        return self._live([scan.join(wanted, self.lookup_key, "semi") for scan in scans])
-
-    def merge_small_folders(self, before: int) -> None:
-        """Keep reads cheap. A folder is only rewritten once the newer ones rival it in size."""
         parts = self._parts(before)
-        if len(parts) < MAX_FOLDERS:
-            return
-        # Folders replaced by the previous merge were kept until now for readers that held them.
-        self._remove_replaced()
-        sizes = [(self.folder / part.name).size() for part in parts]
-        start = len(parts) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        self._merge(parts[start:], before, keep="NOT _deleted" if start == 0 else "true")
+        return _live(self._newest(self._matching(parts, wanted), parts))
+
+    def lookup_history(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The same with older rows left in, which saves a shuffle if the caller groups anyway."""
+        return _live(self._matching(self._parts(before), wanted))
 
     def sweep(self, before: int, keep: str) -> None:
         """Rewrite the table with only the rows that meet ``keep``, and free the rest."""
@@ -108,54 +93,68 @@ class KeyedTable:
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The folders that make up the table, oldest first, without those that a merge covers."""
         found = [_Part(*map(int, entry.name.split("-"))) for entry in self.folder.entries()]
+        visible = [part for part in found if before is None or part.last < before]
         parts: list[_Part] = []
-        for part in sorted(found, key=lambda part: (part.first, -part.last, -part.made)):
-            if (before is None or part.last < before) and (not parts or part.first > parts[-1].last):
+        for part in sorted(visible, key=lambda part: (part.first, -part.last, -part.made)):
+            if not parts or part.first > parts[-1].last:
                 parts.append(part)
         return parts
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.expr(f"CAST(pmod({key_hash(self.lookup_key)}, {buckets}) AS INT)")
+    def _bucket(self) -> Column:
+        return F.expr(f"CAST(pmod({key_hash(self.lookup_key)}, {_BUCKETS}) AS INT)")
 
-    def _scan(self, part: _Part, touched: dict[int, int] | None = None) -> DataFrame:
-        rows = read_published(self.folder / part.name)
-        if touched is not None and part.buckets > 1:
-            buckets = ", ".join(str(n) for n in {bucket % part.buckets for bucket in touched})
-            rows = rows.where(f"_bucket IN ({buckets})" if buckets else "false")
-        return rows.drop("_bucket").withColumn("_version", F.lit(part.last))
-
-    def _newest(self, scans: list[DataFrame]) -> DataFrame:
-        if not scans:
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
             raise FileNotFoundError(f"nothing has been committed to {self.folder.path}")
-        rows = reduce(DataFrame.unionByName, scans)
-        return (last_per_key(rows, self.key, "_version") if scans[1:] else rows).drop("_version")
+        return read_published(*[self.folder / part.name for part in parts])
 
-    def _live(self, scans: list[DataFrame]) -> DataFrame:
-        return self._newest(scans).where("NOT _deleted").drop("_deleted")
+    def _matching(self, parts: Sequence[_Part], wanted: DataFrame) -> DataFrame:
+        rows, wanted = self._scan(parts), wanted.select(self.lookup_key)
+        if not is_small(wanted):
+            wanted = wanted.distinct()
+        if not is_small(rows):
+            touched = dict(wanted.groupBy(self._bucket()).count().collect())
+            if len(touched) <= _BUCKETS // 2:
+                rows = rows.where(f"_bucket IN ({', '.join(map(str, touched)) or 'NULL'})")
+            if sum(touched.values()) <= MAX_BROADCAST_ROWS.of(self.folder.spark):
+                wanted = F.broadcast(wanted)
+        return rows.join(wanted, self.lookup_key, "semi")
 
-    def _write(
-        self, rows: DataFrame, first: int, last: int, made: int, size: int, note: dict | None
-    ) -> None:
-        # Powers of two, so that the finest bucket of a key tells its bucket in every folder.
-        files = size // BYTES_PER_FILE.of(self.folder.spark)
-        part = _Part(first, last, made, min(1 << files.bit_length(), _MAX_BUCKETS))
-        if any(known[:3] == part[:3] for known in self._parts()):
-            return
-        partition_by = ["_bucket"] if part.buckets > 1 else []
-        if partition_by:
-            rows = rows.withColumn("_bucket", self._bucket(part.buckets)).hint("rebalance", "_bucket")
-        if publish(rows, self.folder / part.name, note, partition_by):
+    def _newest(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        return last_per_key(rows, self.key, "_version") if len(parts) > 1 else rows
+
+    def _write(self, rows: DataFrame, part: _Part, note: dict | None) -> None:
+        rows = rows.withColumn("_bucket", self._bucket())
+        if not is_small(rows):
+            rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        if publish(rows, self.folder / part.name, note):
             self._written_here.add(part)
 
-    def _merge(self, parts: list[_Part], made: int, keep: str) -> None:
-        rows = self._newest([self._scan(part) for part in parts]).where(keep)
-        size = sum((self.folder / part.name).size() for part in parts)
-        note = note_of(self.folder / parts[-1].name)
-        self._write(rows, parts[0].first, parts[-1].last, made, size, note)
-        self._replaced += [part for part in parts if part not in self._parts()]
+    def _merge_small_folders(self, before: int) -> None:
+        """Keep reads cheap. A folder is only rewritten once the newer ones rival it in size."""
+        parts = self._parts(before)
+        if len(parts) < max(2, MAX_TABLE_FOLDERS.of(self.folder.spark)):
+            return
+        # Folders replaced by the previous merge were kept until now for readers that held them.
+        self._remove_replaced()
+        sizes = [(self.folder / part.name).size() for part in parts]
+        start = len(parts) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        self._merge(parts[start:], before, keep="NOT _deleted" if start == 0 else "true")
+
+    def _merge(self, parts: Sequence[_Part], made: int, keep: str) -> None:
+        merged = _Part(parts[0].first, parts[-1].last, made)
+        rows = self._newest(self._scan(parts), parts).where(keep)
+        self._write(rows, merged, note_of(self.folder / parts[-1].name))
+        self._replaced |= set(parts) - {merged}
 
     def _remove_replaced(self) -> None:
-        for part in self._written_here.intersection(self._replaced):
+        for part in self._replaced & self._written_here:
             (self.folder / part.name).remove()
-            self._written_here.remove(part)
+        self._written_here -= self._replaced
         self._replaced.clear()
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _deleted").drop("_deleted", "_version", "_bucket")

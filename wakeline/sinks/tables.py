@@ -29,7 +29,7 @@ def read_current(table: Location) -> DataFrame:
 
 
 class BatchLog:
-    """An append-only table with one folder per batch; a batch that comes again is not added twice."""
+    """An append-only table with one folder per batch; a repeated batch is not added twice."""
 
     def __init__(self, folder: Location):
         self.folder = folder

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.evaluation import computed_once
-from wakeline.functions.text import json_object, utf8_text
+from wakeline.functions.text import utf8_text, with_json_members
 from wakeline.functions.times import cut_to_millis, parse_iso_millis
 from wakeline.operators.changelog import ChangeLog
 from wakeline.operators.constraints import OnViolation, guard
@@ -31,8 +31,8 @@ class Field:
 
     def read(self) -> Column:
         if self.type == "timestamp":
-            return parse_iso_millis(F.expr(_value(self.path, "string")))
-        return F.expr(_value(self.path, self.type))
+            return parse_iso_millis(F.try_variant_get(_value(self.path), "$", "string"))
+        return F.try_variant_get(_value(self.path), "$", self.type)
 
 
 @dataclass(frozen=True)
@@ -57,30 +57,61 @@ class TopicTable:
         return sorted({".".join(path[:end]) for path in parts for end in range(1, len(path))})
 
 
-def _value(path: str, sql_type: str = "variant") -> str:
-    return f"try_variant_get(_json, '$.{path}', '{sql_type}')"
+def _value(path: str) -> str:
+    """The column with a field's value, as a variant."""
+    return f"`_value:{path}`"
 
 
 def _type(path: str) -> str:
-    """The column with a field's JSON type: null if it is missing, VOID if it is an explicit null."""
+    """The column with a field's JSON type: null if it is missing, VOID for an explicit null."""
     return f"`_type:{path}`"
 
 
-def _missing_fields(table: TopicTable) -> Column:
-    if not table.strict:
-        return F.expr("CAST(array() AS ARRAY<STRING>)")
-    absent = []
-    for path in sorted([*table.objects, *(field.path for field in table.fields)]):
+def _with_values_and_types(records: DataFrame, tables: Sequence[TopicTable]) -> DataFrame:
+    leaves = sorted({field.path for table in tables for field in table.fields})
+    objects = sorted({path for table in tables for path in table.objects})
+
+    def find(path: str) -> str:
+        member, _, rest = path.partition(".")
+        found = f"_json.`{member}`"
+        return f"try_variant_get({found}, '$.{rest}')" if rest else found
+
+    def object_type(path: str) -> str:
+        # Describing an object is costly, and needless once a field was found inside it.
+        inside = next(leaf for leaf in leaves if leaf.startswith(f"{path}."))
+        return f"IF({_value(inside)} IS NULL, schema_of_variant({find(path)}), 'OBJECT')"
+
+    members = sorted({path.partition(".")[0] for path in leaves})
+    return (
+        with_json_members(records, "_json", "record_value", members)
+        .selectExpr("*", *[f"{find(path)} AS {_value(path)}" for path in leaves])
+        .selectExpr(
+            "*",
+            *[f"schema_of_variant({_value(path)}) AS {_type(path)}" for path in leaves],
+            *[f"{object_type(path)} AS {_type(path)}" for path in objects],
+        )
+    )
+
+
+def _absences(table: TopicTable) -> dict[str, str]:
+    """For each path that the table requires, the condition under which a value lacks it."""
+    required = [*table.objects, *(field.path for field in table.fields)] if table.strict else []
+    absences = {}
+    for path in sorted(required):
         holder = path.rpartition(".")[0]
-        expected = f"{_type(holder)} LIKE 'OBJECT%'" if holder else "_json IS NOT NULL"
-        absent.append(f"IF(key_text IS NOT NULL AND {expected} AND {_type(path)} IS NULL, '{path}', NULL)")
-    return F.expr(f"array_compact(array({', '.join(absent)}))")
+        expected = f"{_type(holder)} LIKE 'OBJECT%'" if holder else "true"
+        absences[path] = f"({_type(path)} IS NULL AND {expected})"
+    return absences
+
+
+def _missing_fields(table: TopicTable) -> Column:
+    names = [f"IF({absent}, '{path}', '')" for path, absent in _absences(table).items()]
+    listed = f"array_remove(array({', '.join(names)}), '')"
+    return F.expr(f"IF(reason = 'missing_field', {listed}, array())")
 
 
 def _reason(table: TopicTable) -> Column:
-    mistyped = [
-        f"{_type(field.path)} NOT IN ('VOID', '{_JSON_TYPES[field.type]}')" for field in table.fields
-    ]
+    mistyped = [f"{_type(f.path)} NOT IN ('VOID', '{_JSON_TYPES[f.type]}')" for f in table.fields]
     mistyped += [
         f"({_type(path)} != 'VOID' AND {_type(path)} NOT LIKE 'OBJECT%')" for path in table.objects
     ]
@@ -88,7 +119,7 @@ def _reason(table: TopicTable) -> Column:
         F.when(F.expr("key_text IS NULL"), "bad_key")
         .when(F.expr("record_value IS NULL"), None)
         .when(F.expr("_json IS NULL"), "bad_json")
-        .when(F.expr("size(missing_fields) > 0"), "missing_field")
+        .when(F.expr(" OR ".join(_absences(table).values()) or "false"), "missing_field")
         .when(F.expr(" OR ".join(mistyped)), "wrong_type")
     )
     for field in table.fields:
@@ -96,8 +127,8 @@ def _reason(table: TopicTable) -> Column:
             given = F.expr(f"{_type(field.path)} = 'STRING'")
             reason = reason.when(given & field.read().isNull(), "bad_timestamp")
         if field.column == table.key and table.strict:
-            differs = F.expr(f"{_value(field.path, 'string')} IS DISTINCT FROM key_text")
-            reason = reason.when(differs, "id_mismatch")
+            repeats_key = field.read().cast("string").eqNullSafe(F.col("key_text"))
+            reason = reason.when(~repeats_key, "id_mismatch")
     return reason
 
 
@@ -124,15 +155,11 @@ def decode(records: DataFrame, *tables: TopicTable) -> DataFrame:
 
     if len(tables) > 1:
         records = records.where(records["topic"].isin([table.topic for table in tables]))
-    paths = {field.path for table in tables for field in table.fields}
-    paths.update(path for table in tables for path in table.objects)
-    types = [f"schema_of_variant({_value(path)}) AS {_type(path)}" for path in sorted(paths)]
     checked = (
-        records.withColumn("key_text", utf8_text("record_key"))
-        .withColumn("_json", computed_once(json_object("record_value")))
-        .selectExpr("*", *types)
-        .withColumn("missing_fields", F.coalesce(*per_table(_missing_fields)))
+        _with_values_and_types(records, tables)
+        .withColumn("key_text", utf8_text("record_key"))
         .withColumn("reason", computed_once(F.coalesce(*per_table(_reason))))
+        .withColumn("missing_fields", F.coalesce(*per_table(_missing_fields)))
     )
     rows = [row.alias(table.name) for table, row in zip(tables, per_table(_row))]
     return checked.select(*records.columns, "key_text", "reason", "missing_fields", *rows)

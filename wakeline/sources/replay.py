@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from wakeline.operators.skew import BusyKeys
 from wakeline.settings import BYTES_PER_FILE, MIN_REPLAY_BATCHES
 from wakeline.sources.topics import FILES_PER_CORE, stream_folder
 from wakeline.storage import Location, input_bytes, staged
@@ -27,6 +28,9 @@ class Replay:
         batches, cores = MIN_REPLAY_BATCHES.of(spark), spark.sparkContext.defaultParallelism
         if not folder.exists():
             files = max(batches * cores, (input_bytes(log) or 0) // BYTES_PER_FILE.of(spark))
+            if BusyKeys.find(log, order):
+                # Only copies can crowd one position, and they would all land in one task.
+                log = log.distinct()
             with staged(folder) as staging:
                 log.repartitionByRange(files, *order).write.parquet(staging.path)
                 _date_in_order(staging.entries())

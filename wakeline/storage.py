@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from wakeline.settings import SMALL_INPUT_BYTES
 
 _ABOUT_FILE = "_about.json"
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _UNKNOWN_SIZE = (1 << 63) - 1
 
 
@@ -132,17 +133,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into shared storage, where it survives the loss of any executor.
 
     The copy lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    It is read back in ``session``, by default the frame's own.
     """
     scope = _scratch.get()
     table = scope / uuid.uuid4().hex if scope else work_folder(frame.sparkSession, "scratch")
-    frame.write.parquet(table.path)
+    frame.write.options(**_NO_SUCCESS_FILE).parquet(table.path)
     if not scope:
         table.remove(at_exit=True)
-    return table.spark.read.schema(frame.schema).parquet(table.path)
+    return (session or frame.sparkSession).read.schema(frame.schema).parquet(table.path)
 
 
 def input_bytes(frame: DataFrame) -> int | None:
@@ -175,9 +177,15 @@ def staged(target: Location) -> Iterator[Location]:
         raise
 
 
-def publish(
-    frame: DataFrame, target: Location, note: dict | None = None, partition_by: Sequence[str] = ()
-) -> bool:
+def pinned(file: Location, value: dict) -> dict:
+    """Save ``value`` unless the file exists already, and return what the file holds."""
+    if not file.exists():
+        with staged(file) as staging:
+            staging.write_text(json.dumps(value))
+    return json.loads(file.read_text())
+
+
+def publish(frame: DataFrame, target: Location, note: dict | None = None) -> bool:
     """Write ``frame`` and a small note as one Parquet folder that appears whole or not at all.
 
     An existing folder stays as it is, which makes a repeated write harmless. Returns whether
@@ -186,7 +194,7 @@ def publish(
     if target.exists():
         return False
     with staged(target) as staging:
-        frame.write.parquet(staging.path, partitionBy=list(partition_by) or None)
+        frame.write.options(**_NO_SUCCESS_FILE).parquet(staging.path)
         about = {"schema": frame.schema.jsonValue(), "note": note or {}}
         (staging / _ABOUT_FILE).write_text(json.dumps(about))
     return True
@@ -200,5 +208,7 @@ def schema_of(published: Location) -> StructType:
     return StructType.fromJson(json.loads((published / _ABOUT_FILE).read_text())["schema"])
 
 
-def read_published(published: Location) -> DataFrame:
-    return published.spark.read.schema(schema_of(published)).parquet(published.path)
+def read_published(*folders: Location) -> DataFrame:
+    """The rows of published folders that share a schema."""
+    newest = folders[-1]
+    return newest.spark.read.schema(schema_of(newest)).parquet(*[f.path for f in folders])

@@ -2,9 +2,7 @@
 
 Spark's stream-stream join only appends, and a per-key state processor would push every child of
 a busy parent through one Python task. So each batch goes through the batch operator instead,
-together with just those remembered rows that it can affect. Three keyed tables hold the state:
-the latest child by its key, the latest parent by its key, and the live children by their parent.
-A batch writes only the rows that it changes.
+together with just those remembered rows that it can affect.
 """
 
 from collections.abc import Callable
@@ -16,17 +14,18 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.times import micros
 from wakeline.operators.changelog import ChangeLog, Changes
-from wakeline.operators.join import JoinView, pair_steps
-from wakeline.operators.ordering import last_per_key
-from wakeline.sinks.keyed_table import KeyedTable
+from wakeline.operators.join import JoinView, net_pair_steps, pair_steps
+from wakeline.parallel import run_together
 from wakeline.storage import Location
-from wakeline.streaming.runner import run_together
-from wakeline.streaming.state import CLOCK, LatestRecords, WorkingSet, batch_changes, stored_columns
+from wakeline.streaming.join_state import JoinState
+from wakeline.streaming.state import CLOCK, WorkingSet, batch_changes
 
 
 class IncrementalJoin:
     """Keeps a ``JoinView`` current over batches that are numbered by rising versions.
 
+    Applying the newest version again gives the same changes and leaves the state as it is.
+
     With a ``retention``, records must carry a ``clock`` column. A row that has not been written
     for longer than that is forgotten without a retraction, so later results can be incomplete.
     The default of zero never forgets.
@@ -40,18 +39,16 @@ class IncrementalJoin:
         folder: Location,
         retention: timedelta = timedelta(0),
     ):
+        if retention < timedelta(0):
+            raise ValueError("the retention must not be negative")
         self.view = view
-        self.spark = folder.spark
+        self.state = JoinState(folder, child_key, parent_key, view.foreign_key)
         self.retention = micros(retention)
-        self._refs = [f"_ref{index}" for index in range(len(parent_key))]
-        self.children = LatestRecords(folder / "children", child_key)
-        self.parents = LatestRecords(folder / "parents", parent_key)
-        self.links = KeyedTable(folder / "links", [*self._refs, *child_key], self._refs)
         self._swept_at: int | None = None
 
     def start_from(self, child: ChangeLog, parent: ChangeLog) -> None:
         """Take two logs as the state of version 0, without emitting anything for them."""
-        run_together(self.spark, *self._commits(0, *self._admit(0, child, parent)))
+        self._advance(0, child, parent, lambda children, parents: None)
 
     def apply[T](
         self,
@@ -64,56 +61,40 @@ class IncrementalJoin:
         """Apply one batch, hand the view's changes to ``deliver`` and return what it returns.
 
         With ``step``, a SQL expression over the records, only the net change per step is emitted.
-        Applying the same version again gives the same changes and leaves the state as it is.
         """
-        if self.retention:
-            self._free_idle_rows(version, child, parent)
-        children, parents = self._admit(version, child, parent)
 
-        def emit() -> T:
-            timelines = children.timeline(step), parents.timeline(step)
+        def emit(*sides: WorkingSet) -> T:
+            timelines = run_together(self.state.spark, *[partial(s.timeline, step) for s in sides])
             steps = self._without_forgotten(pair_steps(*timelines, self.view.foreign_key))
             return deliver(batch_changes(self.view.render(steps), self.view.key))
 
-        return run_together(self.spark, emit, *self._commits(version, children, parents))[0]
-
-    def _admit(
-        self, version: int, child: ChangeLog, parent: ChangeLog
-    ) -> tuple[WorkingSet, WorkingSet]:
-        child, parent = self.view.filtered(child, parent)
-        if self.links.last_version(before=version) is None:
-            return self.children.admit(version, child), self.parents.admit(version, parent)
-        self.links.merge_small_folders(before=version)
-        changing = parent.records.select(*parent.key).toDF(*self._refs)
-        linked = self.links.lookup(changing, before=version).drop(*self._refs)
-        children = self.children.admit(version, child, also=linked)
-        referred = self._linked(children.log.records).select(self._refs).toDF(*parent.key)
-        return children, self.parents.admit(version, parent, wanted=referred)
-
-    def _linked(self, records: DataFrame) -> DataFrame:
-        refs = [f"row.`{name}` AS {ref}" for name, ref in zip(self.view.foreign_key, self._refs)]
-        return records.selectExpr(*refs, "*").dropna(subset=self._refs)
-
-    def _commits(
-        self, version: int, children: WorkingSet, parents: WorkingSet
-    ) -> list[Callable[[], None]]:
-        return [
-            partial(self.children.remember, version, children),
-            partial(self.parents.remember, version, parents),
-            partial(self._relink, version, children),
-        ]
-
-    def _relink(self, version: int, children: WorkingSet) -> None:
-        """File each changed child under its new parent, and take it away from its old one."""
-        key = children.log.key
-        ends = last_per_key(children.log.records, [*key, "fresh"], "position")
-        changed = ends.withColumn(
-            "_changed", F.expr(f"max(fresh) OVER (PARTITION BY {', '.join(key)})")
-        ).where("_changed")
-        links = last_per_key(self._linked(changed), self.links.key, "fresh")
-        columns = [*self._refs, *stored_columns(children.log)]
-        cleared = links.withColumn("row", F.expr("IF(fresh, row, NULL)")).select(columns)
-        self.links.commit(version, cleared, is_delete="row IS NULL")
+        return self._advance(version, child, parent, emit)
+
+    def apply_net[T](
+        self, version: int, child: ChangeLog, parent: ChangeLog, deliver: Callable[[Changes], T]
+    ) -> T:
+        """Like ``apply``, with only the batch's net changes, positioned at ``version``."""
+        if self.retention:
+            raise ValueError("rows expire between records, so a retention needs apply()")
+
+        def emit(children: WorkingSet, parents: WorkingSet) -> T:
+            ends = children.ends(), parents.ends()
+            steps = net_pair_steps(*ends, self.view.foreign_key, parent.key)
+            rendered = self.view.render(steps).withColumn("position", F.lit(version))
+            return deliver(Changes.of(rendered, self.view.key))
+
+        return self._advance(version, child, parent, emit)
+
+    def _advance[T](
+        self,
+        version: int,
+        child: ChangeLog,
+        parent: ChangeLog,
+        use: Callable[[WorkingSet, WorkingSet], T],
+    ) -> T:
+        if self.retention:
+            self._free_idle_rows(version, child, parent)
+        return self.state.advance(version, *self.view.filtered(child, parent), use)
 
     def _without_forgotten(self, steps: DataFrame) -> DataFrame:
         if not self.retention:
@@ -126,13 +107,11 @@ class IncrementalJoin:
 
     def _free_idle_rows(self, version: int, child: ChangeLog, parent: ChangeLog) -> None:
         """Once per retention time, drop the stored rows that no record can see any more."""
-        if self.links.last_version(before=version) is None:
+        if self.state.last_version(before=version) is None:
             return
         clocks = child.records.select(CLOCK).union(parent.records.select(CLOCK))
         (now,) = clocks.select(F.min(CLOCK)).first()
         if now is None or (self._swept_at is not None and now - self._swept_at < self.retention):
             return
-        keep = f"{CLOCK} >= {now - self.retention}"
-        tables = (self.children.table, self.parents.table, self.links)
-        run_together(self.spark, *[partial(table.sweep, version, keep) for table in tables])
+        self.state.sweep(version, keep=f"{CLOCK} >= {now - self.retention}")
         self._swept_at = now

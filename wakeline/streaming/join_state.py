@@ -1,0 +1,89 @@
+"""What a foreign-key join remembers from one batch to the next.
+
+Three keyed tables hold it: the latest child by its key, the latest parent by its key, and the
+live children by their parent. A batch fetches only the rows that it can affect, and writes only
+those that it changes.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from wakeline.operators.changelog import ChangeLog
+from wakeline.operators.temporal import reference_names
+from wakeline.parallel import run_together
+from wakeline.sinks.keyed_table import KeyedTable
+from wakeline.storage import Location
+from wakeline.streaming.state import LatestRecords, WorkingSet
+
+
+class JoinState:
+    """``foreign_key`` names the child's columns that hold its parent's key."""
+
+    def __init__(
+        self,
+        folder: Location,
+        child_key: Sequence[str],
+        parent_key: Sequence[str],
+        foreign_key: Sequence[str],
+    ):
+        self.spark = folder.spark
+        self.foreign_key = foreign_key
+        self._refs = reference_names(parent_key)
+        self.children = LatestRecords(folder / "children", child_key)
+        self.parents = LatestRecords(folder / "parents", parent_key)
+        self.links = KeyedTable(folder / "links", [*self._refs, *child_key], self._refs)
+        self._tables = (self.children.table, self.parents.table, self.links)
+
+    def last_version(self, before: int | None = None) -> int | None:
+        """The newest version that all three tables have."""
+        versions = [table.last_version(before) for table in self._tables]
+        return None if None in versions else min(versions)
+
+    def advance[T](
+        self,
+        version: int,
+        child: ChangeLog,
+        parent: ChangeLog,
+        use: Callable[[WorkingSet, WorkingSet], T],
+    ) -> T:
+        """Save a batch, while ``use`` gets the children that it affects and all their parents."""
+        children, parents = self._admit(version, child, parent)
+        return run_together(
+            self.spark,
+            partial(use, children, parents),
+            partial(self.children.remember, version, children),
+            partial(self.parents.remember, version, parents),
+            partial(self._relink, version, children),
+        )[0]
+
+    def sweep(self, before: int, keep: str) -> None:
+        """Free the remembered records that do not meet ``keep``."""
+        run_together(self.spark, *[partial(table.sweep, before, keep) for table in self._tables])
+
+    def _admit(self, version: int, child: ChangeLog, parent: ChangeLog) -> Sequence[WorkingSet]:
+        if self.links.last_version(before=version) is None:
+            return run_together(
+                self.spark,
+                self.children.admit(version, child).stored,
+                self.parents.admit(version, parent).stored,
+            )
+        changing = parent.records.select(*parent.key).toDF(*self._refs)
+        linked = self.links.lookup(changing, before=version).drop(*self._refs)
+        children = self.children.admit(version, child, also=linked).stored()
+        # A child may pass through other parents between its remembered row and its newest one.
+        rows = child.records.select("row").union(children.keys.select("was.row"))
+        referred = rows.select(*[f"row.`{name}`" for name in self.foreign_key]).dropna()
+        return children, self.parents.admit(version, parent, wanted=referred).stored()
+
+    def _relink(self, version: int, children: WorkingSet) -> None:
+        """File each changed child under its new parent, and take it away from its old one."""
+        refs = [f"record.row.`{name}` AS {ref}" for name, ref in zip(self.foreign_key, self._refs)]
+        stays = " AND ".join(f"was.row.`{name}` <=> now.row.`{name}`" for name in self.foreign_key)
+        links = (
+            children.keys.where("now IS NOT NULL")
+            .selectExpr("*", "stack(2, was, true, now, false) AS (record, is_old)")
+            .where(f"NOT (is_old AND {stays})")
+            .selectExpr(*refs, *children.batch.key, "IF(is_old, NULL, record) AS filed")
+            .dropna(subset=self._refs)
+        )
+        self.links.commit(version, links.select(*self.links.key, "filed.*"), "row IS NULL")

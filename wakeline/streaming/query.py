@@ -1,0 +1,59 @@
+"""Keeping the result of a query current when the query is given as SQL text or DataFrame code."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wakeline.operators.changelog import ChangeLog, Changes
+from wakeline.streaming.join_state import JoinState
+from wakeline.streaming.state import WorkingSet
+
+
+@dataclass(frozen=True)
+class IncrementalQuery:
+    """Any query in which each result row comes from one child row and, at most, its parent.
+
+    That covers inner and left joins on the foreign key with any deterministic filters, functions
+    and columns. The query need not be taken apart: per batch it runs twice over the affected
+    children and their parents, as they were and as they are, and the two results are compared.
+    No key is assumed, so an update shows as the delete of one row and the insert of another.
+    """
+
+    query: Callable[[DataFrame, DataFrame], DataFrame]
+    state: JoinState
+
+    def apply[T](
+        self, version: int, child: ChangeLog, parent: ChangeLog, deliver: Callable[[Changes], T]
+    ) -> T:
+        """Apply one batch and hand its net changes, positioned at ``version``, to ``deliver``."""
+
+        def emit(children: WorkingSet, parents: WorkingSet) -> T:
+            before, after = (
+                self.query(_rows(children, moment), _rows(parents, moment))
+                for moment in ("before", "after")
+            )
+            return deliver(_difference(before, after, version))
+
+        return self.state.advance(version, child, parent, emit)
+
+
+def _rows(side: WorkingSet, moment: str) -> DataFrame:
+    return side.ends().where(f"{moment} IS NOT NULL").select(f"{moment}.*")
+
+
+def _difference(before: DataFrame, after: DataFrame, position: int) -> Changes:
+    changed = (
+        before.selectExpr("struct(*) AS row", "-1 AS weight")
+        .union(after.selectExpr("struct(*)", "1"))
+        .groupBy("row")
+        .agg(F.expr("sum(weight) AS gained"))
+        .selectExpr("*", "explode(array_repeat(true, int(abs(gained))))")
+        .selectExpr(
+            f"{position} AS position",
+            "IF(gained < 0, row, NULL) AS before",
+            "IF(gained > 0, row, NULL) AS after",
+        )
+    )
+    return Changes(changed)

@@ -1,15 +1,14 @@
 """A stored view that scheduled batch runs keep current."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.changelog import ChangeLog
+from wakeline.operators.changelog import ChangeLog, Changes
 from wakeline.operators.join import JoinView
 from wakeline.sinks.keyed_table import KeyedTable
-from wakeline.storage import Location, materialize, scratch_scope, staged
+from wakeline.storage import Location, pinned, scratch_scope
 from wakeline.streaming.join import IncrementalJoin
 
 
@@ -20,7 +19,12 @@ class RefreshedView:
     """
 
     def __init__(
-        self, view: JoinView, child: ChangeLog, parent: ChangeLog, key: Sequence[str], work: Location
+        self,
+        view: JoinView,
+        child: ChangeLog,
+        parent: ChangeLog,
+        key: Sequence[str],
+        work: Location,
     ):
         self.child = child
         self.parent = parent
@@ -28,8 +32,12 @@ class RefreshedView:
         self.table = KeyedTable(work / "view", key)
         self.join = IncrementalJoin(view, child.key, parent.key, work / "state")
 
+    def completed_runs(self) -> int:
+        """A run counts once both the table and the join's state have it."""
+        return min(self.table.last_version() or 0, self.join.state.last_version() or 0)
+
     def reached(self) -> int | None:
-        return self.table.note().get("position")
+        return self.table.note(before=self.completed_runs() + 1).get("position")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -42,26 +50,16 @@ class RefreshedView:
             )
             through = positions.select(F.max("position")).first()[0] or 0
         while (reached := self.reached()) is None or reached < through:
-            run = (self.table.last_version() or 0) + 1
+            run = self.completed_runs() + 1
+            # A stopped run may have saved a part, so its repeat must cover the same range.
+            end = pinned(self.work / "runs" / f"{run:08d}.json", {"through": through})["through"]
             with scratch_scope(self.work.spark):
-                self._run(run, reached, self._pinned_end(run, through))
-
-    def _pinned_end(self, run: int, through: int) -> int:
-        """A stopped run may have saved part of its state, so its repeat must cover the same range."""
-        intent = self.work / "runs" / f"{run:08d}.json"
-        if not intent.exists():
-            with staged(intent) as staging:
-                staging.write_text(json.dumps({"through": through}))
-        return json.loads(intent.read_text())["through"]
+                self._run(run, reached, end)
 
     def _run(self, run: int, after: int | None, through: int) -> None:
+        def store(changes: Changes) -> None:
+            upserts = changes.upsert().withColumnRenamed("position", "last_run")
+            self.table.merge(run, upserts, note={"position": through})
+
         new = f"position <= {through}" + ("" if after is None else f" AND position > {after}")
-        net = self.join.apply(
-            run,
-            self.child.part(new),
-            self.parent.part(new),
-            lambda changes: materialize(changes.upsert()),
-            step=str(run),
-        )
-        # The table comes last: once it names the position, the state has reached it too.
-        self.table.merge(run, net.withColumnRenamed("position", "last_run"), {"position": through})
+        self.join.apply_net(run, self.child.part(new), self.parent.part(new), store)

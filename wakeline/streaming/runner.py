@@ -1,12 +1,9 @@
 """Running a streaming query whose micro-batches are handled by batch code."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import copy_context
 from enum import StrEnum
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.storage import Location, materialize, scratch_scope
@@ -65,7 +62,8 @@ def run_batches(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            handle(batch_id, materialize(batch))
+            # The batch's own session may have adaptive execution, and so skew handling, turned off.
+            handle(batch_id, materialize(batch, session=spark))
 
     with _session_defaults(spark, _STATE_STORE_DEFAULTS):
         query = (
@@ -83,13 +81,3 @@ def run_batches(
             query.awaitTermination()
     finally:
         query.stop()
-
-
-def run_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
-    """Run independent Spark writes side by side, wait for all, and return their results."""
-    with ThreadPoolExecutor(len(writes)) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(write))
-            for write in writes
-        ]
-        return [future.result() for future in futures]

@@ -1,7 +1,7 @@
 """The latest record of every key of a log, remembered from one batch to the next."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,32 +22,60 @@ def wall_clock() -> Column:
 
 @dataclass(frozen=True)
 class WorkingSet:
-    """A batch's records that are new to their key (``fresh``), and remembered ones they bear on."""
+    """A batch, and one row in ``keys`` for each key that it touches or bears on.
 
-    log: ChangeLog
+    ``was`` is the key's remembered record, and ``now`` the batch's newest one if that lies beyond
+    it; either may be null. ``records`` counts the key's records in the batch, and ``has_stale``
+    tells whether any of them lies at or below the remembered position.
+    """
 
-    @property
-    def fresh(self) -> ChangeLog:
-        return ChangeLog(self.log.records.where("fresh").drop("fresh"), self.log.key)
+    batch: ChangeLog
+    keys: DataFrame
+
+    def stored(self) -> "WorkingSet":
+        return replace(self, keys=materialize(self.keys))
+
+    def moved(self) -> DataFrame:
+        """The records that rule their key from this batch on."""
+        return self.keys.where("now IS NOT NULL").select(*self.batch.key, "now.*")
+
+    def ends(self) -> DataFrame:
+        """Each key with its row ``before`` and ``after`` the whole batch."""
+        after = "IF(now IS NULL, was.row, now.row) AS after"
+        return self.keys.selectExpr(*self.batch.key, "was.row AS before", after)
 
     def timeline(self, step: str | None = None) -> ChangeLog:
         """A log for the batch operators in which all that is remembered precedes the batch.
 
         Positions become structs: ``at`` is null for a remembered record and otherwise the record's
-        position, or its ``step`` if one is given; ``clock`` follows if the records have one.
+        position, or its ``step`` if one is given. If records have a clock, positions and rows get
+        it as a last field.
         """
-        clocked = CLOCK in self.log.records.columns
-        place = f"IF(fresh, {step or 'position'}, NULL) AS at"
-        log = self.log.part("fresh OR row IS NOT NULL")
-        records = log.records
-        if clocked:
-            place += f", IF(fresh, {CLOCK}, NULL) AS {CLOCK}"
-            records = records.withColumn("row", records["row"].withField(CLOCK, records[CLOCK]))
+        key, fresh = self.batch.key, self._fresh()
+        if CLOCK in fresh.records.columns:
+            place = f"struct({step or 'position'} AS at, {CLOCK})"
+            start = f"struct(NULL AS at, NULL AS {CLOCK})"
+            row = F.col("row").withField(CLOCK, F.col(CLOCK)).alias("row")
+        else:
+            place, start, row = f"struct({step or 'position'} AS at)", "struct(NULL AS at)", "row"
         if step:
-            records = ChangeLog(records, log.key).coarsened(f"struct({place})").records
+            placed = fresh.coarsened(place).settled().records
         else:
-            records = records.withColumn("position", F.expr(f"struct({place})"))
-        return ChangeLog(records.select(*log.key, "position", "row"), log.key)
+            placed = fresh.records.withColumn("position", F.expr(place))
+        remembered = self.keys.where("was.row IS NOT NULL").select(*key, "was.*")
+        records = placed.select(*key, "position", row).union(
+            remembered.select(*key, F.expr(start), row)
+        )
+        return ChangeLog(records, key, fresh.most_per_key + 1)
+
+    def _fresh(self) -> ChangeLog:
+        """The batch without the records that their key has already got beyond."""
+        key, records = self.batch.key, self.batch.records
+        most, any_stale = self.keys.selectExpr("max(records)", "bool_or(has_stale)").first()
+        if any_stale:
+            applied = self.keys.where("has_stale").selectExpr(*key, "was.position AS _at")
+            records = salted_join(records, applied, key, ["position"], "anti", "position <= _at")
+        return ChangeLog(records, key, most or 0)
 
 
 def batch_changes(transitions: DataFrame, key: Sequence[str]) -> Changes:
@@ -69,28 +97,36 @@ class LatestRecords:
         wanted: DataFrame | None = None,
         also: DataFrame | None = None,
     ) -> WorkingSet:
-        """Drop the records at or below their key's remembered position, and fetch what they replace.
+        """Set a batch beside what is remembered. A busy key folds before the one shuffle.
 
         ``wanted`` holds further keys to fetch, and ``also`` remembered records from elsewhere.
         """
-        if self.table.last_version(before=version) is None:
-            return WorkingSet(ChangeLog(batch.records.withColumn("fresh", F.lit(True)), batch.key))
-        self.table.merge_small_folders(before=version)
-        keys = batch.records.select(*batch.key)
-        known = self.table.lookup(keys if wanted is None else keys.union(wanted), before=version)
-        applied = known.selectExpr(*batch.key, "position AS _applied")
-        fresh = salted_join(
-            batch.records, applied, batch.key, ["position"], "anti", "position <= _applied"
+        clock = f", {CLOCK}" if CLOCK in batch.records.columns else ""
+        columns = [*batch.key, f"struct(position, row{clock}) AS record"]
+        records = batch.records.selectExpr(*columns, "true AS fresh")
+        if self.table.last_version(before=version) is not None:
+            keys = batch.records.select(*batch.key)
+            keys = keys if wanted is None else keys.union(wanted)
+            known = self.table.lookup_history(keys, before=version)
+            known = known if also is None else known.unionByName(also)
+            records = records.union(known.selectExpr(*columns, "false"))
+        per_key = records.groupBy(*batch.key).agg(
+            F.expr("max_by(record, record.position) FILTER (WHERE NOT fresh) AS was"),
+            F.expr("max_by(record, record.position) FILTER (WHERE fresh) AS newest"),
+            F.expr("min(record.position) FILTER (WHERE fresh) AS oldest"),
+            F.expr("count_if(fresh) AS records"),
         )
-        remembered = known if also is None else known.unionByName(also)
-        records = fresh.withColumn("fresh", F.lit(True)).unionByName(
-            remembered.withColumn("fresh", F.lit(False)), allowMissingColumns=True
+        compared = per_key.selectExpr(
+            *batch.key,
+            "was",
+            "IF(newest.position <= was.position, NULL, newest) AS now",
+            "records",
+            "coalesce(oldest <= was.position, false) AS has_stale",
         )
-        return WorkingSet(ChangeLog(materialize(records), batch.key))
+        return WorkingSet(batch, compared)
 
     def remember(self, version: int, working: WorkingSet) -> None:
-        latest = working.fresh.compacted().records
-        self.table.commit(version, latest.select(stored_columns(working.log)))
+        self.table.commit(version, working.moved())
 
     def absorb(self, version: int, batch: ChangeLog) -> None:
         """Merge a batch in, whatever order it arrives in."""
@@ -99,7 +135,3 @@ class LatestRecords:
     def current(self) -> DataFrame:
         """The live rows, each with the position that wrote it."""
         return self.table.read().where("row IS NOT NULL").select("position", "row.*")
-
-
-def stored_columns(log: ChangeLog) -> list[str]:
-    return [*log.key, "position", "row", *([CLOCK] if CLOCK in log.records.columns else [])]
