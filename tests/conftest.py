@@ -3,13 +3,22 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import made_up
 from tests.support.sessions import LARGE_INPUT_SETTINGS, configured
 from wakeline import build_session
+from wakeline.storage import Location
 
 
 @pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+def spark(tmp_path_factory):
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # The tests run many short queries, which the optimising compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("wakeline-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -22,6 +31,22 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(spark, tmp_path_factory):
+    """A folder of made-up tables in which one key or one repeated row holds a third of the rows."""
+    return made_up.write_tables(tmp_path_factory.mktemp("crowded"), made_up.random_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def work(spark, tmp_path):
+    return Location(spark, tmp_path / "work")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make a handful of rows take the paths that are meant for large, skewed input."""
