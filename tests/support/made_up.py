@@ -77,7 +77,9 @@ def land(data_dir, name, rows):
     """Add one file to a table, as a writer upstream would."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    unfinished = folder / f"_{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(name, rows), unfinished)
+    unfinished.rename(folder / unfinished.name.removeprefix("_"))
     return str(folder)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.ids import composite_id
 from wakeline.functions.times import epoch_millis
 from wakeline.operators.join import pair_steps
-from wakeline.operators.skew import salted_join
+from wakeline.operators.skew import BusyKeys, salted_join
 from wakeline.operators.temporal import with_parent
 from wakeline.plans.catalog import (
     DIRECTOR_ROW,
@@ -223,12 +223,12 @@ def provenance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nominated movies that the view lacks because their foreign key finds no live director."""
     movies, directors = read_named_logs(spark, data_dir)
-    fates = directors.select().compacted().records.selectExpr(
-        "director_id", "row IS NOT NULL AS live", "position AS deleted_seq"
-    )
+    last = directors.select().compacted().records
+    fates = last.selectExpr("director_id", "row IS NOT NULL AS live", "position AS deleted_seq")
     nominated = movies.where("nominated").current()
+    busy = BusyKeys.find(movies.records.select("row.director_id"), _FOREIGN_KEY)
     return (
-        salted_join(nominated, fates, ["director_id"], spread_by=["movie_id"], how="left")
+        salted_join(nominated, fates, _FOREIGN_KEY, spread_by=["movie_id"], how="left", busy=busy)
         .where("live IS NOT TRUE")
         .selectExpr(
             "movie_id",

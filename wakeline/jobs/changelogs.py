@@ -74,7 +74,7 @@ def composite_key_changelog(
     events = read_table(spark, data_dir, "events").dropna(subset=list(key))
     ranked = events.select(*key, order, F.struct(*payload).alias("payload"))
     counted = last_per_key(ranked, [order, *key], "payload").select(*key, order, "payload.*")
-    messages = ChangeLog.of(counted, key, [order], payload).changes().retract()
+    messages = ChangeLog.of(counted, key, [order], payload).settled().changes().retract()
     return messages.selectExpr(*key, f"position AS {order}", "kind", *payload)
 
 

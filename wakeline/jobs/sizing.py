@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from wakeline.operators import idleness, return_model
 from wakeline.operators.components import lowest_connected
 from wakeline.operators.frequent import frequent_values
-from wakeline.operators.skew import salted_join
+from wakeline.operators.skew import BusyKeys, salted_join
 from wakeline.plans.catalog import INPUT_TOPICS, read_directors, read_movies, read_savepoints
 from wakeline.sinks.tables import next_version
 from wakeline.sources.tables import read_table
 from wakeline.sources.topics import of_topics
-from wakeline.storage import materialize, staged, work_folder
+from wakeline.storage import materialize, materialize_if_large, staged, work_folder
 
 
 def join_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +86,14 @@ def replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Linking each of a movie's directors to its lowest one connects them without forming all pairs.
     anchors = credits.groupBy("movie_id").agg(F.expr("min(director_id) AS anchor"))
+    busy = BusyKeys.find(credits, ["movie_id"])
     links = materialize(
-        salted_join(credits.distinct(), anchors, ["movie_id"], spread_by=["director_id"])
+        salted_join(credits.distinct(), anchors, ["movie_id"], ["director_id"], busy=busy)
         .groupBy("director_id", "anchor")
         .agg(F.expr("count_if(director_id = anchor) AS movies"))
     )
     roots = lowest_connected(links, "director_id", "anchor").toDF("director_id", "root")
-    members = (
+    members = materialize_if_large(
         links.groupBy("director_id")
         .agg(F.expr("sum(movies) AS movies"))
         .join(roots, "director_id", "left")

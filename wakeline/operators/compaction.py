@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.ordering import KeyOrder, last_per_key
+from wakeline.operators.skew import SAMPLE_SEED
 from wakeline.sources.topics import PARTITION, RECORD_ID
-from wakeline.storage import materialize
+from wakeline.storage import is_small, materialize
 
 RECORD_BYTES = "CAST(coalesce(length(record_key), 0) + coalesce(length(record_value), 0) AS BIGINT)"
 
@@ -21,6 +22,8 @@ PRODUCTION_TOMBSTONE_RETENTION = timedelta(days=7)
 # 2^14 registers per partition give a standard error of about 0.8%.
 _SKETCH_PRECISION = 14
 
+_PROBE_SHARE = 1 / 128
+
 
 @dataclass(frozen=True)
 class CleanerSettings:
@@ -58,25 +61,34 @@ def compact_fully(records: DataFrame, tombstone_retention: timedelta) -> DataFra
     return _drop_superseded(records, "true").where(F.expr("record_key IS NULL") | ~expired)
 
 
-def cleaning_plan(records: DataFrame, settings: CleanerSettings) -> DataFrame:
-    """The partitions that are dirty enough, with the last offset outside their active segment."""
-    sized = records.selectExpr(
-        *RECORD_ID, "record_key", f"{RECORD_BYTES} AS bytes", "~log_offset AS _from_end"
-    )
+def _last_closed(sized: DataFrame, segment_bytes: int) -> DataFrame:
+    """Per partition, the last offset outside its active segment, if there is one."""
     tails = KeyOrder.measure(sized, PARTITION, "_from_end").with_running_sums(
-        sized.distinct(), {"tail_bytes": sized["bytes"], "tail_records": F.lit(1)}
+        sized.distinct(), {"tail_bytes": F.col("bytes"), "tail_records": F.lit(1)}
     )
-    return (
-        tails.where(f"tail_bytes > {settings.segment_bytes} AND tail_records > 1")
-        .groupBy(*PARTITION)
-        .agg(
-            F.expr("max(log_offset) AS closed_through"),
-            F.expr("count(*) AS closed"),
-            F.expr("count(record_key) - count(DISTINCT record_key) AS superseded"),
+    closed = tails.where(f"tail_bytes > {segment_bytes} AND tail_records > 1")
+    return materialize(closed.groupBy(*PARTITION).agg(F.max("log_offset").alias("closed_through")))
+
+
+def _closed_parts(records: DataFrame, segment_bytes: int) -> DataFrame:
+    sized = records.selectExpr(*RECORD_ID, f"{RECORD_BYTES} AS bytes", "~log_offset AS _from_end")
+    if not is_small(records):
+        # What is closed among some of the records is closed among all of them. A thin selection
+        # thus gives an exact lower bound, and only the short stretch above it has to be sorted.
+        bounds = _last_closed(materialize(sized.sample(_PROBE_SHARE, SAMPLE_SEED)), segment_bytes)
+        above = sized.join(bounds, list(PARTITION), "left").where(
+            "closed_through IS NULL OR log_offset >= closed_through"
         )
-        .where(_reaches("superseded", "closed", settings.min_dirty_ratio))
-        .select(*PARTITION, "closed_through")
-    )
+        sized = materialize(above.drop("closed_through"))
+    return _last_closed(sized, segment_bytes)
+
+
+def cleaning_plan(records: DataFrame, settings: CleanerSettings) -> DataFrame:
+    """The partitions that are dirty enough, with the last offset outside their active segment."""
+    parts = _closed_parts(records, settings.segment_bytes)
+    closed = records.join(parts, list(PARTITION)).where("log_offset <= closed_through")
+    dirty = dirt(closed, settings.min_dirty_ratio).where("eligible")
+    return parts.join(dirty, list(PARTITION), "semi")
 
 
 def clean(records: DataFrame, settings: CleanerSettings = CleanerSettings()) -> DataFrame:

@@ -10,7 +10,7 @@ from wakeline.functions.search import count_below
 from wakeline.operators.changelog import ChangeLog
 from wakeline.operators.ordering import KeyOrder, with_row_numbers
 from wakeline.settings import MAX_INLINE_CUTS
-from wakeline.storage import materialize
+from wakeline.storage import materialize, materialize_if_large
 
 
 @dataclass(frozen=True)
@@ -28,12 +28,11 @@ class Epochs:
     @classmethod
     def at(cls, table: DataFrame, column: str) -> "Epochs":
         """Cut at the distinct values of a column."""
-        cuts = table.selectExpr(f"CAST({column} AS BIGINT) AS cut").distinct()
+        cuts = materialize_if_large(table.selectExpr(f"bigint({column}) AS cut").distinct())
         limit = MAX_INLINE_CUTS.of(table.sparkSession)
         values = sorted(cut for (cut,) in cuts.take(limit + 1))
         if len(values) <= limit:
             return cls(values, len(values), max(values, default=None))
-        cuts = materialize(cuts)
         return cls(cuts, *cuts.selectExpr("count(*)", "max(cut)").first())
 
     @classmethod
@@ -44,7 +43,7 @@ class Epochs:
         positions = first.records.select("position")
         for log in others:
             positions = positions.union(log.records.select("position"))
-        numbered = with_row_numbers(materialize(positions.distinct()), "number", ["position"])
+        numbered = with_row_numbers(positions, "number", ["position"], distinct=True)
         return cls.at(numbered.where(f"number % {size} = 0"), "position")
 
     def label(self, frame: DataFrame, position: str = "position") -> DataFrame:

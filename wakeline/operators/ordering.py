@@ -138,11 +138,16 @@ class KeyOrder:
 
 
 def with_row_numbers(
-    frame: DataFrame, name: str, order: Sequence[str], keys: Sequence[str] = ()
+    frame: DataFrame,
+    name: str,
+    order: Sequence[str],
+    keys: Sequence[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """Number the rows of each key, or of the whole frame, from 1 and without gaps."""
     placed = frame.withColumn("_order", F.struct(*order) if len(order) > 1 else frame[order[0]])
-    numbered = KeyOrder.measure(placed, keys, "_order").with_running_sums(placed, {name: F.lit(1)})
+    slices = KeyOrder.measure(placed, keys, "_order")
+    numbered = slices.with_running_sums(placed.distinct() if distinct else placed, {name: F.lit(1)})
     return numbered.drop("_order")
 
 

@@ -17,7 +17,7 @@ from wakeline.operators.changelog import ChangeLog
 from wakeline.operators.ordering import KeyOrder
 from wakeline.operators.skew import BusyKeys, salted_join
 from wakeline.settings import MAX_BROADCAST_ROWS, MIN_ROWS_PER_PIECE, VERSIONS_PER_BLOCK
-from wakeline.storage import materialize
+from wakeline.storage import materialize, materialize_if_large
 
 _OVERLAPS = (
     "(_to IS NULL OR _to > position) AND (until IS NULL OR _from < until OR _from = position)"
@@ -143,6 +143,6 @@ def follow_parent(
 
 def with_parent(frame: DataFrame, parent: ChangeLog, foreign_key: Sequence[str]) -> DataFrame:
     """Add the parent's row just before and just after each row's ``position``; null if not live."""
-    instants = frame.withColumn("until", frame["position"])
+    instants = materialize_if_large(frame).withColumn("until", F.col("position"))
     followed = follow_parent(instants, parent, foreign_key, spread_by=["position"], how="left")
     return followed.drop("at_start", "by_parent")

@@ -60,12 +60,13 @@ class KeyedTable:
     ) -> None:
         """Upsert or delete ``rows``, at most one per key. A version is only ever written once."""
         self._merge_small_folders(before=version)
-        marked = rows.selectExpr("*", f"{is_delete} AS _deleted", f"{version}L AS _version")
-        self._write(marked.drop("kind"), _Part(version, version, version), note)
+        marks = {"_deleted": F.expr(is_delete), "_version": F.expr(f"{version}L")}
+        self._write(rows.withColumns(marks), _Part(version, version, version), note)
 
     def merge(self, version: int, upserts: DataFrame, note: dict | None = None) -> None:
         """Commit messages of the upsert encoding, at most one per key."""
-        self.commit(version, upserts, "kind = '-D'", note)
+        marked = upserts.selectExpr("* EXCEPT (kind)", "kind = '-D' AS _deleted")
+        self.commit(version, marked, "_deleted", note)
 
     def read(self, before: int | None = None) -> DataFrame:
         parts = self._parts(before)
@@ -109,16 +110,16 @@ class KeyedTable:
         return read_published(*[self.folder / part.name for part in parts])
 
     def _matching(self, parts: Sequence[_Part], wanted: DataFrame) -> DataFrame:
-        rows, wanted = self._scan(parts), wanted.select(self.lookup_key)
-        if not is_small(wanted):
-            wanted = wanted.distinct()
+        rows, keys = self._scan(parts), wanted.select(self.lookup_key)
+        if not is_small(keys):
+            keys = keys.distinct()
         if not is_small(rows):
             touched = dict(wanted.groupBy(self._bucket()).count().collect())
             if len(touched) <= _BUCKETS // 2:
                 rows = rows.where(f"_bucket IN ({', '.join(map(str, touched)) or 'NULL'})")
             if sum(touched.values()) <= MAX_BROADCAST_ROWS.of(self.folder.spark):
-                wanted = F.broadcast(wanted)
-        return rows.join(wanted, self.lookup_key, "semi")
+                keys = F.broadcast(keys)
+        return rows.join(keys, self.lookup_key, "semi")
 
     def _newest(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
         return last_per_key(rows, self.key, "_version") if len(parts) > 1 else rows

@@ -53,9 +53,10 @@ class BatchLog:
         return int(batches[-1].name.partition("=")[2]) if batches else None
 
     def _before(self, batch_id: int) -> Location | None:
-        previous = self._batch(batch_id - 1)
-        if previous.exists():
-            return previous
+        # Numbers rarely skip more than one, and listing a long-lived log on every batch is slow.
+        for previous in (self._batch(batch_id - 1), self._batch(batch_id - 2)):
+            if previous.exists():
+                return previous
         earlier = [b for b in self.folder.entries() if b.name < self._batch(batch_id).name]
         return earlier[-1] if earlier else None
 
