@@ -13,11 +13,11 @@ from tests.support.compare import bag
 from tests.support.model import MESSAGE_COLUMNS, VIEW_COLUMNS, Director, Movie
 from tests.support.sessions import configured
 from wakeline import IncrementalJoin, settings
+from wakeline.operators.expiry import CLOCK
 from wakeline.plans.catalog import NOMINATED_MOVIES, PAIR
 from wakeline.streaming.join_state import JoinState
 from wakeline.streaming.query import IncrementalQuery
 from wakeline.streaming.refresh import RefreshedView
-from wakeline.streaming.state import CLOCK
 
 KEYS = (("movie_id",), ("director_id",))
 

@@ -8,7 +8,7 @@ from tests.support.sessions import LARGE_INPUT_SETTINGS, configured
 from wakeline import ChangeLog, settings
 from wakeline.operators.join import pair_steps
 from wakeline.operators.ordering import KeyOrder, with_row_numbers
-from wakeline.operators.skew import BusyKeys, salted_join
+from wakeline.operators.skew import PIECES_PER_TASK, BusyKeys, salted_join
 from wakeline.sources.replay import Replay
 
 ROWS = 12_000
@@ -41,7 +41,7 @@ def largest_task_share(frame):
 
 def test_only_the_busy_key_is_reported(spark):
     (pieces,) = BusyKeys.find(crowded(spark), ["key"]).pieces.values()
-    assert 9 <= pieces <= 13
+    assert 9 <= pieces / PIECES_PER_TASK <= 13
     assert not BusyKeys.find(spark.range(ROWS), ["id"])
 
 

@@ -2,40 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType
-
-from wakeline.functions.text import quoted
-
-# Up to this many constants become nested comparisons, which Spark compiles. More would make the
-# generated method too long for the JVM to optimise, so they are searched by an interpreted loop.
-MAX_UNROLLED = 63
-
-
-def count_below(column: str, rising: Sequence[str], data_type: DataType) -> Column:
-    """How many of the rising constants, each given as JSON, are less than the column's value."""
-    if len(rising) > MAX_UNROLLED:
-        return _looped(F.col(column), rising, data_type)
-    if not isinstance(data_type, IntegralType):
-        rising = [f"from_json({quoted(text)}, {quoted(data_type.json())})" for text in rising]
-    return F.expr(_unrolled(column, rising, 0, len(rising)))
-
-
-def _unrolled(column: str, literals: Sequence[str], low: int, high: int) -> str:
-    if low == high:
-        return str(low)
-    middle = (low + high) // 2
-    above = _unrolled(column, literals, middle + 1, high)
-    return f"IF({literals[middle]} < {column}, {above}, {_unrolled(column, literals, low, middle)})"
-
-
-def _looped(value: Column, rising: Sequence[str], data_type: DataType) -> Column:
-    constants = F.sort_array(F.from_json(F.lit(f"[{','.join(rising)}]"), ArrayType(data_type)))
-    strides = [1 << bit for bit in reversed(range(len(rising).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        ahead = passed + stride
-        return F.when(F.try_element_at(constants, ahead) < value, ahead).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+from pyspark.sql.types import ArrayType, DataType
+
+from wakeline.functions.evaluation import computed_once
+
+
+def with_count_below(
+    frame: DataFrame, name: str, column: str, rising: Sequence[str], data_type: DataType
+) -> DataFrame:
+    """Add how many of the rising constants, each given as JSON, are less than ``column``.
+
+    Each halving is a projection that finds one more bit of the count. Unlike a loop in a
+    higher-order function, that stays in generated code, and the code stays short.
+    """
+    found, counted = F.col(name), frame.withColumn(name, F.lit(0))
+    for bit in reversed(range(len(rising).bit_length())):
+        middles = rising[(1 << bit) - 1 :: 2 << bit]
+        middle = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), ArrayType(data_type)), found)
+        is_above = F.when(F.col(column) > middle, 1).otherwise(0)
+        counted = counted.withColumn(name, 2 * found + is_above)
+    return counted.withColumn(name, computed_once(found))

@@ -161,6 +161,8 @@ final_view AS (
 
 POSITIONS = "positions AS (SELECT seq FROM m UNION SELECT seq FROM d)"
 _EACH_POSITION = "SELECT seq, seq AS step FROM positions"
+WITHIN_A_WEEK = """
+@.log_ts + INTERVAL 7 DAYS >= (SELECT log_ts FROM good WHERE good.seq = t.last_seq)"""
 
 
 def view_changes(steps: str = _EACH_POSITION, remembered: str = "true") -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.operators.changelog import IS_ADDITION, IS_REMOVAL
 from wakeline.operators.constraints import OnViolation, not_null
 from wakeline.operators.feeds import IS_CHANGE, WEIGHT, differences
-from wakeline.plans.catalog import OUTPUT_ROW, read_feed
+from wakeline.plans.catalog import NAMES_ON_BOTH_SIDES, OUTPUT_ROW, read_feed
 from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.sinks.tables import BatchLog, replace_table
 from wakeline.sources.tables import read_table, stream_table
@@ -88,14 +88,8 @@ def reconcile_stored_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the consumer's table differs from what the feed had said by its last message."""
     stored, feed = _stored_view(spark, data_dir), read_feed(spark, data_dir)
     by_then = feed.as_log().part(F.col("position") <= stored.select(F.max("applied_no")).scalar())
-    return differences(stored, by_then.current(), feed.key, feed.payload).selectExpr(
-        "id",
-        "finding",
-        "stored.director AS stored_director",
-        "stored.movie AS stored_movie",
-        "expected.director AS expected_director",
-        "expected.movie AS expected_movie",
-    )
+    wrong = differences(stored, by_then.current(), feed.key, feed.payload)
+    return wrong.selectExpr("id", "finding", *NAMES_ON_BOTH_SIDES)
 
 
 def stream_removal_count(

@@ -1,6 +1,12 @@
 """The results of the jobs in ``publishing``, in plain DuckDB SQL."""
 
-from wakeline.jobs.common_sql import VIEW_COLUMNS, first_seen_order, topic_logs, view_changes
+from wakeline.jobs.common_sql import (
+    VIEW_COLUMNS,
+    WITHIN_A_WEEK,
+    first_seen_order,
+    topic_logs,
+    view_changes,
+)
 from wakeline.plans.catalog import WATCHED_TITLE
 
 _CAUSE = "topic, partition_no, log_offset"
@@ -57,9 +63,6 @@ WITH {topic_logs()}, {view_changes(_MINI_BATCHES)}
 SELECT unnest(step), kind, movie_id, {VIEW_COLUMNS}
 FROM messages JOIN steps USING (seq) WHERE kind != '-U'"""
 
-_WITHIN_A_WEEK = """
-@.log_ts + INTERVAL 7 DAYS >= (SELECT log_ts FROM good WHERE good.seq = t.last_seq)"""
-
 STREAM_JOIN_LOG_TIME_TTL = f"""
-WITH {topic_logs()}, {view_changes(remembered=_WITHIN_A_WEEK)}, {_CAUSED}
+WITH {topic_logs()}, {view_changes(remembered=WITHIN_A_WEEK)}, {_CAUSED}
 SELECT {_CAUSE}, kind, {VIEW_COLUMNS} FROM caused WHERE kind != '-U'"""

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.operators.constraints import OnViolation
 from wakeline.plans.catalog import (
@@ -26,7 +27,7 @@ from wakeline.sources.records import (
     without_good_bytes,
 )
 from wakeline.sources.tables import read_table, stream_table
-from wakeline.sources.topics import RECORD_COLUMNS, RECORD_ID, of_topics
+from wakeline.sources.topics import LOG_ORDER, RECORD_COLUMNS, RECORD_ID, of_topics
 from wakeline.storage import Location, materialize, work_folder
 from wakeline.streaming.runner import run_batches
 from wakeline.streaming.state import LatestRecords
@@ -74,6 +75,26 @@ def quarantine_bad_records(
     return stored.select(*RECORD_ID, "reason", "missing_fields")
 
 
+def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad records that are worth sending again, because nothing newer came for their key.
+
+    ``shows_older_row`` tells whether an earlier row of the key is still in force meanwhile.
+    """
+    place = f"struct({', '.join(LOG_ORDER)})"
+    return (
+        decode(read_table(spark, data_dir, "topic_records"), MOVIES, DIRECTORS)
+        .where("key_text IS NOT NULL")
+        .selectExpr("*", f"{place} AS place", "record_value IS NOT NULL AS live")
+        .groupBy("topic", "key_text")
+        .agg(
+            F.expr("max_by(struct(partition_no, log_offset, reason), place) AS newest"),
+            F.expr("max_by(live, place) FILTER (WHERE reason IS NULL) AS live"),
+        )
+        .where("newest.reason IS NOT NULL")
+        .selectExpr("topic", "key_text", "newest.*", "live IS TRUE AS shows_older_row")
+    )
+
+
 def backfill_view_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

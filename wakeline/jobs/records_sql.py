@@ -18,6 +18,15 @@ SELECT topic, partition_no, log_offset, reason,
   IF(reason = 'missing_field', absent, []) AS missing_fields
 FROM checked WHERE reason IS NOT NULL"""
 
+QUARANTINE_TRIAGE = f"""
+WITH {checked_inputs()}
+SELECT topic, key AS key_text, partition_no, log_offset, reason,
+  lag(IF(reason IS NULL, record_value IS NOT NULL, NULL), 1, false IGNORE NULLS) OVER per_key
+    AS shows_older_row
+FROM checked WHERE key IS NOT NULL
+WINDOW per_key AS (PARTITION BY topic, key ORDER BY log_ts, partition_no, log_offset)
+QUALIFY reason IS NOT NULL AND lead(log_offset) OVER per_key IS NULL"""
+
 BACKFILL_VIEW_TABLE = f"""
 WITH {topic_logs()}, {FINAL_VIEW}
 SELECT movie_id, id, director, movie, true AS nominated,

@@ -6,12 +6,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.times import epoch_micros
 from wakeline.operators import idleness, return_model
 from wakeline.operators.components import lowest_connected
+from wakeline.operators.constraints import OnViolation
+from wakeline.operators.expiry import CLOCK, expiring_changes
+from wakeline.operators.feeds import differences
 from wakeline.operators.frequent import frequent_values
 from wakeline.operators.skew import BusyKeys, salted_join
-from wakeline.plans.catalog import INPUT_TOPICS, read_directors, read_movies, read_savepoints
+from wakeline.plans.catalog import (
+    DIRECTORS,
+    INPUT_TOPICS,
+    MOVIES,
+    NAMES_ON_BOTH_SIDES,
+    NOMINATED_MOVIES,
+    PAIR,
+    read_directors,
+    read_movies,
+    read_savepoints,
+    topic_logs,
+)
 from wakeline.sinks.tables import next_version
+from wakeline.sources.records import decode, well_formed
 from wakeline.sources.tables import read_table
 from wakeline.sources.topics import of_topics
 from wakeline.storage import materialize, materialize_if_large, staged, work_folder
@@ -63,6 +79,18 @@ def idle_state_tradeoff(
     return idleness.retention_tradeoff(of_topics(records, INPUT_TOPICS), latest, ttl_hours)
 
 
+def expiry_damage(
+    spark: SparkSession, data_dir: str, retention: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """The rows that consumers would end up lacking, keeping or getting wrong under a retention."""
+    decoded = decode(read_table(spark, data_dir, "topic_records"), MOVIES, DIRECTORS)
+    good = well_formed(decoded, OnViolation.DROP).drop("record_key", "record_value")
+    logs = topic_logs(materialize(good.withColumn(CLOCK, epoch_micros("log_ts"))), carry=[CLOCK])
+    received = expiring_changes(NOMINATED_MOVIES, *logs, retention).as_log(PAIR).current()
+    wrong = differences(received, NOMINATED_MOVIES.snapshot(*logs), PAIR, ["director", "movie"])
+    return wrong.selectExpr(*PAIR, "finding", *NAMES_ON_BOTH_SIDES)
+
+
 def approx_idle_gap_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:

@@ -1,6 +1,13 @@
 """The results of the exact jobs in ``sizing``, in plain DuckDB SQL."""
 
-from wakeline.jobs.common_sql import AT_SAVEPOINTS, TYPED_LOGS
+from wakeline.jobs.common_sql import (
+    AT_SAVEPOINTS,
+    FINAL_VIEW,
+    TYPED_LOGS,
+    WITHIN_A_WEEK,
+    topic_logs,
+    view_changes,
+)
 
 JOIN_STATE_GROWTH = f"""
 WITH {TYPED_LOGS}, {AT_SAVEPOINTS},
@@ -45,3 +52,17 @@ SELECT topic, ttl_hours, count(*) FILTER (live AND expires AND next_ts IS NOT NU
   count(*) FILTER (live AND expires AND next_ts IS NULL) AS expired_keys,
   count(*) FILTER (live AND NOT expires AND next_ts IS NULL) AS kept_keys
 FROM judged GROUP BY ALL"""
+
+EXPIRY_DAMAGE = f"""
+WITH {topic_logs()}, {view_changes(remembered=WITHIN_A_WEEK)}, {FINAL_VIEW},
+received AS (
+  FROM messages WHERE kind != '-U'
+  QUALIFY kind != '-D' AND seq = max(seq) OVER (PARTITION BY movie_id, director_id)
+)
+SELECT movie_id, director_id,
+  CASE WHEN r.id IS NULL THEN 'missing' WHEN v.id IS NULL THEN 'extra' ELSE 'different' END
+    AS finding,
+  r.director AS stored_director, r.movie AS stored_movie,
+  v.director AS expected_director, v.movie AS expected_movie
+FROM received r FULL JOIN final_view v USING (movie_id, director_id)
+WHERE (r.id, r.director, r.movie) IS DISTINCT FROM (v.id, v.director, v.movie)"""

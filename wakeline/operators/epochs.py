@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from wakeline.functions.search import count_below
+from wakeline.functions.search import with_count_below
 from wakeline.operators.changelog import ChangeLog
 from wakeline.operators.ordering import KeyOrder, with_row_numbers
 from wakeline.settings import MAX_INLINE_CUTS
@@ -49,8 +49,9 @@ class Epochs:
     def label(self, frame: DataFrame, position: str = "position") -> DataFrame:
         """Add the ``epoch`` of each row."""
         if isinstance(self.cuts, list):
-            epoch = count_below(position, [str(cut) for cut in self.cuts], LongType())
-            return frame.withColumn("epoch", epoch.cast("bigint"))
+            cuts = [str(cut) for cut in self.cuts]
+            labelled = with_count_below(frame, "epoch", position, cuts, LongType())
+            return labelled.withColumn("epoch", F.expr("bigint(epoch)"))
         rows = frame.selectExpr("*", f"struct(bigint({position}) AS at, 0 AS cut) AS _place")
         marks = self.cuts.selectExpr("struct(cut AS at, 1 AS cut) AS _place")
         merged = rows.unionByName(marks, allowMissingColumns=True)

@@ -3,7 +3,7 @@
 A plain window sends all rows of a key to one task. Here the rows of a busy key are cut into
 slices of consecutive rows, the window runs within each slice, and the little that a slice needs
 from its neighbours (their last row, their totals) is aggregated apart and joined back. That side
-has one row per slice, and there are about as many slices as tasks, so it is safe to broadcast.
+has one row per slice, and the number of slices has a fixed bound, so it is safe to broadcast.
 All other keys go through the same single shuffle uncut.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.search import count_below
+from wakeline.functions.search import with_count_below
 from wakeline.operators.skew import SAMPLE_SEED, SAMPLES_PER_PIECE, BusyKeys, key_hash
 
 _EXACT_TIMES = {
@@ -106,10 +106,11 @@ class KeyOrder:
     def _sliced(self, frame: DataFrame) -> tuple[DataFrame, WindowSpec]:
         if not self.cuts:
             return frame, Window.partitionBy(*self.keys).orderBy(self.order)
-        placed = frame.withColumn("_slice", self._place())
-        passed = count_below("_slice", self.cuts, placed.schema["_slice"].dataType)
+        placed = frame.withColumn("_busy_place", F.when(self.busy.holds_row(), self._place()))
+        place_type = placed.schema["_busy_place"].dataType
+        sliced = with_count_below(placed, "_slice", "_busy_place", self.cuts, place_type)
         window = Window.partitionBy(*self.keys, "_slice").orderBy(self.order)
-        return placed.withColumn("_slice", F.when(self.busy.holds_row(), passed)), window
+        return sliced.drop("_busy_place"), window
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_slice")
@@ -130,7 +131,7 @@ class KeyOrder:
             .select(group.alias("_group"), F.struct(*carried).alias("_carried"))
         )
         return (
-            result.withColumn("_group", F.when(F.expr("_slice IS NOT NULL"), group))
+            result.withColumn("_group", F.when(self.busy.holds_row(), group))
             .join(F.broadcast(edges), "_group", "left")
             .withColumns(mended)
             .drop("_group", "_carried", "_slice")

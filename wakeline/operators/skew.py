@@ -15,6 +15,9 @@ SAMPLES_PER_PIECE = 32
 SAMPLE_SEED = 17
 MAX_PIECES = 65_536
 
+# Pieces go to tasks by a hash, so they must be well below a task's share to even out.
+PIECES_PER_TASK = 4
+
 
 def key_hash(keys: Sequence[str]) -> str:
     """SQL for a 64-bit hash of the key columns; without columns all rows share one key."""
@@ -23,17 +26,17 @@ def key_hash(keys: Sequence[str]) -> str:
 
 def _task_count(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return min(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
 class BusyKeys:
-    """The keys that hold more rows than a shuffle task's fair share.
+    """The keys that hold more than half of a shuffle task's fair share of the rows.
 
-    ``pieces`` maps the hash of each such key to the number of tasks it needs. There cannot be
-    more of them than tasks, so the map is bounded whatever the size of the data. It comes from
-    a sample and only steers how rows are spread: a missed key or a hash collision costs time,
-    never correctness.
+    ``pieces`` maps the hash of each such key to the number of pieces to cut it into. A piece is
+    at least one ``MAX_PIECES``-th of all rows, which bounds the map whatever the size of the
+    data. It comes from a sample and only steers how rows are spread: a missed key or a hash
+    collision costs time, never correctness.
     """
 
     keys: tuple[str, ...]
@@ -48,15 +51,17 @@ class BusyKeys:
         if keys:
             fraction = min(1.0, SAMPLES_PER_PIECE / floor)
             sample = frame.selectExpr(f"{key_hash(keys)} AS hash").sample(fraction, SAMPLE_SEED)
-            heaviest = sample.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1)
+            counts = sample.rollup("hash").count().where(f"count > {floor * fraction}")
+            heaviest = counts.orderBy(F.desc("count")).take(min(2 * tasks, MAX_PIECES) + 1)
             rows = {hashed: count / fraction for hashed, count in heaviest}
             total = rows.pop(None, 0)
         else:
             total = frame.count()
             rows = {0: total}
-        share = max(floor, math.ceil(total / tasks))
-        pieces = {hashed: math.ceil(held / share) for hashed, held in rows.items() if held > share}
-        return cls(tuple(keys), share, pieces)
+        size = max(floor, math.ceil(total / min(PIECES_PER_TASK * tasks, MAX_PIECES)))
+        limit = max(size, total / (2 * tasks))
+        pieces = {hashed: math.ceil(held / size) for hashed, held in rows.items() if held > limit}
+        return cls(tuple(keys), size, pieces)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)

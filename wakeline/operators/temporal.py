@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.evaluation import computed_once
 from wakeline.operators.changelog import ChangeLog
-from wakeline.operators.ordering import KeyOrder
 from wakeline.operators.skew import BusyKeys, salted_join
-from wakeline.settings import MAX_BROADCAST_ROWS, MIN_ROWS_PER_PIECE, VERSIONS_PER_BLOCK
+from wakeline.settings import MAX_BROADCAST_ROWS, VERSIONS_PER_BLOCK
 from wakeline.storage import materialize, materialize_if_large
 
 _OVERLAPS = (
@@ -75,7 +74,7 @@ class _Histories:
         versions = materialize(numbered.selectExpr(*columns))
         levels, nodes, versions_per_node = [], versions, block
         while versions_per_node < longest:
-            nodes = _level_above(nodes, refs, block)
+            nodes = materialize(_level_above(nodes, refs, block))
             few = 2 * in_long_histories // versions_per_node <= MAX_BROADCAST_ROWS.of(spark)
             levels.insert(0, F.broadcast(nodes) if few else nodes)
             versions_per_node *= block

@@ -9,16 +9,16 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import micros
 from wakeline.operators.changelog import ChangeLog, Changes
+from wakeline.operators.expiry import CLOCK, without_forgotten
 from wakeline.operators.join import JoinView, net_pair_steps, pair_steps
 from wakeline.parallel import run_together
 from wakeline.storage import Location
 from wakeline.streaming.join_state import JoinState
-from wakeline.streaming.state import CLOCK, WorkingSet, batch_changes
+from wakeline.streaming.state import WorkingSet, batch_changes
 
 
 class IncrementalJoin:
@@ -43,7 +43,7 @@ class IncrementalJoin:
             raise ValueError("the retention must not be negative")
         self.view = view
         self.state = JoinState(folder, child_key, parent_key, view.foreign_key)
-        self.retention = micros(retention)
+        self.retention = retention
         self._swept_at: int | None = None
 
     def start_from(self, child: ChangeLog, parent: ChangeLog) -> None:
@@ -65,7 +65,7 @@ class IncrementalJoin:
 
         def emit(*sides: WorkingSet) -> T:
             timelines = run_together(self.state.spark, *[partial(s.timeline, step) for s in sides])
-            steps = self._without_forgotten(pair_steps(*timelines, self.view.foreign_key))
+            steps = without_forgotten(pair_steps(*timelines, self.view.foreign_key), self.retention)
             return deliver(batch_changes(self.view.render(steps), self.view.key))
 
         return self._advance(version, child, parent, emit)
@@ -96,22 +96,14 @@ class IncrementalJoin:
             self._free_idle_rows(version, child, parent)
         return self.state.advance(version, *self.view.filtered(child, parent), use)
 
-    def _without_forgotten(self, steps: DataFrame) -> DataFrame:
-        if not self.retention:
-            return steps
-        rows = ("child_before", "child_after", "parent_before", "parent_after")
-        oldest = f"position.{CLOCK} - {self.retention}"
-        return steps.withColumns(
-            {row: F.expr(f"IF({row}.{CLOCK} >= {oldest}, {row}, NULL)") for row in rows}
-        )
-
     def _free_idle_rows(self, version: int, child: ChangeLog, parent: ChangeLog) -> None:
         """Once per retention time, drop the stored rows that no record can see any more."""
         if self.state.last_version(before=version) is None:
             return
         clocks = child.records.select(CLOCK).union(parent.records.select(CLOCK))
         (now,) = clocks.select(F.min(CLOCK)).first()
-        if now is None or (self._swept_at is not None and now - self._swept_at < self.retention):
+        idle = micros(self.retention)
+        if now is None or (self._swept_at is not None and now - self._swept_at < idle):
             return
-        self.state.sweep(version, keep=f"{CLOCK} >= {now - self.retention}")
+        self.state.sweep(version, keep=f"{CLOCK} >= {now - idle}")
         self._swept_at = now

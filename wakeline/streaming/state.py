@@ -3,22 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.changelog import ChangeLog, Changes
+from wakeline.operators.expiry import CLOCK, row_with_clock
 from wakeline.operators.skew import salted_join
 from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.storage import Location, materialize
 
-# An optional column beside each record: when it was last written, in microseconds.
-CLOCK = "clock"
-
-
-def wall_clock() -> Column:
-    """In a stream, the time at which the micro-batch was planned; a repeated batch keeps it."""
-    return F.expr("unix_micros(current_timestamp())")
-
 
 @dataclass(frozen=True)
 class WorkingSet:
@@ -55,7 +48,7 @@ class WorkingSet:
         if CLOCK in fresh.records.columns:
             place = f"struct({step or 'position'} AS at, {CLOCK})"
             start = f"struct(NULL AS at, NULL AS {CLOCK})"
-            row = F.col("row").withField(CLOCK, F.col(CLOCK)).alias("row")
+            row = row_with_clock()
         else:
             place, start, row = f"struct({step or 'position'} AS at)", "struct(NULL AS at)", "row"
         if step:
