@@ -1,8 +1,8 @@
 """Finding the keys that would overload a task, and joining in spite of them."""
 
-import json
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,12 +67,18 @@ class BusyKeys:
         return bool(self.pieces)
 
     def holds_row(self) -> Column:
-        return F.expr(f"{key_hash(self.keys)} IN ({', '.join(f'{h}L' for h in self.pieces)})")
+        return F.expr(self._among(self.pieces))
 
     def pieces_of_row(self) -> Column:
-        by_hash = F.from_json(F.lit(json.dumps(self.pieces)), "map<string, int>")
-        pieces = F.try_element_at(by_hash.cast("map<bigint, int>"), F.expr(key_hash(self.keys)))
-        return F.when(self.holds_row(), pieces).otherwise(1)
+        """Rounded up to a power of two, so that a few set lookups serve any number of keys."""
+        by_count = defaultdict(list)
+        for hashed, count in self.pieces.items():
+            by_count[1 << (count - 1).bit_length()].append(hashed)
+        cases = [f"WHEN {self._among(hashes)} THEN {count}" for count, hashes in by_count.items()]
+        return F.when(self.holds_row(), F.expr(f"CASE {' '.join(cases)} END")).otherwise(1)
+
+    def _among(self, hashes: Iterable[int]) -> str:
+        return f"{key_hash(self.keys)} IN ({', '.join(f'{hashed}L' for hashed in hashes)})"
 
 
 def salted_join(

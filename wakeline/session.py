@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
+    # Plans are built anew for each micro-batch, and recording call sites makes that slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
