@@ -27,8 +27,9 @@ def test_the_defaults_are_strict_and_never_expire():
 def test_settings_are_read_with_their_units():
     config = JobConfig.from_properties(
         "sql-output = UPSERT_STREAM\r\n  source=kafka://a:1\n! a comment\nwatched-title: 100% = x\n"
-        "state-retention=7 d\nstate-clock=log\nmini-batch-latency=250"
+        "state-retention=7 d\nstate-clock=log\nmini-batch-latency=250\nkafka.group.id=views"
     )
+    assert config.broker_settings == {"kafka.group.id": "views"}
     assert (config.source, config.watched_title) == ("kafka://a:1", "100% = x")
     assert (config.state_retention, config.state_clock) == (timedelta(days=7), Clock.LOG)
     assert config.mini_batch == MiniBatch(timedelta(milliseconds=250), 5000)

@@ -15,6 +15,7 @@ from wakeline.sinks.tables import BatchLog, replace_table
 from wakeline.sources.tables import read_table, stream_table
 from wakeline.storage import work_folder
 from wakeline.streaming.analytics import Histories
+from wakeline.streaming.redelivery import first_deliveries
 from wakeline.streaming.runner import run_batches
 
 
@@ -98,16 +99,11 @@ def stream_removal_count(
     """Keep a live total of the feed's removals, publish it after each batch and return the last."""
     work = work_folder(spark, "removal-count", work_dir)
     published = BatchLog(work / "totals")
-    totals = (
-        stream_table(spark, data_dir, "retract_feed")
-        .where(IS_REMOVAL)
-        .select("msg_no", "kind")
-        .dropDuplicates(["msg_no"])
-        .selectExpr(
-            "count_if(kind = '-D') AS deletes",
-            "count_if(kind = '-U') AS update_retractions",
-            "count(*) AS removals",
-        )
+    removals = stream_table(spark, data_dir, "retract_feed").where(IS_REMOVAL)
+    totals = first_deliveries(removals.select("msg_no", "kind"), ["msg_no"]).selectExpr(
+        "count_if(kind = '-D') AS deletes",
+        "count_if(kind = '-U') AS update_retractions",
+        "count(*) AS removals",
     )
     run_batches(totals, published.append, work, output_mode="complete")
     return published.batch(published.last_batch_id())
@@ -119,14 +115,13 @@ def stream_movies_per_director(
     """Keep a table of each director's number of movies, taking back what retractions cancel."""
     work = work_folder(spark, "movies-per-director", work_dir)
     table = KeyedTable(work / "counts", ["director"])
-    counts = (
+    weighted = (
         stream_table(spark, data_dir, "retract_feed")
         .where(f"director IS NOT NULL AND {IS_CHANGE}")
         .selectExpr("msg_no", "director", f"{WEIGHT} AS weight")
-        .dropDuplicates(["msg_no"])
-        .groupBy("director")
-        .agg(F.expr("sum(weight) AS movies"))
     )
+    per_director = first_deliveries(weighted, ["msg_no"]).groupBy("director")
+    counts = per_director.agg(F.expr("sum(weight) AS movies"))
     run_batches(counts, partial(table.commit, is_delete="movies = 0"), work, output_mode="update")
     return table.read()
 

@@ -29,6 +29,7 @@ from wakeline.sources.records import (
 from wakeline.sources.tables import read_table, stream_table
 from wakeline.sources.topics import LOG_ORDER, RECORD_COLUMNS, RECORD_ID, of_topics
 from wakeline.storage import Location, materialize, work_folder
+from wakeline.streaming.redelivery import first_deliveries
 from wakeline.streaming.runner import run_batches
 from wakeline.streaming.state import LatestRecords
 
@@ -60,9 +61,8 @@ def stream_decode_directors(
         table.append(batch_id, change_table(good, DIRECTORS))
 
     records = of_topics(stream_table(spark, data_dir, "topic_records"), [DIRECTORS.topic])
-    # No watermark: a redelivery must be recognised however late it comes.
-    first_deliveries = records.dropDuplicates(list(RECORD_ID))
-    run_batches(without_good_bytes(decode(first_deliveries, DIRECTORS)), handle, work)
+    decoded = decode(first_deliveries(records, RECORD_ID), DIRECTORS)
+    run_batches(without_good_bytes(decoded), handle, work)
     return table.read().drop("batch")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.evaluation import computed_once
 from wakeline.operators.changelog import ChangeLog, Changes
 from wakeline.operators.skew import BusyKeys, salted_join
-from wakeline.operators.temporal import follow_parent, reference_names
+from wakeline.operators.temporal import follow_parent, ref_names
 
 
 def _with_moves(children: DataFrame, foreign_key: Sequence[str]) -> DataFrame:
@@ -63,7 +63,7 @@ def net_pair_steps(
 
     Both sides have one row per key, with its key columns and the rows ``before`` and ``after``.
     """
-    refs = reference_names(parent_key)
+    refs = ref_names(parent_key)
     links = _with_moves(children, foreign_key).selectExpr(
         *[f"_linked.`{name}` AS {ref}" for name, ref in zip(foreign_key, refs, strict=True)],
         "IF(_move > 0, NULL, before) AS child_before",
@@ -135,7 +135,7 @@ class JoinView:
 
         ``like`` is a cheaper log with about the same children, to search for busy parents in.
         """
-        refs = reference_names(parent.key)
+        refs = ref_names(parent.key)
 
         def live(log: ChangeLog, alias: str, key: Sequence[str], *more: str) -> DataFrame:
             keys = [f"row.`{name}` AS {ref}" for name, ref in zip(key, refs, strict=True)]

@@ -70,7 +70,7 @@ class BusyKeys:
         return F.expr(self._among(self.pieces))
 
     def pieces_of_row(self) -> Column:
-        """Rounded up to a power of two, so that a few set lookups serve any number of keys."""
+        """Raised to the next power of two, so that a few set lookups serve all the keys."""
         by_count = defaultdict(list)
         for hashed, count in self.pieces.items():
             by_count[1 << (count - 1).bit_length()].append(hashed)

@@ -23,7 +23,7 @@ _OVERLAPS = (
 )
 
 
-def reference_names(parent_key: Sequence[str]) -> list[str]:
+def ref_names(parent_key: Sequence[str]) -> list[str]:
     """Names under which both sides of a join hold the parent's key."""
     return [f"_ref{index}" for index in range(len(parent_key))]
 
@@ -63,7 +63,7 @@ class _Histories:
 
         changed = parent.transitions(order=order).where("before IS DISTINCT FROM after")
         versions = order.with_neighbours(settled(changed), next_at="_to")
-        refs = reference_names(parent.key)
+        refs = ref_names(parent.key)
         columns = [f"`{name}` AS {ref}" for name, ref in zip(parent.key, refs)]
         columns += ["position AS _from", "_to", "before AS _old", "after AS parent_after"]
         if not longest:

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 
 from wakeline.operators.skew import BusyKeys
 from wakeline.settings import BYTES_PER_FILE, MIN_REPLAY_BATCHES
-from wakeline.sources.topics import FILES_PER_CORE, stream_folder
+from wakeline.sources.topics import bytes_per_batch, stream_folder
 from wakeline.storage import Location, input_bytes, staged
 
+# Files are dated one by one, so beyond this number they grow instead. Readers split them anyway.
+_MAX_FILES = 65_536
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -24,18 +27,18 @@ class Replay:
     @classmethod
     def of(cls, log: DataFrame, order: Sequence[str], folder: Location) -> "Replay":
         """Lay the log out, unless an earlier run did. Equal positions always share a file."""
-        spark = folder.spark
-        batches, cores = MIN_REPLAY_BATCHES.of(spark), spark.sparkContext.defaultParallelism
+        spark, size = folder.spark, input_bytes(log) or 0
+        batches = max(MIN_REPLAY_BATCHES.of(spark), math.ceil(size / bytes_per_batch(spark)))
         if not folder.exists():
-            files = max(batches * cores, (input_bytes(log) or 0) // BYTES_PER_FILE.of(spark))
+            one_per_core = batches * spark.sparkContext.defaultParallelism
+            files = min(max(one_per_core, size // BYTES_PER_FILE.of(spark)), _MAX_FILES)
             if BusyKeys.find(log, order):
                 # Only copies can crowd one position, and they would all land in one task.
                 log = log.distinct()
             with staged(folder) as staging:
                 log.repartitionByRange(files, *order).write.parquet(staging.path)
                 _date_in_order(staging.entries())
-        per_batch = min(math.ceil(len(folder.entries()) / batches), FILES_PER_CORE * cores)
-        return cls(folder, log.schema.toDDL(), per_batch)
+        return cls(folder, log.schema.toDDL(), math.ceil(len(folder.entries()) / batches))
 
     def stream(self) -> DataFrame:
         return stream_folder(self.folder.spark, self.folder.path, self.schema, self.files_per_batch)

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.settings import BYTES_PER_FILE
-from wakeline.sources.topics import FILES_PER_CORE, RECORD_SCHEMA
+from wakeline.sources.topics import RECORD_SCHEMA, bytes_per_batch
 from wakeline.storage import Location
 
 _VIEW_ROW = (
@@ -43,6 +42,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = Location(spark, f"{data_dir}/{name}.parquet")
     # The file source takes a folder or a glob, so a single file is named by a one-name glob.
     path = f"{data_dir}/{{{table.name}}}" if table.is_file() else table.path
-    batch_bytes = BYTES_PER_FILE.of(spark) * FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    options = {"maxBytesPerTrigger": bytes_per_batch(spark), "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)

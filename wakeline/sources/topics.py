@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import utc_time
+from wakeline.settings import BYTES_PER_FILE
 
 RECORD_SCHEMA = (
     "log_offset BIGINT, topic STRING, partition_no INT, log_ts TIMESTAMP_NTZ,"
@@ -16,9 +17,7 @@ RECORD_ID = (*PARTITION, "log_offset")
 LOG_ORDER = ("log_ts", *RECORD_ID)
 RECORD_COLUMNS = (*RECORD_ID, "log_ts", "record_key", "record_value")
 
-# A micro-batch of files is bounded by the cluster's size, so a failure loses little progress.
-FILES_PER_CORE = 16
-
+_FILES_PER_CORE = 16
 _BROKER_SCHEME = "kafka://"
 
 
@@ -66,6 +65,7 @@ def stream_topics(
     topics: Sequence[str],
     batch_limit: int | None = None,
     schema: str = RECORD_SCHEMA,
+    broker_settings: dict[str, str] | None = None,
 ) -> DataFrame:
     """Follow the topics from their earliest record.
 
@@ -73,11 +73,16 @@ def stream_topics(
     """
     if servers := broker_servers(address):
         limit = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
-        options = broker_options(servers, topics) | limit
+        options = broker_options(servers, topics) | limit | (broker_settings or {})
         return from_broker_rows(spark.readStream.load(format="kafka", **options))
     return of_topics(stream_folder(spark, address, schema, batch_limit), topics)
 
 
+def bytes_per_batch(spark: SparkSession) -> int:
+    """A micro-batch is bounded by the cluster's size, so that a failure loses little progress."""
+    return BYTES_PER_FILE.of(spark) * _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stream_folder(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

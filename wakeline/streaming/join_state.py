@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from wakeline.operators.changelog import ChangeLog
-from wakeline.operators.temporal import reference_names
+from wakeline.operators.temporal import ref_names
 from wakeline.parallel import run_together
 from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.storage import Location
@@ -28,7 +28,7 @@ class JoinState:
     ):
         self.spark = folder.spark
         self.foreign_key = foreign_key
-        self._refs = reference_names(parent_key)
+        self._refs = ref_names(parent_key)
         self.children = LatestRecords(folder / "children", child_key)
         self.parents = LatestRecords(folder / "parents", parent_key)
         self.links = KeyedTable(folder / "links", [*self._refs, *child_key], self._refs)

@@ -1,0 +1,23 @@
+"""Taking each message of a stream once, however late and however often it comes again."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_deliveries(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Drop the rows whose ``identity`` was seen before. Without a watermark, none is forgotten.
+
+    In a stream Spark shuffles every row before it drops any, so a flood of copies would all go
+    to one task. They are therefore thinned out first, within each Arrow batch.
+    """
+    identity = list(identity)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(identity).append_column("_at", pa.arange(0, len(batch))))
+            firsts = places.group_by(identity, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(identity)
