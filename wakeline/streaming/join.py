@@ -61,6 +61,7 @@ class IncrementalJoin:
         """Apply one batch, hand the view's changes to ``deliver`` and return what it returns.
 
         With ``step``, a SQL expression over the records, only the net change per step is emitted.
+        If records have a clock, those of one step must share it.
         """
 
         def emit(*sides: WorkingSet) -> T:
