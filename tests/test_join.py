@@ -25,6 +25,13 @@ def test_random_logs(spark, any_size, seed):
     assert bag(snapshot, *VIEW_COLUMNS) == Counter(model.view(records).values())
 
 
+def test_long_parent_histories_when_nothing_may_be_broadcast(spark, as_if_large):
+    records = made_up.random_records(seed=15, positions=300)
+    with configured(spark, {settings.MAX_BROADCAST_ROWS.name: 0}):
+        messages = NOMINATED_MOVIES.changes(*made_up.logs(spark, records)).retract()
+    assert bag(messages, *MESSAGE_COLUMNS) == model.messages(records)
+
+
 @pytest.mark.parametrize(("size", "inline_cuts"), [(25, 1000), (2, 1000), (25, 2)])
 def test_net_changes_per_batch_of_positions(spark, size, inline_cuts):
     records = made_up.random_records(seed=4)

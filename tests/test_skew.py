@@ -1,5 +1,7 @@
 """Busy keys are spread over tasks, and spreading them changes no result."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from wakeline import ChangeLog, settings
 from wakeline.operators.join import pair_steps
 from wakeline.operators.ordering import KeyOrder, with_row_numbers
 from wakeline.operators.skew import PIECES_PER_TASK, BusyKeys, salted_join
+from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.sources.replay import Replay
 
 ROWS = 12_000
@@ -32,11 +35,8 @@ def crowded(spark, busy="-1"):
 
 
 def largest_task_share(frame):
-    tasks = bag(frame.select("*", F.spark_partition_id()))
-    sizes = [0] * 1000
-    for row, copies in tasks.items():
-        sizes[row[-1]] += copies
-    return max(sizes) / sum(sizes)
+    sizes = Counter(row[-1] for row in frame.select("*", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
 
 
 def test_only_the_busy_key_is_reported(spark):
@@ -83,6 +83,15 @@ def test_a_parent_with_a_third_of_the_children_and_of_the_parent_records(spark):
     assert largest_task_share(steps) < 0.2
 
 
+def test_a_lookup_too_large_to_broadcast_spreads_a_busy_key(spark, work):
+    table = KeyedTable(work, ["key", "id"], lookup_key=["key"])
+    table.commit(0, crowded(spark))
+    with configured(spark, {settings.MAX_BROADCAST_ROWS.name: 0}):
+        found = table.lookup(spark.range(-1, 1000).toDF("key"))
+    assert bag(found, "id", "key") == bag(crowded(spark).where("key < 1000"))
+    assert largest_task_share(found) < 0.15
+
+
 def test_copies_of_one_record_do_not_fill_one_file_of_a_replay(spark, work):
     log = spark.range(ROWS).selectExpr("IF(id % 3 = 0, 0, id) AS seq")
     stored = spark.read.parquet(Replay.of(log, ["seq"], work).folder.path)

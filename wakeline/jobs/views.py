@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.operators.changelog import compact_through
 from wakeline.operators.consistency import compare_encodings, net_changes, view_at_cuts
 from wakeline.operators.epochs import Epochs
+from wakeline.operators.skew import lookup_join
 from wakeline.plans.catalog import (
     NOMINATED_MOVIES,
     PAIR,
@@ -63,7 +64,8 @@ def view_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view as it stood at each savepoint."""
     epochs, savepoints = read_savepoints(spark, data_dir)
     rows = view_at_cuts(NOMINATED_MOVIES, *read_logs(spark, data_dir), epochs)
-    return rows.join(savepoints, "epoch").select("savepoint_id", "movie_id", *VIEW_ROW)
+    named = lookup_join(rows, savepoints, ["epoch"], spread_by=["movie_id"])
+    return named.select("savepoint_id", "movie_id", *VIEW_ROW)
 
 
 def view_diff_between_savepoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +79,16 @@ def view_diff_between_savepoints(spark: SparkSession, data_dir: str) -> DataFram
     first_at_cut = savepoints.groupBy(F.expr("epoch AS position")).agg(
         F.expr("min(savepoint_id) AS savepoint_id")
     )
-    return (
-        net_changes(view, *logs, epochs)
-        .frame.join(first_at_cut, "position")
-        .selectExpr(
-            "savepoint_id",
-            *[f"coalesce(after, before).{name} AS {name}" for name in ("director_id", "movie_id")],
-            "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed'"
-            " ELSE 'renamed' END AS change_type",
-            "before.director AS old_director",
-            "before.movie AS old_movie",
-            "after.director AS new_director",
-            "after.movie AS new_movie",
-        )
+    changed = net_changes(view, *logs, epochs).frame
+    return lookup_join(changed, first_at_cut, ["position"], ["before", "after"]).selectExpr(
+        "savepoint_id",
+        *[f"coalesce(after, before).{name} AS {name}" for name in ("director_id", "movie_id")],
+        "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed'"
+        " ELSE 'renamed' END AS change_type",
+        "before.director AS old_director",
+        "before.movie AS old_movie",
+        "after.director AS new_director",
+        "after.movie AS new_movie",
     )
 
 
@@ -131,7 +130,7 @@ def view_consistency_check(
     changes = replace(changes, frame=materialize(changes.frame))
     static = view_at_cuts(NOMINATED_MOVIES, *logs, epochs)
     compared = materialize(compare_encodings(static, changes, PAIR, epochs))
-    mismatching = compared.where("NOT agrees").join(savepoints, "epoch")
+    mismatching = lookup_join(compared.where("NOT agrees"), savepoints, ["epoch"], PAIR)
     replace_table(mismatching, work_folder(spark, "mismatches", work_dir))
 
     sent_so_far = (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.ordering import KeyOrder, last_per_key
-from wakeline.operators.skew import SAMPLE_SEED
+from wakeline.operators.skew import SAMPLE_SEED, lookup_join
 from wakeline.sources.topics import PARTITION, RECORD_ID
 from wakeline.storage import is_small, materialize
 
@@ -39,6 +39,10 @@ def horizon(records: DataFrame, retention: timedelta) -> Column:
     return records.select(F.max("log_ts") - F.lit(retention)).scalar()
 
 
+def join_partitions(records: DataFrame, per_partition: DataFrame, how: str = "inner") -> DataFrame:
+    return lookup_join(records, per_partition, PARTITION, ["log_offset"], how)
+
+
 def _reaches(part: str, whole: str, ratio: float) -> Column:
     exact = Fraction(str(ratio)).limit_denominator(1_000_000)
     return F.expr(f"({part}) * {exact.denominator} >= ({whole}) * {exact.numerator}")
@@ -76,7 +80,7 @@ def _closed_parts(records: DataFrame, segment_bytes: int) -> DataFrame:
         # What is closed among some of the records is closed among all of them. A thin selection
         # thus gives an exact lower bound, and only the short stretch above it has to be sorted.
         bounds = _last_closed(materialize(sized.sample(_PROBE_SHARE, SAMPLE_SEED)), segment_bytes)
-        above = sized.join(bounds, list(PARTITION), "left").where(
+        above = join_partitions(sized, bounds, "left").where(
             "closed_through IS NULL OR log_offset >= closed_through"
         )
         sized = materialize(above.drop("closed_through"))
@@ -86,15 +90,14 @@ def _closed_parts(records: DataFrame, segment_bytes: int) -> DataFrame:
 def cleaning_plan(records: DataFrame, settings: CleanerSettings) -> DataFrame:
     """The partitions that are dirty enough, with the last offset outside their active segment."""
     parts = _closed_parts(records, settings.segment_bytes)
-    closed = records.join(parts, list(PARTITION)).where("log_offset <= closed_through")
+    closed = join_partitions(records, parts).where("log_offset <= closed_through")
     dirty = dirt(closed, settings.min_dirty_ratio).where("eligible")
     return parts.join(dirty, list(PARTITION), "semi")
 
 
 def clean(records: DataFrame, settings: CleanerSettings = CleanerSettings()) -> DataFrame:
     """Drop superseded records and old tombstones from the closed part of each dirty partition."""
-    # Stored, the plan has a known size, and Spark broadcasts it if that is small.
-    planned = records.join(materialize(cleaning_plan(records, settings)), list(PARTITION), "left")
+    planned = join_partitions(records, materialize(cleaning_plan(records, settings)), "left")
     cleanable = "coalesce(log_offset <= closed_through, false)"
     expired = F.expr(cleanable) & _expired_tombstone(records, settings.tombstone_retention)
     return _drop_superseded(planned, cleanable).where(~expired).select(records.columns)

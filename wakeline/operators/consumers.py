@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.compaction import horizon
+from wakeline.operators.compaction import horizon, join_partitions
 from wakeline.operators.skew import salted_join
 from wakeline.sources.topics import PARTITION, RECORD_ID
 
@@ -19,12 +19,9 @@ def _slim(records: DataFrame) -> DataFrame:
 def backlog(records: DataFrame, offsets: DataFrame, retention: timedelta) -> DataFrame:
     """For each saved offset, what is unread and whether its tombstones must still be there."""
     slowest = offsets.groupBy(*PARTITION).agg(F.expr("min(next_offset) AS unread_from"))
+    unread_by_any = join_partitions(_slim(records), slowest).where("log_offset >= unread_from")
     unread = (
-        _slim(records)
-        .join(slowest, list(PARTITION))
-        .where("log_offset >= unread_from")
-        .distinct()
-        .join(offsets, list(PARTITION))
+        join_partitions(unread_by_any.distinct(), offsets)
         .where("log_offset >= next_offset")
         .groupBy(_CONSUMER)
         .agg(
@@ -56,8 +53,7 @@ def unseen_deletes(records: DataFrame, offsets: DataFrame, retention: timedelta)
         .where(F.col("deleted_ts") < horizon(records, retention))
     )
     return (
-        salted_join(keyed, vanishing, key, spread_by=["log_offset"])
-        .join(offsets, list(PARTITION))
+        join_partitions(salted_join(keyed, vanishing, key, spread_by=["log_offset"]), offsets)
         .where("log_offset < next_offset AND next_offset <= tombstone_offset")
         .groupBy(*_CONSUMER, "tombstone_offset", "record_key")
         .agg(

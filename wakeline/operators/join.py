@@ -138,7 +138,9 @@ class JoinView:
         refs = ref_names(parent.key)
 
         def live(log: ChangeLog, alias: str, key: Sequence[str], *more: str) -> DataFrame:
-            keys = [f"row.`{name}` AS {ref}" for name, ref in zip(key, refs, strict=True)]
+            # The parent's own key columns let the join keep the partitioning that it came with.
+            holder = "" if alias == self.parent else "row."
+            keys = [f"{holder}`{name}` AS {ref}" for name, ref in zip(key, refs, strict=True)]
             return log.records.where("row IS NOT NULL").selectExpr(*keys, *more, f"row AS {alias}")
 
         pairs = salted_join(

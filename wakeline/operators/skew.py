@@ -108,3 +108,16 @@ def salted_join(
         few.withColumnsRenamed(partner), F.expr(" AND ".join([*matches, f"({condition})"])), how
     )
     return joined.drop("_salt", *partner.values())
+
+
+def lookup_join(
+    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on a key with few values, where a plain shuffle would leave most tasks idle.
+
+    ``few`` must be no larger than the tables it reads. It is broadcast if those are small;
+    otherwise the join is salted.
+    """
+    if is_small(few):
+        return many.join(F.broadcast(few), list(on), how)
+    return salted_join(many, few, on, spread_by, how)

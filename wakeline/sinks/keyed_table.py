@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.ordering import last_per_key
-from wakeline.operators.skew import key_hash
+from wakeline.operators.skew import key_hash, salted_join
 from wakeline.settings import MAX_BROADCAST_ROWS, MAX_TABLE_FOLDERS
 from wakeline.storage import Location, is_small, note_of, publish, read_published
 
@@ -119,6 +119,8 @@ class KeyedTable:
                 rows = rows.where(f"_bucket IN ({', '.join(map(str, touched)) or 'NULL'})")
             if sum(touched.values()) <= MAX_BROADCAST_ROWS.of(self.folder.spark):
                 keys = F.broadcast(keys)
+            elif self.lookup_key != self.key:
+                return salted_join(rows, keys, self.lookup_key, spread_by=self.key, how="semi")
         return rows.join(keys, self.lookup_key, "semi")
 
     def _newest(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.skew import lookup_join
 from wakeline.sinks.tables import BatchLog
 from wakeline.sources.keyed_text import KeyedText
 from wakeline.sources.topics import RECORD_SCHEMA
-from wakeline.storage import Location, materialize
+from wakeline.storage import Location, materialize, materialize_if_large
 
 PRODUCED_SCHEMA = f"{RECORD_SCHEMA}, file_no BIGINT"
 
@@ -25,10 +26,9 @@ def produce(files: DataFrame, topics: Location, text: KeyedText = KeyedText()) -
         log.read().groupBy("topic", "file_no").agg(F.expr("max(log_offset) + 1 AS end_offset"))
     )
     ends = materialize(sent.groupBy("topic").agg(F.expr("max(end_offset) AS end_offset")))
-    appended = (
-        text.records(files.join(sent, ["topic", "file_no"], "anti"))
-        .join(ends, "topic", "left")
-        .withColumn("log_offset", F.expr("log_offset + coalesce(end_offset, 0)"))
+    new = text.records(materialize_if_large(files.join(sent, ["topic", "file_no"], "anti")))
+    appended = lookup_join(new, ends, ["topic"], ["log_offset"], "left").withColumn(
+        "log_offset", F.expr("log_offset + coalesce(end_offset, 0)")
     )
     log.append(last_batch + 1, appended.drop("end_offset"))
     return log.read()

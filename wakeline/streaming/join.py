@@ -44,7 +44,7 @@ class IncrementalJoin:
         self.view = view
         self.state = JoinState(folder, child_key, parent_key, view.foreign_key)
         self.retention = retention
-        self._swept_at: int | None = None
+        self._sweeps = folder / "sweeps"
 
     def start_from(self, child: ChangeLog, parent: ChangeLog) -> None:
         """Take two logs as the state of version 0, without emitting anything for them."""
@@ -104,7 +104,7 @@ class IncrementalJoin:
         clocks = child.records.select(CLOCK).union(parent.records.select(CLOCK))
         (now,) = clocks.select(F.min(CLOCK)).first()
         idle = micros(self.retention)
-        if now is None or (self._swept_at is not None and now - self._swept_at < idle):
+        if now is None or any(now - int(sweep.name) < idle for sweep in self._sweeps.entries()):
             return
         self.state.sweep(version, keep=f"{CLOCK} >= {now - idle}")
-        self._swept_at = now
+        (self._sweeps / str(now)).make_folder()
