@@ -69,7 +69,7 @@ class Blocks:
     """Texts dealt into blocks by a hash of their ``doc_id``.
 
     A block function gets the block's rows, sorted by id and text, and then one Arrow table for
-    each side table. A side table has a ``block``, as the result of ``totals`` does, or a ``doc_id``.
+    each side table. A side table has a ``block``, like the result of ``totals``, or a ``doc_id``.
     """
 
     def __init__(self, texts: DataFrame):

@@ -37,13 +37,22 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str | list[str]) -> DataFrame:
+    """Join rows to an aggregate of their own groups, one of which may hold most of them.
+
+    Spark splits a skewed partition only if both sides of a join come straight from a shuffle,
+    which an aggregate does not. It is therefore stored first.
+    """
+    return rows.join(stored(summary), key)
+
+
 def later_copies(texts: DataFrame) -> DataFrame:
     """``digest``, ``doc_id`` and ``first_id`` of each document whose text a smaller id has too."""
-    digests = texts.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest")
-    digests = stored(digests)
+    digests = stored(texts.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest"))
     firsts = (
         digests.groupBy("digest")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .where("first_id < last_id")
+        .drop("last_id")
     )
-    return stored(digests.join(firsts, "digest").where("doc_id > first_id").drop("last_id"))
+    return stored(with_summary(digests, firsts, "digest").where("doc_id > first_id"))

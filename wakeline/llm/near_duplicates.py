@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.arrays import bounds_of, segment_hashes, window_hashes, window_starts
 from wakeline.llm.blocks import Blocks, Features, is_later_copy, read_totals
-from wakeline.llm.corpus import later_copies, stored, texts_of
+from wakeline.llm.corpus import later_copies, stored, texts_of, with_summary
 from wakeline.llm.weighted_minhash import WeightedSets, consistent_samples
 from wakeline.llm.words import Words
 from wakeline.operators.components import lowest_connected
@@ -166,7 +166,7 @@ def _around_leaders(members: DataFrame) -> DataFrame:
     leaders = members.groupBy("bucket").agg(
         F.expr("min(struct(-shared_share, doc_id)).doc_id AS leader")
     )
-    followers = members.join(leaders, "bucket").where("doc_id != leader")
+    followers = with_summary(members, leaders, "bucket").where("doc_id != leader")
     sides = followers.selectExpr(
         "leader AS group", "stack(2, leader, true, doc_id, false) AS (doc_id, is_probe)"
     )
@@ -188,7 +188,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
         )
         .where("is_open")
     )
-    in_groups = members.join(buckets, "bucket")
+    in_groups = with_summary(members, buckets, "bucket")
     sides = "explode(IF(label = largest, array(false), array(false, true))) AS is_probe"
     return in_groups.selectExpr("group", "doc_id", "label", sides).distinct()
 
@@ -204,7 +204,7 @@ def _links(groups: DataFrame, sketches: DataFrame, threshold: float) -> DataFram
     own_tiles = """IF(is_probe,
         transform(sequence(0, width - 1), x -> pmod(xxhash64(doc_id), height) * width + x),
         transform(sequence(0, height - 1), y -> y * width + pmod(xxhash64(doc_id), width)))"""
-    placed = groups.join(grids, "group").selectExpr(
+    placed = with_summary(groups, grids, "group").selectExpr(
         "group", f"explode({own_tiles}) AS tile", "doc_id", "label", "is_probe"
     )
     tiles = placed.join(sketches.select("doc_id", "total", "shingles", "weights"), "doc_id")
