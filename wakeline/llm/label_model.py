@@ -5,7 +5,7 @@ Dawid and Skene, "Maximum Likelihood Estimation of Observer Error-Rates Using th
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,46 +33,41 @@ class LabelModel:
         """Run expectation-maximisation on the array column ``votes``.
 
         Documents with the same votes have the same posterior, so Spark counts each pattern once
-        and the steps work on those counts. The prior is that a rule is right four times in five.
-        It weighs as much as ``prior_weight`` of the documents, and at least ten, which keeps the
-        two classes from drifting to some other division of a corpus with hardly any junk.
+        and the steps work on those counts, starting from the majority's verdict. The prior weighs
+        as much as ``prior_weight`` of the documents, and at least one. That keeps the two classes
+        from drifting to some other division of a corpus with hardly any junk.
         """
         patterns = sorted(voted.groupBy("votes").count().take(MAX_VOTE_PATTERNS + 1))
         if len(patterns) > MAX_VOTE_PATTERNS:
             raise ValueError(f"the rules vote in over {MAX_VOTE_PATTERNS} ways; use fewer rules")
-        prior = max(10.0, prior_weight * sum(count for _, count in patterns))
-        model, beliefs = cls._maximise([], [], rules, prior), []
-        for _ in range(_MAX_STEPS):
-            earlier, beliefs = beliefs, [model._posterior(votes) for votes, _ in patterns]
-            model = cls._maximise(patterns, beliefs, rules, prior)
-            if earlier and math.dist(earlier, beliefs) < _TOLERANCE:
-                break
-        return model
+        prior = max(1.0, prior_weight * sum(count for _, count in patterns))
+        ever_cast = [{votes[rule] for votes, _ in patterns} for rule in range(rules)]
 
-    @classmethod
-    def _maximise(
-        cls, patterns: Sequence[tuple], beliefs: Sequence[float], rules: int, prior: float
-    ) -> "LabelModel":
-        def chances(right: int, shares: Sequence[float]) -> tuple[float, list[dict[int, float]]]:
-            assumed = {right: 0.6 * prior, ABSTAIN: 0.25 * prior, -right: 0.15 * prior}
-            total, counts = prior, [dict(assumed) for _ in range(rules)]
+        def maximised(right: int, shares: Iterable[float]) -> tuple[float, list[dict[int, float]]]:
+            total, counts = prior, [_assumed_votes(right, cast, prior) for cast in ever_cast]
             for (votes, count), share in zip(patterns, shares, strict=True):
                 total += count * share
                 for seen, vote in zip(counts, votes, strict=True):
                     seen[vote] += count * share
             return total, [{vote: seen[vote] / total for vote in VOTES} for seen in counts]
 
-        good, on_good = chances(GOOD, beliefs)
-        bad, on_bad = chances(BAD, [1 - belief for belief in beliefs])
-        return cls(good / (good + bad), on_good, on_bad)
+        beliefs = [_logistic(sum(votes)) for votes, _ in patterns]
+        for _ in range(_MAX_STEPS):
+            good, on_good = maximised(GOOD, beliefs)
+            bad, on_bad = maximised(BAD, (1 - belief for belief in beliefs))
+            model = cls(good / (good + bad), on_good, on_bad)
+            earlier, beliefs = beliefs, [model._posterior(votes) for votes, _ in patterns]
+            if math.dist(earlier, beliefs) < _TOLERANCE:
+                break
+        return model
 
-    def accuracies(self) -> list[float]:
-        """For each rule, the chance that it is right when it does not abstain."""
+    def accuracies(self) -> list[float | None]:
+        """For each rule, the chance that it is right when it votes, or None if it never did."""
         shares = []
         for good, bad in zip(self.on_good, self.on_bad, strict=True):
             right = self.good_share * good[GOOD] + (1 - self.good_share) * bad[BAD]
             wrong = self.good_share * good[BAD] + (1 - self.good_share) * bad[GOOD]
-            shares.append(right / (right + wrong))
+            shares.append(right / (right + wrong) if right else None)
         return shares
 
     def probability(self, votes: Column) -> Column:
@@ -83,11 +78,23 @@ class LabelModel:
         return 1 / (1 + F.exp(-odds))
 
     def _posterior(self, votes: Sequence[int]) -> float:
-        odds = self._prior_odds() + sum(self._evidence(*cast) for cast in enumerate(votes))
-        return 0.5 + 0.5 * math.tanh(odds / 2)
+        evidence = sum(self._evidence(rule, vote) for rule, vote in enumerate(votes))
+        return _logistic(self._prior_odds() + evidence)
 
     def _prior_odds(self) -> float:
         return math.log(self.good_share / (1 - self.good_share))
 
     def _evidence(self, rule: int, vote: int) -> float:
-        return math.log(self.on_good[rule][vote] / self.on_bad[rule][vote])
+        good, bad = self.on_good[rule][vote], self.on_bad[rule][vote]
+        return math.log(good / bad) if good else 0.0
+
+
+def _assumed_votes(right: int, ever_cast: set[int], weight: float) -> dict[int, float]:
+    """The prior: a rule is right four times in five, and abstains where it has no vote to give."""
+    shares = {right: 0.6, -right: 0.15}
+    assumed = {vote: share * weight * (vote in ever_cast) for vote, share in shares.items()}
+    return assumed | {ABSTAIN: weight - sum(assumed.values())}
+
+
+def _logistic(odds: float) -> float:
+    return 0.5 + 0.5 * math.tanh(odds / 2)

@@ -28,27 +28,24 @@ class Rule:
 
     name: str
     bad: str
-    good: str
+    good: str = "false"
 
     def vote(self) -> Column:
         return F.when(F.expr(self.bad), BAD).when(F.expr(self.good), GOOD).otherwise(ABSTAIN)
 
 
+# The absence of one defect says little, so only the rules that recognise prose ever vote good.
 RULES = (
-    Rule("length", "n_words < 10", "n_words >= 50"),
-    Rule(
-        "word_length",
-        "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
-        "word_chars BETWEEN 4 * n_words + 1 AND 7 * n_words",
-    ),
-    Rule("symbols", "n_symbols > 0.1 * n_words", "n_symbols < 0.01 * n_words"),
-    Rule("capitals", "n_capitals > 0.5 * n_words", "n_capitals BETWEEN 1 AND 0.3 * n_words"),
     Rule("odd_words", "n_odd_words >= 0.3 * n_words", "n_odd_words < 0.1 * n_words"),
     Rule("sentences", "n_words >= 60 * n_sentences", "n_words < 30 * n_sentences"),
     Rule("line_ends", "n_finished_lines <= 0.3 * n_lines", "n_finished_lines > 0.8 * n_lines"),
-    Rule("duplicate_lines", "n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0 AND n_lines > 2"),
-    Rule("repeats", "n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"),
-    Rule("vocabulary", "n_distinct_words < 2 * sqrt(n_words)", "n_distinct_words > 0.5 * n_words"),
+    Rule("length", "n_words < 10"),
+    Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
+    Rule("symbols", "n_symbols > 0.1 * n_words"),
+    Rule("capitals", "n_capitals > 0.5 * n_words"),
+    Rule("duplicate_lines", "n_dup_lines > 0.3 * n_lines"),
+    Rule("repeats", "n_repeat_words > 0.2 * n_words"),
+    Rule("vocabulary", "n_distinct_words < 2 * sqrt(n_words)"),
 )
 
 
