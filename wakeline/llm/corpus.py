@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.evaluation import computed_once
 from wakeline.session import configured
 from wakeline.settings import MEGABYTE
 from wakeline.storage import input_bytes, materialize
@@ -37,13 +38,13 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
-def with_summary(rows: DataFrame, summary: DataFrame, key: str | list[str]) -> DataFrame:
+def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Join rows to an aggregate of their own groups, one of which may hold most of them.
 
     Spark splits a skewed partition only if both sides of a join come straight from a shuffle,
-    which an aggregate does not. It is therefore stored first.
+    which an aggregate does not. Its key is therefore made anew, so that it is shuffled again.
     """
-    return rows.join(stored(summary), key)
+    return rows.join(summary.withColumn(key, computed_once(F.col(key))), key)
 
 
 def later_copies(texts: DataFrame) -> DataFrame:
