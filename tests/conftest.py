@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.support import made_up
-from tests.support.sessions import LARGE_INPUT_SETTINGS, configured
+from tests.support.sessions import LARGE_INPUT_SETTINGS
 from wakeline import build_session
+from wakeline.session import configured
 from wakeline.storage import Location
 
 
@@ -15,9 +16,14 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
+        "spark.wakeline.statePartitions": "2",
+        "spark.wakeline.joinSalts": "2",
         "spark.driver.memory": "4g",
         # The tests run many short queries, which the optimising compiler only slows down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
     }
     session = build_session("wakeline-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -28,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

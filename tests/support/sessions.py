@@ -1,6 +1,4 @@
-"""Changing session settings for the length of a test."""
-
-from contextlib import contextmanager
+"""Session settings that make a handful of rows take the paths meant for large input."""
 
 from wakeline import settings
 
@@ -10,18 +8,3 @@ LARGE_INPUT_SETTINGS = {
     settings.VERSIONS_PER_BLOCK.name: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
-
-
-@contextmanager
-def configured(spark, values):
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

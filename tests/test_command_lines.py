@@ -10,7 +10,7 @@ from tests.support import made_up
 from tests.support.compare import assert_matches_sql
 from tests.support.statements import JOBS, STATEMENTS
 from wakeline import OnViolation, cli
-from wakeline.config import Clock, JobConfig, SqlOutput
+from wakeline.config import Clock, JobConfig, SqlOutput, as_properties
 from wakeline.jobs import cli as jobs_cli
 from wakeline.streaming.mini_batch import MiniBatch
 from wakeline.streaming.publisher import Publisher
@@ -35,6 +35,16 @@ def test_settings_are_read_with_their_units():
     assert config.mini_batch == MiniBatch(timedelta(milliseconds=250), 5000)
 
 
+def test_the_watched_title_keeps_its_spaces_and_reads_escapes():
+    def title(line):
+        return JobConfig.from_properties(f"sql-output=SQL_TABLE \n{line}").watched_title
+
+    assert title("watched-title = Ada ") == "Ada "
+    assert title("watched-title=\\ Zo\\u00eb\\t\\uD83C\\uDFAC \\\n   two\\\\") == " Zoë\t🎬 two\\"
+    for odd in (" a\\n\n#b\r ", "\\", ""):
+        assert title(as_properties({"watched-title": odd})) == odd
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [
@@ -43,6 +53,8 @@ def test_settings_are_read_with_their_units():
         ("sql-output=SQL_TABLE\nsorce=x", "unknown setting sorce"),
         ("sql-output=SQL_TABLE\nstate-retention=soon", "state-retention"),
         ("sql-output=SQL_TABLE\nmini-batch-size=0", "positive"),
+        ("sql-output=SQL_TABLE\nconsole=yes", "neither true nor false"),
+        ("sql-output=SQL_TABLE\nrecord-order=offset\nmini-batch-size=9", "record-order=log-time"),
         ("just words", "not a properties file"),
     ],
 )
@@ -67,6 +79,8 @@ def test_a_bad_record_stops_the_job_until_it_may_be_set_aside(spark, tmp_path, w
         Publisher(spark, config).run()
     with pytest.raises(ValueError, match="output-partitions cannot change"):
         Publisher(spark, replace(config, output_partitions=3)).run()
+    with pytest.raises(ValueError, match="mini-batch-size cannot change"):
+        Publisher(spark, replace(config, mini_batch=MiniBatch())).run()
     lenient = Publisher(spark, replace(config, on_bad_record=OnViolation.QUARANTINE))
     lenient.run()
     assert [row.record_value for row in lenient.quarantine.read().collect()] == [b"{"]

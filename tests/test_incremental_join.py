@@ -1,30 +1,25 @@
-"""The join over batches gives what the model gives, wherever the batches are cut."""
+"""The streaming join gives what the model gives, wherever its micro-batches are cut."""
 
+import math
 from collections import Counter
-from dataclasses import replace
-from datetime import timedelta
-from itertools import pairwise
+from datetime import date, datetime, timedelta
+from itertools import pairwise, product
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import made_up, model
+from tests.support import made_up, model, orders
 from tests.support.compare import bag
 from tests.support.model import MESSAGE_COLUMNS, VIEW_COLUMNS, Director, Movie
-from tests.support.sessions import configured
-from wakeline import IncrementalJoin, settings
+from wakeline import IncrementalJoin
+from wakeline.functions.encoding import from_text, sort_text, to_text
 from wakeline.operators.expiry import CLOCK
-from wakeline.plans.catalog import NOMINATED_MOVIES, PAIR
-from wakeline.streaming.join_state import JoinState
-from wakeline.streaming.query import IncrementalQuery
+from wakeline.plans.catalog import NOMINATED_MOVIES, PAIR, director_log, movie_log
+from wakeline.settings import JOIN_SALTS
+from wakeline.streaming.intake import Intake
 from wakeline.streaming.refresh import RefreshedView
 
-KEYS = (("movie_id",), ("director_id",))
-
-
-def messages_of(changes):
-    return bag(changes.retract(), *MESSAGE_COLUMNS)
-
 
 def in_batches(records, *cuts):
     """Cut the records before the given ranks of their distinct positions."""
@@ -33,83 +28,149 @@ def in_batches(records, *cuts):
     return [[record for record in records if record.seq in span] for span in spans]
 
 
-def test_redeliveries_restarts_and_a_repeated_batch(spark, work):
-    records, emitted, earlier = made_up.random_records(seed=7), Counter(), []
-    with configured(spark, {settings.MAX_TABLE_FOLDERS.name: 2}):
-        for version, batch in enumerate(in_batches(records, 60, 61, 130)):
-            logs = made_up.logs(spark, batch + earlier[::3])
-            join = IncrementalJoin(NOMINATED_MOVIES, *KEYS, work)
-            newest = join.apply(version, *logs, messages_of)
-            emitted += newest
-            earlier += batch
-        assert join.apply(version, *logs, messages_of) == newest
-    assert emitted == model.messages(records)
-
-
-def test_a_child_that_only_passes_through_a_remembered_parent(spark, work):
-    join = IncrementalJoin(NOMINATED_MOVIES, *KEYS, work)
-    snapshot = [Director(1, "between"), Movie(2, "m", "", True, "first")]
-    batch = [Movie(3, "m", "", True, "between"), Movie(4, "m", "", True, "last")]
-    join.start_from(*made_up.logs(spark, snapshot))
-    emitted = join.apply(1, *made_up.logs(spark, batch), messages_of)
+def run_join(join, frames, sides, read):
+    """One run with a micro-batch per frame: what ``read`` makes of each, and its state figures."""
+    intake, results = Intake(join.work, order=(), limit=math.inf), []
+    stream = join.stream(*sides(intake.records(frames[0].schema)))
+
+    def handle(batch_id, batch):
+        results.append(read(join.changes(batch)))
+
+    with intake.feeding(stream, handle) as running:
+        for number, frame in enumerate(frames):
+            intake.offer(number, frame)
+        intake.hand_over(running)
+        progress = running.query.recentProgress
+    return results, [one.stateOperators for one in progress if one.numInputRows]
+
+
+def run_movies(work, batches, retention=timedelta(0)):
+    """The same for the movie view, with a clock that moves as the positions do."""
+
+    def merged(records):
+        movies, directors = (
+            made_up.frame(work.spark, name, made_up.stored_rows(records, side))
+            for name, side in (("movie_changes", Movie), ("director_changes", Director))
+        )
+        both = movies.unionByName(directors, allowMissingColumns=True)
+        return both.withColumn(CLOCK, F.col("seq") + (1 << 50)).coalesce(1)
+
+    def sides(both):
+        return (
+            movie_log(both.where("movie_id IS NOT NULL"), carry=[CLOCK]),
+            director_log(both.where("movie_id IS NULL"), carry=[CLOCK]),
+        )
+
+    join, frames = IncrementalJoin(NOMINATED_MOVIES, work, retention), list(map(merged, batches))
+    return run_join(join, frames, sides, lambda changes: bag(changes.retract(), *MESSAGE_COLUMNS))
+
+
+def test_redeliveries_and_a_restart(work):
+    records, batches, earlier = made_up.random_records(seed=7), [], []
+    for batch in in_batches(records, 60, 61, 130):
+        batches.append(batch + earlier[::3])
+        earlier += batch
+    emitted = [*run_movies(work, batches[:2])[0], *run_movies(work, batches[2:])[0]]
+    assert sum(emitted, Counter()) == model.messages(records)
+
+
+def test_a_child_that_only_passes_through_a_remembered_parent(work):
+    first = [Director(1, "between"), Movie(2, "m", "", True, "first")]
+    second = [Movie(3, "m", "", True, "between"), Movie(4, "m", "", True, "last")]
+    _, emitted = run_movies(work, [first, second])[0]
     assert sorted(message[:2] for message in emitted) == [(3, "+I"), (4, "-D")]
 
 
-def test_net_changes_of_batches_in_any_order(spark, work, any_size):
-    join, records = IncrementalJoin(NOMINATED_MOVIES, *KEYS, work), made_up.random_records(seed=8)
-    for version, (start, end) in enumerate(pairwise([0, 40, 100, None])):
-        net = join.apply_net(version, *made_up.logs(spark, records[start:end]), messages_of)
-        before, after = model.view(records[:start]), model.view(records[:end])
-        assert net == Counter(model.difference(version, before, after))
-
-
-def test_idle_rows_are_forgotten_silently_and_their_state_is_freed(spark, work):
-    records, idle = made_up.random_records(seed=9), 15 << 33
-    join = IncrementalJoin(NOMINATED_MOVIES, *KEYS, work, timedelta(microseconds=idle))
-    emitted = Counter()
-    for version, batch in enumerate(in_batches(records, 70, 145)):
-        clocked = [
-            replace(log, records=log.records.withColumn(CLOCK, F.col("position")))
-            for log in made_up.logs(spark, batch)
-        ]
-        emitted += join.apply(version, *clocked, messages_of)
+def test_upserts_of_batches_in_any_order_keep_a_table_equal_to_the_snapshot(spark, work):
+    rows, table = orders.random_rows(seed=8), {}
+    arrivals = [rows[1::3], rows[2::3], rows[::3]]
+
+    def apply(changes):
+        upserts = sorted(changes.upsert().collect(), key=lambda message: message.position)
+        assert len({(message.position, message.order_id) for message in upserts}) == len(upserts)
+        table.update((m.order_id, None if m.kind == "-D" else m[2:]) for m in upserts)
+        return Counter(filter(None, table.values()))
+
+    frames = [spark.createDataFrame(arrival, orders.SCHEMA) for arrival in arrivals]
+    tables, _ = run_join(IncrementalJoin(orders.LARGE_ORDERS, work), frames, orders.sides, apply)
+    for count, held in enumerate(tables, start=1):
+        so_far = [row for arrival in arrivals[:count] for row in arrival]
+        assert held == bag(orders.LARGE_ORDERS.snapshot(*orders.logs(spark, so_far)))
+
+
+def test_idle_rows_are_forgotten_silently_and_freed_over_ten_restarts(work):
+    def in_generation(record):
+        """New ids every 15 positions, so that a state that is never freed keeps growing."""
+        ids = {name: getattr(record, name, None) for name in ("movie_id", "director_id")}
+        generation = positions.index(record.seq) // 15
+        return record._replace(**{n: f"{value}/{generation}" for n, value in ids.items() if value})
+
+    records, idle = made_up.random_records(seed=9), 6 << 33
+    positions = sorted({record.seq for record in records})
+    records, emitted, reached = list(map(in_generation, records)), Counter(), -math.inf
+    for batch in in_batches(records, *range(15, 150, 15)):
+        [messages], [(pairs, latest)] = run_movies(work, [batch], timedelta(microseconds=idle))
+        emitted += messages
+        oldest, reached = reached - idle - 1, max(record.seq for record in batch)
+        recent = {(type(one), one[1]) for one in records if oldest <= one.seq <= reached}
+        assert latest.numRowsTotal == len(recent)
+        assert pairs.numRowsTotal <= len(recent) * JOIN_SALTS.of(work.spark)
     assert emitted == model.messages(records, remembers=lambda old, new: new.seq - old.seq <= idle)
     assert emitted != model.messages(records)
-    (oldest,) = min(bag(join.state.children.table.read(), CLOCK))
-    assert oldest >= min(record.seq for record in batch) - idle
 
 
-def test_any_query_over_a_child_and_its_parent_can_be_kept_current(spark, work):
-    def titles(movies, directors):
-        return movies.join(directors, "director_id", "left").select("movie_name", "director_name")
+def test_a_small_batch_reads_as_little_of_a_large_state_as_of_a_small_one(work):
+    def movies(first_seq, numbers):
+        return [Movie(first_seq + n, f"m{n}", str(first_seq), True, f"d{n % 10}") for n in numbers]
+
+    directors = [Director(n, f"d{n}") for n in range(10)]
+    batches = [directors + movies(10_000, range(100)), movies(20_000, range(100))]
+    batches += [movies(30_000, range(100, 2000)), movies(40_000, range(100))]
+    _, small, _, large = run_movies(work, batches)[1]
+    for before, after in zip(small, large, strict=True):
+        assert after.numRowsTotal > 15 * before.numRowsTotal
+        assert after.numRowsUpdated == before.numRowsUpdated == 100
+        for read in ("GetCount", "TotalBytesRead", "TotalBytesReadThroughIterator"):
+            assert after.customMetrics[f"rocksdb{read}"] == before.customMetrics[f"rocksdb{read}"]
+
 
-    live = IncrementalQuery(titles, JoinState(work, *KEYS, foreign_key=["director_id"]))
-    records, table = made_up.random_records(seed=10), Counter()
-    for version, (start, end) in enumerate(pairwise([0, 40, 100, None])):
-        logs = made_up.logs(spark, records[start:end])
-        emitted = live.apply(version, *logs, lambda changes: changes.retract().collect())
-        for _, kind, *row in emitted:
-            table[tuple(row)] += 1 if kind == "+I" else -1
-    assert table == bag(titles(*[log.current() for log in made_up.logs(spark, records)]))
+def test_a_refreshed_view_under_a_stable_key(spark, work):
+    logs = orders.logs(spark, orders.random_rows(seed=10))
+    view = RefreshedView(orders.LARGE_ORDERS, *logs, ["order_id"], work)
+    view.refresh([0, 0, 99])
+    assert view.completed_runs() == 2
+    assert bag(view.read().drop("last_run")) == bag(orders.LARGE_ORDERS.snapshot(*logs))
 
 
-@pytest.mark.parametrize("lost", ["table", "state"])
-def test_a_refresh_that_stopped_halfway_is_finished_by_the_next(spark, work, monkeypatch, lost):
+@pytest.mark.parametrize("table_written", [False, True])
+def test_a_refresh_that_stopped_halfway_is_finished_by_the_next(spark, work, table_written):
     records = made_up.random_records(seed=11)
 
     def reopened():
         return RefreshedView(NOMINATED_MOVIES, *made_up.logs(spark, records), PAIR, work)
 
-    def crash(*arguments, **options):
+    def crash(*arguments):
+        if table_written:
+            reopened().table.commit(*arguments)
         raise OSError("the machine went away")
 
     view = reopened()
-    monkeypatch.setattr(view.table if lost == "table" else view.join.state.links, "commit", crash)
-    with pytest.raises(OSError):
-        view.refresh(through=120 << 33)
+    view.table.commit = crash
+    with pytest.raises(StreamingQueryException, match="went away"):
+        view.refresh([120 << 33])
     view = reopened()
-    assert view.reached() is None
-    view.refresh()
     view.refresh()
     assert (view.completed_runs(), view.reached()) == (2, max(record.seq for record in records))
     assert bag(view.read(), *VIEW_COLUMNS) == Counter(model.view(records).values())
+
+
+def test_positions_sort_as_text_and_come_back_unchanged(spark):
+    times = [None, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2024, 3, 31, 2, 30)]
+    days, texts = [date(1, 1, 1), date(2024, 1, 1)], ["", "a", "a\0", "ab", "é", "😀"]
+    rows = product(times, texts, days, [None, -(1 << 63), -1, 0, 16, (1 << 63) - 1])
+    schema = "a TIMESTAMP_NTZ, b STRING, c DATE, d BIGINT"
+    table = spark.createDataFrame(rows, schema).selectExpr("struct(*) AS position")
+    kind = table.schema[0].dataType
+    as_text = table.select(sort_text("position", kind), to_text(F.col("position")))
+    read_back = as_text.toDF("by", "text").orderBy("by").select(from_text("text", kind))
+    assert read_back.collect() == table.orderBy("position").collect()

@@ -6,13 +6,13 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import made_up, model
+from tests.support import made_up, model, orders
 from tests.support.compare import bag
 from tests.support.model import MESSAGE_COLUMNS, VIEW_COLUMNS, Director, Movie
-from tests.support.sessions import configured
 from wakeline import ChangeLog, Epochs, JoinView, settings
 from wakeline.operators.consistency import compare_encodings, net_changes, view_at_cuts
 from wakeline.plans.catalog import NOMINATED_MOVIES, PAIR
+from wakeline.session import configured
 
 
 @pytest.mark.parametrize("seed", [2, 3])
@@ -84,6 +84,32 @@ def test_other_tables_with_a_composite_foreign_key_and_all_three_filters(spark,
     assert bag(changes.retract()) == Counter(expected)
 
 
+def test_a_move_under_a_stable_key_is_one_update(spark):
+    logs = orders.logs(spark, orders.MOVES)
+    upserts = bag(orders.LARGE_ORDERS.changes(*logs).upsert(), "kind", "order_id", "name")
+    assert upserts == Counter([("+I", 1, "Ada"), ("+U", 1, "Bo"), ("-D", 1, "Bo")])
+
+
+@pytest.mark.parametrize("key", [("order_id",), ("order_id", "total")])
+def test_the_log_of_a_view_folds_to_its_snapshot_under_any_key(spark, key):
+    view, logs = replace(orders.LARGE_ORDERS, key=key), orders.logs(spark, orders.random_rows(1))
+    snapshot = bag(view.snapshot(*logs))
+    assert snapshot and bag(view.changes(*logs).as_log().current().drop("position")) == snapshot
+
+
+@pytest.mark.parametrize("name", ["position", "kind", "Row"])
+def test_a_column_that_the_operators_would_hide_must_be_renamed(spark, name):
+    table = spark.sql(f"SELECT 1 AS id, 7 AS seq, 3 AS {name}")
+    renamed = ChangeLog.of(table, ["id"], ["seq"], [f"{name} AS own"])
+    assert bag(renamed.where("own <= 3").changes().retract()) == Counter([(7, "+I", 1, 3)])
+    with pytest.raises(ValueError, match="reserved"):
+        ChangeLog.of(table, ["id"], ["seq"], [name])
+    with pytest.raises(ValueError, match="reserved"):
+        renamed.select(f"own AS {name}")
+    with pytest.raises(ValueError, match="reserved"):
+        JoinView("a", "b", ("own",), (f"a.own AS {name}",)).changes(renamed, renamed)
+
+
 def test_the_upsert_encoding_needs_a_key(spark):
     changes = replace(NOMINATED_MOVIES, key=()).changes(*made_up.logs(spark, []))
     with pytest.raises(ValueError, match="output key"):

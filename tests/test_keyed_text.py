@@ -1,12 +1,16 @@
 """Splitting producer files into records and sending them."""
 
+import os
 from collections import Counter
 
 import pytest
 
 from tests.support import made_up
 from tests.support.compare import bag
+from wakeline import topic_tool
+from wakeline.sinks import producer
 from wakeline.sinks.producer import produce
+from wakeline.sinks.topics import to_broker_rows
 from wakeline.sources.keyed_text import KeyedText
 
 RECORD = ("topic", "log_offset", "string(record_key)", "string(record_value)")
@@ -38,3 +42,31 @@ def test_a_later_run_sends_only_new_files_and_continues_the_offsets(spark, work)
         sent = produce(files(spark, *batch), work)
     expected = [("t", 0, "a", "1"), ("t", 1, "b", "2"), ("t", 2, "a", "1"), ("T", 0, "c", "3")]
     assert bag(sent, *RECORD) == Counter(expected)
+
+
+def write_file(folder, key, modified):
+    file = folder / "outbox" / f"{key}.txt"
+    file.parent.mkdir(exist_ok=True)
+    file.write_text(f"{key}|value")
+    os.utime(file, (0, modified))
+    return ["produce", "--topic", "t", "--files", str(file.parent)]
+
+
+def test_a_file_is_sent_once_whatever_its_modification_time(spark, tmp_path, work):
+    for key, modified in [("b", 1000), ("a", 1000), ("b", 2000), ("c", 500)]:
+        topic_tool.main([*write_file(tmp_path, key, modified), "--sink", work.path], spark)
+    sent = bag(spark.read.parquet(work.path), "log_offset", "string(record_key)")
+    assert sent == Counter(enumerate("bac"))
+
+
+def test_files_reach_a_broker_once_and_with_its_settings(spark, tmp_path, work, monkeypatch):
+    sent = []
+
+    def record_rows(records, order, servers, settings):
+        sent.extend((servers, settings, *row) for row in to_broker_rows(records, order).collect())
+
+    monkeypatch.setattr(producer, "send_to_broker", record_rows)
+    target = ["--sink", "kafka://a:1", "--journal", work.path, "--broker-setting", "kafka.acks=all"]
+    for key in "aab":
+        topic_tool.main([*write_file(tmp_path, key, 1000), *target], spark)
+    assert sent == [("a:1", {"kafka.acks": "all"}, "t", key, b"value") for key in (b"a", b"b")]

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from tests.support.sessions import configured
 from tests.support.statements import JOBS
+from wakeline.plans.script import NOMINATED_MOVIES_SCRIPT
+from wakeline.session import configured
+from wakeline.sources.tables import read_table
 
 
 @pytest.fixture
@@ -50,3 +52,22 @@ def test_needless_columns_are_not_read(plan_of, name, unread):
 
 def test_the_snapshot_drops_superseded_records_before_it_shuffles(plan_of):
     assert plan_of("join_snapshot").count("row_number(), 1, Partial") == 2
+
+
+def test_the_sql_files_let_spark_split_the_busiest_director(spark, sample_dir, work):
+    inputs = {
+        "movie_log": read_table(spark, sample_dir, "movie_changes"),
+        "director_log": read_table(spark, sample_dir, "director_changes"),
+    }
+    as_on_a_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 48,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with configured(spark, as_on_a_cluster):
+        result = NOMINATED_MOVIES_SCRIPT.result(inputs, work)
+        result.collect()
+    assert "SortMergeJoin(skew=true)" in result._jdf.queryExecution().executedPlan().toString()

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag
-from tests.support.sessions import LARGE_INPUT_SETTINGS, configured
+from tests.support.sessions import LARGE_INPUT_SETTINGS
 from wakeline import ChangeLog, settings
 from wakeline.operators.join import pair_steps
 from wakeline.operators.ordering import KeyOrder, with_row_numbers
 from wakeline.operators.skew import PIECES_PER_TASK, BusyKeys, salted_join
+from wakeline.session import configured
 from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.sources.replay import Replay
 

@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support.compare import bag
-from tests.support.sessions import configured
-from wakeline import settings
+from wakeline import Field, TopicTable, settings
+from wakeline.session import configured
 from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.sinks.tables import BatchLog, read_current, replace_table
+from wakeline.sinks.topics import TopicWriter, encode
 from wakeline.storage import materialize, scratch_scope, shared_root
 
 
@@ -46,11 +47,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_merges(spark, work, any_size):
+def test_a_keyed_table_behaves_like_a_dictionary_across_merges(spark, work):
     rng, table, held = random.Random(6), KeyedTable(work, ["key"]), {}
     with configured(spark, {settings.MAX_TABLE_FOLDERS.name: 3}):
         for version in range(8):
-            earlier = held
             changes = {key: rng.choice([version, None]) for key in rng.sample(range(20), 6)}
             held = {key: value for key, value in (held | changes).items() if value is not None}
             rows = spark.createDataFrame(changes.items(), "key BIGINT, value INT")
@@ -58,16 +58,24 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_merges(spark, work, any_
         table.commit(7, rows.selectExpr("key", "-1 AS value"))
     assert len(work.entries()) < 8
     assert bag(table.read()) == Counter(held.items())
-    assert bag(table.read(before=7)) == Counter(earlier.items())
-    found = table.lookup(spark.range(10).toDF("key"))
-    assert bag(found) == Counter(item for item in held.items() if item[0] < 10)
-    assert not bag(table.lookup(spark.range(0).toDF("key")))
-
-
-def test_a_sweep_never_removes_the_folders_of_an_earlier_run(spark, work):
-    KeyedTable(work, ["id"]).commit(0, spark.range(3))
-    table = KeyedTable(work, ["id"])
-    table.commit(1, spark.range(3, 6))
-    table.sweep(before=2, keep="id % 2 = 0")
-    assert bag(table.read()) == Counter([(0,), (2,), (4,)])
-    assert [entry.name for entry in work.entries()] == ["0-0-0", "0-1-2"]
+
+
+def test_a_folder_topic_numbers_its_records_and_has_one_writer_at_a_time(spark, work):
+    def records(*keys):
+        messages = spark.createDataFrame(enumerate(keys), "position BIGINT, id STRING")
+        table = TopicTable("Keys", "keys", "id", (Field("id", "id"),))
+        return encode(messages.selectExpr("*", "'+I' AS kind"), table, keep=["position"])
+
+    def writer(name):
+        return TopicWriter(spark, work.path, name, partitions=1)
+
+    for batch_id, keys in [(0, "ab"), (0, "ab"), (1, ""), (2, "c")]:
+        writer("first").send(batch_id, records(*keys))
+    with pytest.raises(ValueError, match="another job has published"):
+        writer("second").send(0, records("x"))
+    overtaken = writer("first")
+    writer("second").send(0, records("d"), take_over=True)
+    with pytest.raises(ValueError, match="another job has published"):
+        overtaken.send(3, records("y"))
+    stored = bag(BatchLog(work).read(), "log_offset", "string(record_key)")
+    assert stored == Counter(enumerate("abcd"))

@@ -55,7 +55,7 @@ def test_from_text_files_to_the_output_topic(spark, tmp_path, capsys, mode, labe
     conf = tmp_path / "job.properties"
     conf.write_text(
         f"sql-output={mode}\nsource={tmp_path}/input\nsink={tmp_path}/output\n"
-        f"work-dir={tmp_path}/work\nrun-until=drained\noutput-partitions=1\n"
+        f"work-dir={tmp_path}/work\nrun-until=drained\noutput-partitions=1\nconsole=true\n"
     )
     for events in (EVENTS[:9], EVENTS[9:]):
         send(spark, tmp_path, events)
@@ -67,7 +67,7 @@ def test_from_text_files_to_the_output_topic(spark, tmp_path, capsys, mode, labe
     assert counted == Counter(enumerate(removals, start=1))
     history = job.output("directorsHistory").read()
     assert bag(history, EVENT_NUMBER, "directors") == Counter(TENET_HISTORY)
-    assert f"{label}, batch 0" in capsys.readouterr().out
+    assert capsys.readouterr().out.count(f"{label}> ") == len(expected)
 
     published = spark.read.parquet(f"{tmp_path}/output").orderBy("log_offset").collect()
     assert [(r.record_key.decode(), r.record_value is None) for r in published] == [

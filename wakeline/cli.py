@@ -17,7 +17,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job as configured, and return it so that its outputs can be read."""
     parser = argparse.ArgumentParser(
         prog="wakeline",
-        description="Follow the movie and director topics and publish every change of their join.",
+        description="Follow two topics and publish every change of their join.",
     )
     parser.add_argument("--conf", required=True, help="properties file: a local path or a URI")
     path = parser.parse_args(arguments).conf

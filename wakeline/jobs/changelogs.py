@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.changelog import ChangeLog, compact_through
+from wakeline.operators.changelog import ChangeLog, Changes, compact_through
 from wakeline.operators.constraints import OnViolation, append_only, mark_appendable
 from wakeline.operators.ordering import last_per_key
-from wakeline.parallel import run_together
 from wakeline.plans.catalog import (
     MOVIE_ROW,
     director_log,
@@ -18,11 +17,11 @@ from wakeline.plans.catalog import (
     read_movies,
 )
 from wakeline.sinks.tables import BatchLog, replace_table
-from wakeline.sources.replay import Replay
-from wakeline.sources.tables import read_table
+from wakeline.sources.tables import read_table, stream_table
 from wakeline.storage import materialize, work_folder
-from wakeline.streaming.runner import Until, run_batches
-from wakeline.streaming.state import LatestRecords, batch_changes
+from wakeline.streaming.intake import Intake, replay_limit
+from wakeline.streaming.runner import Until
+from wakeline.streaming.state import transitions
 
 # The columns of a movie that the view depends on, apart from provenance.
 _JOINED_COLUMNS = ("director_id", "movie_name", "nominated")
@@ -38,19 +37,11 @@ def stream_normalize_changelog(
 ) -> DataFrame:
     """Recover the previous rows of the director log batch by batch, as it streams in."""
     work = work_folder(spark, "normalize", work_dir)
-    state, output = LatestRecords(work / "state", ["director_id"]), BatchLog(work / "changelog")
-
-    def handle(batch_id: int, batch: DataFrame) -> None:
-        working = state.admit(batch_id, director_log(batch)).stored()
-        changes = batch_changes(working.timeline().transitions(), working.batch.key)
-        run_together(
-            spark,
-            partial(output.append, batch_id, changes.retract()),
-            partial(state.remember, batch_id, working),
-        )
-
-    replay = Replay.of(read_table(spark, data_dir, "director_changes"), ["seq"], work / "input")
-    run_batches(replay.stream(), handle, work, until)
+    intake = Intake(work, ["seq"], replay_limit(read_table(spark, data_dir, "director_changes")))
+    source = stream_table(spark, data_dir, "director_changes", bounded=False)
+    messages = Changes(transitions(director_log(intake.records(source.schema)))).retract()
+    output = BatchLog(work / "changelog")
+    intake.follow(source, intake.offer, messages, output.append, until)
     return output.read().drop("batch").withColumnRenamed("position", "seq")
 
 

@@ -22,7 +22,7 @@ feed AS (
 VIEW_COLUMNS = "id, director, movie, event_ts, updated_by"
 
 
-def _parsed(records: str) -> str:
+def parsed(records: str) -> str:
     return f"""(
   SELECT *, try(decode(record_key)) AS key,
     CASE WHEN json_valid(try(decode(record_value))) THEN try(decode(record_value)) END AS doc
@@ -60,7 +60,7 @@ checked AS (
         THEN 'wrong_type'
       WHEN (doc ->> '$.id') IS DISTINCT FROM key THEN 'id_mismatch'
     END AS reason
-  FROM {_parsed(records)}
+  FROM {parsed(records)}
   WHERE topic IN ('movies', 'directors')
 )"""
 
@@ -104,7 +104,7 @@ output_checked AS (
         THEN 'bad'
       ELSE 'upsert'
     END AS status
-  FROM {_parsed("output_records")}
+  FROM {parsed("output_records")}
 ),
 output AS (
   SELECT topic, partition_no, log_offset, status, IF(status = 'bad', NULL, key) AS id,

@@ -6,6 +6,7 @@ from wakeline.config import JobConfig
 from wakeline.operators.changelog import ChangeLog
 from wakeline.operators.constraints import OnViolation
 from wakeline.plans.catalog import DIRECTORS_MOVIES, INPUT_TOPICS, VIEW_ROW
+from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.sinks.producer import PRODUCED_SCHEMA, SENDING_ORDER, produce
 from wakeline.sinks.tables import BatchLog
 from wakeline.sources.keyed_text import KeyedText
@@ -13,9 +14,9 @@ from wakeline.sources.records import change_log, decode, well_formed
 from wakeline.sources.tables import read_table, stream_table
 from wakeline.sources.topics import read_topics, stream_topics
 from wakeline.storage import work_folder
+from wakeline.streaming.mirror import mirror
 from wakeline.streaming.publisher import Publisher
 from wakeline.streaming.runner import Until, run_batches
-from wakeline.streaming.state import LatestRecords
 
 
 def produce_event_files(
@@ -58,19 +59,16 @@ def stream_event_files(
 ) -> DataFrame:
     """Watch files land in any order and keep the latest value of each topic and key."""
     work = work_folder(spark, "watch-files", work_dir)
-    key = ("record_key", "topic")
-    latest, keyless = LatestRecords(work / "latest", key), BatchLog(work / "keyless")
-
-    def handle(batch_id: int, pieces: DataFrame) -> None:
-        keyless.append(batch_id, pieces.where("record_key IS NULL"))
-        log = ChangeLog.of(
-            pieces.where("record_key IS NOT NULL"),
-            key,
-            order=["file_no", "place"],
-            payload=["record_value"],
-            is_delete="record_value IS NULL",
-        )
-        latest.absorb(batch_id, log)
-
-    run_batches(text.pieces(stream_table(spark, data_dir, "event_files")), handle, work)
-    return latest.current().select("topic", "record_key", "record_value", "position.file_no")
+    pieces = text.pieces(stream_table(spark, data_dir, "event_files"))
+    keyless = BatchLog(work / "keyless")
+    run_batches(pieces.where("record_key IS NULL"), keyless.append, work / "screen", store=False)
+    log = ChangeLog.of(
+        pieces.where("record_key IS NOT NULL"),
+        key=("record_key", "topic"),
+        order=["file_no", "place"],
+        payload=["record_value", "file_no"],
+        is_delete="record_value IS NULL",
+    )
+    table = KeyedTable(work / "latest", log.key)
+    mirror(log, table, work)
+    return table.read().select("topic", "record_key", "record_value", "file_no")

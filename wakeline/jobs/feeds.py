@@ -14,9 +14,8 @@ from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.sinks.tables import BatchLog, replace_table
 from wakeline.sources.tables import read_table, stream_table
 from wakeline.storage import work_folder
-from wakeline.streaming.analytics import Histories
-from wakeline.streaming.redelivery import first_deliveries
 from wakeline.streaming.runner import run_batches
+from wakeline.streaming.state import seen_values
 
 
 def _stored_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def stream_removal_count(
     work = work_folder(spark, "removal-count", work_dir)
     published = BatchLog(work / "totals")
     removals = stream_table(spark, data_dir, "retract_feed").where(IS_REMOVAL)
-    totals = first_deliveries(removals.select("msg_no", "kind"), ["msg_no"]).selectExpr(
+    totals = removals.select("msg_no", "kind").dropDuplicates(["msg_no"]).selectExpr(
         "count_if(kind = '-D') AS deletes",
         "count_if(kind = '-U') AS update_retractions",
         "count(*) AS removals",
@@ -120,7 +119,7 @@ def stream_movies_per_director(
         .where(f"director IS NOT NULL AND {IS_CHANGE}")
         .selectExpr("msg_no", "director", f"{WEIGHT} AS weight")
     )
-    per_director = first_deliveries(weighted, ["msg_no"]).groupBy("director")
+    per_director = weighted.dropDuplicates(["msg_no"]).groupBy("director")
     counts = per_director.agg(F.expr("sum(weight) AS movies"))
     run_batches(counts, partial(table.commit, is_delete="movies = 0"), work, output_mode="update")
     return table.read()
@@ -131,15 +130,9 @@ def stream_director_history(
 ) -> DataFrame:
     """Keep, for each title in the live feed, the ordered set of all directors seen with it."""
     work = work_folder(spark, "director-history", work_dir)
-    histories = Histories(work / "lists", key="movie", value="director")
-    published = BatchLog(work / "changed")
-    shown = ("movie", "seen.value AS directors", "last_at AS last_no")
-
-    def handle(batch_id: int, additions: DataFrame) -> None:
-        changed = histories.extend(batch_id, additions, order="msg_no")
-        published.append(batch_id, changed.selectExpr(*shown))
-
+    table = KeyedTable(work / "lists", ["movie"])
     feed = stream_table(spark, data_dir, "retract_feed")
     additions = feed.where(f"{IS_ADDITION} AND movie IS NOT NULL")
-    run_batches(additions.select("msg_no", "movie", "director"), handle, work)
-    return histories.table.read().selectExpr(*shown)
+    changed = seen_values(additions, key="movie", value="director", number="msg_no")
+    run_batches(changed.toDF("movie", "directors", "last_no"), table.commit, work)
+    return table.read()

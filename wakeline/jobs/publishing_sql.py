@@ -1,9 +1,11 @@
 """The results of the jobs in ``publishing``, in plain DuckDB SQL."""
 
 from wakeline.jobs.common_sql import (
+    FINAL_VIEW,
     VIEW_COLUMNS,
     WITHIN_A_WEEK,
     first_seen_order,
+    parsed,
     topic_logs,
     view_changes,
 )
@@ -66,3 +68,62 @@ FROM messages JOIN steps USING (seq) WHERE kind != '-U'"""
 STREAM_JOIN_LOG_TIME_TTL = f"""
 WITH {topic_logs()}, {view_changes(remembered=WITHIN_A_WEEK)}, {_CAUSED}
 SELECT {_CAUSE}, kind, {VIEW_COLUMNS} FROM caused WHERE kind != '-U'"""
+
+_STAMPED = """SELECT DISTINCT * EXCLUDE (metadata, event_ts), metadata.table_name,
+  coalesce(date_trunc('millisecond', event_ts), TIMESTAMP '1970-01-01') AS event_ts"""
+
+JOIN_TOPICS_BY_OFFSET = f"""
+WITH m AS ({_STAMPED} FROM movie_changes), d AS ({_STAMPED} FROM director_changes), {FINAL_VIEW}
+SELECT movie_id, {VIEW_COLUMNS} FROM final_view"""
+
+# The records that fit the declarations in plans/sql/credits, which ask for no metadata.
+_DECLARED = f"""
+good AS (
+  SELECT *, row_number() OVER (ORDER BY log_ts, {_CAUSE}) AS seq, doc ->> '$.name' AS name,
+    doc ->> '$.directorId' AS ref, (doc ->> '$.nominatedToOscar') = 'true' AS nominated
+  FROM {parsed("topic_records")}
+  WHERE key IS NOT NULL AND (record_value IS NULL
+    OR json_type(doc, '$.id') = 'VARCHAR' AND (doc ->> '$.id') = key
+      AND json_type(doc, '$.name') IN ('NULL', 'VARCHAR')
+      AND (topic = 'directors' OR json_type(doc, '$.directorId') IN ('NULL', 'VARCHAR')
+        AND json_type(doc, '$.nominatedToOscar') IN ('NULL', 'BOOLEAN')))
+),
+m AS (FROM good WHERE topic = 'movies'),
+d AS (FROM good WHERE topic = 'directors')"""
+
+
+def _credit(movie: str, director: str, wanted: str = "@.nominated", title: str = "@.name") -> str:
+    return f"""CASE WHEN {wanted} AND {director}.doc IS NOT NULL THEN struct_pack(
+      director_id := {director}.key, movie := {title}, director := {director}.name
+    ) END""".replace("@", movie)
+
+
+_DIFFERENCES = """CASE WHEN old IS NULL THEN '+I' WHEN new IS NULL THEN '-D' ELSE '+U' END AS kind,
+  movie_id, new.director_id, new.movie, new.director
+FROM compared WHERE old IS DISTINCT FROM new"""
+
+SQL_PUBLISH_TOPIC = f"""WITH {_DECLARED},
+touched AS (
+  SELECT seq, {_CAUSE}, key AS movie_id FROM m
+  UNION
+  SELECT d.seq, d.topic, d.partition_no, d.log_offset, linked.key
+  FROM d JOIN (SELECT DISTINCT key, ref FROM m) linked ON linked.ref = d.key
+),
+compared AS (
+  SELECT t.*, {_credit("m0", "d0")} AS old, {_credit("m1", "d1")} AS new
+  FROM touched t
+  ASOF LEFT JOIN m m0 ON m0.key = t.movie_id AND t.seq > m0.seq
+  ASOF LEFT JOIN d d0 ON d0.key = m0.ref AND t.seq > d0.seq
+  ASOF LEFT JOIN m m1 ON m1.key = t.movie_id AND t.seq >= m1.seq
+  ASOF LEFT JOIN d d1 ON d1.key = m1.ref AND t.seq >= d1.seq
+)
+SELECT {_CAUSE}, {_DIFFERENCES}"""
+
+REDEPLOY_EDITED_QUERY = f"""WITH {_DECLARED},
+compared AS (
+  SELECT last_m.key AS movie_id, {_credit("last_m", "last_d")} AS old,
+    {_credit("last_m", "last_d", "@.name IS NOT NULL", "split_part(@.name, ':', 1)")} AS new
+  FROM (FROM m QUALIFY seq = max(seq) OVER (PARTITION BY key)) last_m
+  JOIN (FROM d QUALIFY seq = max(seq) OVER (PARTITION BY key)) last_d ON last_d.key = last_m.ref
+)
+SELECT {_DIFFERENCES}"""

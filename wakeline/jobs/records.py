@@ -9,12 +9,13 @@ from wakeline.operators.constraints import OnViolation
 from wakeline.plans.catalog import (
     DIRECTORS,
     DIRECTORS_MOVIES,
+    MOVIE_PUBLICATION,
     MOVIES,
     NOMINATED_MOVIES,
     OUTPUT_ROW,
     read_feed,
-    topic_logs,
 )
+from wakeline.sinks.keyed_table import KeyedTable
 from wakeline.sinks.tables import BatchLog, replace_table
 from wakeline.sinks.topics import describe_records, encode, stamped, write_dump
 from wakeline.sources.records import (
@@ -29,9 +30,8 @@ from wakeline.sources.records import (
 from wakeline.sources.tables import read_table, stream_table
 from wakeline.sources.topics import LOG_ORDER, RECORD_COLUMNS, RECORD_ID, of_topics
 from wakeline.storage import Location, materialize, work_folder
-from wakeline.streaming.redelivery import first_deliveries
+from wakeline.streaming.mirror import mirror
 from wakeline.streaming.runner import run_batches
-from wakeline.streaming.state import LatestRecords
 
 
 def _screened(records: DataFrame, work: Location, *tables: TopicTable) -> DataFrame:
@@ -61,7 +61,7 @@ def stream_decode_directors(
         table.append(batch_id, change_table(good, DIRECTORS))
 
     records = of_topics(stream_table(spark, data_dir, "topic_records"), [DIRECTORS.topic])
-    decoded = decode(first_deliveries(records, RECORD_ID), DIRECTORS)
+    decoded = decode(records.dropDuplicates(list(RECORD_ID)), DIRECTORS)
     run_batches(without_good_bytes(decoded), handle, work)
     return table.read().drop("batch")
 
@@ -102,7 +102,7 @@ def backfill_view_table(
     work = work_folder(spark, "backfill", work_dir)
     good = _screened(read_table(spark, data_dir, "topic_records"), work, MOVIES, DIRECTORS)
     metadata = "struct(event_ts, updated_by) AS metadata"
-    pairs = NOMINATED_MOVIES.snapshot(*topic_logs(good))
+    pairs = NOMINATED_MOVIES.snapshot(*MOVIE_PUBLICATION.logs(good))
     view = pairs.selectExpr("movie_id", "id", "director", "movie", "nominated", metadata)
     return replace_table(view, work / "view")
 
@@ -134,16 +134,15 @@ def materialize_output_topic(
 ) -> DataFrame:
     """Follow the output topic, in any order, and keep a stored table equal to it."""
     work = work_folder(spark, "mirror", work_dir)
-    table = LatestRecords(work / "table", [DIRECTORS_MOVIES.key])
-    quarantine = BatchLog(work / "quarantine")
+    table, quarantine = KeyedTable(work / "table", ["id"]), BatchLog(work / "quarantine")
 
-    def handle(batch_id: int, decoded: DataFrame) -> None:
-        good = well_formed(decoded, OnViolation.QUARANTINE, partial(quarantine.append, batch_id))
-        table.absorb(batch_id, change_log(good, DIRECTORS_MOVIES))
+    def set_aside(batch_id: int, bad: DataFrame) -> None:
+        quarantine.append(batch_id, bad_records(bad))
 
-    records = stream_table(spark, data_dir, "output_records")
-    run_batches(without_good_bytes(decode(records, DIRECTORS_MOVIES)), handle, work)
-    return table.current().select(*OUTPUT_ROW)
+    decoded = decode(stream_table(spark, data_dir, "output_records"), DIRECTORS_MOVIES)
+    run_batches(decoded.where("reason IS NOT NULL"), set_aside, work / "screen", store=False)
+    mirror(change_log(well_formed(decoded, OnViolation.DROP), DIRECTORS_MOVIES), table, work)
+    return table.read().select(*OUTPUT_ROW)
 
 
 def consume_output_topic(

@@ -17,6 +17,7 @@ from wakeline.operators.skew import BusyKeys, salted_join
 from wakeline.plans.catalog import (
     DIRECTORS,
     INPUT_TOPICS,
+    MOVIE_PUBLICATION,
     MOVIES,
     NAMES_ON_BOTH_SIDES,
     NOMINATED_MOVIES,
@@ -24,7 +25,6 @@ from wakeline.plans.catalog import (
     read_directors,
     read_movies,
     read_savepoints,
-    topic_logs,
 )
 from wakeline.sinks.tables import next_version
 from wakeline.sources.records import decode, well_formed
@@ -85,7 +85,8 @@ def expiry_damage(
     """The rows that consumers would end up lacking, keeping or getting wrong under a retention."""
     decoded = decode(read_table(spark, data_dir, "topic_records"), MOVIES, DIRECTORS)
     good = well_formed(decoded, OnViolation.DROP).drop("record_key", "record_value")
-    logs = topic_logs(materialize(good.withColumn(CLOCK, epoch_micros("log_ts"))), carry=[CLOCK])
+    clocked = materialize(good.withColumn(CLOCK, epoch_micros("log_ts")))
+    logs = MOVIE_PUBLICATION.logs(clocked, carry=[CLOCK])
     received = expiring_changes(NOMINATED_MOVIES, *logs, retention).as_log(PAIR).current()
     wrong = differences(received, NOMINATED_MOVIES.snapshot(*logs), PAIR, ["director", "movie"])
     return wrong.selectExpr(*PAIR, "finding", *NAMES_ON_BOTH_SIDES)

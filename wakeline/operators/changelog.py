@@ -1,7 +1,7 @@
 """The two shapes of a changing table: the log that is written, and the changes it causes."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence, Set
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,15 @@ KINDS = ("+I", "-U", "+U", "-D")
 IS_ADDITION = "kind IN ('+I', '+U')"
 IS_REMOVAL = "kind IN ('-U', '-D')"
 
-_RESERVED = {"position", "row", "before", "after", "until", "kind"}
+# The operators put columns of these names beside those of a row, and these beside those of a key.
+_BESIDE_ROWS = frozenset({"position", "row", "kind", "valid_from", "valid_to"})
+_BESIDE_KEYS = _BESIDE_ROWS | {"before", "after", "until"}
+
+
+def refuse_reserved(columns: Iterable[str], reserved: Set[str] = _BESIDE_ROWS) -> None:
+    """Fail on a column that would be hidden by one of the operators' own."""
+    if clashes := [name for name in columns if name.lower() in reserved]:
+        raise ValueError(f"rename the columns {clashes} with AS; these names are reserved")
 
 
 @dataclass(frozen=True)
@@ -52,11 +60,11 @@ class ChangeLog:
         """
         if not key or not order:
             raise ValueError("a change log needs key columns and order columns")
-        if clashes := _RESERVED.intersection(key):
-            raise ValueError(f"rename the key columns {sorted(clashes)}; these names are reserved")
+        refuse_reserved(key, _BESIDE_KEYS)
         position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
         row = f"IF({is_delete}, NULL, struct({', '.join([*key, *payload])}))"
         records = table.selectExpr(*key, f"{position} AS position", f"{row} AS row", *carry)
+        refuse_reserved(records.schema["row"].dataType.names)
         return cls(records, tuple(key))
 
     def where(self, condition: str | Column) -> "ChangeLog":
@@ -77,7 +85,9 @@ class ChangeLog:
         kept = [name for name in self.records.columns if name != "row"]
         fields = [name for name in self.records.schema["row"].dataType.names if name not in kept]
         opened = self.records.selectExpr("*", *[f"row.`{name}`" for name in fields])
-        return replace(self, records=opened.select(*kept, row.alias("row")))
+        records = opened.select(*kept, row.alias("row"))
+        refuse_reserved(records.schema["row"].dataType.names)
+        return replace(self, records=records)
 
     def part(self, condition: str | Column) -> "ChangeLog":
         """Only the records that meet a condition, usually one on ``position``."""
@@ -163,6 +173,21 @@ class Changes:
         differing = transitions.where("before IS DISTINCT FROM after")
         return cls(differing.select("position", "before", "after"), tuple(key))
 
+    def per_key(self) -> "Changes":
+        """At most one change for each key and position, whichever rows it came from.
+
+        A delete and an insert of one key become an update, and an update that changes the key
+        becomes a delete and an insert.
+        """
+        halves = self.frame.selectExpr(
+            "position", "stack(2, before, true, after, false) AS (row, is_old)"
+        ).where("row IS NOT NULL")
+        merged = halves.groupBy("position", F.struct(*[f"row.`{name}`" for name in self.key])).agg(
+            F.expr("first(row) FILTER (WHERE is_old) AS before"),
+            F.expr("first(row) FILTER (WHERE NOT is_old) AS after"),
+        )
+        return Changes.of(merged, self.key)
+
     def retract(self) -> DataFrame:
         """An update is two messages, -U with the old row and +U with the new. Needs no key."""
         return self._messages(

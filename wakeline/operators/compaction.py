@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.operators.ordering import KeyOrder, last_per_key
 from wakeline.operators.skew import SAMPLE_SEED, lookup_join
 from wakeline.sources.topics import PARTITION, RECORD_ID
-from wakeline.storage import is_small, materialize
+from wakeline.storage import is_small, materialize, materialize_if_large
 
 RECORD_BYTES = "CAST(coalesce(length(record_key), 0) + coalesce(length(record_value), 0) AS BIGINT)"
 
@@ -74,8 +74,12 @@ def _last_closed(sized: DataFrame, segment_bytes: int) -> DataFrame:
     return materialize(closed.groupBy(*PARTITION).agg(F.max("log_offset").alias("closed_through")))
 
 
+def _with_sizes_for_values(records: DataFrame) -> DataFrame:
+    return records.selectExpr(*RECORD_ID, "record_key", f"{RECORD_BYTES} AS bytes")
+
+
 def _closed_parts(records: DataFrame, segment_bytes: int) -> DataFrame:
-    sized = records.selectExpr(*RECORD_ID, f"{RECORD_BYTES} AS bytes", "~log_offset AS _from_end")
+    sized = records.selectExpr(*RECORD_ID, "bytes", "~log_offset AS _from_end")
     if not is_small(records):
         # What is closed among some of the records is closed among all of them. A thin selection
         # thus gives an exact lower bound, and only the short stretch above it has to be sorted.
@@ -89,9 +93,11 @@ def _closed_parts(records: DataFrame, segment_bytes: int) -> DataFrame:
 
 def cleaning_plan(records: DataFrame, settings: CleanerSettings) -> DataFrame:
     """The partitions that are dirty enough, with the last offset outside their active segment."""
-    parts = _closed_parts(records, settings.segment_bytes)
-    closed = join_partitions(records, parts).where("log_offset <= closed_through")
-    dirty = dirt(closed, settings.min_dirty_ratio).where("eligible")
+    # Planning takes several passes, and none of them needs more of a value than its size.
+    sized = materialize_if_large(_with_sizes_for_values(records))
+    parts = _closed_parts(sized, settings.segment_bytes)
+    closed = join_partitions(sized, parts).where("log_offset <= closed_through")
+    dirty = _dirt(closed, settings.min_dirty_ratio).where("eligible")
     return parts.join(dirty, list(PARTITION), "semi")
 
 
@@ -105,9 +111,12 @@ def clean(records: DataFrame, settings: CleanerSettings = CleanerSettings()) ->
 
 def dirt(records: DataFrame, min_ratio: float = MIN_DIRTY_RATIO) -> DataFrame:
     """Per partition, the records and bytes that a later record of the same key has superseded."""
+    return _dirt(_with_sizes_for_values(records), min_ratio)
+
+
+def _dirt(sized: DataFrame, min_ratio: float) -> DataFrame:
     return (
-        records.selectExpr(*RECORD_ID, "record_key", f"{RECORD_BYTES} AS bytes")
-        .distinct()
+        sized.distinct()
         .groupBy(*PARTITION, "record_key")
         .agg(F.expr("count(*) AS held"), F.expr("sum(bytes) - max_by(bytes, log_offset) AS stale"))
         .groupBy(*PARTITION)

@@ -3,14 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.evaluation import computed_once
-from wakeline.operators.changelog import ChangeLog, Changes
+from wakeline.operators.changelog import ChangeLog, Changes, refuse_reserved
 from wakeline.operators.skew import BusyKeys, salted_join
 from wakeline.operators.temporal import follow_parent, ref_names
 
+# The columns that stand beside the two rows while a view's own are computed.
+STEP_COLUMNS = frozenset(
+    {"position", "before", "after", "by_child", "by_parent", "child_deleted"}
+    | {"child_before", "child_after", "parent_before", "parent_after"}
+)
+
 
 def _with_moves(children: DataFrame, foreign_key: Sequence[str]) -> DataFrame:
     """One row for each parent that a child leaves (``_move`` -1), stays with (0) or enters (1)."""
@@ -56,25 +62,8 @@ def pair_steps(child: ChangeLog, parent: ChangeLog, foreign_key: Sequence[str])
     )
 
 
-def net_pair_steps(
-    children: DataFrame, parents: DataFrame, foreign_key: Sequence[str], parent_key: Sequence[str]
-) -> DataFrame:
-    """The four rows of ``pair_steps`` for a single step, in one join and without any window.
-
-    Both sides have one row per key, with its key columns and the rows ``before`` and ``after``.
-    """
-    refs = ref_names(parent_key)
-    links = _with_moves(children, foreign_key).selectExpr(
-        *[f"_linked.`{name}` AS {ref}" for name, ref in zip(foreign_key, refs, strict=True)],
-        "IF(_move > 0, NULL, before) AS child_before",
-        "IF(_move < 0, NULL, after) AS child_after",
-    )
-    partners = parents.selectExpr(
-        *[f"`{name}` AS {ref}" for name, ref in zip(parent_key, refs)],
-        "before AS parent_before",
-        "after AS parent_after",
-    )
-    return salted_join(links, partners, refs, ["child_before", "child_after"]).drop(*refs)
+def _column(given: str | Column) -> Column:
+    return F.expr(given) if isinstance(given, str) else given
 
 
 @dataclass(frozen=True)
@@ -82,19 +71,25 @@ class JoinView:
     """``SELECT columns FROM child JOIN parent ON child.foreign_key = parent's key WHERE filters``.
 
     ``child`` and ``parent`` are the names under which the SQL in ``columns`` and ``pair_filter``
-    sees the two rows. ``child_filter`` and ``parent_filter`` use the bare column names of one
-    side and act before anything is shuffled. ``key`` declares the result's primary key; as in
-    the inputs, it is trusted and not enforced.
+    sees the two rows; it may leave that name off the columns listed in ``unqualified``.
+    ``child_filter`` and ``parent_filter`` use the bare column names of one side and act before
+    anything is shuffled. ``key`` declares the result's primary key; as in the inputs, it is
+    trusted and not enforced.
+
+    A child that moves to another parent under the same key is one update, which takes a shuffle by
+    key to find. ``key_names_pair`` spares it, by promising that each pair has its own fixed key.
     """
 
     child: str
     parent: str
     foreign_key: tuple[str, ...]
-    columns: tuple[str, ...]
+    columns: tuple[str | Column, ...]
     key: tuple[str, ...] = ()
     child_filter: str | None = None
     parent_filter: str | None = None
-    pair_filter: str = "true"
+    pair_filter: str | Column = "true"
+    key_names_pair: bool = False
+    unqualified: tuple[str, ...] = ()
 
     def filtered(self, child: ChangeLog, parent: ChangeLog) -> tuple[ChangeLog, ChangeLog]:
         return (
@@ -108,16 +103,23 @@ class JoinView:
 
     def render(self, steps: DataFrame) -> DataFrame:
         """Add the view's row ``before`` and ``after`` each step; null where there is none."""
-        paired = f"{self.child} IS NOT NULL AND {self.parent} IS NOT NULL AND ({self.pair_filter})"
-        row = F.expr(f"IF({paired}, struct({', '.join(self.columns)}), NULL)")
+        paired = F.col(self.child).isNotNull() & F.col(self.parent).isNotNull()
+        row = F.when(paired & _column(self.pair_filter), F.struct(*map(_column, self.columns)))
         for moment in ("before", "after"):
             sides = {self.child: F.expr(f"child_{moment}"), self.parent: F.expr(f"parent_{moment}")}
-            steps = steps.withColumns(sides).withColumn(moment, computed_once(row))
-        return steps.drop(self.child, self.parent)
+            opened = steps.withColumns(sides).select("*", *self.unqualified).withColumn(moment, row)
+            steps = opened.select(*steps.columns, computed_once(F.col(moment)).alias(moment))
+        refuse_reserved(steps.schema["after"].dataType.names)
+        return steps
 
     def changes(self, child: ChangeLog, parent: ChangeLog) -> Changes:
         """Every change of the view, at the position of the record that causes it."""
-        return Changes.of(self.steps(child, parent), self.key)
+        return self.changes_from(self.steps(child, parent))
+
+    def changes_from(self, rendered: DataFrame) -> Changes:
+        """The changes of the view, given each pair's ``position``, ``before`` and ``after``."""
+        changes = Changes.of(rendered, self.key)
+        return changes.per_key() if self.key and not self.key_names_pair else changes
 
     def snapshot(self, child: ChangeLog, parent: ChangeLog) -> DataFrame:
         """The view after all records, as a one-off query."""
@@ -148,7 +150,7 @@ class JoinView:
             live(parent, self.parent, parent.key, *within),
             on=[*refs, *within],
             spread_by=[f"{self.child}.`{name}`" for name in child.key],
-            condition=self.pair_filter,
             busy=BusyKeys.find(live(like or child, self.child, self.foreign_key), refs),
         )
-        return pairs.selectExpr(*within, *self.columns)
+        passing = pairs.select("*", *self.unqualified).where(self.pair_filter)
+        return passing.select(*within, *map(_column, self.columns))

@@ -13,14 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wakeline.functions.encoding import EXACT_TIMES
 from wakeline.functions.search import with_count_below
 from wakeline.operators.skew import SAMPLE_SEED, SAMPLES_PER_PIECE, BusyKeys, key_hash
 
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 @dataclass(frozen=True)
 class KeyOrder:
@@ -45,7 +41,7 @@ class KeyOrder:
             .sample(stride / busy.rows_per_piece, SAMPLE_SEED)
             .selectExpr("place", "row_number() OVER (PARTITION BY place.hash ORDER BY place) AS n")
             .where(f"n % {stride} = 0")
-            .select("place.hash", "n", F.to_json("place", _EXACT_TIMES))
+            .select("place.hash", "n", F.to_json("place", EXACT_TIMES))
         )
         return cls(tuple(keys), order, busy, tuple(cut for *_, cut in sorted(cuts.collect())))
 

@@ -8,9 +8,9 @@ from wakeline.operators.changelog import ChangeLog
 from wakeline.operators.epochs import Epochs
 from wakeline.operators.feeds import Feed
 from wakeline.operators.join import JoinView
-from wakeline.sources.records import Field, TopicTable, change_log
+from wakeline.plans.publication import Publication
+from wakeline.sources.records import Field, TopicTable
 from wakeline.sources.tables import read_table
-from wakeline.sources.topics import LOG_ORDER, of_topics
 
 # The three topics, with the names that their JSON values give to each column.
 MOVIES = TopicTable(
@@ -46,7 +46,7 @@ DIRECTORS_MOVIES = TopicTable(
         Field("director", "director"),
         Field("movie", "movie"),
         Field("nominated", "nominatedToOscar", "boolean"),
-        Field("event_ts", "metadata.eventTimestamp", "timestamp"),
+        Field("event_ts", "metadata.eventTimestamp", "timestamp_ntz"),
         Field("updated_by", "metadata.updatedBy"),
     ),
     strict=False,
@@ -72,7 +72,9 @@ NOMINATED_MOVIES = JoinView(
         f"IF({_MOVIE_IS_LATER}, Movies.table_name, Directors.table_name) AS updated_by",
     ),
     key=("id",),
+    key_names_pair=True,
 )
+MOVIE_PUBLICATION = Publication(MOVIES, DIRECTORS, NOMINATED_MOVIES, DIRECTORS_MOVIES, "built-in")
 
 # Ids may hold the separator, so two pairs can spell one id; only the pair itself is unique.
 PAIR = ("movie_id", "director_id")
@@ -146,17 +148,6 @@ def newest_savepoint(spark: SparkSession, data_dir: str) -> int | None:
     return read_table(spark, data_dir, "savepoints").selectExpr("max(seq)").first()[0]
 
 
-def topic_logs(
-    good: DataFrame, order: Sequence[str] = LOG_ORDER, carry: Sequence[str] = ()
-) -> tuple[ChangeLog, ChangeLog]:
-    """Decoded, well-formed records of both input topics as the movie log and the director log."""
-    movies, directors = (
-        change_log(of_topics(good, [table.topic]), table, order, carry)
-        for table in (MOVIES, DIRECTORS)
-    )
-    return movies, directors
-
-
 def view_messages(messages: DataFrame, position: str = "seq") -> DataFrame:
     """Encoded changes of the view, in the columns that its consumers get."""
     return messages.selectExpr(f"position AS {position}", "kind", "movie_id", *VIEW_ROW)

@@ -36,8 +36,18 @@ MAX_INLINE_CUTS = Setting("spark.wakeline.maxInlineCuts", 65_536)
 # A keyed table merges its newest folders once it has this many.
 MAX_TABLE_FOLDERS = Setting("spark.wakeline.maxTableFolders", 8)
 
-# Target size of one file of a replayed log.
-BYTES_PER_FILE = Setting("spark.wakeline.bytesPerFile", 128 * MEGABYTE)
+# Bounds a micro-batch of a stream that takes its files in any order, for each core of the cluster.
+BYTES_PER_CORE = Setting("spark.wakeline.bytesPerCore", 2048 * MEGABYTE)
+
+# Bounds a micro-batch of a stream that takes its records in order, for each core of the cluster.
+RECORDS_PER_CORE = Setting("spark.wakeline.recordsPerCore", 20_000)
+
+# The partitions of a new streaming query's state, which it keeps for life; 0 is as for a shuffle.
+STATE_PARTITIONS = Setting("spark.wakeline.statePartitions", 0)
+
+# The groups over which a new streaming join spreads the children of each parent. Raise it to about
+# the busiest parent's share of all children, times the number of state partitions.
+JOIN_SALTS = Setting("spark.wakeline.joinSalts", 4)
 
 # A stored log that is replayed as a stream is cut into at least this many micro-batches.
 MIN_REPLAY_BATCHES = Setting("spark.wakeline.minReplayBatches", 2)

@@ -1,30 +1,26 @@
 """Upserts and deletes on plain Parquet, for clusters without a table format that has MERGE.
 
 A commit writes only the changed rows, as a new folder; readers take each key from the newest
-folder that has it. Large folders are clustered by a hash bucket of the key, so that Parquet's
-statistics let a lookup skip the other buckets. Small folders are merged from time to time.
+folder that has it. Small folders are merged from time to time. It is a sink: streaming operators
+keep their own state in Spark's state store, and never look rows up here.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.ordering import last_per_key
-from wakeline.operators.skew import key_hash, salted_join
-from wakeline.settings import MAX_BROADCAST_ROWS, MAX_TABLE_FOLDERS
-from wakeline.storage import Location, is_small, note_of, publish, read_published
-
-_BUCKETS = 16_384
+from wakeline.settings import MAX_TABLE_FOLDERS
+from wakeline.storage import Location, note_of, publish, read_published
 
 
 class _Part(NamedTuple):
-    """A folder with the net effect of versions ``first`` to ``last``, as of version ``made``."""
+    """A folder with the net effect of versions ``first`` to ``last``."""
 
     first: int
     last: int
-    made: int
 
     @property
     def name(self) -> str:
@@ -32,132 +28,72 @@ class _Part(NamedTuple):
 
 
 class KeyedTable:
-    """A table with a primary key that changes in numbered versions, one writer at a time.
-
-    ``lookup_key`` is the part of the key by which rows are looked up; by default all of it.
-    Readers pass ``before`` to see the table without that version and later ones, which is what
-    lets a repeated batch start from the same rows as the first attempt.
-    """
+    """A table with a primary key that changes in numbered versions, one writer at a time."""
 
-    def __init__(self, folder: Location, key: Sequence[str], lookup_key: Sequence[str] = ()):
+    def __init__(self, folder: Location, key: Sequence[str]):
         self.folder = folder
         self.key = list(key)
-        self.lookup_key = list(lookup_key or key)
         self._written_here: set[_Part] = set()
         self._replaced: set[_Part] = set()
 
-    def last_version(self, before: int | None = None) -> int | None:
-        parts = self._parts(before)
+    def last_version(self) -> int | None:
+        parts = self._parts()
         return parts[-1].last if parts else None
 
-    def note(self, before: int | None = None) -> dict:
+    def note(self) -> dict:
         """What was saved together with the newest version."""
-        parts = self._parts(before)
+        parts = self._parts()
         return note_of(self.folder / parts[-1].name) if parts else {}
 
     def commit(
         self, version: int, rows: DataFrame, is_delete: str = "false", note: dict | None = None
     ) -> None:
         """Upsert or delete ``rows``, at most one per key. A version is only ever written once."""
-        self._merge_small_folders(before=version)
+        self._merge_small_folders([part for part in self._parts() if part.last < version])
         marks = {"_deleted": F.expr(is_delete), "_version": F.expr(f"{version}L")}
-        self._write(rows.withColumns(marks), _Part(version, version, version), note)
+        self._write(rows.withColumns(marks), _Part(version, version), note)
 
     def merge(self, version: int, upserts: DataFrame, note: dict | None = None) -> None:
         """Commit messages of the upsert encoding, at most one per key."""
         marked = upserts.selectExpr("* EXCEPT (kind)", "kind = '-D' AS _deleted")
         self.commit(version, marked, "_deleted", note)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        parts = self._parts(before)
-        return _live(self._newest(self._scan(parts), parts))
-
-    def upserted(self, version: int) -> DataFrame:
-        """The rows that the newest ``version`` wrote."""
-        return _live(self._scan([_Part(version, version, version)]))
-
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose lookup key occurs in ``wanted``."""
-        parts = self._parts(before)
-        return _live(self._newest(self._matching(parts, wanted), parts))
-
-    def lookup_history(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The same with older rows left in, which saves a shuffle if the caller groups anyway."""
-        return _live(self._matching(self._parts(before), wanted))
-
-    def sweep(self, before: int, keep: str) -> None:
-        """Rewrite the table with only the rows that meet ``keep``, and free the rest."""
-        if parts := self._parts(before):
-            self._merge(parts, before, f"NOT _deleted AND ({keep})")
-            self._remove_replaced()
+    def read(self) -> DataFrame:
+        if not (parts := self._parts()):
+            raise FileNotFoundError(f"nothing has been committed to {self.folder.path}")
+        return self._newest(parts).where("NOT _deleted").drop("_deleted", "_version")
 
-    def _parts(self, before: int | None = None) -> list[_Part]:
+    def _parts(self) -> list[_Part]:
         """The folders that make up the table, oldest first, without those that a merge covers."""
         found = [_Part(*map(int, entry.name.split("-"))) for entry in self.folder.entries()]
-        visible = [part for part in found if before is None or part.last < before]
         parts: list[_Part] = []
-        for part in sorted(visible, key=lambda part: (part.first, -part.last, -part.made)):
+        for part in sorted(found, key=lambda part: (part.first, -part.last)):
             if not parts or part.first > parts[-1].last:
                 parts.append(part)
         return parts
 
-    def _bucket(self) -> Column:
-        return F.expr(f"CAST(pmod({key_hash(self.lookup_key)}, {_BUCKETS}) AS INT)")
-
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
-            raise FileNotFoundError(f"nothing has been committed to {self.folder.path}")
-        return read_published(*[self.folder / part.name for part in parts])
-
-    def _matching(self, parts: Sequence[_Part], wanted: DataFrame) -> DataFrame:
-        rows, keys = self._scan(parts), wanted.select(self.lookup_key)
-        if not is_small(keys):
-            keys = keys.distinct()
-        if not is_small(rows):
-            touched = dict(wanted.groupBy(self._bucket()).count().collect())
-            if len(touched) <= _BUCKETS // 2:
-                rows = rows.where(f"_bucket IN ({', '.join(map(str, touched)) or 'NULL'})")
-            if sum(touched.values()) <= MAX_BROADCAST_ROWS.of(self.folder.spark):
-                keys = F.broadcast(keys)
-            elif self.lookup_key != self.key:
-                return salted_join(rows, keys, self.lookup_key, spread_by=self.key, how="semi")
-        return rows.join(keys, self.lookup_key, "semi")
-
-    def _newest(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+    def _newest(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = read_published(*[self.folder / part.name for part in parts])
         return last_per_key(rows, self.key, "_version") if len(parts) > 1 else rows
 
     def _write(self, rows: DataFrame, part: _Part, note: dict | None) -> None:
-        rows = rows.withColumn("_bucket", self._bucket())
-        if not is_small(rows):
-            rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
         if publish(rows, self.folder / part.name, note):
             self._written_here.add(part)
 
-    def _merge_small_folders(self, before: int) -> None:
+    def _merge_small_folders(self, parts: list[_Part]) -> None:
         """Keep reads cheap. A folder is only rewritten once the newer ones rival it in size."""
-        parts = self._parts(before)
         if len(parts) < max(2, MAX_TABLE_FOLDERS.of(self.folder.spark)):
             return
         # Folders replaced by the previous merge were kept until now for readers that held them.
-        self._remove_replaced()
+        for part in self._replaced & self._written_here:
+            (self.folder / part.name).remove()
+        self._written_here -= self._replaced
+
         sizes = [(self.folder / part.name).size() for part in parts]
         start = len(parts) - 2
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
-        self._merge(parts[start:], before, keep="NOT _deleted" if start == 0 else "true")
-
-    def _merge(self, parts: Sequence[_Part], made: int, keep: str) -> None:
-        merged = _Part(parts[0].first, parts[-1].last, made)
-        rows = self._newest(self._scan(parts), parts).where(keep)
+        rows = self._newest(parts[start:]).where("NOT _deleted" if start == 0 else "true")
+        merged = _Part(parts[start].first, parts[-1].last)
         self._write(rows, merged, note_of(self.folder / parts[-1].name))
-        self._replaced |= set(parts) - {merged}
-
-    def _remove_replaced(self) -> None:
-        for part in self._replaced & self._written_here:
-            (self.folder / part.name).remove()
-        self._written_here -= self._replaced
-        self._replaced.clear()
-
-
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where("NOT _deleted").drop("_deleted", "_version", "_bucket")
+        self._replaced = set(parts[start:])

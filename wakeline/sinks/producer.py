@@ -1,13 +1,17 @@
-"""Sending producer files to a folder of topics."""
+"""Sending producer files to a folder of topics, and from there on to a broker."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.ordering import with_row_numbers
 from wakeline.operators.skew import lookup_join
 from wakeline.sinks.tables import BatchLog
+from wakeline.sinks.topics import send_to_broker
 from wakeline.sources.keyed_text import KeyedText
 from wakeline.sources.topics import RECORD_SCHEMA
-from wakeline.storage import Location, materialize, materialize_if_large
+from wakeline.storage import Location, materialize, materialize_if_large, pinned
 
 PRODUCED_SCHEMA = f"{RECORD_SCHEMA}, file_no BIGINT"
 
@@ -32,3 +36,28 @@ def produce(files: DataFrame, topics: Location, text: KeyedText = KeyedText()) -
     )
     log.append(last_batch + 1, appended.drop("end_offset"))
     return log.read()
+
+
+def produce_by_path(files: DataFrame, topics: Location, text: KeyedText = KeyedText()) -> DataFrame:
+    """Like ``produce`` for files without numbers. A path is sent once, even if the file changes.
+
+    New files follow all that were sent before, oldest first and then by path.
+    """
+    log, highest = BatchLog(topics), 0
+    if log.last_batch_id() is not None:
+        sent = materialize(log.read().select("topic", "file_path", "file_no").distinct())
+        highest = sent.select(F.max("file_no")).first()[0] or 0
+        files = files.join(sent, ["topic", "file_path"], "anti")
+    numbered = with_row_numbers(materialize(files), "file_no", order=["sent_ts", "file_path"])
+    numbered = numbered.withColumn("file_no", F.col("file_no") + highest)
+    return produce(materialize(numbered), topics, text)
+
+
+def forward(topics: Location, servers: str, settings: Mapping[str, str] | None = None) -> None:
+    """Send the batches of a folder of topics to a broker, except those that it has been sent."""
+    log = BatchLog(topics)
+    for batch_id in range(log.last_batch_id() + 1):
+        receipt = topics / "_forwarded" / f"{batch_id}.json"
+        if not receipt.exists():
+            send_to_broker(log.batch(batch_id), ["log_offset"], servers, settings)
+            pinned(receipt, {"servers": servers})

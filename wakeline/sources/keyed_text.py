@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import utc_time
-from wakeline.operators.ordering import KeyOrder, with_row_numbers
-
-# A file's number is its modification time in milliseconds, followed by this many bits that
-# tell files of the same millisecond apart.
-_TIE_BITS = 21
+from wakeline.operators.ordering import KeyOrder
 
 
 @dataclass(frozen=True)
@@ -44,6 +40,7 @@ class KeyedText:
             "CAST(record_key AS BINARY) AS record_key",
             "CAST(record_value AS BINARY) AS record_value",
             "file_no",
+            "file_path",
         )
 
     def _split(self, files: DataFrame) -> DataFrame:
@@ -65,12 +62,8 @@ class KeyedText:
 
 
 def read_text_folder(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    """The files below a folder as a table of producer files, sent oldest first and then by path."""
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).selectExpr(
-        "path", "content", "modificationTime", "unix_millis(modificationTime) AS millis"
-    )
-    return with_row_numbers(files, "tie", order=["path"], keys=["millis"]).select(
-        F.expr(f"shiftleft(millis, {_TIE_BITS}) + tie AS file_no"),
+    """The files below a folder as producer files that have no number yet."""
+    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(
         F.expr("path AS file_path"),
         F.lit(topic).alias("topic"),
         utc_time("modificationTime").alias("sent_ts"),

@@ -13,13 +13,22 @@ from wakeline.operators.changelog import ChangeLog
 from wakeline.operators.constraints import OnViolation, guard
 from wakeline.sources.topics import LOG_ORDER, RECORD_COLUMNS
 
-# For each column type, the type that schema_of_variant reports for its JSON values.
-_JSON_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "bigint": "BIGINT", "timestamp": "STRING"}
+# For each column type, how the types begin that schema_of_variant reports for its JSON values.
+_JSON_TYPES = {
+    "string": ("STRING",),
+    "boolean": ("BOOLEAN",),
+    "bigint": ("BIGINT",),
+    "double": ("BIGINT", "DECIMAL", "DOUBLE"),
+    "timestamp_ntz": ("STRING",),
+}
 
 
 @dataclass(frozen=True)
 class Field:
-    """A column that is stored in the JSON value, under a path such as ``metadata.tableName``."""
+    """A column that is stored in the JSON value, under a path such as ``metadata.tableName``.
+
+    A dotted ``column`` is a field of a struct column.
+    """
 
     column: str
     path: str
@@ -30,7 +39,7 @@ class Field:
             raise ValueError(f"{self.column}: the type must be one of {', '.join(_JSON_TYPES)}")
 
     def read(self) -> Column:
-        if self.type == "timestamp":
+        if self.type == "timestamp_ntz":
             return parse_iso_millis(F.try_variant_get(_value(self.path), "$", "string"))
         return F.try_variant_get(_value(self.path), "$", self.type)
 
@@ -50,6 +59,11 @@ class TopicTable:
     log_time: str | None = None
     strict: bool = True
 
+    @property
+    def columns(self) -> list[str]:
+        """The top-level columns that the value holds."""
+        return list(dict.fromkeys(field.column.partition(".")[0] for field in self.fields))
+
     @property
     def objects(self) -> list[str]:
         """The paths of the nested objects that hold fields."""
@@ -57,6 +71,16 @@ class TopicTable:
         return sorted({".".join(path[:end]) for path in parts for end in range(1, len(path))})
 
 
+def nested(values: dict[str, Column]) -> Column:
+    """A struct that nests the values by their dotted names."""
+    members = []
+    for name in dict.fromkeys(path.partition(".")[0] for path in values):
+        prefix = f"{name}."
+        inner = {p.removeprefix(prefix): v for p, v in values.items() if p.startswith(prefix)}
+        members.append((nested(inner) if inner else values[name]).alias(name))
+    return F.struct(*members)
+
+
 def _value(path: str) -> str:
     """The column with a field's value, as a variant."""
     return f"`_value:{path}`"
@@ -111,9 +135,11 @@ def _missing_fields(table: TopicTable) -> Column:
 
 
 def _reason(table: TopicTable) -> Column:
-    mistyped = [f"{_type(f.path)} NOT IN ('VOID', '{_JSON_TYPES[f.type]}')" for f in table.fields]
-    mistyped += [
-        f"({_type(path)} != 'VOID' AND {_type(path)} NOT LIKE 'OBJECT%')" for path in table.objects
+    expected = {field.path: _JSON_TYPES[field.type] for field in table.fields}
+    expected |= dict.fromkeys(table.objects, ("OBJECT",))
+    mistyped = [
+        " AND ".join(f"{_type(path)} NOT LIKE '{name}%'" for name in ("VOID", *names))
+        for path, names in expected.items()
     ]
     reason = (
         F.when(F.expr("key_text IS NULL"), "bad_key")
@@ -123,7 +149,7 @@ def _reason(table: TopicTable) -> Column:
         .when(F.expr(" OR ".join(mistyped)), "wrong_type")
     )
     for field in table.fields:
-        if field.type == "timestamp":
+        if field.type == "timestamp_ntz":
             given = F.expr(f"{_type(field.path)} = 'STRING'")
             reason = reason.when(given & field.read().isNull(), "bad_timestamp")
         if field.column == table.key and table.strict:
@@ -133,11 +159,11 @@ def _reason(table: TopicTable) -> Column:
 
 
 def _row(table: TopicTable) -> Column:
-    columns = [F.expr(f"key_text AS `{table.key}`")]
-    columns += [f.read().alias(f.column) for f in table.fields if f.column != table.key]
+    values = {field.column: field.read() for field in table.fields}
+    values[table.key] = F.col("key_text")
     if table.log_time:
-        columns.append(cut_to_millis("log_ts").alias(table.log_time))
-    return F.when(F.expr("reason IS NULL AND record_value IS NOT NULL"), F.struct(*columns))
+        values[table.log_time] = cut_to_millis("log_ts")
+    return F.when(F.expr("reason IS NULL AND record_value IS NOT NULL"), nested(values))
 
 
 def decode(records: DataFrame, *tables: TopicTable) -> DataFrame:

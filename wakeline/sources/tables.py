@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.sources.topics import RECORD_SCHEMA, bytes_per_batch
-from wakeline.storage import Location
+from wakeline.settings import BYTES_PER_CORE
+from wakeline.sources.topics import RECORD_SCHEMA, stream_folder
 
 _VIEW_ROW = (
     "id STRING, director STRING, movie STRING, nominated BOOLEAN,"
@@ -33,14 +33,20 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
+    """Follow a table's files in place, in whatever order they land.
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table's files in place, in whatever order they land."""
-    table = Location(spark, f"{data_dir}/{name}.parquet")
-    # The file source takes a folder or a glob, so a single file is named by a one-name glob.
-    path = f"{data_dir}/{{{table.name}}}" if table.is_file() else table.path
-    options = {"maxBytesPerTrigger": bytes_per_batch(spark), "maxFileAge": "36500d"}
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+    A ``bounded`` micro-batch loses little progress in a failure. An unbounded one is all that has
+    arrived, for a reader that puts the records in order itself.
+    """
+    size = BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+    limit = {"maxBytesPerTrigger": size} if bounded else {}
+    return stream_folder(spark, table_path(data_dir, name), SCHEMAS[name], **limit)

@@ -1,12 +1,13 @@
 """Topics of keyed records, read from a Kafka broker or from a folder of Parquet files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.functions.times import utc_time
-from wakeline.settings import BYTES_PER_FILE
+from wakeline.storage import Location
 
 RECORD_SCHEMA = (
     "log_offset BIGINT, topic STRING, partition_no INT, log_ts TIMESTAMP_NTZ,"
@@ -15,9 +16,9 @@ RECORD_SCHEMA = (
 PARTITION = ("topic", "partition_no")
 RECORD_ID = (*PARTITION, "log_offset")
 LOG_ORDER = ("log_ts", *RECORD_ID)
+OFFSET_ORDER = ("log_offset", *PARTITION)
 RECORD_COLUMNS = (*RECORD_ID, "log_ts", "record_key", "record_value")
 
-_FILES_PER_CORE = 16
 _BROKER_SCHEME = "kafka://"
 
 
@@ -26,12 +27,15 @@ def broker_servers(address: str) -> str | None:
     return address.removeprefix(_BROKER_SCHEME) if address.startswith(_BROKER_SCHEME) else None
 
 
-def broker_options(servers: str, topics: Sequence[str]) -> dict[str, str]:
+def broker_options(
+    servers: str, topics: Sequence[str], settings: Mapping[str, str] | None = None
+) -> dict[str, str]:
     """Reader options. A compacted topic is a whole table, so it is always read from its start."""
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
+        **(settings or {}),
     }
 
 
@@ -51,10 +55,16 @@ def of_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     return records.where(records["topic"].isin(*topics))
 
 
-def read_topics(spark: SparkSession, address: str, topics: Sequence[str]) -> DataFrame:
+def read_topics(
+    spark: SparkSession,
+    address: str,
+    topics: Sequence[str],
+    broker_settings: Mapping[str, str] | None = None,
+) -> DataFrame:
     """All records that the topics hold now."""
     if servers := broker_servers(address):
-        return from_broker_rows(spark.read.load(format="kafka", **broker_options(servers, topics)))
+        options = broker_options(servers, topics, broker_settings)
+        return from_broker_rows(spark.read.load(format="kafka", **options))
     records = spark.read.schema(RECORD_SCHEMA).parquet(address, recursiveFileLookup=True)
     return of_topics(records, topics)
 
@@ -63,31 +73,23 @@ def stream_topics(
     spark: SparkSession,
     address: str,
     topics: Sequence[str],
-    batch_limit: int | None = None,
+    broker_settings: Mapping[str, str] | None = None,
     schema: str = RECORD_SCHEMA,
-    broker_settings: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Follow the topics from their earliest record.
-
-    ``batch_limit`` bounds a micro-batch, in records for a broker and in files for a folder.
-    """
+    """Follow the topics from their earliest record; a micro-batch is all that has arrived."""
     if servers := broker_servers(address):
-        limit = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
-        options = broker_options(servers, topics) | limit | (broker_settings or {})
+        options = broker_options(servers, topics, broker_settings)
         return from_broker_rows(spark.readStream.load(format="kafka", **options))
-    return of_topics(stream_folder(spark, address, schema, batch_limit), topics)
-
-
-def bytes_per_batch(spark: SparkSession) -> int:
-    """A micro-batch is bounded by the cluster's size, so that a failure loses little progress."""
-    return BYTES_PER_FILE.of(spark) * _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    return of_topics(stream_folder(spark, address, schema), topics)
 
 
 def stream_folder(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str | StructType, **options: object
 ) -> DataFrame:
-    """Follow the Parquet files below a folder, oldest first; none is ever skipped as too old."""
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    """Follow a Parquet file, or those below a folder; none is ever skipped as too old."""
+    found = Location(spark, path)
+    if found.exists() and found.is_file():
+        # The file source takes a folder or a glob, so a single file is named by a one-name glob.
+        path = f"{found.parent.path}/{{{found.name}}}"
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
+    return reader.parquet(path, recursiveFileLookup=True)

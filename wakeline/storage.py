@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -67,11 +69,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._files.setTimes(self._path, epoch_millis, -1)
-        if self._files.getFileStatus(self._path).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self.path} does not let modification times be set")
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -99,6 +96,13 @@ class Location:
             self._files.delete(self._path, True)
 
 
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """A local file, or a URI on any file system that the session can reach."""
+    if urlparse(path).scheme:
+        return Location(spark, path).read_text()
+    return Path(path).read_text(encoding="utf-8")
+
+
 def shared_root(spark: SparkSession) -> Location:
     """The folder named by spark.checkpoint.dir. Only a local session may leave it unset."""
     context = spark.sparkContext

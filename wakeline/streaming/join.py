@@ -1,110 +1,54 @@
-"""The updating join, one batch at a time.
+"""The updating join over streams."""
 
-Spark's stream-stream join only appends, and a per-key state processor would push every child of
-a busy parent through one Python task. So each batch goes through the batch operator instead,
-together with just those remembered rows that it can affect.
-"""
-
-from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import timedelta
-from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import micros
 from wakeline.operators.changelog import ChangeLog, Changes
-from wakeline.operators.expiry import CLOCK, without_forgotten
-from wakeline.operators.join import JoinView, net_pair_steps, pair_steps
-from wakeline.parallel import run_together
-from wakeline.storage import Location
-from wakeline.streaming.join_state import JoinState
-from wakeline.streaming.state import WorkingSet, batch_changes
+from wakeline.operators.expiry import CLOCK, row_with_clock, without_forgotten
+from wakeline.operators.join import JoinView
+from wakeline.settings import JOIN_SALTS
+from wakeline.storage import Location, pinned
+from wakeline.streaming.state import pair_steps
 
 
+@dataclass(frozen=True)
 class IncrementalJoin:
-    """Keeps a ``JoinView`` current over batches that are numbered by rising versions.
-
-    Applying the newest version again gives the same changes and leaves the state as it is.
+    """Keeps a ``JoinView`` current in Spark's state store; ``work`` is the query's work folder.
 
     With a ``retention``, records must carry a ``clock`` column. A row that has not been written
-    for longer than that is forgotten without a retraction, so later results can be incomplete.
-    The default of zero never forgets.
+    for longer than that is forgotten without a retraction, so later results can be incomplete, and
+    a record that arrives more than that behind is ignored. The default of zero never forgets.
     """
 
-    def __init__(
-        self,
-        view: JoinView,
-        child_key: tuple[str, ...],
-        parent_key: tuple[str, ...],
-        folder: Location,
-        retention: timedelta = timedelta(0),
-    ):
-        if retention < timedelta(0):
-            raise ValueError("the retention must not be negative")
-        self.view = view
-        self.state = JoinState(folder, child_key, parent_key, view.foreign_key)
-        self.retention = retention
-        self._sweeps = folder / "sweeps"
+    view: JoinView
+    work: Location
+    retention: timedelta = timedelta(0)
 
-    def start_from(self, child: ChangeLog, parent: ChangeLog) -> None:
-        """Take two logs as the state of version 0, without emitting anything for them."""
-        self._advance(0, child, parent, lambda children, parents: None)
+    def __post_init__(self):
+        if self.retention < timedelta(0):
+            raise ValueError("the retention must not be negative")
 
-    def apply[T](
-        self,
-        version: int,
-        child: ChangeLog,
-        parent: ChangeLog,
-        deliver: Callable[[Changes], T],
-        step: str | None = None,
-    ) -> T:
-        """Apply one batch, hand the view's changes to ``deliver`` and return what it returns.
+    def stream(self, child: ChangeLog, parent: ChangeLog, step: str = "position") -> DataFrame:
+        """What two streaming logs do to each pair. Pass every micro-batch of it to ``changes``.
 
-        With ``step``, a SQL expression over the records, only the net change per step is emitted.
-        If records have a clock, those of one step must share it.
+        ``step`` is a SQL expression over the records. Only the net change per step is emitted, and
+        none for a null step. If records have a clock, those of one step must share it.
         """
-
-        def emit(*sides: WorkingSet) -> T:
-            timelines = run_together(self.state.spark, *[partial(s.timeline, step) for s in sides])
-            steps = without_forgotten(pair_steps(*timelines, self.view.foreign_key), self.retention)
-            return deliver(batch_changes(self.view.render(steps), self.view.key))
-
-        return self._advance(version, child, parent, emit)
-
-    def apply_net[T](
-        self, version: int, child: ChangeLog, parent: ChangeLog, deliver: Callable[[Changes], T]
-    ) -> T:
-        """Like ``apply``, with only the batch's net changes, positioned at ``version``."""
-        if self.retention:
-            raise ValueError("rows expire between records, so a retention needs apply()")
-
-        def emit(children: WorkingSet, parents: WorkingSet) -> T:
-            ends = children.ends(), parents.ends()
-            steps = net_pair_steps(*ends, self.view.foreign_key, parent.key)
-            rendered = self.view.render(steps).withColumn("position", F.lit(version))
-            return deliver(Changes.of(rendered, self.view.key))
-
-        return self._advance(version, child, parent, emit)
-
-    def _advance[T](
-        self,
-        version: int,
-        child: ChangeLog,
-        parent: ChangeLog,
-        use: Callable[[WorkingSet, WorkingSet], T],
-    ) -> T:
-        if self.retention:
-            self._free_idle_rows(version, child, parent)
-        return self.state.advance(version, *self.view.filtered(child, parent), use)
-
-    def _free_idle_rows(self, version: int, child: ChangeLog, parent: ChangeLog) -> None:
-        """Once per retention time, drop the stored rows that no record can see any more."""
-        if self.state.last_version(before=version) is None:
-            return
-        clocks = child.records.select(CLOCK).union(parent.records.select(CLOCK))
-        (now,) = clocks.select(F.min(CLOCK)).first()
-        idle = micros(self.retention)
-        if now is None or any(now - int(sweep.name) < idle for sweep in self._sweeps.entries()):
-            return
-        self.state.sweep(version, keep=f"{CLOCK} >= {now - idle}")
-        (self._sweeps / str(now)).make_folder()
+        # The state is laid out by the salts, so a query keeps the number that it started with.
+        salts = pinned(self.work / "join.json", {"salts": JOIN_SALTS.of(self.work.spark)})["salts"]
+        logs, foreign_key = self.view.filtered(child, parent), self.view.foreign_key
+        if not self.retention:
+            return Changes.of(self.view.render(pair_steps(*logs, foreign_key, salts, step))).frame
+        clocked = {"row": row_with_clock()}
+        logs = [replace(log, records=log.records.withColumns(clocked)) for log in logs]
+        timed = f"IF({step} IS NULL, NULL, struct({step} AS at, {CLOCK}))"
+        steps = pair_steps(*logs, foreign_key, salts, timed, self.retention)
+        rendered = self.view.render(without_forgotten(steps, self.retention))
+        return Changes.of(rendered.withColumn("position", F.col("position.at"))).frame
+
+    def changes(self, batch: DataFrame) -> Changes:
+        """The changes of the view in one micro-batch of ``stream``."""
+        return self.view.changes_from(batch)

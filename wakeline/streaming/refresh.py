@@ -1,21 +1,26 @@
-"""A stored view that scheduled batch runs keep current."""
+"""A stored view that scheduled runs keep current."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.changelog import ChangeLog, Changes
+from wakeline.operators.changelog import ChangeLog
 from wakeline.operators.join import JoinView
 from wakeline.sinks.keyed_table import KeyedTable
-from wakeline.storage import Location, pinned, scratch_scope
+from wakeline.storage import Location, pinned
+from wakeline.streaming.intake import Intake
 from wakeline.streaming.join import IncrementalJoin
 
 
 class RefreshedView:
     """Each run reads only the records beyond the position that is saved with the table.
 
-    The logs need integer positions. ``last_run`` in the table tells which run last wrote a row.
+    A run is one micro-batch of the streaming join, so it looks up only the keys that changed in
+    the state that earlier runs left. The logs need integer positions. ``last_run`` in the table
+    tells which run last wrote a row.
     """
 
     def __init__(
@@ -26,40 +31,55 @@ class RefreshedView:
         key: Sequence[str],
         work: Location,
     ):
-        self.child = child
-        self.parent = parent
+        self.logs = {"child": child, "parent": parent}
         self.work = work
         self.table = KeyedTable(work / "view", key)
-        self.join = IncrementalJoin(view, child.key, parent.key, work / "state")
+        self.join = IncrementalJoin(view, work)
 
     def completed_runs(self) -> int:
-        """A run counts once both the table and the join's state have it."""
-        return min(self.table.last_version() or 0, self.join.state.last_version() or 0)
+        return self.table.last_version() or 0
 
     def reached(self) -> int | None:
-        return self.table.note(before=self.completed_runs() + 1).get("position")
+        return self.table.note().get("through")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def refresh(self, through: int | None = None) -> None:
-        """Apply the records up to and including a position, by default all that there are."""
-        if through is None:
-            positions = self.child.records.select("position").union(
-                self.parent.records.select("position")
-            )
-            through = positions.select(F.max("position")).first()[0] or 0
-        while (reached := self.reached()) is None or reached < through:
-            run = self.completed_runs() + 1
-            # A stopped run may have saved a part, so its repeat must cover the same range.
-            end = pinned(self.work / "runs" / f"{run:08d}.json", {"through": through})["through"]
-            with scratch_scope(self.work.spark):
-                self._run(run, reached, end)
+    def newest_position(self) -> int:
+        child, parent = (log.records.select("position") for log in self.logs.values())
+        return child.union(parent).select(F.max("position")).first()[0] or 0
 
-    def _run(self, run: int, after: int | None, through: int) -> None:
-        def store(changes: Changes) -> None:
-            upserts = changes.upsert().withColumnRenamed("position", "last_run")
-            self.table.merge(run, upserts, note={"position": through})
+    def refresh(self, schedule: Iterable[int] | None = None) -> None:
+        """Make one run up to and including each position not yet reached; by default to the end."""
+        intake = Intake(self.work, order=(), limit=math.inf)
+        stream = intake.records(self._new_records(run=0, through=0).schema)
+        logs = [
+            replace(log, records=stream.where(f"{side} IS NOT NULL").select(f"{side}.*", "_run"))
+            for side, log in self.logs.items()
+        ]
+        with intake.feeding(self.join.stream(*logs, step="_run"), self._store) as query:
+            intake.hand_over(query)
+            for through in [self.newest_position()] if schedule is None else schedule:
+                while (reached := self.reached()) is None or reached < through:
+                    run = self.completed_runs() + 1
+                    intake.offer(run, self._new_records(run, self._plan(run, through)["through"]))
+                    if not intake.hand_over(query):
+                        return
 
+    def _plan(self, run: int, through: int | None = None) -> dict:
+        """A stopped run may have queued its records, so its repeat must cover the same range."""
+        return pinned(self.work / "runs" / f"{run:08d}.json", {"through": through})
+
+    def _new_records(self, run: int, through: int) -> DataFrame:
+        """Each key's last record of a run, so that a busy key folds before it is shuffled."""
+        after = self.reached()
         new = f"position <= {through}" + ("" if after is None else f" AND position > {after}")
-        self.join.apply_net(run, self.child.part(new), self.parent.part(new), store)
+        child, parent = (
+            log.part(new).compacted().records.selectExpr(f"struct(*) AS {side}", f"{run} AS _run")
+            for side, log in self.logs.items()
+        )
+        return child.unionByName(parent, allowMissingColumns=True)
+
+    def _store(self, batch_id: int, batch: DataFrame) -> None:
+        upserts = self.join.changes(batch).upsert().withColumnRenamed("position", "last_run")
+        self.table.merge(batch_id + 1, upserts, note=self._plan(batch_id + 1))

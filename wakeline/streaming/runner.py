@@ -1,21 +1,33 @@
 """Running a streaming query whose micro-batches are handled by batch code."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from enum import StrEnum
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.session import configured
+from wakeline.settings import STATE_PARTITIONS
 from wakeline.storage import Location, materialize, scratch_scope
 
-# State that never expires must not live on the heap.
-_STATE_STORE_DEFAULTS = {
+Handler = Callable[[int, DataFrame], object]
+
+_QUERY_DEFAULTS = {
+    # State that never expires must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Expiry emits nothing, so it can wait for the next micro-batch that has records.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Spark gives a new Python process ten seconds to report, which a busy machine can miss.
+_SLOW_START = "Python worker failed to connect back"
+_MAX_RESTARTS = 3
+
 
 class Until(StrEnum):
     """How long a run lasts. However it ends, the next run resumes from the checkpoint."""
@@ -25,59 +37,80 @@ class Until(StrEnum):
     ONE_BATCH = "one-batch"
 
 
-_TRIGGERS = {
-    Until.STOPPED: {"processingTime": "1 second"},
-    Until.DRAINED: {"availableNow": True},
-    # The first batch starts at once and the second never, which leaves a clean moment to stop.
-    Until.ONE_BATCH: {"processingTime": "36500 days"},
-}
+class RunningQuery:
+    """Within a ``with`` block, calls ``handle(batch_id, batch)`` for each micro-batch of a stream.
+
+    Each batch is stored once before it is handled, so the handler may read it many times or not
+    at all; one that reads it exactly once needs no such ``store``. Progress is saved in ``work``.
+    After a crash the last batch comes again under the same id; the handler must then do no harm.
+    """
 
+    def __init__(
+        self,
+        stream: DataFrame,
+        handle: Handler,
+        work: Location,
+        output_mode: str = "append",
+        store: bool = True,
+        **trigger: object,
+    ):
+        self._spark = spark = work.spark
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(spark):
+                # The batch's own session may have adaptive execution, and so skew handling, off.
+                handle(batch_id, materialize(batch, session=spark) if store else batch)
+
+        self._writer = (
+            stream.writeStream.foreachBatch(on_batch)
+            .outputMode(output_mode)
+            .option("checkpointLocation", (work / "checkpoint").path)
+            .trigger(**trigger)
+        )
 
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    def __enter__(self) -> Self:
+        self._start()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.query.stop()
+
+    def catch_up(self) -> bool:
+        """Wait until all input that is there has been handled. False if the query was stopped."""
+        self._patiently(StreamingQuery.processAllAvailable)
+        return self.query.isActive
+
+    def has_ended(self, within_seconds: float | None = None) -> bool:
+        """Wait for the query to end, by default for as long as that takes."""
+        return self._patiently(lambda query: query.awaitTermination(within_seconds)) is not False
+
+    def _start(self) -> None:
+        conf = self._spark.conf
+        wanted = {key: value for key, value in _QUERY_DEFAULTS.items() if not conf.get(key, None)}
+        if partitions := STATE_PARTITIONS.of(self._spark):
+            wanted["spark.sql.shuffle.partitions"] = partitions
+        with configured(self._spark, wanted):
+            self.query = self._writer.start()
+
+    def _patiently[T](self, wait: Callable[[StreamingQuery], T]) -> T:
+        for _ in range(_MAX_RESTARTS):
+            try:
+                return wait(self.query)
+            except StreamingQueryException as error:
+                if _SLOW_START not in str(error):
+                    raise
+                self.query.stop()
+                self._start()
+        return wait(self.query)
 
 
 def run_batches(
     stream: DataFrame,
-    handle: Callable[[int, DataFrame], object],
+    handle: Handler,
     work: Location,
-    until: Until = Until.DRAINED,
     output_mode: str = "append",
+    store: bool = True,
 ) -> None:
-    """Call ``handle(batch_id, batch)`` for each micro-batch, with progress saved in ``work``.
-
-    Each batch is stored once before it is handled, so the handler may read it many times and
-    Spark knows its size. After a crash the last batch comes again under the same id; the handler
-    must then do no harm.
-    """
-    spark, until = work.spark, Until(until)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
-            # The batch's own session may have adaptive execution, and so skew handling, turned off.
-            handle(batch_id, materialize(batch, session=spark))
-
-    with _session_defaults(spark, _STATE_STORE_DEFAULTS):
-        query = (
-            stream.writeStream.foreachBatch(on_batch)
-            .outputMode(output_mode)
-            .option("checkpointLocation", (work / "checkpoint").path)
-            .trigger(**_TRIGGERS[until])
-            .start()
-        )
-    try:
-        if until is Until.ONE_BATCH:
-            while query.lastProgress is None and not query.awaitTermination(0.1):
-                continue
-        else:
-            query.awaitTermination()
-    finally:
-        query.stop()
+    """Handle the micro-batches of all the input that is there now."""
+    with RunningQuery(stream, handle, work, output_mode, store, availableNow=True) as query:
+        query.has_ended()

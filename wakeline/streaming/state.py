@@ -1,130 +1,123 @@
-"""The latest record of every key of a log, remembered from one batch to the next."""
+"""The changelog operators that need memory, over streams.
 
+Each is a ``transformWithState`` stage, so a micro-batch reads and writes only the keys that it
+touches, however large the state has grown. The records of a key are ordered within a micro-batch;
+one that comes in a later micro-batch than a higher position of its key is ignored.
+"""
+
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from wakeline.operators.changelog import ChangeLog, Changes
-from wakeline.operators.expiry import CLOCK, row_with_clock
-from wakeline.operators.skew import salted_join
-from wakeline.sinks.keyed_table import KeyedTable
-from wakeline.storage import Location, materialize
-
-
-@dataclass(frozen=True)
-class WorkingSet:
-    """A batch, and one row in ``keys`` for each key that it touches or bears on.
-
-    ``was`` is the key's remembered record, and ``now`` the batch's newest one if that lies beyond
-    it; either may be null. ``records`` counts the key's records in the batch, and ``has_stale``
-    tells whether any of them lies at or below the remembered position.
+from pyspark.sql.streaming import StatefulProcessor
+
+from wakeline.functions.encoding import from_text, sort_text, to_text
+from wakeline.operators.changelog import ChangeLog
+from wakeline.operators.expiry import CLOCK
+from wakeline.streaming.processors import (
+    PAIR_STEP,
+    TRANSITION,
+    LatestRecord,
+    ParentWithChildren,
+    SeenValues,
+)
+
+
+def transitions(log: ChangeLog) -> DataFrame:
+    """Each record that changes its key's row: its ``position``, ``before`` and ``after``."""
+    changed = _latest(_as_text(log, "log", "position", F.lit(None)), timedelta(0))
+    position, row = (log.records.schema[name].dataType for name in ("position", "row"))
+    return changed.select(
+        from_text("position", position), from_text("before", row), from_text("after", row)
+    )
+
+
+def pair_steps(
+    child: ChangeLog,
+    parent: ChangeLog,
+    foreign_key: Sequence[str],
+    salts: int,
+    step: str = "position",
+    retention: timedelta = timedelta(0),
+) -> DataFrame:
+    """The ``position`` and the four rows of ``operators.join.pair_steps``, for two streams.
+
+    A first stage, by primary key, recovers each record's previous row. A second pairs the sides by
+    foreign key. It spreads the children of every parent over ``salts`` groups, each with a copy of
+    the parent, so that no task gets all children of a busy one.
+
+    ``step`` is a SQL expression over the records that never falls as their position rises. Only
+    the net change per step is emitted, positioned at the step; nothing is for a null step. With a
+    ``retention``, the state of a row is freed once the ``clock`` has moved on by that much.
     """
-
-    batch: ChangeLog
-    keys: DataFrame
-
-    def stored(self) -> "WorkingSet":
-        return replace(self, keys=materialize(self.keys))
-
-    def moved(self) -> DataFrame:
-        """The records that rule their key from this batch on."""
-        return self.keys.where("now IS NOT NULL").select(*self.batch.key, "now.*")
-
-    def ends(self) -> DataFrame:
-        """Each key with its row ``before`` and ``after`` the whole batch."""
-        after = "IF(now IS NULL, was.row, now.row) AS after"
-        return self.keys.selectExpr(*self.batch.key, "was.row AS before", after)
-
-    def timeline(self, step: str | None = None) -> ChangeLog:
-        """A log for the batch operators in which all that is remembered precedes the batch.
-
-        Positions become structs: ``at`` is null for a remembered record and otherwise the record's
-        position, or its ``step`` if one is given. If records have a clock, positions and rows get
-        it as a last field.
-        """
-        key, fresh = self.batch.key, self._fresh()
-        if CLOCK in fresh.records.columns:
-            place = f"struct({step or 'position'} AS at, {CLOCK})"
-            start = f"struct(NULL AS at, NULL AS {CLOCK})"
-            row = row_with_clock()
-        else:
-            place, start, row = f"struct({step or 'position'} AS at)", "struct(NULL AS at)", "row"
-        if step:
-            placed = fresh.coarsened(place).settled().records
-        else:
-            placed = fresh.records.withColumn("position", F.expr(place))
-        remembered = self.keys.where("was.row IS NOT NULL").select(*key, "was.*")
-        records = placed.select(*key, "position", row).union(
-            remembered.select(*key, F.expr(start), row)
-        )
-        return ChangeLog(records, key, fresh.most_per_key + 1)
-
-    def _fresh(self) -> ChangeLog:
-        """The batch without the records that their key has already got beyond."""
-        key, records = self.batch.key, self.batch.records
-        most, any_stale = self.keys.selectExpr("max(records)", "bool_or(has_stale)").first()
-        if any_stale:
-            applied = self.keys.where("has_stale").selectExpr(*key, "was.position AS _at")
-            records = salted_join(records, applied, key, ["position"], "anti", "position <= _at")
-        return ChangeLog(records, key, most or 0)
-
-
-def batch_changes(transitions: DataFrame, key: Sequence[str]) -> Changes:
-    """Of the transitions along a timeline, the changes that the batch itself makes."""
-    fresh = transitions.where("position.at IS NOT NULL")
-    return Changes.of(fresh.withColumn("position", F.expr("position.at")), key)
-
-
-class LatestRecords:
-    """Keyed state in a stored table. Deletes are remembered too, so no late record undoes one."""
-
-    def __init__(self, folder: Location, key: Sequence[str]):
-        self.table = KeyedTable(folder, key)
-
-    def admit(
-        self,
-        version: int,
-        batch: ChangeLog,
-        wanted: DataFrame | None = None,
-        also: DataFrame | None = None,
-    ) -> WorkingSet:
-        """Set a batch beside what is remembered. A busy key folds before the one shuffle.
-
-        ``wanted`` holds further keys to fetch, and ``also`` remembered records from elsewhere.
-        """
-        clock = f", {CLOCK}" if CLOCK in batch.records.columns else ""
-        columns = [*batch.key, f"struct(position, row{clock}) AS record"]
-        records = batch.records.selectExpr(*columns, "true AS fresh")
-        if self.table.last_version(before=version) is not None:
-            keys = batch.records.select(*batch.key)
-            keys = keys if wanted is None else keys.union(wanted)
-            known = self.table.lookup_history(keys, before=version)
-            known = known if also is None else known.unionByName(also)
-            records = records.union(known.selectExpr(*columns, "false"))
-        per_key = records.groupBy(*batch.key).agg(
-            F.expr("max_by(record, record.position) FILTER (WHERE NOT fresh) AS was"),
-            F.expr("max_by(record, record.position) FILTER (WHERE fresh) AS newest"),
-            F.expr("min(record.position) FILTER (WHERE fresh) AS oldest"),
-            F.expr("count_if(fresh) AS records"),
-        )
-        compared = per_key.selectExpr(
-            *batch.key,
-            "was",
-            "IF(newest.position <= was.position, NULL, newest) AS now",
-            "records",
-            "coalesce(oldest <= was.position, false) AS has_stale",
-        )
-        return WorkingSet(batch, compared)
-
-    def remember(self, version: int, working: WorkingSet) -> None:
-        self.table.commit(version, working.moved())
-
-    def absorb(self, version: int, batch: ChangeLog) -> None:
-        """Merge a batch in, whatever order it arrives in."""
-        self.remember(version, self.admit(version, batch))
-
-    def current(self) -> DataFrame:
-        """The live rows, each with the position that wrote it."""
-        return self.table.read().where("row IS NOT NULL").select("position", "row.*")
+    key_types = [parent.records.schema[name].dataType for name in parent.key]
+    parts = [F.col("row")[name].cast(to) for name, to in zip(foreign_key, key_types, strict=True)]
+    is_set = F.expr(" AND ".join(f"row.`{name}` IS NOT NULL" for name in foreign_key))
+    children = _as_text(child, "child", step, F.when(is_set, _key_text(parts)))
+    changed = _latest(children.union(_as_text(parent, "parent", step, F.lit(None))), retention)
+
+    def route(ref: str, salt: str, before: str = "before", after: str = "after") -> str:
+        return f"struct({ref} AS ref, {salt} AS salt, {before} AS before, {after} AS after)"
+
+    own = f"pmod(hash(key), {salts})"
+    routes = f"""CASE
+        WHEN side = 'parent' THEN transform(sequence(0, {salts - 1}), n -> {route("key", "n")})
+        WHEN old_ref = new_ref THEN array({route("new_ref", own)})
+        ELSE array({route("old_ref", own, after="NULL")}, {route("new_ref", own, before="NULL")})
+        END"""
+    routed = changed.selectExpr("side", "key", "step", "position", f"inline({routes})")
+    steps = _stage(routed.dropna(subset="ref"), ["ref", "salt"], ParentWithChildren(), PAIR_STEP)
+
+    rows = [log.records.schema["row"].dataType for log in (child, child, parent, parent)]
+    types = [child.records.selectExpr(step).schema[0].dataType, *rows]
+    return steps.select(*map(from_text, PAIR_STEP, types))
+
+
+def seen_values(additions: DataFrame, key: str, value: str, number: str) -> DataFrame:
+    """For each ``key`` that a micro-batch touches: its ``values`` so far and its ``last`` number.
+
+    Keys and values are text. Values are listed by the lowest number that each came with, so the
+    order of arrival does not matter.
+    """
+    rows = additions.selectExpr(f"{key} AS key", f"{value} AS value", f"{number} AS number")
+    schema = "key STRING, values ARRAY<STRING>, last BIGINT"
+    return rows.groupBy("key").transformWithState(SeenValues(), schema, "Append", "None")
+
+
+def _key_text(parts: Sequence[Column]) -> Column:
+    return to_text(F.struct(*(part.alias(str(at)) for at, part in enumerate(parts))))
+
+
+def _as_text(log: ChangeLog, side: str, step: str, ref: Column) -> DataFrame:
+    records = log.records.withColumn("_step", F.expr(step))
+    return records.select(
+        F.lit(side).alias("side"),
+        _key_text([records[name] for name in log.key]).alias("key"),
+        sort_text("position", records.schema["position"].dataType).alias("order"),
+        sort_text("_step", records.schema["_step"].dataType).alias("step"),
+        to_text(F.col("_step")).alias("position"),
+        to_text(F.col("row")).alias("row"),
+        ref.cast("string").alias("ref"),
+        (F.col(CLOCK) if CLOCK in records.columns else F.lit(None).cast("bigint")).alias(CLOCK),
+    )
+
+
+def _latest(records: DataFrame, retention: timedelta) -> DataFrame:
+    if not retention:
+        return _stage(records, ["side", "key"], LatestRecord(expire=False), TRANSITION)
+    delay = f"{math.ceil(retention / timedelta(milliseconds=1))} milliseconds"
+    timed = records.withColumn("written", F.timestamp_micros(CLOCK)).withWatermark("written", delay)
+    return _stage(timed, ["side", "key"], LatestRecord(expire=True), TRANSITION, "EventTime")
+
+
+def _stage(
+    rows: DataFrame,
+    key: Sequence[str],
+    processor: StatefulProcessor,
+    output: Sequence[str],
+    time_mode: str = "None",
+) -> DataFrame:
+    schema = ", ".join(f"{name} STRING" for name in output)
+    return rows.groupBy(*key).transformWithState(processor, schema, "Append", time_mode)

@@ -6,24 +6,37 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from wakeline.session import build_session
-from wakeline.sinks.producer import produce
+from wakeline.sinks.producer import forward, produce_by_path
 from wakeline.sinks.topics import describe_records, write_dump
 from wakeline.sources.keyed_text import KeyedText, read_text_folder
-from wakeline.sources.topics import read_topics
+from wakeline.sources.topics import broker_servers, read_topics
 from wakeline.storage import Location
 
 
 def _produce(spark: SparkSession, options: argparse.Namespace) -> None:
     text = KeyedText(options.key_delimiter, options.record_delimiter)
     files = read_text_folder(spark, options.files, options.topic)
-    produce(files, Location(spark, options.sink), text)
+    servers = broker_servers(options.sink)
+    if servers and not options.journal:
+        raise SystemExit("sending to a broker needs --journal, to remember which files were sent")
+    folder = Location(spark, options.journal if servers else options.sink)
+    produce_by_path(files, folder, text)
+    if servers:
+        forward(folder, servers, dict(options.broker_settings))
 
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
-    records = read_topics(spark, options.source, [options.topic])
+    records = read_topics(spark, options.source, [options.topic], dict(options.broker_settings))
     write_dump(describe_records(records), Location(spark, options.dump))
 
 
+def _broker_setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator or not name.startswith("kafka."):
+        raise argparse.ArgumentTypeError("write a broker setting as kafka.NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline.topic_tool")
     commands = parser.add_subparsers(required=True)
@@ -32,7 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     sender.set_defaults(run=_produce)
     sender.add_argument("--topic", required=True)
     sender.add_argument("--files", required=True, help="folder of text files, sent oldest first")
-    sender.add_argument("--sink", required=True, help="folder of keyed records")
+    sender.add_argument("--sink", required=True, help="kafka://servers or a folder")
+    sender.add_argument("--journal", help="folder that keeps what was sent to a broker")
     sender.add_argument("--key-delimiter", default=KeyedText.key_delimiter)
     sender.add_argument("--record-delimiter", default=KeyedText.record_delimiter)
 
@@ -41,6 +55,15 @@ def _parser() -> argparse.ArgumentParser:
     reader.add_argument("--topic", required=True)
     reader.add_argument("--source", required=True, help="kafka://servers or a folder")
     reader.add_argument("--dump", required=True, help="folder that gets the text")
+    for command in (sender, reader):
+        command.add_argument(
+            "--broker-setting",
+            dest="broker_settings",
+            type=_broker_setting,
+            action="append",
+            default=[],
+            metavar="kafka.NAME=VALUE",
+        )
     return parser
 
 
