@@ -28,10 +28,8 @@ def plain_profile(text):
         return np.roll(1.0 - 2 * np.unpackbits(bits), 8 * place)
 
     words = [f" {word} " for word in re.findall(r"[^\W\d]+", text.lower())]
-    counts = Counter(word[at : at + 3] for word in words for at in range(len(word) - 2))
-    total = sum(
-        count**0.5 * letter(a, 2) * letter(b, 1) * letter(c, 0) for (a, b, c), count in counts.items()
-    )
+    counts = Counter(word[at : at + 3] for word in words for at in range(len(word) - 2)).items()
+    total = sum(n**0.5 * letter(a, 2) * letter(b, 1) * letter(c, 0) for (a, b, c), n in counts)
     return total / np.linalg.norm(total)
 
 

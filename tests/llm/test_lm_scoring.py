@@ -18,7 +18,7 @@ def plain_losses(rows, target_ids, settings):
     texts = [(doc_id in target_ids, tokens_of(text)) for doc_id, text in rows]
     spread = Counter(word for is_target, words in texts if is_target for word in set(words))
     known = {word for word, count in spread.items() if count >= settings.min_target_documents}
-    rings = [[word if word in known else "<unk>" for word in words] + ["</s>"] for _, words in texts]
+    rings = [[one if one in known else "<unk>" for one in words] + ["</s>"] for _, words in texts]
 
     def gram(ring, end, size):
         return tuple(ring[at % len(ring)] for at in range(end - size + 1, end + 1))

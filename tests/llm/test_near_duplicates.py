@@ -27,7 +27,7 @@ def plain_classes(rows):
     def weight(shingle, count):
         return (1 + math.log(count)) * (1 + math.log((1 + len(counts)) / (1 + spread[shingle])))
 
-    sets = {text: Counter({s: weight(s, n) for s, n in own.items()}) for text, own in counts.items()}
+    sets = {text: Counter({s: weight(s, own[s]) for s in own}) for text, own in counts.items()}
     totals = {text: weights.total() for text, weights in sets.items()}
     groups = {text: {text} for text in sets}
     for one, other in combinations(sorted(sets, key=len), 2):

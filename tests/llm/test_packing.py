@@ -62,9 +62,9 @@ def test_the_plan_fills_bins_as_placing_one_piece_at_a_time_does(capacity):
         runs = plan_best_fit(Counter(lengths), capacity)
         ends = [*(run.first_rank for run in runs), size][1:]
         placements = [
-            (run.first_bin + n // run.per_bin, run.offset + n % run.per_bin * run.length, run.length)
-            for run, end in zip(runs, ends, strict=True)
-            for n in range(end - run.first_rank)
+            (first_bin + n // per_bin, offset + n % per_bin * length, length)
+            for (first, first_bin, per_bin, offset, length), end in zip(runs, ends, strict=True)
+            for n in range(end - first)
         ]
         assert gapless_fills(placements) == plain_fills(lengths, capacity)
 

@@ -53,7 +53,8 @@ def test_the_model_recovers_accuracies_and_beats_the_majority(spark):
 
 
 def test_one_failed_rule_does_not_condemn_a_document(spark):
-    good = [(n, prose(n, 150)) for n in range(60)] + [(60, prose(60, 150).replace(".\n", "\n")[:-1])]
+    good = [(n, prose(n, 150)) for n in range(60)]
+    good.append((60, prose(60, 150).replace(".\n", "\n")[:-1]))
     junk = [(100 + n, prose(n, 150).upper().replace(" ", "!! ")) for n in range(6)]
     junk += [(200 + n, prose(n, 150).replace(" ", "### ")) for n in range(6)]
     judged = judge_quality(documents(spark, good + junk + ODD_ROWS))[0].collect()
@@ -71,5 +72,6 @@ def test_an_empty_table(spark):
 def test_the_sample_documents_and_their_unseen_labels(spark, sample_dir, sample_texts):
     result = filter_by_quality(spark, sample_dir)
     assert bag(result, *COUNTS) == Counter(plain_counts(*row) for row in sample_texts)
-    labelled = result.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    labelled = result.where("NOT base_failed").join(labels, "doc_id")
     assert labelled.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.98
