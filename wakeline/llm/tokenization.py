@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids."""
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -14,12 +15,17 @@ from tokenizers import Tokenizer
 from wakeline.llm.arrays import binary_array, bounds_of, owners_of, ranges, text_chunks
 from wakeline.llm.corpus import spread, texts_of
 
-_CHUNK_BYTES = 6 << 20
-_MAX_REMEMBERED_BYTES = 48 << 20
+_CHUNK_BYTES = 5 << 20
+_MAX_REMEMBERED_BYTES = 32 << 20
 _IDS = pa.list_(pa.uint32())
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, token_ids BINARY"
 _PROBE = " It's  12,5\tmal\r\n\nschöner: x ' s\x0b(y)\x0c z "
 
+# Latin letters, which no Unicode form joins with their neighbours, and the commonest marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x7F), *range(0xC0, 0x100)])))
+_MARKS = ".,"
+_SIMPLE_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
+
 
 class _Encoder:
     """A tokenizer that encodes each distinct word once, if white space means nothing to it.
@@ -42,6 +48,21 @@ class _Encoder:
         spans_space = any(token.content.split() != [token.content] for token in added)
         return whole.flatten() == apart.flatten() and not spans_space
 
+    @cached_property
+    def _spelling(self) -> dict[int, str] | None:
+        """How the tokenizer writes each letter for its model, if that is all it does to a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return None
+        spelling = {}
+        for letter in _LETTERS:
+            parts = splitter.pre_tokenize_str(normalizer.normalize_str(letter))
+            spelling[ord(letter)] = "".join(text for text, _ in parts)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        trials = pa.array([*_LETTERS, _LETTERS, _LETTERS[::-1], "Word.", "word,", *added])
+        trials = trials.filter(pc.match_substring_regex(trials, _SIMPLE_WORD))
+        return spelling if self._by_model(trials, spelling) == self._plainly(trials) else None
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
         if not self._ignores_space:
@@ -59,12 +80,30 @@ class _Encoder:
         is_new = np.ones(len(words), bool)
         is_new[known] = False
         new = {"words": words.filter(is_new)}
-        new["ids"] = self._plainly(new["words"])
+        new["ids"] = self._of_new_words(new["words"])
         ids = pa.concat_arrays([self._memory["ids"].filter(places.is_valid()), new["ids"]])
         if sum(held.nbytes for held in self._memory.values()) < _MAX_REMEMBERED_BYTES:
             self._memory.update({n: pa.concat_arrays([self._memory[n], new[n]]) for n in new})
         return ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
 
+    def _of_new_words(self, words: pa.Array) -> pa.Array:
+        """A simple word goes straight to the tokenizer's model, which takes a third of the time."""
+        if self._spelling is None:
+            return self._plainly(words)
+        simple = pc.match_substring_regex(words, _SIMPLE_WORD).to_numpy(zero_copy_only=False)
+        direct = self._by_model(words.filter(simple), self._spelling)
+        ids = pa.concat_arrays([direct, self._plainly(words.filter(~simple))])
+        return ids.take(np.where(simple, simple.cumsum(), len(direct) + (~simple).cumsum()) - 1)
+
+    def _by_model(self, words: pa.Array, spelling: dict[int, str]) -> pa.Array:
+        tokenize, ids, ends = self._tokenizer.model.tokenize, array("I"), array("i", [0])
+        marks = {mark: tokenize(mark) for mark in _MARKS}
+        for word in words.to_numpy(zero_copy_only=False):
+            tokens = tokenize(word.rstrip(_MARKS).translate(spelling)) + marks.get(word[-1], [])
+            ids.extend([token.id for token in tokens])
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+
     def _plainly(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], _IDS)]
         for chunk in text_chunks(pa.record_batch({"text": texts})):
