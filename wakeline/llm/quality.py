@@ -19,7 +19,8 @@ _SYMBOL = r"[#*$%&|<>]"
 _CLOSING = r"""["')\p{Pf}]?+"""
 _PROSE_WORD = r"""["'(\p{Pi}]?+\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+""" + _CLOSING + r"[.,;:!?]?+(?!\S)"
 _ODD_WORD = rf"(?<!\S)(?!{_PROSE_WORD})\S"
-_SENTENCE_END = r"[.!?。](?<=[\p{L}\p{N}].)" + _CLOSING + r"(?!\S)"
+_FINISHED_LINE = r"[\p{L}\p{N}][.!?。]" + _CLOSING + r"\s*\z"
+_WINDOW = rf"\G(?=({' '.join(['[^ ]+'] * _WINDOW_WORDS)}))[^ ]+ "
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ RULES = (
     Rule("length", "n_words < 10"),
     Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
     Rule("symbols", "n_symbols > 0.1 * n_words"),
-    Rule("capitals", "n_capitals > 0.5 * n_words"),
+    Rule("capitals", "n_shouted_lines > 0.3 * n_lines"),
     Rule("duplicate_lines", "n_dup_lines > 0.3 * n_lines"),
     Rule("repeats", "n_repeat_words > 0.2 * n_words"),
     Rule("vocabulary", "n_distinct_words < 2 * sqrt(n_words)"),
@@ -55,24 +56,29 @@ def quality_signals(docs: DataFrame) -> DataFrame:
     Words are runs of anything but ASCII white space, and lines count only if they have a word.
     ``n_dup_lines`` equal an earlier line. ``n_repeat_words`` lie in a five-word window that the
     text has twice or more. ``n_odd_words`` are not spelt and punctuated as in prose, and
-    ``n_capitals`` counts runs of capital letters.
+    ``n_shouted_lines`` have capital letters but no small ones.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
     parts = (
         spread(texts_of(docs))
         .withColumn("words", computed_once(F.regexp_extract_all("text", F.lit(_WORD), 0)))
         .withColumn("lines", computed_once(lines))
+        .withColumn("spaced", computed_once(F.concat_ws(" ", "words")))
+        .withColumn("windows", computed_once(F.regexp_extract_all("spaced", F.lit(_WINDOW), 1)))
     )
+    finished = F.size(F.filter("lines", lambda line: F.right(line, F.lit(8)).rlike(_FINISHED_LINE)))
+    shouted = F.filter("lines", lambda line: ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}"))
+    stops_within_lines = F.expr("octet_length(text) - octet_length(replace(text, '. ', '.'))")
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.length(F.concat_ws("", "words")),
+        "word_chars": F.expr("length(spaced) - greatest(size(words) - 1, 0)"),
         "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(),
         "n_lines": F.size("lines"),
-        "n_finished_lines": F.regexp_count("text", F.lit(rf"{_SENTENCE_END}[^\S\n]*+(?:\n|\z)")),
-        "n_sentences": F.regexp_count("text", F.lit(_SENTENCE_END)),
-        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}+")),
+        "n_finished_lines": finished,
+        "n_shouted_lines": F.size(shouted),
+        "n_sentences": finished + stops_within_lines,
         "n_odd_words": F.regexp_count("text", F.lit(_ODD_WORD)),
         "n_distinct_words": F.size(F.array_distinct("words")),
     }
@@ -80,24 +86,18 @@ def quality_signals(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words() -> Column:
-    """The number of ``words`` in repeated windows.
+    """The number of words in repeated ``windows``.
 
-    Sorting puts equal windows side by side. Most texts are spared that: if no two windows hash
-    alike, no two are equal. ``transform(array(x), name -> ...)[0]`` computes ``x`` only once.
+    Sorting puts equal windows side by side. Most texts are spared that, as they have no two alike.
+    ``transform(array(x), name -> ...)[0]`` computes ``x`` only once.
     """
     width = _WINDOW_WORDS
-    starts = f"sequence(0, size(words) - {width})"
-    window = ", ".join(f"words[at + {step}]" for step in range(width))
-    hashes = f"transform({starts}, at -> xxhash64({window}))"
-    windows = f"sort_array(transform({starts}, at -> struct(concat_ws(' ', {window}) AS key, at)))"
+    windows = "sort_array(transform(windows, (key, at) -> struct(key, at)))"
     repeated = f"""transform(array({windows}), ordered -> sort_array(filter(ordered, (one, i) ->
         one.key = get(ordered, i - 1).key OR one.key = get(ordered, i + 1).key).at))"""
     covered = f"""transform({repeated}, found -> aggregate(
         transform(found, (at, i) -> least({width}, get(found, i + 1) - at)), 0, (a, b) -> a + b))"""
-    return F.expr(f"""CASE
-        WHEN size(words) <= {width} THEN 0
-        WHEN size(array_distinct({hashes})) > size(words) - {width} THEN 0
-        ELSE {covered}[0] END""")
+    return F.expr(f"IF(size(array_distinct(windows)) = size(windows), 0, {covered}[0])")
 
 
 def judge_quality(
