@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from wakeline.llm.arrays import GOLDEN, mix, owners_of
 from wakeline.llm.blocks import Blocks, Features, read_totals
-from wakeline.llm.corpus import texts_of
+from wakeline.llm.corpus import stored, texts_of
 from wakeline.llm.words import Words
 
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, target_loss DOUBLE, background_loss DOUBLE"
@@ -65,7 +65,7 @@ def cross_entropy_difference(
 
     blocks = Blocks(texts_of(docs))
     targets = target_ids.selectExpr("CAST(doc_id AS BIGINT) AS doc_id").dropna().distinct()
-    word_totals = blocks.totals(count_words, targets)
+    word_totals = stored(blocks.totals(count_words, targets))
     ngram_totals = blocks.totals(count_ngrams, targets, word_totals)
     losses = blocks.apply(score, _SCORES, targets, word_totals, ngram_totals)
     return losses.selectExpr("*", "target_loss - background_loss AS score")
