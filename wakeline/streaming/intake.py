@@ -44,20 +44,16 @@ class Intake:
         self.limit = limit or default_limit(work.spark)
         self._folder = work / "intake"
         self._waiting, self._inbox = self._folder / "waiting", self._folder / "inbox"
+        self._preloaded = self._waiting / "0-start"
         self._written_here: set[str] = set()
 
-    def offer(self, number: int, records: DataFrame, limit: float | None = None) -> None:
+    def offer(self, number: int, records: DataFrame) -> None:
         """Queue records behind those of all lower numbers, unless this number is queued already."""
-        target, limit = self._waiting / f"{number:012d}", limit or self.limit
-        if target.exists():
-            return
-        count = 0 if math.isinf(limit) else records.count()
-        with staged(target) as staging:
-            if count <= limit:
-                records.write.parquet((staging / "slice=0").path)
-            else:
-                self._sliced(records, count, limit).write.partitionBy("slice").parquet(staging.path)
-            self._written_here.add(target.name)
+        self._queue(records, self._waiting / f"{number:012d}", self.limit)
+
+    def preload(self, snapshot: DataFrame) -> None:
+        """Queue the records of a starting state. They go first, and count as no batch of input."""
+        self._queue(snapshot, self._preloaded, default_limit(self.work.spark))
 
     def records(self, schema: StructType) -> DataFrame:
         """The stream of the queued records, for the stateful query to build on."""
@@ -79,6 +75,8 @@ class Intake:
             for offer in self._waiting.entries()
             for piece in sorted(offer.entries(), key=lambda one: int(one.name.partition("=")[2]))
         )
+        if at_most is not None:
+            at_most += len(self._preloaded.entries())
         for offer, piece in islice(waiting, at_most):
             handed = self._inbox / uuid.uuid4().hex
             piece.rename(handed)
@@ -119,6 +117,17 @@ class Intake:
                 on_pause()
                 self.hand_over(query)
 
+    def _queue(self, records: DataFrame, target: Location, limit: float) -> None:
+        if target.exists():
+            return
+        count = 0 if math.isinf(limit) else records.count()
+        with staged(target) as staging:
+            if count <= limit:
+                records.write.parquet((staging / "slice=0").path)
+            else:
+                self._sliced(records, count, limit).write.partitionBy("slice").parquet(staging.path)
+            self._written_here.add(target.name)
+
     def _sliced(self, records: DataFrame, count: int, limit: float) -> DataFrame:
         if BusyKeys.find(records, self.order):
             # A flood of copies would all land in one task.
