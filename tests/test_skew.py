@@ -12,8 +12,8 @@ from wakeline.operators.join import pair_steps
 from wakeline.operators.ordering import KeyOrder, with_row_numbers
 from wakeline.operators.skew import PIECES_PER_TASK, BusyKeys, salted_join
 from wakeline.session import configured
-from wakeline.sinks.keyed_table import KeyedTable
-from wakeline.sources.replay import Replay
+from wakeline.streaming import state
+from wakeline.streaming.intake import Intake
 
 ROWS = 12_000
 
@@ -84,17 +84,25 @@ def test_a_parent_with_a_third_of_the_children_and_of_the_parent_records(spark):
     assert largest_task_share(steps) < 0.2
 
 
-def test_a_lookup_too_large_to_broadcast_spreads_a_busy_key(spark, work):
-    table = KeyedTable(work, ["key", "id"], lookup_key=["key"])
-    table.commit(0, crowded(spark))
-    with configured(spark, {settings.MAX_BROADCAST_ROWS.name: 0}):
-        found = table.lookup(spark.range(-1, 1000).toDF("key"))
-    assert bag(found, "id", "key") == bag(crowded(spark).where("key < 1000"))
-    assert largest_task_share(found) < 0.15
+def test_a_streaming_join_spreads_the_children_of_a_busy_parent(spark, work):
+    table = spark.range(301).selectExpr("id AS seq", "id AS child", "0L AS parent")
+    intake, per_task = Intake(work, ["seq"]), Counter()
+    intake.offer(0, table)
+    stream = intake.records(table.schema)
+    child = ChangeLog.of(stream.where("seq < 300"), ["child"], ["seq"], ["parent"])
+    parent = ChangeLog.of(stream.where("seq = 300"), ["parent"], ["seq"], [])
+    tasks = state.pair_steps(child, parent, ["parent"], salts=64).select(F.spark_partition_id())
+    with (
+        configured(spark, {settings.STATE_PARTITIONS.name: 4}),
+        intake.feeding(tasks.toDF("task"), lambda _, batch: per_task.update(bag(batch))) as query,
+    ):
+        intake.hand_over(query)
+    assert per_task.total() == 300 and max(per_task.values()) < 0.45 * 300
 
 
-def test_copies_of_one_record_do_not_fill_one_file_of_a_replay(spark, work):
+def test_copies_of_one_record_do_not_fill_one_slice_of_a_stream(spark, work):
     log = spark.range(ROWS).selectExpr("IF(id % 3 = 0, 0, id) AS seq")
-    stored = spark.read.parquet(Replay.of(log, ["seq"], work).folder.path)
+    Intake(work, ["seq"], limit=ROWS // 8).offer(0, log)
+    stored = spark.read.parquet(work.path, recursiveFileLookup=True)
     assert set(bag(stored)) == set(bag(log))
-    assert max(bag(stored, "input_file_name()").values()) < ROWS / 3
+    assert max(bag(stored, "input_file_name()").values()) < ROWS / 6

@@ -11,8 +11,7 @@ from wakeline.operators.ordering import KeyOrder, last_per_key
 from wakeline.settings import MIN_ROWS_PER_PIECE
 from wakeline.storage import materialize_if_large
 
-# The kinds of change message: insert, row before an update, row after an update, delete.
-KINDS = ("+I", "-U", "+U", "-D")
+# The kinds of change message: +I inserts, -U and +U are the rows around an update, -D deletes.
 IS_ADDITION = "kind IN ('+I', '+U')"
 IS_REMOVAL = "kind IN ('-U', '-D')"
 

@@ -68,10 +68,6 @@ class Epochs:
         """The records up to and including the last cut."""
         return log.part(f"position <= {self.last_cut}" if self.count else "false")
 
-    def open_part(self, log: ChangeLog) -> ChangeLog:
-        """The records beyond the last cut."""
-        return log.part(f"position > {self.last_cut}") if self.count else log
-
     def snapshots(self, log: ChangeLog) -> ChangeLog:
         """Each key's ruling record, deletes included, at every cut; ``epoch`` names the cut."""
         # Coarsening leaves a key at most one record per cut, so this window needs no slicing.

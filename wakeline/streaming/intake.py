@@ -58,7 +58,8 @@ class Intake:
     def records(self, schema: StructType) -> DataFrame:
         """The stream of the queued records, for the stateful query to build on."""
         self._inbox.make_folder()
-        return stream_folder(self.work.spark, self._inbox.path, schema)
+        # A finished slice may be removed just while the query lists the folder for the next one.
+        return stream_folder(self.work.spark, self._inbox.path, schema, ignoreMissingFiles=True)
 
     @contextmanager
     def feeding(self, output: DataFrame, handle: Handler) -> Iterator[RunningQuery]:
