@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import bounds_of, raw_texts, run_bounds
+from wakeline.llm.arrays import bounds_of, owners_of, raw_texts, run_bounds
 from wakeline.settings import MEGABYTE, Setting
 
 # The text that one task holds at a time. Its working arrays take about forty times as much.
@@ -34,17 +34,36 @@ _PARCEL = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("parcel", p
 _PARCEL_DDL = "block INT, bucket INT, parcel BINARY"
 
 
+def _sorted_stably(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the hashes, and the hashes in that order.
+
+    Sorting values is several times faster than sorting indices, so each hash carries its position
+    in its lowest bits. The rare hashes that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (tagged & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    return order, ordered
+
+
 class Features:
     """Occurrences of hashed features in the documents of a block, given in document order."""
 
     def __init__(self, hashes: np.ndarray, docs: np.ndarray):
         self.docs = docs
-        self.keys, self.index = np.unique(hashes, return_inverse=True)
+        self._order, ordered = _sorted_stably(hashes)
+        bounds = run_bounds(ordered)
+        self.keys, self._ranks = ordered[bounds[:-1]], owners_of(bounds)
+        self.index = np.empty(len(hashes), np.int64)
+        self.index[self._order] = self._ranks
 
     @cached_property
     def _runs(self) -> tuple[np.ndarray, np.ndarray]:
-        order = np.sort(self.index << 32 | np.arange(len(self.index))) & 0xFFFFFFFF
-        return order, run_bounds(self.index[order], self.docs[order])
+        return self._order, run_bounds(self._ranks, self.docs[self._order])
 
     def first_in_doc(self) -> np.ndarray:
         """Whether each occurrence is the first of its feature in its document."""
@@ -168,7 +187,7 @@ def pack(columns: list[np.ndarray], bounds: np.ndarray) -> pa.Array:
     for plane, column in zip(planes, columns, strict=True):
         plane[:] = column.astype("<i8").view(np.uint8).reshape(-1, 8).T
     header = bytes([len(columns)])
-    segments = (planes[:, :, start:stop].tobytes() for start, stop in pairwise(bounds))
+    segments = (planes[:, :, start:stop].copy().data for start, stop in pairwise(bounds))
     return pa.array([header + compressor.compress(segment) for segment in segments], pa.binary())
 
 
