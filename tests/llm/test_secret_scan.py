@@ -29,7 +29,7 @@ IDENTIFIERS = [
 
 def plain_spans(text):
     spans = [
-        (match.start(group), kind, match.end())
+        (match.start(), kind, match.end())
         for kind, pattern, group, least in SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -55,6 +55,15 @@ def test_known_shapes_in_hostile_texts(spark):
     assert {kind for _, spans in found for _, kind, _ in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark, model):
+    rows = [(1, "😀 Token = 'abcdef'"), (2, "password = abcde"), (3, f"secret:{'0' * 24}")]
+    assert dict(find_secrets(documents(spark, rows), model).collect()) == {
+        1: [(2, "assign", 17)],
+        2: [],
+        3: [(0, "assign", 31), (7, "hex", 31)],
+    }
+
+
 def test_held_out_keys_are_added_and_identifiers_are_not(spark, model):
     rng, upper, lower = random.Random(5), string.ascii_uppercase, string.ascii_lowercase
     alphabets = [upper + lower + string.digits, upper + string.digits, lower + string.digits]
