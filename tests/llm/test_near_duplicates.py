@@ -24,17 +24,21 @@ def plain_classes(rows):
     counts = {text or "": shingles_of(text or "") for doc_id, text in rows if doc_id is not None}
     spread = Counter(shingle for own in counts.values() for shingle in own)
 
-    def weight(shingle, count):
-        return (1 + math.log(count)) * (1 + math.log((1 + len(counts)) / (1 + spread[shingle])))
-
-    sets = {text: Counter({s: weight(s, own[s]) for s in own}) for text, own in counts.items()}
-    totals = {text: weights.total() for text, weights in sets.items()}
-    groups = {text: {text} for text in sets}
-    for one, other in combinations(sorted(sets, key=len), 2):
-        common = (sets[one] & sets[other]).total()
-        if common and common / (totals[one] + totals[other] - common) >= 0.8:
-            merged = groups[one] | groups[other]
-            groups |= dict.fromkeys(merged, merged)
+    def tf(shingle, count):
+        return 1 + math.log(count)
+
+    def tf_idf(shingle, count):
+        return tf(shingle, count) * (1 + math.log((1 + len(counts)) / (1 + spread[shingle])))
+
+    groups = {text: {text} for text in counts}
+    for weight in (tf_idf, tf):
+        sets = {text: Counter({s: weight(s, own[s]) for s in own}) for text, own in counts.items()}
+        totals = {text: weights.total() for text, weights in sets.items()}
+        for one, other in combinations(sorted(sets, key=len), 2):
+            common = (sets[one] & sets[other]).total()
+            if common and common / (totals[one] + totals[other] - common) >= 0.8:
+                merged = groups[one] | groups[other]
+                groups |= dict.fromkeys(merged, merged)
     named = [(doc_id, text or "") for doc_id, text in rows if doc_id is not None]
     return {doc_id: min(i for i, t in named if t in groups[text]) for doc_id, text in named}
 
@@ -61,6 +65,22 @@ def test_classes_equal_the_components_of_all_similar_pairs(spark, finely_split):
     assert (expected[801], expected[9002], expected[9003]) == (800, 9001, 9003)
 
 
+@pytest.mark.parametrize("copies", [2, 300])
+def test_near_copies_are_found_however_many_there_are(spark, copies):
+    original = prose("popular", 200)
+    group = [(0, original), *((n, edited(original, n, edits=4)) for n in range(1, copies))]
+    others = [(1000 + n, prose(n, 50)) for n in range(100)]
+    found = near_duplicate_classes(documents(spark, group + others))
+    assert bag(found, "class_id") == Counter([(0,)] * copies + [(n,) for n, _ in others])
+
+
+def test_copies_match_in_spite_of_different_boilerplate(spark):
+    footers, article = [prose(f"footer {n}", 40) for n in range(2)], prose("article", 200)
+    rows = [(n, f"{article if n < 2 else prose(n, 200)} {footers[n % 2]}") for n in range(100)]
+    found = near_duplicate_classes(documents(spark, rows))
+    assert bag(found.where("is_duplicate"), "doc_id", "class_id") == Counter([(1, 0)])
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose("kept", 200)
     docs = documents(spark, [(3, text), (2, edited(text, 1, 1)), (4, text), *ODD_ROWS])

@@ -44,9 +44,9 @@ def _draws(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class WeightedSets:
-    """Some non-empty weighted sets, laid end to end.
+    """Some non-empty sets, laid end to end, with a row of ``weights`` for each way to weigh them.
 
-    ``totals`` may exceed the sums of ``weights`` by elements that no two of the sets share.
+    ``totals`` has the same rows, and may exceed the sums by elements that no two of the sets share.
     """
 
     def __init__(
@@ -55,12 +55,17 @@ class WeightedSets:
         distinct, self._index = np.unique(keys, return_inverse=True)
         self._size = len(distinct)
         self._weights, self._bounds, self._totals = weights, bounds, totals
+        self._sums = np.add.reduceat(weights, bounds[:-1], axis=1, dtype=np.float64)
 
-    def similarities(self, one: int) -> np.ndarray:
-        """The weighted Jaccard similarity of one set to each of them."""
-        own = slice(*self._bounds[one : one + 2])
-        dense = np.zeros(self._size, self._weights.dtype)
-        dense[self._index[own]] = self._weights[own]
-        smaller = np.minimum(dense[self._index], self._weights)
-        common = np.add.reduceat(smaller, self._bounds[:-1], dtype=np.float64)
-        return common / (self._totals + self._totals[one] - common)
+    def similar_to(self, one: int, among: np.ndarray, threshold: float) -> np.ndarray:
+        """Which of the marked sets reach a Jaccard similarity with one set, by any weighting."""
+        own, found = slice(*self._bounds[one : one + 2]), np.zeros_like(among)
+        for weights, sums, totals in zip(self._weights, self._sums, self._totals, strict=True):
+            both, at_most = totals + totals[one], np.minimum(sums, sums[one])
+            if (among & ~found & (at_most / (both - at_most) >= threshold)).any():
+                dense = np.zeros(self._size, weights.dtype)
+                dense[self._index[own]] = weights[own]
+                smaller = np.minimum(dense[self._index], weights)
+                common = np.add.reduceat(smaller, self._bounds[:-1], dtype=np.float64)
+                found |= among & (common / (both - common) >= threshold)
+        return found
