@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     DataType,
     DateType,
@@ -39,6 +40,11 @@ def from_text(column: str, kind: DataType) -> Column:
     return F.from_json(column, StructType().add("v", kind), EXACT_TIMES).v.alias(column)
 
 
+def from_texts(column: str, kind: DataType) -> Column:
+    """Undo ``to_text`` for each element of a JSON array of such texts."""
+    return F.from_json(column, ArrayType(StructType().add("v", kind)), EXACT_TIMES).v.alias(column)
+
+
 def sort_text(column: str, kind: DataType) -> Column:
     """Hexadecimal text that sorts as the column does, nulls first."""
     if isinstance(kind, StructType):

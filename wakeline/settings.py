@@ -40,11 +40,15 @@ MAX_TABLE_FOLDERS = Setting("spark.wakeline.maxTableFolders", 8)
 BYTES_PER_CORE = Setting("spark.wakeline.bytesPerCore", 2048 * MEGABYTE)
 
 # Bounds a micro-batch of a stream that takes its records in order, for each core of the cluster.
-RECORDS_PER_CORE = Setting("spark.wakeline.recordsPerCore", 20_000)
+RECORDS_PER_CORE = Setting("spark.wakeline.recordsPerCore", 500_000)
 
 # The partitions of a new streaming query's state, which it keeps for life; 0 is as for a shuffle.
 STATE_PARTITIONS = Setting("spark.wakeline.statePartitions", 0)
 
+# The buckets into which a new streaming join hashes its keys. Keep it at several times the state
+# partitions, and high enough for a bucket's share of the state to fit a Python worker's memory.
+STATE_BUCKETS = Setting("spark.wakeline.stateBuckets", 1024)
+
 # The groups over which a new streaming join spreads the children of each parent. Raise it to about
 # the busiest parent's share of all children, times the number of state partitions.
 JOIN_SALTS = Setting("spark.wakeline.joinSalts", 4)

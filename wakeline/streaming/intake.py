@@ -23,6 +23,7 @@ from wakeline.storage import Location, staged
 from wakeline.streaming.runner import Handler, RunningQuery, Until, run_batches
 
 _POLL_SECONDS = 0.1
+_MIN_RECORDS_PER_FILE = 20_000
 
 
 def default_limit(spark: SparkSession) -> int:
@@ -134,6 +135,9 @@ class Intake:
             # A flood of copies would all land in one task.
             records = records.distinct()
         slices = math.ceil(count / limit)
-        files = math.ceil(limit / RECORDS_PER_CORE.of(self.work.spark))
+        spark = self.work.spark
+        per_core = math.ceil(limit / spark.sparkContext.defaultParallelism)
+        per_file = min(max(per_core, _MIN_RECORDS_PER_FILE), RECORDS_PER_CORE.of(spark))
+        files = math.ceil(limit / per_file)
         ranges = records.repartitionByRange(slices * files, *self.order)
         return ranges.withColumn("slice", F.expr(f"spark_partition_id() DIV {files}"))

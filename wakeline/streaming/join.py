@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.operators.changelog import ChangeLog, Changes
 from wakeline.operators.expiry import CLOCK, row_with_clock, without_forgotten
 from wakeline.operators.join import JoinView
-from wakeline.settings import JOIN_SALTS
+from wakeline.settings import JOIN_SALTS, STATE_BUCKETS
 from wakeline.storage import Location, pinned
 from wakeline.streaming.state import pair_steps
 
@@ -37,18 +37,27 @@ class IncrementalJoin:
         ``step`` is a SQL expression over the records. Only the net change per step is emitted, and
         none for a null step. If records have a clock, those of one step must share it.
         """
-        # The state is laid out by the salts, so a query keeps the number that it started with.
-        salts = pinned(self.work / "join.json", {"salts": JOIN_SALTS.of(self.work.spark)})["salts"]
+        salts, buckets = self._layout()
         logs, foreign_key = self.view.filtered(child, parent), self.view.foreign_key
         if not self.retention:
-            return Changes.of(self.view.render(pair_steps(*logs, foreign_key, salts, step))).frame
+            steps = pair_steps(*logs, foreign_key, salts, step, buckets=buckets)
+            return Changes.of(self.view.render(steps)).frame
         clocked = {"row": row_with_clock()}
         logs = [replace(log, records=log.records.withColumns(clocked)) for log in logs]
         timed = f"IF({step} IS NULL, NULL, struct({step} AS at, {CLOCK}))"
-        steps = pair_steps(*logs, foreign_key, salts, timed, self.retention)
+        steps = pair_steps(*logs, foreign_key, salts, timed, self.retention, buckets)
         rendered = self.view.render(without_forgotten(steps, self.retention))
         return Changes.of(rendered.withColumn("position", F.col("position.at"))).frame
 
     def changes(self, batch: DataFrame) -> Changes:
         """The changes of the view in one micro-batch of ``stream``."""
         return self.view.changes_from(batch)
+
+    def _layout(self) -> tuple[int, int]:
+        """The state is laid out by salts and buckets, so a query keeps those it started with."""
+        spark = self.work.spark
+        wanted = {"salts": JOIN_SALTS.of(spark), "buckets": STATE_BUCKETS.of(spark)}
+        saved = pinned(self.work / "join.json", wanted)
+        if "buckets" not in saved:
+            raise ValueError(f"the state in {self.work.path} has an older layout; use a new folder")
+        return saved["salts"], saved["buckets"]

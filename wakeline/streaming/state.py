@@ -1,8 +1,9 @@
 """The changelog operators that need memory, over streams.
 
-Each is a ``transformWithState`` stage, so a micro-batch reads and writes only the keys that it
+Each is a ``transformWithState`` stage, so a micro-batch costs in proportion to the keys that it
 touches, however large the state has grown. The records of a key are ordered within a micro-batch;
-one that comes in a later micro-batch than a higher position of its key is ignored.
+one that comes in a later micro-batch than a higher position of its key is ignored. Keys are hashed
+into ``buckets``, whose number a query must keep for life.
 """
 
 import math
@@ -13,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
-from wakeline.functions.encoding import from_text, sort_text, to_text
+from wakeline.functions.encoding import from_text, from_texts, sort_text, to_text
 from wakeline.operators.changelog import ChangeLog
 from wakeline.operators.expiry import CLOCK
+from wakeline.settings import STATE_BUCKETS
 from wakeline.streaming.processors import (
+    FAMILY_STEP,
     PAIR_STEP,
     TRANSITION,
     LatestRecord,
@@ -24,12 +27,16 @@ from wakeline.streaming.processors import (
     SeenValues,
 )
 
+# The first character of a key's text tells the two sides of a join apart.
+_CHILD, _PARENT = "c", "p"
+_SWEEPS_PER_RETENTION = 16
 
-def transitions(log: ChangeLog) -> DataFrame:
+
+def transitions(log: ChangeLog, buckets: int = STATE_BUCKETS.default) -> DataFrame:
     """Each record that changes its key's row: its ``position``, ``before`` and ``after``."""
-    changed = _latest(_as_text(log, "log", "position", F.lit(None)), timedelta(0))
+    changed = _latest(_as_text(log, "", "position", F.lit(None), timedelta(0)), buckets)
     position, row = (log.records.schema[name].dataType for name in ("position", "row"))
-    return changed.select(
+    return changed.replace("", None).select(
         from_text("position", position), from_text("before", row), from_text("after", row)
     )
 
@@ -41,6 +48,7 @@ def pair_steps(
     salts: int,
     step: str = "position",
     retention: timedelta = timedelta(0),
+    buckets: int = STATE_BUCKETS.default,
 ) -> DataFrame:
     """The ``position`` and the four rows of ``operators.join.pair_steps``, for two streams.
 
@@ -55,24 +63,33 @@ def pair_steps(
     key_types = [parent.records.schema[name].dataType for name in parent.key]
     parts = [F.col("row")[name].cast(to) for name, to in zip(foreign_key, key_types, strict=True)]
     is_set = F.expr(" AND ".join(f"row.`{name}` IS NOT NULL" for name in foreign_key))
-    children = _as_text(child, "child", step, F.when(is_set, _key_text(parts)))
-    changed = _latest(children.union(_as_text(parent, "parent", step, F.lit(None))), retention)
+    children = _as_text(child, _CHILD, step, F.when(is_set, _key_text(parts)), retention)
+    parents = _as_text(parent, _PARENT, step, F.lit(None), retention)
+    changed = _latest(children.union(parents), buckets, retention)
 
-    def route(ref: str, salt: str, before: str = "before", after: str = "after") -> str:
-        return f"struct({ref} AS ref, {salt} AS salt, {before} AS before, {after} AS after)"
+    def route(family: str, child: str = "key", before: str = "before", after: str = "after") -> str:
+        return f"struct({family} AS family, {child} AS child, {before} AS before, {after} AS after)"
 
-    own = f"pmod(hash(key), {salts})"
+    old, new = (f"nullif({ref}, '') || pmod(hash(key), {salts})" for ref in ("old_ref", "new_ref"))
     routes = f"""CASE
-        WHEN side = 'parent' THEN transform(sequence(0, {salts - 1}), n -> {route("key", "n")})
-        WHEN old_ref = new_ref THEN array({route("new_ref", own)})
-        ELSE array({route("old_ref", own, after="NULL")}, {route("new_ref", own, before="NULL")})
+        WHEN startswith(key, '{_PARENT}')
+        THEN array({", ".join(route(f"substr(key, 2) || {n}", "''") for n in range(salts))})
+        WHEN old_ref = new_ref THEN array({route(new)})
+        ELSE array({route(old, after="''")}, {route(new, before="''")})
         END"""
-    routed = changed.selectExpr("side", "key", "step", "position", f"inline({routes})")
-    steps = _stage(routed.dropna(subset="ref"), ["ref", "salt"], ParentWithChildren(), PAIR_STEP)
+    routed = changed.selectExpr("step", "position", f"inline({routes})").dropna(subset="family")
+    steps = _stage(routed, "family", buckets, ParentWithChildren(), FAMILY_STEP).replace("", None)
 
     rows = [log.records.schema["row"].dataType for log in (child, child, parent, parent)]
     types = [child.records.selectExpr(step).schema[0].dataType, *rows]
-    return steps.select(*map(from_text, PAIR_STEP, types))
+    parsed = steps.select(*map(from_text, PAIR_STEP, types), from_texts("bystanders", rows[0]))
+    return parsed.select(*PAIR_STEP, F.explode_outer("bystanders").alias("bystander")).selectExpr(
+        "position",
+        "coalesce(bystander, child_before) AS child_before",
+        "coalesce(bystander, child_after) AS child_after",
+        "parent_before",
+        "parent_after",
+    )
 
 
 def seen_values(additions: DataFrame, key: str, value: str, number: str) -> DataFrame:
@@ -90,34 +107,38 @@ def _key_text(parts: Sequence[Column]) -> Column:
     return to_text(F.struct(*(part.alias(str(at)) for at, part in enumerate(parts))))
 
 
-def _as_text(log: ChangeLog, side: str, step: str, ref: Column) -> DataFrame:
+def _as_text(log: ChangeLog, side: str, step: str, ref: Column, retention: timedelta) -> DataFrame:
     records = log.records.withColumn("_step", F.expr(step))
     return records.select(
-        F.lit(side).alias("side"),
-        _key_text([records[name] for name in log.key]).alias("key"),
+        F.concat(F.lit(side), _key_text([records[name] for name in log.key])).alias("key"),
         sort_text("position", records.schema["position"].dataType).alias("order"),
         sort_text("_step", records.schema["_step"].dataType).alias("step"),
         to_text(F.col("_step")).alias("position"),
         to_text(F.col("row")).alias("row"),
         ref.cast("string").alias("ref"),
-        (F.col(CLOCK) if CLOCK in records.columns else F.lit(None).cast("bigint")).alias(CLOCK),
-    )
+        *([F.timestamp_micros(CLOCK).alias("written")] if retention else []),
+    ).fillna("")
 
 
-def _latest(records: DataFrame, retention: timedelta) -> DataFrame:
+def _latest(records: DataFrame, buckets: int, retention: timedelta = timedelta(0)) -> DataFrame:
     if not retention:
-        return _stage(records, ["side", "key"], LatestRecord(expire=False), TRANSITION)
-    delay = f"{math.ceil(retention / timedelta(milliseconds=1))} milliseconds"
-    timed = records.withColumn("written", F.timestamp_micros(CLOCK)).withWatermark("written", delay)
-    return _stage(timed, ["side", "key"], LatestRecord(expire=True), TRANSITION, "EventTime")
+        lasting = records.withColumn("expiry", F.lit(0))
+        return _stage(lasting, "key", buckets, LatestRecord(), TRANSITION)
+    millis = math.ceil(retention / timedelta(milliseconds=1))
+    timed = records.withColumn("expiry", F.unix_millis("written") + 1)
+    watched = timed.withWatermark("written", f"{millis} milliseconds")
+    processor = LatestRecord(sweep_millis=math.ceil(millis / _SWEEPS_PER_RETENTION))
+    return _stage(watched, "key", buckets, processor, TRANSITION, "EventTime")
 
 
 def _stage(
     rows: DataFrame,
-    key: Sequence[str],
+    key: str,
+    buckets: int,
     processor: StatefulProcessor,
     output: Sequence[str],
     time_mode: str = "None",
 ) -> DataFrame:
     schema = ", ".join(f"{name} STRING" for name in output)
-    return rows.groupBy(*key).transformWithState(processor, schema, "Append", time_mode)
+    grouped = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets))).groupBy("bucket")
+    return grouped.transformWithStateInPandas(processor, schema, "Append", time_mode)
