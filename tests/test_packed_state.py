@@ -1,16 +1,23 @@
 """Large micro-batches pack their state, and give what the model gives all the same."""
 
+import pickle
 import random
 from collections import Counter
 from datetime import timedelta
+from types import SimpleNamespace
+from zlib import crc32
 
+import pyarrow as pa
 import pytest
 
 from tests.support import made_up, model
+from tests.support.compare import bag
 from tests.support.model import Director, Movie
 from tests.test_incremental_join import in_batches, run_movies
+from wakeline.plans.catalog import NOMINATED_MOVIES
 from wakeline.session import configured
 from wakeline.storage import pinned
+from wakeline.streaming.packed import PackedMap
 
 
 @pytest.fixture(autouse=True)
@@ -76,3 +83,56 @@ def test_state_without_buckets_is_refused(work):
     pinned(work / "join.json", {"salts": 2})
     with pytest.raises(ValueError, match="older layout"):
         run_movies(work, [[Director(1, "d")]])
+
+
+def test_a_large_batch_on_a_large_state_needs_few_calls_to_the_state_store(work):
+    records = shuffled_records(24_000, movies=40_000, directors=3000)
+    records = [one for one in records if not (isinstance(one, Director) and one[1] == "d0")]
+    emitted, (_, stages) = run_movies(work, in_batches(records, 18_000))
+    at_once = NOMINATED_MOVIES.changes(*made_up.logs(work.spark, records)).retract()
+    assert sum(emitted, Counter()) == bag(at_once, *model.MESSAGE_COLUMNS)
+    for stage in stages:
+        assert stage.numRowsUpdated < 12
+
+
+def in_memory(states):
+    """A stand-in for the state store of one bucket, which keeps each state in ``states``."""
+
+    def state(name, *_):
+        held = states.setdefault(name, {})
+        return SimpleNamespace(
+            get=lambda: held.get(()),
+            update=lambda value: held.update({(): value}),
+            getValue=held.get,
+            updateValue=held.__setitem__,
+            removeKey=lambda key: held.pop(key, None),
+            iterator=held.items,
+            clear=held.clear,
+        )
+
+    return SimpleNamespace(getMapState=state, getValueState=state)
+
+
+def test_only_the_wanted_entries_of_a_pack_are_unpacked():
+    packed = PackedMap(in_memory({}), "rows")
+    packed.open()
+    packed.update({f"k{n}": n for n in range(20_000)})
+    wanted = {f"k{n}": n for n in range(0, 20_000, 100)}
+    packed.open()
+    assert packed.get([*wanted, "absent"]) == wanted
+
+
+def test_pickled_packs_are_read_and_rewritten():
+    entries, packs = {f"g{n % 300}\n{n}": n for n in range(1500)}, {}
+    for number in range(3):
+        own = {k: v for k, v in entries.items() if crc32(k.split()[0].encode()) % 3 == number}
+        raw = pickle.dumps(own)
+        packs[(number,)] = (len(raw), pa.compress(raw, "zstd", asbytes=True))
+    packed = PackedMap(in_memory({"rowsPacks": packs, "rowsPackCount": {(): (3,)}}), "rows")
+    packed.open()
+    assert packed.scan(["g7"]) == {f"g7\n{n}": n for n in range(7, 1500, 300)}
+    changes = {f"g{n % 300}\n{n}": None if n % 2 else -n for n in range(1400, 1600)}
+    packed.update(changes)
+    packed.open()
+    assert packed.scan() == {k: v for k, v in (entries | changes).items() if v is not None}
+    assert len(packs) == 1

@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
     DataType,
     DateType,
@@ -35,14 +34,14 @@ def to_text(value: Column) -> Column:
     return F.when(value.isNotNull(), F.to_json(F.struct(value.alias("v")), EXACT_TIMES))
 
 
-def from_text(column: str, kind: DataType) -> Column:
-    """Undo ``to_text``, under the same column name."""
-    return F.from_json(column, StructType().add("v", kind), EXACT_TIMES).v.alias(column)
+def text_type(kind: DataType) -> StructType:
+    """The type under which JSON that embeds a ``to_text`` reads it; the value is its ``v``."""
+    return StructType().add("v", kind)
 
 
-def from_texts(column: str, kind: DataType) -> Column:
-    """Undo ``to_text`` for each element of a JSON array of such texts."""
-    return F.from_json(column, ArrayType(StructType().add("v", kind)), EXACT_TIMES).v.alias(column)
+def from_text(column: str, kind: DataType) -> Column:
+    """Undo ``to_text``, under the same column name."""
+    return F.from_json(column, text_type(kind), EXACT_TIMES).v.alias(column)
 
 
 def sort_text(column: str, kind: DataType) -> Column:

@@ -2,8 +2,8 @@
 
 Every call from Python to the store is a round trip, which costs far more than handling a record.
 Processors are therefore keyed by a bucket of many keys. A micro-batch that changes few of a
-bucket's entries writes them singly; one that changes many packs them all, hundreds to a state row.
-Either way the cost is in proportion to what changes, however large the state has grown.
+bucket's entries writes them singly; one that changes many packs them all, thousands to a state row.
+A pack is an Arrow batch, so only the entries that are asked for or changed become Python objects.
 """
 
 import math
@@ -12,7 +12,9 @@ import sys
 from collections.abc import Collection, Iterable, Mapping
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql.streaming import StatefulProcessorHandle
 
@@ -22,7 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Keys that are equal up to this character form a group, and are packed together.
 SEPARATOR = "\n"
 
-_PACK_ENTRIES = 512
+_PACK = pa.schema({"group": pa.uint32(), "key": pa.large_string(), "value": pa.large_binary()})
+_PACK_ENTRIES = 4096
+_MANY_SINGLES = 512
 _MANY_GROUPS = 12
 
 
@@ -39,7 +43,7 @@ class PackedMap:
 
     def open(self) -> None:
         (self._count,) = self._pack_count.get() or (0,)
-        self._read_packs: dict[int, dict] = {}
+        self._read_packs: dict[int, pa.RecordBatch] = {}
         self._read_singles: dict | None = None
 
     def get(self, keys: Collection[str]) -> dict:
@@ -52,17 +56,14 @@ class PackedMap:
 
     def scan(self, groups: Iterable[str] | None = None) -> dict:
         """The entries of these groups, and perhaps others; by default all of the bucket."""
-        if self._read_singles is None:
-            stored = self._single.iterator()
-            self._read_singles = {key: pickle.loads(value) for (key,), (value,) in stored}
-        return self._unpacked(groups) | self._read_singles
+        return self._unpacked(groups) | self._singles()
 
     def update(self, changes: Mapping[str, object]) -> None:
         """Save all changes to the bucket. This ends its use until the next ``open``."""
         singles = len(changes) + len(self._read_singles or ())
-        too_scattered = singles >= max(_PACK_ENTRIES, self._count)
+        too_scattered = singles >= max(_MANY_SINGLES, self._count)
         if too_scattered or self._are_many(len({key.partition(SEPARATOR)[0] for key in changes})):
-            self._pack(self.scan() | changes)
+            self._pack(self._singles() | changes)
             return
         for key, value in changes.items():
             if value is None and not self._count:
@@ -73,25 +74,47 @@ class PackedMap:
     def _are_many(self, groups: int) -> bool:
         return groups >= max(_MANY_GROUPS, self._count)
 
+    def _singles(self) -> dict:
+        if self._read_singles is None:
+            stored = self._single.iterator()
+            self._read_singles = {key: pickle.loads(value) for (key,), (value,) in stored}
+        return self._read_singles
+
     def _unpacked(self, keys: Iterable[str] | None) -> dict:
-        count, entries = self._count, {}
-        numbers = range(count) if keys is None or not count else {_place(k, count) for k in keys}
-        for number in numbers:
-            if number not in self._read_packs:
-                size, pack = self._packs.getValue((number,))
-                self._read_packs[number] = pickle.loads(pa.decompress(pack, size, "zstd"))
-            entries |= self._read_packs[number]
-        return entries
-
-    def _pack(self, entries: Mapping[str, object]) -> None:
-        live = {key: value for key, value in entries.items() if value is not None}
+        if not self._count:
+            return {}
+        if keys is None:
+            found = pa.concat_batches(map(self._read, range(self._count)))
+        elif len(groups := _groups(keys)):
+            held = pa.concat_batches(map(self._read, np.unique(groups % self._count).tolist()))
+            found = held.filter(pc.is_in(held["group"], pa.array(groups)))
+        else:
+            return {}
+        names, values = (found[name].to_numpy(zero_copy_only=False) for name in ("key", "value"))
+        return dict(zip(names, map(pickle.loads, values), strict=True))
+
+    def _read(self, number: int) -> pa.RecordBatch:
+        if number not in self._read_packs:
+            size, pack = self._packs.getValue((number,))
+            raw = pa.decompress(pack, size, "zstd")
+            # A query that was started by an earlier version has packs that are pickled dicts.
+            self._read_packs[number] = (
+                _as_pack(pickle.loads(raw))
+                if raw[0] == pickle.PROTO[0]
+                else pa.ipc.read_record_batch(raw, _PACK)
+            )
+        return self._read_packs[number]
+
+    def _pack(self, changes: Mapping[str, object]) -> None:
+        live = _as_pack({key: value for key, value in changes.items() if value is not None})
+        if self._count:
+            held = pa.concat_batches(map(self._read, range(self._count)))
+            is_changed = pc.is_in(held["key"], pa.array(list(changes), pa.large_string()))
+            live = pa.concat_batches([held.filter(pc.invert(is_changed)), live])
         count = math.ceil(len(live) / _PACK_ENTRIES)
-        packs = [{} for _ in range(count)]
-        for key, value in live.items():
-            packs[_place(key, count)][key] = value
-        for number, pack in enumerate(packs):
-            if pack != self._read_packs.get(number):
-                raw = pickle.dumps(pack)
+        for number, pack in enumerate(_dealt(live, count)):
+            if number not in self._read_packs or not pack.equals(self._read_packs[number]):
+                raw = pack.serialize()
                 packed = pa.compress(raw, "zstd", asbytes=True)
                 self._packs.updateValue((number,), (len(raw), packed))
         for number in range(count, self._count):
@@ -104,5 +127,18 @@ class PackedMap:
             self._pack_count.update((count,))
 
 
-def _place(key: str, packs: int) -> int:
-    return crc32(key.partition(SEPARATOR)[0].encode()) % packs
+def _groups(keys: Iterable[str]) -> np.ndarray:
+    return np.array([crc32(key.partition(SEPARATOR)[0].encode()) for key in keys], np.uint32)
+
+
+def _as_pack(entries: Mapping[str, object]) -> pa.RecordBatch:
+    values = list(map(pickle.dumps, entries.values()))
+    return pa.record_batch([_groups(entries), list(entries), values], schema=_PACK)
+
+
+def _dealt(entries: pa.RecordBatch, packs: int) -> list[pa.RecordBatch]:
+    if packs <= 1:
+        return [entries] * packs
+    places = entries["group"].to_numpy() % packs
+    ends = np.bincount(places, minlength=packs).cumsum()
+    return list(map(entries.take, np.split(places.argsort(kind="stable"), ends[:-1])))

@@ -7,8 +7,8 @@ without a position updates the state and emits nothing.
 
 import math
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -18,6 +18,7 @@ from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
+from wakeline.streaming.bundles import fields, frames, in_portions, sorted_lines
 from wakeline.streaming.packed import SEPARATOR, PackedMap
 
 # Tasks carry the processors with them, so that executors need no copy of this package.
@@ -26,32 +27,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RECORD = ("key", "order", "step", "position", "row", "ref", "expiry")
 TRANSITION = ("key", "step", "position", "before", "after", "old_ref", "new_ref")
 FAMILY_CHANGE = ("family", "step", "position", "child", "before", "after")
-PAIR_STEP = ("position", "child_before", "child_after", "parent_before", "parent_after")
-FAMILY_STEP = (*PAIR_STEP, "bystanders")
 
 _AFTER_ALL_STEPS = "~"
 _BYSTANDERS_PER_ROW = 256
-_CHARACTERS_PER_FRAME = 4 << 20
+_CHARACTERS_PER_LINE = 1 << 16
 _CHEAP_SWEEP_KEYS = 64
 
 
-def _tuples(frames: Iterable[pd.DataFrame], columns: Sequence[str]) -> Iterator[tuple]:
-    for frame in frames:
-        yield from zip(*(frame[name].tolist() for name in columns), strict=True)
-
-
-def _frames(rows: Iterable[tuple], columns: Sequence[str]) -> Iterator[pd.DataFrame]:
-    held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += sum(map(len, row))
-        if size >= _CHARACTERS_PER_FRAME:
-            yield pd.DataFrame(held, columns=columns, dtype=object)
-            held, size = [], 0
-    if held:
-        yield pd.DataFrame(held, columns=columns, dtype=object)
-
-
 class LatestRecord(StatefulProcessor):
     """Remembers the newest ``RECORD`` of each key of a bucket; newer ones give a ``TRANSITION``.
 
@@ -69,24 +51,18 @@ class LatestRecord(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        by_key = defaultdict(dict)
-        for record in _tuples(rows, RECORD):
-            by_key[record[0]][record[1]] = record[2:]
-        return _frames(self._apply(by_key), TRANSITION)
+        return frames(map("\t".join, self._apply(sorted_lines(rows))))
 
-    def _apply(self, by_key: dict[str, dict[str, tuple]]) -> Iterator[tuple]:
+    def _apply(self, lines: list[str]) -> Iterator[tuple]:
         self._latest.open()
-        latest, changed = self._latest.get(by_key), {}
-        for key, by_order in by_key.items():
-            reached, row, ref, _ = latest.get(key) or ("", "", "", 0)
-            fresh = sorted([order for order in by_order if order > reached])
-            for _, records in groupby(map(by_order.get, fresh), itemgetter(0)):
-                *_, (step, position, new_row, new_ref, expiry) = records
+        latest, changed = self._latest.get({line[: line.index("\t")] for line in lines}), {}
+        for (key, _), together in groupby(fields(lines), itemgetter(0, 2)):
+            [(_, order, step, position, new_row, new_ref, expiry)] = deque(together, 1)
+            reached, row, ref, _ = changed.get(key) or latest.get(key) or ("", "", "", 0)
+            if order > reached:
                 if new_row != row:
                     yield key, step, position, row, new_row, ref, new_ref
-                row, ref = new_row, new_ref
-            if fresh:
-                changed[key] = (fresh[-1], row, ref, expiry)
+                changed[key] = (order, new_row, new_ref, int(expiry))
         self._latest.update(changed)
         if self._sweep_millis and changed:
             due = min(entry[-1] for entry in changed.values())
@@ -109,15 +85,18 @@ class LatestRecord(StatefulProcessor):
             for key, (_, row, ref, _) in expired.items()
             if row
         ]
-        return _frames(gone, TRANSITION)
+        return frames(map("\t".join, gone))
 
 
 class ParentWithChildren(StatefulProcessor):
     """Pairs the changes within each family of a bucket: a parent and one salt's share of children.
 
     A ``FAMILY_CHANGE`` without a ``child`` is the parent's. A child's change writes one entry; only
-    a parent's change reads its children. Those that do not change with it come as ``bystanders``,
-    a JSON array, so that the parent is sent and parsed once for many of them.
+    a parent's change reads its children.
+
+    Each output line is a JSON array of steps, since starting a parser costs more than reading a
+    row. A step has its position ``at``; the ``parent`` before and, if it differs, after; and either
+    a ``child`` before and after, or many ``bystanders``, which do not change with their parent.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -126,29 +105,28 @@ class ParentWithChildren(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        return _frames(self._apply(_tuples(rows, FAMILY_CHANGE)), FAMILY_STEP)
-
-    def _apply(self, changes: Iterable[tuple]) -> Iterator[tuple]:
-        families, fanning_out = defaultdict(list), set()
-        for family, step, position, child, before, after in changes:
-            families[family].append((step, position, child, before, after))
-            if position and not child:
-                fanning_out.add(family)
+        portions = in_portions(self._apply(sorted_lines(rows)), _CHARACTERS_PER_LINE)
+        return frames(f"[{','.join(steps)}]" for steps in portions)
+
+    def _apply(self, lines: list[str]) -> Iterator[str]:
+        families, fanning_out = set(), set()
+        old_parents, new_parents, new_children = {}, {}, {}
+        for family, _, position, child, before, after in fields(lines):
+            if child:
+                families.add(family)
+                new_children[family + SEPARATOR + child] = after or None
+            else:
+                old_parents.setdefault(family, before)
+                new_parents[family] = after or None
+                if position:
+                    fanning_out.add(family)
         self._parents.open()
         self._children.open()
-        parents = self._parents.get(families.keys() - fanning_out)
+        parents = self._parents.get(families - old_parents.keys()) | old_parents
         children = self._children_of(fanning_out)
-        new_parents, new_children = {}, {}
-        for family, own in families.items():
-            own.sort(key=itemgetter(0))
-            parent = parents.get(family) or ""
-            for _, _, child, before, after in own:
-                if child:
-                    new_children[family + SEPARATOR + child] = after or None
-                else:
-                    parent = parent if family in new_parents else before
-                    new_parents[family] = after or None
-            yield from _family_steps(parent, children.pop(family, {}), own)
+        for family, own in groupby(fields(lines), itemgetter(0)):
+            if family in families or children.get(family):
+                yield from _family_steps(parents.get(family) or "", children.pop(family, {}), own)
         self._parents.update(new_parents)
         self._children.update(new_children)
 
@@ -161,26 +139,31 @@ class ParentWithChildren(StatefulProcessor):
         return children
 
 
-def _family_steps(parent: str, children: dict[str, str], changes: list[tuple]) -> Iterator[tuple]:
-    """Apply one family's sorted changes, those of a step together, and yield ``FAMILY_STEP``s."""
-    for (_, position), together in groupby(changes, itemgetter(0, 1)):
+def _family_steps(parent: str, children: dict[str, str], changes: Iterable[list]) -> Iterator[str]:
+    """Apply one family's sorted changes, those of a step together, and yield the steps as JSON."""
+    for (_, position), together in groupby(changes, itemgetter(1, 2)):
         old_parent, acting = parent, []
-        for _, _, child, before, after in together:
+        for _, _, _, child, before, after in together:
             if child:
                 children.pop(child, None)
                 acting.append((child, before, after))
             else:
                 parent = after
+        parents = parent if parent == old_parent else _both(old_parent, parent)
         if position and parent != old_parent:
             for rows in batched(children.values(), _BYSTANDERS_PER_ROW):
-                yield position, "", "", old_parent, parent, f"[{','.join(rows)}]"
+                yield f'{{"at":{position},"parent":[{parents}],"bystanders":[{",".join(rows)}]}}'
         for child, before, after in acting:
             if position and (before and old_parent or after and parent):
-                yield position, before, after, old_parent, parent, ""
+                yield f'{{"at":{position},"parent":[{parents}],"child":[{_both(before, after)}]}}'
             if after:
                 children[child] = after
 
 
+def _both(before: str, after: str) -> str:
+    return f"{before or 'null'},{after or 'null'}"
+
+
 class SeenValues(StatefulProcessor):
     """Holds each key's distinct ``value``s, with the lowest and highest ``number`` of each."""
 

@@ -13,14 +13,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.types import ArrayType, StructType
 
-from wakeline.functions.encoding import from_text, from_texts, sort_text, to_text
+from wakeline.functions.encoding import EXACT_TIMES, from_text, sort_text, text_type, to_text
+from wakeline.functions.evaluation import computed_once
 from wakeline.operators.changelog import ChangeLog
 from wakeline.operators.expiry import CLOCK
 from wakeline.settings import STATE_BUCKETS
+from wakeline.streaming.bundles import BUNDLE_SCHEMA, LINE_SCHEMA, bundle
 from wakeline.streaming.processors import (
-    FAMILY_STEP,
-    PAIR_STEP,
+    FAMILY_CHANGE,
+    RECORD,
     TRANSITION,
     LatestRecord,
     ParentWithChildren,
@@ -78,17 +81,25 @@ def pair_steps(
         ELSE array({route(old, after="''")}, {route(new, before="''")})
         END"""
     routed = changed.selectExpr("step", "position", f"inline({routes})").dropna(subset="family")
-    steps = _stage(routed, "family", buckets, ParentWithChildren(), FAMILY_STEP).replace("", None)
-
-    rows = [log.records.schema["row"].dataType for log in (child, child, parent, parent)]
-    types = [child.records.selectExpr(step).schema[0].dataType, *rows]
-    parsed = steps.select(*map(from_text, PAIR_STEP, types), from_texts("bystanders", rows[0]))
-    return parsed.select(*PAIR_STEP, F.explode_outer("bystanders").alias("bystander")).selectExpr(
-        "position",
-        "coalesce(bystander, child_before) AS child_before",
-        "coalesce(bystander, child_after) AS child_after",
-        "parent_before",
-        "parent_after",
+    steps = _stage(_bundled(routed, FAMILY_CHANGE, buckets), ParentWithChildren())
+
+    child_rows, parent_rows = (
+        ArrayType(text_type(log.records.schema["row"].dataType)) for log in (child, parent)
+    )
+    step_type = (
+        StructType()
+        .add("at", text_type(child.records.selectExpr(step).schema[0].dataType))
+        .add("parent", parent_rows)
+        .add("child", child_rows)
+        .add("bystanders", child_rows)
+    )
+    parsed = steps.select(F.inline_outer(F.from_json("line", ArrayType(step_type), EXACT_TIMES)))
+    return parsed.withColumn("bystander", F.explode_outer("bystanders")).selectExpr(
+        "at.v AS position",
+        "coalesce(bystander, child[0]).v AS child_before",
+        "coalesce(bystander, child[1]).v AS child_after",
+        "parent[0].v AS parent_before",
+        "element_at(parent, -1).v AS parent_after",
     )
 
 
@@ -123,22 +134,31 @@ def _as_text(log: ChangeLog, side: str, step: str, ref: Column, retention: timed
 def _latest(records: DataFrame, buckets: int, retention: timedelta = timedelta(0)) -> DataFrame:
     if not retention:
         lasting = records.withColumn("expiry", F.lit(0))
-        return _stage(lasting, "key", buckets, LatestRecord(), TRANSITION)
+        return _transitions(_stage(_bundled(lasting, RECORD, buckets), LatestRecord()))
     millis = math.ceil(retention / timedelta(milliseconds=1))
     timed = records.withColumn("expiry", F.unix_millis("written") + 1)
-    watched = timed.withWatermark("written", f"{millis} milliseconds")
+    # Spark drops late input by the time of each row, so here a row holds a single record.
+    lines = timed.select(*_as_line(RECORD, buckets), "written")
+    watched = lines.withWatermark("written", f"{millis} milliseconds")
     processor = LatestRecord(sweep_millis=math.ceil(millis / _SWEEPS_PER_RETENTION))
-    return _stage(watched, "key", buckets, processor, TRANSITION, "EventTime")
+    return _transitions(_stage(watched, processor, "EventTime"))
 
 
-def _stage(
-    rows: DataFrame,
-    key: str,
-    buckets: int,
-    processor: StatefulProcessor,
-    output: Sequence[str],
-    time_mode: str = "None",
-) -> DataFrame:
-    schema = ", ".join(f"{name} STRING" for name in output)
-    grouped = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets))).groupBy("bucket")
-    return grouped.transformWithStateInPandas(processor, schema, "Append", time_mode)
+def _transitions(lines: DataFrame) -> DataFrame:
+    split = lines.select(computed_once(F.split("line", "\t")).alias("fields"))
+    return split.select(*(split.fields[at].alias(name) for at, name in enumerate(TRANSITION)))
+
+
+def _as_line(columns: Sequence[str], buckets: int) -> list[Column]:
+    """Columns that are never null as one line, in the bucket of the first."""
+    bucket = F.pmod(F.xxhash64(columns[0]), F.lit(buckets))
+    return [bucket.alias("bucket"), F.concat_ws("\t", *columns).alias("lines")]
+
+
+def _bundled(rows: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
+    return rows.select(*_as_line(columns, buckets)).mapInArrow(bundle, BUNDLE_SCHEMA)
+
+
+def _stage(lines: DataFrame, processor: StatefulProcessor, time_mode: str = "None") -> DataFrame:
+    grouped = lines.groupBy("bucket")
+    return grouped.transformWithStateInPandas(processor, LINE_SCHEMA, "Append", time_mode)
