@@ -136,3 +136,20 @@ def test_pickled_packs_are_read_and_rewritten():
     packed.open()
     assert packed.scan() == {k: v for k, v in (entries | changes).items() if v is not None}
     assert len(packs) == 1
+
+
+def test_columns_show_packed_single_and_pickled_entries_alike():
+    def texts(values):
+        return pa.array(list(values), pa.large_string())
+
+    packed, rows = PackedMap(in_memory({}), "rows"), {f"k{n}": f"é{n}" for n in range(9000)}
+    packed.open()
+    packed.update({f"k{n}": ("line", n) for n in range(8990, 9020)})
+    for changes in (rows, {"k1": "new", "k2": ""}):
+        packed.open()
+        packed.update_columns(texts(changes), texts(changes.values()))
+    expected = {"k1": "new", "k2": "", "k8999": "é8999", "k9000": "line\t9000"}
+    for wanted in (expected, expected | rows):
+        packed.open()
+        found = dict(zip(*(column.to_pylist() for column in packed.get_columns(texts(wanted)))))
+        assert found.items() >= expected.items()

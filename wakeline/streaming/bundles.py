@@ -2,13 +2,14 @@
 
 Spark hands a Python processor its input row by row and value by value, which costs several times
 more than handling a record. So each task joins the lines that it has for a bucket before they are
-shuffled. Fields must be free of tabs and line feeds, as JSON and hexadecimal text are.
+shuffled. Fields must be free of tabs and line feeds, as those of a ``TextFormat`` are.
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
-from operator import attrgetter, methodcaller
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import attrgetter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,10 +19,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUNDLE_SCHEMA = "bucket BIGINT, lines STRING"
-LINE_SCHEMA = "line STRING"
 
 _BYTES_PER_SORT = 16 << 20
-_CHARACTERS_PER_FRAME = 4 << 20
+_BYTES_PER_FRAME = 8 << 20
 
 
 def in_portions[T](items: Iterable[T], limit: int, size: Callable = len) -> Iterator[list[T]]:
@@ -48,20 +48,41 @@ def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"bucket": runs.values, "lines": lines})
 
 
-def sorted_lines(bundles: Iterable[pd.DataFrame]) -> list[str]:
-    """All lines of the bundles. A tab sorts before any field, so they are in order of fields."""
-    lines = []
-    for frame in bundles:
-        for text in frame["lines"].tolist():
-            lines += text.split("\n")
-    lines.sort()
-    return lines
+def texts(values: Sequence[str | None]) -> pa.Array:
+    return pa.array(values, pa.large_string())
 
 
-def fields(lines: Iterable[str]) -> Iterator[list[str]]:
-    return map(methodcaller("split", "\t"), lines)
+def joined(separator: str, *columns: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(*columns, pa.scalar(separator, pa.large_string()))
 
 
-def frames(lines: Iterable[str]) -> Iterator[pd.DataFrame]:
-    for portion in in_portions(lines, _CHARACTERS_PER_FRAME):
-        yield pd.DataFrame({"line": portion}, dtype=object)
+def fields(lines: pa.Array, width: int, order: np.ndarray | None = None) -> list[pa.Array]:
+    """A column for each field of the lines, or of those at the places in ``order``."""
+    flat = pc.split_pattern(lines, "\t").flatten()
+    if len(flat) != width * len(lines):
+        raise ValueError(f"every line must have {width} fields, and none of them may be null")
+    starts = width * (np.arange(len(lines)) if order is None else order)
+    return [flat.take(starts + at) for at in range(width)]
+
+
+def sorted_columns(bundles: Iterable[pd.DataFrame], width: int) -> list[pa.Array]:
+    """The fields of the bundles' sorted lines, so that equal leading fields lie side by side."""
+    received = texts([text for frame in bundles for text in frame["lines"].tolist()])
+    lines = pc.split_pattern(received, "\n").flatten()
+    return fields(lines, width, pc.sort_indices(lines).to_numpy())
+
+
+def rows_per_frame(*columns: pa.Array) -> int:
+    """How many rows of the widest values of these columns fit a frame."""
+    widest = sum(pc.max(pc.binary_length(column)).as_py() or 1 for column in columns)
+    return max(1, _BYTES_PER_FRAME // widest)
+
+
+def frames(names: Sequence[str], *columns: pa.Array) -> Iterator[pd.DataFrame]:
+    """The columns in frames of bounded size, without making a Python object of any value."""
+    size = rows_per_frame(*columns)
+    for start in range(0, len(columns[0]), size):
+        # A slice is copied, since it would keep the 64-bit offsets of the whole column.
+        parts = (pa.concat_arrays([one.slice(start, size)]).cast(pa.string()) for one in columns)
+        arrays = map(pd.arrays.ArrowExtensionArray, parts)
+        yield pd.DataFrame(dict(zip(names, arrays, strict=True)), copy=False)

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.fields import TextFormat
 from wakeline.operators.changelog import ChangeLog, Changes
 from wakeline.operators.expiry import CLOCK, row_with_clock, without_forgotten
 from wakeline.operators.join import JoinView
@@ -37,15 +38,15 @@ class IncrementalJoin:
         ``step`` is a SQL expression over the records. Only the net change per step is emitted, and
         none for a null step. If records have a clock, those of one step must share it.
         """
-        salts, buckets = self._layout()
+        salts, buckets, text = self._layout()
         logs, foreign_key = self.view.filtered(child, parent), self.view.foreign_key
         if not self.retention:
-            steps = pair_steps(*logs, foreign_key, salts, step, buckets=buckets)
+            steps = pair_steps(*logs, foreign_key, salts, step, buckets=buckets, text=text)
             return Changes.of(self.view.render(steps)).frame
         clocked = {"row": row_with_clock()}
         logs = [replace(log, records=log.records.withColumns(clocked)) for log in logs]
         timed = f"IF({step} IS NULL, NULL, struct({step} AS at, {CLOCK}))"
-        steps = pair_steps(*logs, foreign_key, salts, timed, self.retention, buckets)
+        steps = pair_steps(*logs, foreign_key, salts, timed, self.retention, buckets, text)
         rendered = self.view.render(without_forgotten(steps, self.retention))
         return Changes.of(rendered.withColumn("position", F.col("position.at"))).frame
 
@@ -53,11 +54,11 @@ class IncrementalJoin:
         """The changes of the view in one micro-batch of ``stream``."""
         return self.view.changes_from(batch)
 
-    def _layout(self) -> tuple[int, int]:
-        """The state is laid out by salts and buckets, so a query keeps those it started with."""
+    def _layout(self) -> tuple[int, int, TextFormat]:
+        """These three lay out the state, so a query keeps those that it started with."""
         spark = self.work.spark
         wanted = {"salts": JOIN_SALTS.of(spark), "buckets": STATE_BUCKETS.of(spark)}
-        saved = pinned(self.work / "join.json", wanted)
+        saved = pinned(self.work / "join.json", wanted | {"delimited": True})
         if "buckets" not in saved:
             raise ValueError(f"the state in {self.work.path} has an older layout; use a new folder")
-        return saved["salts"], saved["buckets"]
+        return saved["salts"], saved["buckets"], TextFormat(saved.get("delimited", False))

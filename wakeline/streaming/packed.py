@@ -3,7 +3,7 @@
 Every call from Python to the store is a round trip, which costs far more than handling a record.
 Processors are therefore keyed by a bucket of many keys. A micro-batch that changes few of a
 bucket's entries writes them singly; one that changes many packs them all, thousands to a state row.
-A pack is an Arrow batch, so only the entries that are asked for or changed become Python objects.
+A pack is an Arrow batch, so entries that are text can be read and written as whole columns.
 """
 
 import math
@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEPARATOR = "\n"
 
 _PACK = pa.schema({"group": pa.uint32(), "key": pa.large_string(), "value": pa.large_binary()})
+_NO_ENTRIES = pa.RecordBatch.from_pylist([], _PACK)
 _PACK_ENTRIES = 4096
 _MANY_SINGLES = 512
 _MANY_GROUPS = 12
@@ -33,7 +34,8 @@ _MANY_GROUPS = 12
 class PackedMap:
     """A map from text to plain values for each bucket; call ``open`` whenever the bucket changes.
 
-    A single entry overrides a packed one. The value None stands for a removed entry.
+    A single entry overrides a packed one. The value None stands for a removed entry. The methods
+    on columns take and give keys and values as arrays of text, with the empty text for None.
     """
 
     def __init__(self, handle: StatefulProcessorHandle, name: str):
@@ -63,7 +65,7 @@ class PackedMap:
         singles = len(changes) + len(self._read_singles or ())
         too_scattered = singles >= max(_MANY_SINGLES, self._count)
         if too_scattered or self._are_many(len({key.partition(SEPARATOR)[0] for key in changes})):
-            self._pack(self._singles() | changes)
+            self._pack(_as_pack(changes))
             return
         for key, value in changes.items():
             if value is None and not self._count:
@@ -71,6 +73,22 @@ class PackedMap:
             else:
                 self._single.updateValue((key,), (pickle.dumps(value),))
 
+    def get_columns(self, keys: pa.Array) -> tuple[pa.Array, pa.Array]:
+        if self._are_many(len(keys)):
+            return self.scan_columns(keys)
+        return _as_columns(_as_pack(self.get(keys.to_pylist())))
+
+    def scan_columns(self, groups: pa.Array | None = None) -> tuple[pa.Array, pa.Array]:
+        return _as_columns(_overridden(self._packed(groups), _as_pack(self._singles())))
+
+    def update_columns(self, keys: pa.Array, values: pa.Array) -> None:
+        values = pc.if_else(pc.equal(values, ""), None, values)
+        if len(keys) < max(_MANY_SINGLES, self._count):
+            self.update(dict(zip(_objects(keys), _objects(values), strict=True)))
+        else:
+            columns = [_groups(keys), keys, values.cast(pa.large_binary())]
+            self._pack(pa.record_batch(columns, schema=_PACK))
+
     def _are_many(self, groups: int) -> bool:
         return groups >= max(_MANY_GROUPS, self._count)
 
@@ -81,17 +99,18 @@ class PackedMap:
         return self._read_singles
 
     def _unpacked(self, keys: Iterable[str] | None) -> dict:
-        if not self._count:
-            return {}
+        found = self._packed(None if keys is None else pa.array(list(keys), pa.large_string()))
+        values = map(_loaded, _objects(found["value"]))
+        return dict(zip(_objects(found["key"]), values, strict=True))
+
+    def _packed(self, keys: pa.Array | None) -> pa.RecordBatch:
+        if not self._count or (keys is not None and not len(keys)):
+            return _NO_ENTRIES
         if keys is None:
-            found = pa.concat_batches(map(self._read, range(self._count)))
-        elif len(groups := _groups(keys)):
-            held = pa.concat_batches(map(self._read, np.unique(groups % self._count).tolist()))
-            found = held.filter(pc.is_in(held["group"], pa.array(groups)))
-        else:
-            return {}
-        names, values = (found[name].to_numpy(zero_copy_only=False) for name in ("key", "value"))
-        return dict(zip(names, map(pickle.loads, values), strict=True))
+            return pa.concat_batches(map(self._read, range(self._count)))
+        groups = _groups(keys)
+        held = pa.concat_batches(map(self._read, np.unique(groups % self._count).tolist()))
+        return held.filter(pc.is_in(held["group"], pa.array(groups)))
 
     def _read(self, number: int) -> pa.RecordBatch:
         if number not in self._read_packs:
@@ -105,12 +124,9 @@ class PackedMap:
             )
         return self._read_packs[number]
 
-    def _pack(self, changes: Mapping[str, object]) -> None:
-        live = _as_pack({key: value for key, value in changes.items() if value is not None})
-        if self._count:
-            held = pa.concat_batches(map(self._read, range(self._count)))
-            is_changed = pc.is_in(held["key"], pa.array(list(changes), pa.large_string()))
-            live = pa.concat_batches([held.filter(pc.invert(is_changed)), live])
+    def _pack(self, changes: pa.RecordBatch) -> None:
+        changes = _overridden(_as_pack(self._singles()), changes)
+        live = _overridden(self._packed(None), changes).drop_null()
         count = math.ceil(len(live) / _PACK_ENTRIES)
         for number, pack in enumerate(_dealt(live, count)):
             if number not in self._read_packs or not pack.equals(self._read_packs[number]):
@@ -127,13 +143,47 @@ class PackedMap:
             self._pack_count.update((count,))
 
 
-def _groups(keys: Iterable[str]) -> np.ndarray:
-    return np.array([crc32(key.partition(SEPARATOR)[0].encode()) for key in keys], np.uint32)
+def _objects(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False)
+
+
+def _groups(keys: pa.Array) -> np.ndarray:
+    parts = pc.split_pattern(keys, SEPARATOR)
+    groups = parts.values.take(parts.offsets[:-1]).cast(pa.large_binary())
+    return np.fromiter(map(crc32, _objects(groups)), np.uint32, len(keys))
+
+
+def _dumped(value: object) -> str | bytes | None:
+    """Text is stored as it is, since no UTF-8 begins with the byte that every pickle does."""
+    return value if isinstance(value, str | None) else pickle.dumps(value)
+
+
+def _loaded(stored: bytes) -> object:
+    return pickle.loads(stored) if stored.startswith(pickle.PROTO) else stored.decode()
 
 
 def _as_pack(entries: Mapping[str, object]) -> pa.RecordBatch:
-    values = list(map(pickle.dumps, entries.values()))
-    return pa.record_batch([_groups(entries), list(entries), values], schema=_PACK)
+    if not entries:
+        return _NO_ENTRIES
+    keys = pa.array(list(entries), pa.large_string())
+    values = list(map(_dumped, entries.values()))
+    return pa.record_batch([_groups(keys), keys, values], schema=_PACK)
+
+
+def _as_columns(entries: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+    values = entries["value"].fill_null(b"")
+    if pc.any(pc.starts_with(values, pickle.PROTO)).as_py():
+        # An earlier version pickled every text, and kept a line of fields as a tuple.
+        loaded = map(_loaded, _objects(values))
+        values = pa.array([v if isinstance(v, str) else "\t".join(map(str, v)) for v in loaded])
+    return entries["key"], values.cast(pa.large_string())
+
+
+def _overridden(entries: pa.RecordBatch, changes: pa.RecordBatch) -> pa.RecordBatch:
+    if not len(entries) or not len(changes):
+        return max(entries, changes, key=len)
+    is_changed = pc.is_in(entries["key"], changes["key"])
+    return pa.concat_batches([entries.filter(pc.invert(is_changed)), changes])
 
 
 def _dealt(entries: pa.RecordBatch, packs: int) -> list[pa.RecordBatch]:

@@ -1,24 +1,24 @@
 """The keyed state of the streaming operators, kept in Spark's state store.
 
-Rows, keys and positions arrive as JSON text that is only ever compared or passed on, and ``order``
-and ``step`` as text that sorts like the values behind it. The empty text stands for null. A change
-without a position updates the state and emits nothing.
+Rows, keys and positions arrive as text that is only ever compared or passed on, and ``order`` and
+``step`` as text that sorts like the values behind it. The empty text stands for null. A change
+without a position updates the state and emits nothing. A bucket's records are handled as columns.
 """
 
 import math
 import sys
-from collections import deque
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
-from operator import itemgetter
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
-from wakeline.streaming.bundles import fields, frames, in_portions, sorted_lines
+from wakeline.streaming.bundles import fields, frames, joined, rows_per_frame, sorted_columns, texts
 from wakeline.streaming.packed import SEPARATOR, PackedMap
 
 # Tasks carry the processors with them, so that executors need no copy of this package.
@@ -27,10 +27,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RECORD = ("key", "order", "step", "position", "row", "ref", "expiry")
 TRANSITION = ("key", "step", "position", "before", "after", "old_ref", "new_ref")
 FAMILY_CHANGE = ("family", "step", "position", "child", "before", "after")
+PAIR_STEP = ("position", "child_before", "child_after", "parent_before", "parent_after")
 
 _AFTER_ALL_STEPS = "~"
-_BYSTANDERS_PER_ROW = 256
-_CHARACTERS_PER_LINE = 1 << 16
+_ENTRY = ("order", "row", "ref", "expiry")
+_NEVER_SEEN = "\t" * (len(_ENTRY) - 1)
 _CHEAP_SWEEP_KEYS = 64
 
 
@@ -51,41 +52,53 @@ class LatestRecord(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        return frames(map("\t".join, self._apply(sorted_lines(rows))))
-
-    def _apply(self, lines: list[str]) -> Iterator[tuple]:
+        keys, order, step, position, row, ref, expiry = sorted_columns(rows, len(RECORD))
+        starts_key = _starts(keys)
+        owner, names = starts_key.cumsum() - 1, keys.filter(starts_key)
         self._latest.open()
-        latest, changed = self._latest.get({line[: line.index("\t")] for line in lines}), {}
-        for (key, _), together in groupby(fields(lines), itemgetter(0, 2)):
-            [(_, order, step, position, new_row, new_ref, expiry)] = deque(together, 1)
-            reached, row, ref, _ = changed.get(key) or latest.get(key) or ("", "", "", 0)
-            if order > reached:
-                if new_row != row:
-                    yield key, step, position, row, new_row, ref, new_ref
-                changed[key] = (order, new_row, new_ref, int(expiry))
-        self._latest.update(changed)
-        if self._sweep_millis and changed:
-            due = min(entry[-1] for entry in changed.values())
+        known, entries = self._latest.get_columns(names)
+        entries = pa.concat_arrays([entries, texts([""])])
+        entries = pc.if_else(_is_set(entries), entries, _NEVER_SEEN)
+        held_order, held_row, held_ref, _ = fields(entries, len(_ENTRY), _places(names, known))
+
+        is_ahead = _mask(pc.greater(order, held_order.take(owner)))
+        applied = np.flatnonzero(_ends(starts_key | _starts(step)) & is_ahead)
+        applied = applied[_starts(owner[applied]) | _starts(order.take(applied))]
+        is_first = _starts(owner[applied])
+        last = applied[_ends(is_first)]
+        entries = joined("\t", order, row, ref, expiry).take(last)
+        self._latest.update_columns(keys.take(last), entries)
+        if self._sweep_millis and len(last):
+            due = pc.min(expiry.take(last).cast(pa.int64())).as_py()
             if min(self._handle.listTimers(), default=math.inf) > due:
                 self._handle.registerTimer(due)
 
+        previous = np.where(is_first, len(row) + owner[applied], np.roll(applied, 1))
+        row, ref = pa.concat_arrays([row, held_row]), pa.concat_arrays([ref, held_ref])
+        differs = _mask(pc.not_equal(row.take(previous), row.take(applied)))
+        old, new = previous[differs], applied[differs]
+        place = (column.take(new) for column in (keys, step, position))
+        around = (column.take(at) for column in (row, ref) for at in (old, new))
+        return frames(TRANSITION, *place, *around)
+
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[pd.DataFrame]:
         now = timerValues.getCurrentWatermarkInMs()
         self._latest.open()
-        held = {key: entry for key, entry in self._latest.scan().items() if entry}
-        expired = {key: entry for key, entry in held.items() if entry[-1] <= now}
-        self._latest.update(dict.fromkeys(expired))
-        if later := [entry[-1] for entry in held.values() if entry[-1] > now]:
+        keys, entries = self._latest.scan_columns()
+        keys, entries = keys.filter(_is_set(entries)), entries.filter(_is_set(entries))
+        _, row, ref, expiry = fields(entries, len(_ENTRY))
+        due = expiry.cast(pa.int64()).to_numpy()
+        expired, later = keys.filter(due <= now), due[due > now]
+        self._latest.update_columns(expired, texts([""] * len(expired)))
+        if len(later):
             pause = self._sweep_millis if len(later) > _CHEAP_SWEEP_KEYS else 0
-            self._handle.registerTimer(max(min(later), now + pause))
-        gone = [
-            (key, _AFTER_ALL_STEPS, "", row, "", ref, "")
-            for key, (_, row, ref, _) in expired.items()
-            if row
-        ]
-        return frames(map("\t".join, gone))
+            self._handle.registerTimer(max(int(later.min()), now + pause))
+        is_gone = (due <= now) & _is_set(row)
+        keys, row, ref = (column.filter(is_gone) for column in (keys, row, ref))
+        step, empty = texts([_AFTER_ALL_STEPS] * len(keys)), texts([""] * len(keys))
+        return frames(TRANSITION, keys, step, empty, row, empty, ref, empty)
 
 
 class ParentWithChildren(StatefulProcessor):
@@ -94,9 +107,8 @@ class ParentWithChildren(StatefulProcessor):
     A ``FAMILY_CHANGE`` without a ``child`` is the parent's. A child's change writes one entry; only
     a parent's change reads its children.
 
-    Each output line is a JSON array of steps, since starting a parser costs more than reading a
-    row. A step has its position ``at``; the ``parent`` before and, if it differs, after; and either
-    a ``child`` before and after, or many ``bystanders``, which do not change with their parent.
+    The output is one ``PAIR_STEP`` for each pair and each step at which either side changes. Its
+    row after the step is null for a side that stays as it was.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -105,63 +117,121 @@ class ParentWithChildren(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        portions = in_portions(self._apply(sorted_lines(rows)), _CHARACTERS_PER_LINE)
-        return frames(f"[{','.join(steps)}]" for steps in portions)
-
-    def _apply(self, lines: list[str]) -> Iterator[str]:
-        families, fanning_out = set(), set()
-        old_parents, new_parents, new_children = {}, {}, {}
-        for family, _, position, child, before, after in fields(lines):
-            if child:
-                families.add(family)
-                new_children[family + SEPARATOR + child] = after or None
-            else:
-                old_parents.setdefault(family, before)
-                new_parents[family] = after or None
-                if position:
-                    fanning_out.add(family)
+        changes = _FamilyChanges(*sorted_columns(rows, len(FAMILY_CHANGE)))
         self._parents.open()
         self._children.open()
-        parents = self._parents.get(families - old_parents.keys()) | old_parents
-        children = self._children_of(fanning_out)
-        for family, own in groupby(fields(lines), itemgetter(0)):
-            if family in families or children.get(family):
-                yield from _family_steps(parents.get(family) or "", children.pop(family, {}), own)
-        self._parents.update(new_parents)
-        self._children.update(new_children)
-
-    def _children_of(self, families: set[str]) -> dict[str, dict[str, str]]:
-        children = {family: {} for family in families}
-        for key, row in self._children.scan(families).items() if families else ():
-            family, _, child = key.partition(SEPARATOR)
-            if row and family in families:
-                children[family][child] = row
-        return children
-
-
-def _family_steps(parent: str, children: dict[str, str], changes: Iterable[list]) -> Iterator[str]:
-    """Apply one family's sorted changes, those of a step together, and yield the steps as JSON."""
-    for (_, position), together in groupby(changes, itemgetter(1, 2)):
-        old_parent, acting = parent, []
-        for _, _, _, child, before, after in together:
-            if child:
-                children.pop(child, None)
-                acting.append((child, before, after))
-            else:
-                parent = after
-        parents = parent if parent == old_parent else _both(old_parent, parent)
-        if position and parent != old_parent:
-            for rows in batched(children.values(), _BYSTANDERS_PER_ROW):
-                yield f'{{"at":{position},"parent":[{parents}],"bystanders":[{",".join(rows)}]}}'
-        for child, before, after in acting:
-            if position and (before and old_parent or after and parent):
-                yield f'{{"at":{position},"parent":[{parents}],"child":[{_both(before, after)}]}}'
-            if after:
-                children[child] = after
-
-
-def _both(before: str, after: str) -> str:
-    return f"{before or 'null'},{after or 'null'}"
+        yield from changes.child_steps(*self._parents.get_columns(changes.with_unchanged_parent()))
+        if len(families := changes.fanning_out()):
+            yield from changes.bystander_steps(*self._children.scan_columns(families))
+        self._parents.update_columns(*changes.new_parents())
+        self._children.update_columns(*changes.new_children())
+
+
+class _FamilyChanges:
+    """A bucket's changes, sorted by family and step. A turn is one step of one family."""
+
+    def __init__(self, *columns: pa.Array):
+        family, step, self.position, child, self.before, self.after = columns
+        starts_family = _starts(family)
+        self.families, self.owner = family.filter(starts_family), starts_family.cumsum() - 1
+        self.turn = (starts_family | _starts(step) | _starts(self.position)).cumsum()
+        self.first_turns = np.append(self.turn[starts_family], self.turn[-1] + 1)
+
+        is_child, self.emits = _is_set(child), _is_set(self.position)
+        self.by_child, self.by_parent = np.flatnonzero(is_child), np.flatnonzero(~is_child)
+        self.fan_outs = np.flatnonzero(~is_child & self.emits)
+        self.child_keys = joined(SEPARATOR, family, child).take(self.by_child)
+
+        ids = self.child_keys.dictionary_encode().indices.to_numpy()
+        by_id = ids.argsort(kind="stable")
+        self.last_of_child = by_id[_ends(_starts(ids[by_id]))]
+        # The turn of each child's next change, or else the first turn of the next family.
+        self.until = np.empty(len(ids), np.int64)
+        self.until[by_id] = np.roll(self.turn[self.by_child[by_id]], -1)
+        owners = self.owner[self.by_child[self.last_of_child]]
+        self.until[self.last_of_child] = self.first_turns[owners + 1]
+
+    def with_unchanged_parent(self) -> pa.Array:
+        changes = np.bincount(self.owner[self.by_parent], minlength=len(self.families))
+        return self.families.filter(changes == 0)
+
+    def fanning_out(self) -> pa.Array:
+        return self.families.take(np.unique(self.owner[self.fan_outs]))
+
+    def new_parents(self) -> tuple[pa.Array, pa.Array]:
+        last = self.by_parent[_ends(_starts(self.owner[self.by_parent]))]
+        return self.families.take(self.owner[last]), self.after.take(last)
+
+    def new_children(self) -> tuple[pa.Array, pa.Array]:
+        last = self.last_of_child
+        return self.child_keys.take(last), self.after.take(self.by_child[last])
+
+    def child_steps(self, families: pa.Array, parents: pa.Array) -> Iterator[pd.DataFrame]:
+        """Each change of a child, with its parent before and after, given the stored parents."""
+        own, count = self.by_child, len(self.owner)
+        versions = pa.concat_arrays([self.after, self.before, parents, texts([""])])
+        initial = 2 * count + _places(self.families, families)
+        first = self.by_parent[_starts(self.owner[self.by_parent])]
+        initial[self.owner[first]] = count + first
+
+        def parent(side: str) -> np.ndarray:
+            passed = np.searchsorted(self.turn[self.by_parent], self.turn[own], side)
+            latest = np.append(-1, self.by_parent)[passed]
+            is_related = (latest >= 0) & (self.owner[latest] == self.owner[own])
+            return np.where(is_related, latest, initial[self.owner[own]])
+
+        old, new, exists = parent("left"), parent("right"), _is_set(versions)
+        paired = self.emits[own] & (exists[count + own] & exists[old] | exists[own] & exists[new])
+        own, old, new = own[paired], old[paired], new[paired]
+        rows = map(versions.take, (count + own, own, old, pa.array(new, mask=new == old)))
+        return frames(PAIR_STEP, self.position.take(own), *rows)
+
+    def bystander_steps(self, keys: pa.Array, held: pa.Array) -> Iterator[pd.DataFrame]:
+        """Each change of a parent with every child that stays, given the stored children."""
+        owner = _places(pc.list_element(pc.split_pattern(keys, SEPARATOR), 0), self.families)
+        is_related = owner < len(self.families)
+        keys, held, owner = keys.filter(is_related), held.filter(is_related), owner[is_related]
+        turns = np.append(self.turn[self.by_child], self.first_turns[-1])
+        held_until = np.minimum(turns[_places(keys, self.child_keys)], self.first_turns[owner + 1])
+
+        versions = pa.concat_arrays([held, self.after.take(self.by_child)])
+        since = np.append(self.first_turns[owner], self.turn[self.by_child] + 1)
+        until = np.append(held_until, self.until)
+        begin, end = (np.searchsorted(self.turn[self.fan_outs], turn) for turn in (since, until))
+        offsets = np.append(0, ((end - begin).clip(0) * _is_set(versions)).cumsum())
+        size = rows_per_frame(self.position, versions, versions, self.before, self.after)
+        for start in range(0, offsets[-1], size):
+            pairs = np.arange(start, min(start + size, offsets[-1]))
+            version = np.searchsorted(offsets, pairs, "right") - 1
+            change = self.fan_outs[begin[version] + pairs - offsets[version]]
+            child = versions.take(version), pa.nulls(len(pairs), versions.type)
+            parent = self.before.take(change), self.after.take(change)
+            yield from frames(PAIR_STEP, self.position.take(change), *child, *parent)
+
+
+def _mask(flags: pa.Array) -> np.ndarray:
+    return flags.to_numpy(zero_copy_only=False)
+
+
+def _is_set(column: pa.Array) -> np.ndarray:
+    return pc.binary_length(column).to_numpy() > 0
+
+
+def _places(values: pa.Array, among: pa.Array) -> np.ndarray:
+    """Where each value first occurs, or the place behind the last for one that does not."""
+    return pc.index_in(values, among).fill_null(len(among)).to_numpy().astype(np.int64)
+
+
+def _starts(column: pa.Array | np.ndarray) -> np.ndarray:
+    """Which values begin a run of equal ones."""
+    starts, later, earlier = np.ones(len(column), bool), column[1:], column[:-1]
+    is_numbers = isinstance(column, np.ndarray)
+    starts[1:] = later != earlier if is_numbers else _mask(pc.not_equal(later, earlier))
+    return starts
+
+
+def _ends(starts: np.ndarray) -> np.ndarray:
+    return np.roll(starts, -1)
 
 
 class SeenValues(StatefulProcessor):

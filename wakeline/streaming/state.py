@@ -3,7 +3,7 @@
 Each is a ``transformWithState`` stage, so a micro-batch costs in proportion to the keys that it
 touches, however large the state has grown. The records of a key are ordered within a micro-batch;
 one that comes in a later micro-batch than a higher position of its key is ignored. Keys are hashed
-into ``buckets``, whose number a query must keep for life.
+into ``buckets``, whose number a query must keep for life, as it must its ``text`` format.
 """
 
 import math
@@ -13,16 +13,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from wakeline.functions.encoding import EXACT_TIMES, from_text, sort_text, text_type, to_text
-from wakeline.functions.evaluation import computed_once
+from wakeline.functions.encoding import sort_text
+from wakeline.functions.fields import TextFormat
 from wakeline.operators.changelog import ChangeLog
 from wakeline.operators.expiry import CLOCK
 from wakeline.settings import STATE_BUCKETS
-from wakeline.streaming.bundles import BUNDLE_SCHEMA, LINE_SCHEMA, bundle
+from wakeline.streaming.bundles import BUNDLE_SCHEMA, bundle
 from wakeline.streaming.processors import (
     FAMILY_CHANGE,
+    PAIR_STEP,
     RECORD,
     TRANSITION,
     LatestRecord,
@@ -37,11 +38,11 @@ _SWEEPS_PER_RETENTION = 16
 
 def transitions(log: ChangeLog, buckets: int = STATE_BUCKETS.default) -> DataFrame:
     """Each record that changes its key's row: its ``position``, ``before`` and ``after``."""
-    changed = _latest(_as_text(log, "", "position", F.lit(None), timedelta(0)), buckets)
+    text = TextFormat(delimited=False)
+    changed = _latest(_as_text(log, "", "position", F.lit(None), timedelta(0), text), buckets)
     position, row = (log.records.schema[name].dataType for name in ("position", "row"))
-    return changed.replace("", None).select(
-        from_text("position", position), from_text("before", row), from_text("after", row)
-    )
+    kinds = {"position": position, "before": row, "after": row}
+    return text.read(changed.select(*kinds), kinds)
 
 
 def pair_steps(
@@ -52,6 +53,7 @@ def pair_steps(
     step: str = "position",
     retention: timedelta = timedelta(0),
     buckets: int = STATE_BUCKETS.default,
+    text: TextFormat = TextFormat(delimited=False),
 ) -> DataFrame:
     """The ``position`` and the four rows of ``operators.join.pair_steps``, for two streams.
 
@@ -66,8 +68,9 @@ def pair_steps(
     key_types = [parent.records.schema[name].dataType for name in parent.key]
     parts = [F.col("row")[name].cast(to) for name, to in zip(foreign_key, key_types, strict=True)]
     is_set = F.expr(" AND ".join(f"row.`{name}` IS NOT NULL" for name in foreign_key))
-    children = _as_text(child, _CHILD, step, F.when(is_set, _key_text(parts)), retention)
-    parents = _as_text(parent, _PARENT, step, F.lit(None), retention)
+    ref = F.when(is_set, _key_text(parts, key_types, text))
+    children = _as_text(child, _CHILD, step, ref, retention, text)
+    parents = _as_text(parent, _PARENT, step, F.lit(None), retention, text)
     changed = _latest(children.union(parents), buckets, retention)
 
     def route(family: str, child: str = "key", before: str = "before", after: str = "after") -> str:
@@ -81,26 +84,15 @@ def pair_steps(
         ELSE array({route(old, after="''")}, {route(new, before="''")})
         END"""
     routed = changed.selectExpr("step", "position", f"inline({routes})").dropna(subset="family")
-    steps = _stage(_bundled(routed, FAMILY_CHANGE, buckets), ParentWithChildren())
-
-    child_rows, parent_rows = (
-        ArrayType(text_type(log.records.schema["row"].dataType)) for log in (child, parent)
-    )
-    step_type = (
-        StructType()
-        .add("at", text_type(child.records.selectExpr(step).schema[0].dataType))
-        .add("parent", parent_rows)
-        .add("child", child_rows)
-        .add("bystanders", child_rows)
-    )
-    parsed = steps.select(F.inline_outer(F.from_json("line", ArrayType(step_type), EXACT_TIMES)))
-    return parsed.withColumn("bystander", F.explode_outer("bystanders")).selectExpr(
-        "at.v AS position",
-        "coalesce(bystander, child[0]).v AS child_before",
-        "coalesce(bystander, child[1]).v AS child_after",
-        "parent[0].v AS parent_before",
-        "element_at(parent, -1).v AS parent_after",
-    )
+    steps = _stage(_bundled(routed, FAMILY_CHANGE, buckets), ParentWithChildren(), PAIR_STEP)
+
+    kinds, rows = {"position": child.records.selectExpr(step).schema[0].dataType}, []
+    for side, log in (("child", child), ("parent", parent)):
+        before, after = f"{side}_before", f"{side}_after"
+        kinds |= dict.fromkeys((before, after), log.records.schema["row"].dataType)
+        steps = steps.withColumn(f"{side}_stays", F.isnull(after))
+        rows += [before, f"IF({side}_stays, {before}, {after}) AS {after}"]
+    return text.read(steps, kinds).selectExpr("position", *rows)
 
 
 def seen_values(additions: DataFrame, key: str, value: str, number: str) -> DataFrame:
@@ -114,18 +106,24 @@ def seen_values(additions: DataFrame, key: str, value: str, number: str) -> Data
     return rows.groupBy("key").transformWithState(SeenValues(), schema, "Append", "None")
 
 
-def _key_text(parts: Sequence[Column]) -> Column:
-    return to_text(F.struct(*(part.alias(str(at)) for at, part in enumerate(parts))))
+def _key_text(parts: Sequence[Column], kinds: Sequence[DataType], text: TextFormat) -> Column:
+    key = F.struct(*(part.alias(str(at)) for at, part in enumerate(parts)))
+    return text.write(key, StructType([StructField(str(at), of) for at, of in enumerate(kinds)]))
 
 
-def _as_text(log: ChangeLog, side: str, step: str, ref: Column, retention: timedelta) -> DataFrame:
+def _as_text(
+    log: ChangeLog, side: str, step: str, ref: Column, retention: timedelta, text: TextFormat
+) -> DataFrame:
     records = log.records.withColumn("_step", F.expr(step))
+    kinds = {column.name: column.dataType for column in records.schema}
+    key_kinds = [column.dataType for column in records.select(*log.key).schema]
+    key = _key_text([records[name] for name in log.key], key_kinds, text)
     return records.select(
-        F.concat(F.lit(side), _key_text([records[name] for name in log.key])).alias("key"),
-        sort_text("position", records.schema["position"].dataType).alias("order"),
-        sort_text("_step", records.schema["_step"].dataType).alias("step"),
-        to_text(F.col("_step")).alias("position"),
-        to_text(F.col("row")).alias("row"),
+        F.concat(F.lit(side), key).alias("key"),
+        sort_text("position", kinds["position"]).alias("order"),
+        sort_text("_step", kinds["_step"]).alias("step"),
+        text.write(F.col("_step"), kinds["_step"]).alias("position"),
+        text.write(F.col("row"), kinds["row"]).alias("row"),
         ref.cast("string").alias("ref"),
         *([F.timestamp_micros(CLOCK).alias("written")] if retention else []),
     ).fillna("")
@@ -134,19 +132,14 @@ def _as_text(log: ChangeLog, side: str, step: str, ref: Column, retention: timed
 def _latest(records: DataFrame, buckets: int, retention: timedelta = timedelta(0)) -> DataFrame:
     if not retention:
         lasting = records.withColumn("expiry", F.lit(0))
-        return _transitions(_stage(_bundled(lasting, RECORD, buckets), LatestRecord()))
+        return _stage(_bundled(lasting, RECORD, buckets), LatestRecord(), TRANSITION)
     millis = math.ceil(retention / timedelta(milliseconds=1))
     timed = records.withColumn("expiry", F.unix_millis("written") + 1)
     # Spark drops late input by the time of each row, so here a row holds a single record.
     lines = timed.select(*_as_line(RECORD, buckets), "written")
     watched = lines.withWatermark("written", f"{millis} milliseconds")
     processor = LatestRecord(sweep_millis=math.ceil(millis / _SWEEPS_PER_RETENTION))
-    return _transitions(_stage(watched, processor, "EventTime"))
-
-
-def _transitions(lines: DataFrame) -> DataFrame:
-    split = lines.select(computed_once(F.split("line", "\t")).alias("fields"))
-    return split.select(*(split.fields[at].alias(name) for at, name in enumerate(TRANSITION)))
+    return _stage(watched, processor, TRANSITION, "EventTime")
 
 
 def _as_line(columns: Sequence[str], buckets: int) -> list[Column]:
@@ -159,6 +152,8 @@ def _bundled(rows: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame
     return rows.select(*_as_line(columns, buckets)).mapInArrow(bundle, BUNDLE_SCHEMA)
 
 
-def _stage(lines: DataFrame, processor: StatefulProcessor, time_mode: str = "None") -> DataFrame:
-    grouped = lines.groupBy("bucket")
-    return grouped.transformWithStateInPandas(processor, LINE_SCHEMA, "Append", time_mode)
+def _stage(
+    lines: DataFrame, processor: StatefulProcessor, output: Sequence[str], time_mode: str = "None"
+) -> DataFrame:
+    grouped, schema = lines.groupBy("bucket"), ", ".join(f"`{name}` STRING" for name in output)
+    return grouped.transformWithStateInPandas(processor, schema, "Append", time_mode)
