@@ -7,7 +7,7 @@ import pytest
 from tests.support import made_up, model
 from tests.support.compare import bag
 from tests.support.model import Director, Movie
-from wakeline.jobs import live_views
+from wakeline.jobs import changelogs, live_views
 from wakeline.storage import materialize
 from wakeline.streaming import runner
 
@@ -40,3 +40,9 @@ def test_a_stored_view_gets_one_change_per_pair_and_batch(spark, renames_dir, co
     view = live_views.stream_view_any_order(spark, renames_dir)
     assert bag(view, *model.VIEW_COLUMNS) == Counter(model.view(RENAMES).values())
     assert copied_rows == [20]
+
+
+def test_a_normalized_stream_is_written_without_a_copy(spark, renames_dir, copied_rows):
+    messages = changelogs.stream_normalize_changelog(spark, renames_dir)
+    assert bag(messages, "kind") == {("+I",): 1, ("-U",): 29, ("+U",): 29}
+    assert not copied_rows

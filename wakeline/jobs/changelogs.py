@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.fields import TextFormat
 from wakeline.operators.changelog import ChangeLog, Changes, compact_through
 from wakeline.operators.constraints import OnViolation, append_only, mark_appendable
 from wakeline.operators.ordering import last_per_key
@@ -18,9 +19,9 @@ from wakeline.plans.catalog import (
 )
 from wakeline.sinks.tables import BatchLog, replace_table
 from wakeline.sources.tables import read_table, stream_table
-from wakeline.storage import materialize, work_folder
+from wakeline.storage import materialize, pinned, work_folder
 from wakeline.streaming.intake import Intake, replay_limit
-from wakeline.streaming.runner import Until
+from wakeline.streaming.runner import Until, has_checkpoint
 from wakeline.streaming.state import transitions
 
 # The columns of a movie that the view depends on, apart from provenance.
@@ -39,9 +40,11 @@ def stream_normalize_changelog(
     work = work_folder(spark, "normalize", work_dir)
     intake = Intake(work, ["seq"], replay_limit(read_table(spark, data_dir, "director_changes")))
     source = stream_table(spark, data_dir, "director_changes", bounded=False)
-    messages = Changes(transitions(director_log(intake.records(source.schema)))).retract()
-    output = BatchLog(work / "changelog")
-    intake.follow(source, intake.offer, messages, output.append, until)
+    # A query that has a checkpoint but no saved format was started with JSON.
+    text = TextFormat(**pinned(work / "text.json", {"delimited": not has_checkpoint(work)}))
+    changed = transitions(director_log(intake.records(source.schema)), text=text)
+    messages, output = Changes(changed).retract(), BatchLog(work / "changelog")
+    intake.follow(source, intake.offer, messages, output.append, until, store=False)
     return output.read().drop("batch").withColumnRenamed("position", "seq")
 
 

@@ -37,8 +37,9 @@ class BatchLog:
     def _batch(self, batch_id: int) -> Location:
         return self.folder / f"batch={batch_id:012d}"
 
-    def append(self, batch_id: int, frame: DataFrame, note: dict | None = None) -> None:
-        publish(frame, self._batch(batch_id), note)
+    def append(self, batch_id: int, frame: DataFrame, note: dict | None = None) -> bool:
+        """False if the batch was there already, so that ``frame`` was not read."""
+        return publish(frame, self._batch(batch_id), note)
 
     def append_missing(self, frame: DataFrame, key: Sequence[str]) -> None:
         """Add, as the next batch, the rows whose key the table does not hold yet."""

@@ -63,10 +63,12 @@ class Intake:
         return stream_folder(self.work.spark, self._inbox.path, schema, ignoreMissingFiles=True)
 
     @contextmanager
-    def feeding(self, output: DataFrame, handle: Handler) -> Iterator[RunningQuery]:
+    def feeding(
+        self, output: DataFrame, handle: Handler, store: bool = True
+    ) -> Iterator[RunningQuery]:
         """Run the stateful query, which first finishes what an earlier run had handed over."""
         interval = f"{_POLL_SECONDS} seconds"
-        with RunningQuery(output, handle, self.work, processingTime=interval) as query:
+        with RunningQuery(output, handle, self.work, store=store, processingTime=interval) as query:
             query.catch_up()
             yield query
 
@@ -99,22 +101,23 @@ class Intake:
         handle: Handler,
         until: Until = Until.DRAINED,
         on_pause: Callable[[], object] = lambda: None,
+        store: bool = True,
     ) -> None:
         """Run both queries: ``take`` offers the batches of ``source``; ``handle`` gets ``output``.
 
         ``on_pause`` may offer more. It is called at the end of the input or, if the run lasts until
         either query is stopped, several times a second.
+
+        The batches need no ``store`` if ``source`` is a plain scan and ``handle`` reads just once.
         """
         if until != Until.STOPPED:
-            run_batches(source, take, self._folder)
+            run_batches(source, take, self._folder, store=store)
             on_pause()
-            with self.feeding(output, handle) as query:
+            with self.feeding(output, handle, store) as query:
                 self.hand_over(query, 1 if until == Until.ONE_BATCH else None)
             return
-        with (
-            self.feeding(output, handle) as query,
-            RunningQuery(source, take, self._folder, processingTime="1 second") as reader,
-        ):
+        reader = RunningQuery(source, take, self._folder, store=store, processingTime="1 second")
+        with self.feeding(output, handle, store) as query, reader:
             while not any(one.has_ended(_POLL_SECONDS) for one in (reader, query)):
                 on_pause()
                 self.hand_over(query)

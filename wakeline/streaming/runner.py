@@ -14,6 +14,7 @@ from wakeline.storage import Location, materialize, scratch_scope
 
 Handler = Callable[[int, DataFrame], object]
 
+_CHECKPOINT = "checkpoint"
 _QUERY_DEFAULTS = {
     # State that never expires must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,7 +42,8 @@ class RunningQuery:
     """Within a ``with`` block, calls ``handle(batch_id, batch)`` for each micro-batch of a stream.
 
     Each batch is stored once before it is handled, so the handler may read it many times or not
-    at all; one that reads it exactly once needs no such ``store``. Progress is saved in ``work``.
+    at all. Without that ``store``, a batch from a stateful stream must be read exactly once, unless
+    the handler returns False to say that it has not read it. Progress is saved in ``work``.
     After a crash the last batch comes again under the same id; the handler must then do no harm.
     """
 
@@ -59,12 +61,15 @@ class RunningQuery:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(spark):
                 # The batch's own session may have adaptive execution, and so skew handling, off.
-                handle(batch_id, materialize(batch, session=spark) if store else batch)
+                was_read = handle(batch_id, materialize(batch, session=spark) if store else batch)
+                if was_read is False and not store:
+                    # The state moves on only when the batch is computed.
+                    batch.write.save(format="noop", mode="append")
 
         self._writer = (
             stream.writeStream.foreachBatch(on_batch)
             .outputMode(output_mode)
-            .option("checkpointLocation", (work / "checkpoint").path)
+            .option("checkpointLocation", (work / _CHECKPOINT).path)
             .trigger(**trigger)
         )
 
@@ -104,6 +109,10 @@ class RunningQuery:
         return wait(self.query)
 
 
+def has_checkpoint(work: Location) -> bool:
+    return (work / _CHECKPOINT).exists()
+
+
 def run_batches(
     stream: DataFrame,
     handle: Handler,

@@ -36,9 +36,12 @@ _CHILD, _PARENT = "c", "p"
 _SWEEPS_PER_RETENTION = 16
 
 
-def transitions(log: ChangeLog, buckets: int = STATE_BUCKETS.default) -> DataFrame:
+def transitions(
+    log: ChangeLog,
+    buckets: int = STATE_BUCKETS.default,
+    text: TextFormat = TextFormat(delimited=False),
+) -> DataFrame:
     """Each record that changes its key's row: its ``position``, ``before`` and ``after``."""
-    text = TextFormat(delimited=False)
     changed = _latest(_as_text(log, "", "position", F.lit(None), timedelta(0), text), buckets)
     position, row = (log.records.schema[name].dataType for name in ("position", "row"))
     kinds = {"position": position, "before": row, "after": row}
