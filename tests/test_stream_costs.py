@@ -3,11 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import made_up, model
 from tests.support.compare import bag
 from tests.support.model import Director, Movie
 from wakeline.jobs import changelogs, live_views
+from wakeline.sinks.tables import BatchLog
 from wakeline.storage import materialize
 from wakeline.streaming import runner
 
@@ -46,3 +48,20 @@ def test_a_normalized_stream_is_written_without_a_copy(spark, renames_dir, copie
     messages = changelogs.stream_normalize_changelog(spark, renames_dir)
     assert bag(messages, "kind") == {("+I",): 1, ("-U",): 29, ("+U",): 29}
     assert not copied_rows
+
+
+def test_a_replay_without_copies_keeps_the_state_of_a_repeated_batch(
+    spark, work, renames_dir, copied_rows, monkeypatch
+):
+    append = BatchLog.append
+
+    def crash(*arguments):
+        append(*arguments)
+        raise OSError("the machine went away")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        patch.setattr(BatchLog, "append", crash)
+        live_views.stream_join_changelog(spark, renames_dir, work.path)
+    messages = live_views.stream_join_changelog(spark, renames_dir, work.path)
+    assert bag(messages, "seq", *model.MESSAGE_COLUMNS[1:]) == model.messages(RENAMES)
+    assert not copied_rows
