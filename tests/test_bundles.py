@@ -27,3 +27,12 @@ def test_keys_and_values_may_hold_the_separators(work):
     records += [Director(10 + n, text, text) for n, text in enumerate(texts)]
     [emitted], _ = run_movies(work, [records])
     assert emitted.total() == len(texts) and emitted == model.messages(records)
+
+
+def test_only_records_of_one_time_share_a_row(spark):
+    columns = ("timestamp_micros(id % 3) AS written", "id % 5 AS bucket", "string(id) AS lines")
+    lines = spark.range(0, 600, 1, 1).selectExpr(*columns)
+    bundles = lines.mapInArrow(bundle, f"written TIMESTAMP, {BUNDLE_SCHEMA}").collect()
+    assert len(bundles) == 3 * 5
+    received = [(*labels, line) for *labels, text in bundles for line in text.split("\n")]
+    assert Counter(received) == Counter(lines.collect())

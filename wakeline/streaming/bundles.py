@@ -38,14 +38,15 @@ def in_portions[T](items: Iterable[T], limit: int, size: Callable = len) -> Iter
 
 
 def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the ``lines`` of each ``bucket``, within portions of bounded size."""
+    """Join the ``lines`` of rows that agree in all other columns, in portions of bounded size."""
     for portion in in_portions(batches, _BYTES_PER_SORT, attrgetter("nbytes")):
-        rows = pa.concat_batches(portion).sort_by("bucket")
-        runs = pc.run_end_encode(rows["bucket"])
-        offsets = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
+        labels = [name for name in portion[0].schema.names if name != "lines"]
+        rows = pa.concat_batches(portion).sort_by([(name, "ascending") for name in labels])
+        ends = [pc.run_end_encode(rows[name]).run_ends for name in labels]
+        offsets = np.unique(np.concatenate([[0], *ends])).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, rows["lines"])
         lines = pc.binary_join(lists, pa.scalar("\n", rows["lines"].type))
-        yield pa.record_batch({"bucket": runs.values, "lines": lines})
+        yield rows.select(labels).take(offsets[:-1]).append_column("lines", lines)
 
 
 def texts(values: Sequence[str | None]) -> pa.Array:

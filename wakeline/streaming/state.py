@@ -138,8 +138,9 @@ def _latest(records: DataFrame, buckets: int, retention: timedelta = timedelta(0
         return _stage(_bundled(lasting, RECORD, buckets), LatestRecord(), TRANSITION)
     millis = math.ceil(retention / timedelta(milliseconds=1))
     timed = records.withColumn("expiry", F.unix_millis("written") + 1)
-    # Spark drops late input by the time of each row, so here a row holds a single record.
-    lines = timed.select(*_as_line(RECORD, buckets), "written")
+    # Spark drops late input by the time of each row, so only records of one time share a row.
+    single = timed.select("written", *_as_line(RECORD, buckets))
+    lines = single.mapInArrow(bundle, f"written TIMESTAMP, {BUNDLE_SCHEMA}")
     watched = lines.withWatermark("written", f"{millis} milliseconds")
     processor = LatestRecord(sweep_millis=math.ceil(millis / _SWEEPS_PER_RETENTION))
     return _stage(watched, processor, TRANSITION, "EventTime")
