@@ -8,7 +8,10 @@ from pyspark.errors import StreamingQueryException
 from tests.support import made_up, model
 from tests.support.compare import bag
 from tests.support.model import Director, Movie
+from tests.test_incremental_join import run_movies
 from wakeline.jobs import changelogs, live_views
+from wakeline.session import configured
+from wakeline.settings import STATE_PARTITIONS
 from wakeline.sinks.tables import BatchLog
 from wakeline.storage import materialize
 from wakeline.streaming import runner
@@ -65,3 +68,11 @@ def test_a_replay_without_copies_keeps_the_state_of_a_repeated_batch(
     messages = live_views.stream_join_changelog(spark, renames_dir, work.path)
     assert bag(messages, "seq", *model.MESSAGE_COLUMNS[1:]) == model.messages(RENAMES)
     assert not copied_rows
+
+
+def test_the_state_has_at_most_two_partitions_per_core(spark, work):
+    cores = spark.sparkContext.defaultParallelism
+    with configured(spark, {STATE_PARTITIONS.name: 0, "spark.sql.shuffle.partitions": 3 * cores}):
+        [emitted], [stages] = run_movies(work, [RENAMES])
+    assert emitted == model.messages(RENAMES)
+    assert {stage.numShufflePartitions for stage in stages} == {2 * cores}

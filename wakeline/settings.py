@@ -42,7 +42,8 @@ BYTES_PER_CORE = Setting("spark.wakeline.bytesPerCore", 2048 * MEGABYTE)
 # Bounds a micro-batch of a stream that takes its records in order, for each core of the cluster.
 RECORDS_PER_CORE = Setting("spark.wakeline.recordsPerCore", 500_000)
 
-# The partitions of a new streaming query's state, which it keeps for life; 0 is as for a shuffle.
+# The partitions of a new streaming query's state, which it keeps for life. 0 is as for a shuffle,
+# but at most two per core; name a number if the cluster will grow far beyond its size at the start.
 STATE_PARTITIONS = Setting("spark.wakeline.statePartitions", 0)
 
 # The buckets into which a new streaming join hashes its keys. Keep it at several times the state

@@ -5,7 +5,7 @@ from enum import StrEnum
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.session import configured
@@ -15,6 +15,9 @@ from wakeline.storage import Location, materialize, scratch_scope
 Handler = Callable[[int, DataFrame], object]
 
 _CHECKPOINT = "checkpoint"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITIONS_PER_CORE = 2
+
 _QUERY_DEFAULTS = {
     # State that never expires must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -92,8 +95,7 @@ class RunningQuery:
     def _start(self) -> None:
         conf = self._spark.conf
         wanted = {key: value for key, value in _QUERY_DEFAULTS.items() if not conf.get(key, None)}
-        if partitions := STATE_PARTITIONS.of(self._spark):
-            wanted["spark.sql.shuffle.partitions"] = partitions
+        wanted[_SHUFFLE_PARTITIONS] = _state_partitions(self._spark)
         with configured(self._spark, wanted):
             self.query = self._writer.start()
 
@@ -109,6 +111,12 @@ class RunningQuery:
         return wait(self.query)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Every micro-batch opens and commits each partition's store, even if it has no records."""
+    busy = _PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    return STATE_PARTITIONS.of(spark) or min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), busy)
+
+
 def has_checkpoint(work: Location) -> bool:
     return (work / _CHECKPOINT).exists()
 
