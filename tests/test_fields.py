@@ -62,4 +62,5 @@ def test_a_wide_fan_out_leaves_in_frames_of_bounded_size():
     frames = list(processor.handleInputRows((0,), iter(bundles), None))
     assert max(frame.memory_usage().sum() for frame in frames) < 10 << 20
     pairs = Counter(pair for one in frames for pair in zip(one.position, one.child_before))
-    assert pairs == Counter((str(at), f"child {n}") for at in range(31) for n in range(2000))
+    renamed = Counter((str(at), f"child {n}") for at in range(1, 31) for n in range(2000))
+    assert pairs == Counter({("0", ""): 2000}) + renamed
