@@ -26,6 +26,8 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Expiry emits nothing, so it can wait for the next micro-batch that has records.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # The JVM only interprets longer methods, and a whole stage that reads the join's rows is one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Spark gives a new Python process ten seconds to report, which a busy machine can miss.
