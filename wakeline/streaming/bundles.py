@@ -37,16 +37,23 @@ def in_portions[T](items: Iterable[T], limit: int, size: Callable = len) -> Iter
         yield held
 
 
-def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the ``lines`` of rows that agree in all other columns, in portions of bounded size."""
+def bundle(batches: Iterable[pa.RecordBatch], latest: str = "") -> Iterator[pa.RecordBatch]:
+    """Join the ``lines`` of rows that agree in all other columns, in portions of bounded size.
+
+    ``latest`` names a column of times in which they need not agree; a bundle gets the highest.
+    """
     for portion in in_portions(batches, _BYTES_PER_SORT, attrgetter("nbytes")):
-        labels = [name for name in portion[0].schema.names if name != "lines"]
+        labels = [name for name in portion[0].schema.names if name not in ("lines", latest)]
         rows = pa.concat_batches(portion).sort_by([(name, "ascending") for name in labels])
         ends = [pc.run_end_encode(rows[name]).run_ends for name in labels]
         offsets = np.unique(np.concatenate([[0], *ends])).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, rows["lines"])
         lines = pc.binary_join(lists, pa.scalar("\n", rows["lines"].type))
-        yield rows.select(labels).take(offsets[:-1]).append_column("lines", lines)
+        bundles = rows.select(labels).take(offsets[:-1]).append_column("lines", lines)
+        if latest:
+            highest = np.maximum.reduceat(rows[latest].cast(pa.int64()).to_numpy(), offsets[:-1])
+            bundles = bundles.append_column(latest, pa.array(highest).cast(rows[latest].type))
+        yield bundles
 
 
 def texts(values: Sequence[str | None]) -> pa.Array:

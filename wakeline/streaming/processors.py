@@ -40,7 +40,7 @@ class LatestRecord(StatefulProcessor):
 
     Deletes are remembered too, so that no late record undoes one. Given ``sweep_millis``, a timer
     frees the records whose ``expiry`` the watermark has reached. That reads the whole bucket, so a
-    large one is swept at most once in that time.
+    large one is swept at most once in that time. A record that arrives expired is ignored.
     """
 
     def __init__(self, sweep_millis: int = 0):
@@ -62,6 +62,8 @@ class LatestRecord(StatefulProcessor):
         held_order, held_row, held_ref, _ = fields(entries, len(_ENTRY), _places(names, known))
 
         is_ahead = _mask(pc.greater(order, held_order.take(owner)))
+        if self._sweep_millis:
+            is_ahead &= expiry.cast(pa.int64()).to_numpy() > timerValues.getCurrentWatermarkInMs()
         applied = np.flatnonzero(_ends(starts_key | _starts(step)) & is_ahead)
         applied = applied[_starts(owner[applied]) | _starts(order.take(applied))]
         is_first = _starts(owner[applied])

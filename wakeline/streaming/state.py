@@ -9,6 +9,7 @@ into ``buckets``, whose number a query must keep for life, as it must its ``text
 import math
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,9 +139,11 @@ def _latest(records: DataFrame, buckets: int, retention: timedelta = timedelta(0
         return _stage(_bundled(lasting, RECORD, buckets), LatestRecord(), TRANSITION)
     millis = math.ceil(retention / timedelta(milliseconds=1))
     timed = records.withColumn("expiry", F.unix_millis("written") + 1)
-    # Spark drops late input by the time of each row, so only records of one time share a row.
+    # Spark drops a bundle only if all its records are late, and the processor drops the others.
     single = timed.select("written", *_as_line(RECORD, buckets))
-    lines = single.mapInArrow(bundle, f"written TIMESTAMP, {BUNDLE_SCHEMA}")
+    lines = single.mapInArrow(
+        partial(bundle, latest="written"), f"{BUNDLE_SCHEMA}, written TIMESTAMP"
+    )
     watched = lines.withWatermark("written", f"{millis} milliseconds")
     processor = LatestRecord(sweep_millis=math.ceil(millis / _SWEEPS_PER_RETENTION))
     return _stage(watched, processor, TRANSITION, "EventTime")
