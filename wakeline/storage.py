@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from wakeline.settings import SMALL_INPUT_BYTES
 
+# For files that are soon removed again. Dictionaries save space, but make writing much slower.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 _ABOUT_FILE = "_about.json"
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _UNKNOWN_SIZE = (1 << 63) - 1
@@ -145,7 +148,7 @@ def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFr
     """
     scope = _scratch.get()
     table = scope / uuid.uuid4().hex if scope else work_folder(frame.sparkSession, "scratch")
-    frame.write.options(**_NO_SUCCESS_FILE).parquet(table.path)
+    frame.write.options(**_NO_SUCCESS_FILE, **(SHORT_LIVED if scope else {})).parquet(table.path)
     if not scope:
         table.remove(at_exit=True)
     return (session or frame.sparkSession).read.schema(frame.schema).parquet(table.path)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from wakeline.operators.skew import BusyKeys
 from wakeline.settings import MIN_REPLAY_BATCHES, RECORDS_PER_CORE
 from wakeline.sources.topics import stream_folder
-from wakeline.storage import Location, staged
+from wakeline.storage import SHORT_LIVED, Location, staged
 from wakeline.streaming.runner import Handler, RunningQuery, Until, run_batches
 
 _POLL_SECONDS = 0.1
@@ -128,9 +128,10 @@ class Intake:
         count = 0 if math.isinf(limit) else records.count()
         with staged(target) as staging:
             if count <= limit:
-                records.write.parquet((staging / "slice=0").path)
+                records.write.options(**SHORT_LIVED).parquet((staging / "slice=0").path)
             else:
-                self._sliced(records, count, limit).write.partitionBy("slice").parquet(staging.path)
+                writer = self._sliced(records, count, limit).write.options(**SHORT_LIVED)
+                writer.partitionBy("slice").parquet(staging.path)
             self._written_here.add(target.name)
 
     def _sliced(self, records: DataFrame, count: int, limit: float) -> DataFrame:
