@@ -141,11 +141,16 @@ def with_row_numbers(
     keys: Sequence[str] = (),
     distinct: bool = False,
 ) -> DataFrame:
-    """Number the rows of each key, or of the whole frame, from 1 and without gaps."""
+    """Number the rows of each key, or of the whole frame, from 1 and without gaps.
+
+    ``distinct`` drops copies; rows that are equal in key and order must then be copies.
+    """
     placed = frame.withColumn("_order", F.struct(*order) if len(order) > 1 else frame[order[0]])
     slices = KeyOrder.measure(placed, keys, "_order")
-    numbered = slices.with_running_sums(placed.distinct() if distinct else placed, {name: F.lit(1)})
-    return numbered.drop("_order")
+    if distinct:
+        # Without a busy key, the sort that numbers the rows also brings the copies together.
+        placed = placed.distinct() if slices.cuts else slices.with_neighbours(placed)
+    return slices.with_running_sums(placed, {name: F.lit(1)}).drop("_order")
 
 
 def last_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
